@@ -1,4 +1,4 @@
-"""The jobs that run on a data folder, by name."""
+"""All jobs, by the names under which the command line offers them."""
 
 import inspect
 from collections.abc import Callable
@@ -15,10 +15,13 @@ from termsieve.plans import (
     estimates,
     labels,
     maintenance,
+    report_jobs,
+    staged_run,
     steps,
     stopword_review,
     vectors,
 )
+from termsieve.streaming import counts, folders
 
 MODULES = (
     corpus,
@@ -36,6 +39,27 @@ MODULES = (
 )
 
 
+def path_jobs() -> dict[str, Callable]:
+    """The jobs that are given the paths of their inputs one by one."""
+    return {
+        "report": report_jobs.chi_square_report,
+        "count": report_jobs.count_corpus,
+        "totals": report_jobs.corpus_totals_file,
+        "score": report_jobs.report_from_counts,
+        "staged": staged_run.staged_report_run,
+        "select": labels.top_terms_of_table,
+        "validate": maintenance.validate_count_files,
+        "merge": maintenance.merge_count_shards,
+        "absorb": maintenance.upsert_new_file_counts,
+        "watch-report": counts.start_report_refresh,
+        "watch-lines": folders.watch_lines,
+        "watch-counts": folders.watch_counts,
+        "watch-weeks": folders.watch_weeks,
+        "watch-tags": folders.watch_tags,
+        "watch-edits": folders.watch_edits,
+    }
+
+
 def _is_table_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]

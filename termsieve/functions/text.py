@@ -31,8 +31,8 @@ def split_tokens(text: Column | str, min_length: int = 1, delimiters: str = DELI
         raise ValueError(f"min_length must be at least 1, not {min_length}")
     letter = f"[^{delimiters}]"
     if delimiters == DELIMITERS:
-        # Java tries the parts of a class in order; the commonest case first halves the time.
-        letter = f"[a-z{letter}]"
+        # The same class, with the commonest characters decided first. That halves the time.
+        letter = f"[a-z[[^ ,.]&&{letter}]]"
     return F.regexp_extract_all(lowercase_text(text), F.lit(f"{letter}{{{min_length},}}"), 0)
 
 

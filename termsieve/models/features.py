@@ -21,7 +21,7 @@ def check_model_size(rows: int, dictionary_size: int) -> None:
 
 
 def tokenized(reviews: DataFrame) -> DataFrame:
-    """The reviews with ``terms`` in place of ``text``: every long enough token, repeats included."""
+    """The reviews with ``terms`` in place of ``text``: all long enough tokens, with repeats."""
     return reviews.withColumn("terms", split_tokens("text", MIN_TERM_LENGTH)).drop("text")
 
 
@@ -63,5 +63,6 @@ def sparse_vector(size: int, values: str = "weights") -> Column:
     Spark has no function for this, but its JSON reader builds vectors without leaving the JVM.
     """
     parts = f"struct(0Y AS type, {size} AS size, indexes AS indices, {values} AS values)"
-    parsed = F.from_json(F.expr(f"to_json(struct({parts} AS v))"), StructType().add("v", VectorUDT()))
-    return parsed["v"].alias("features", metadata={"ml_attr": {"num_attrs": size}})
+    holder = StructType().add("vector", VectorUDT())
+    parsed = F.from_json(F.expr(f"to_json(struct({parts} AS vector))"), holder)
+    return parsed["vector"].alias("features", metadata={"ml_attr": {"num_attrs": size}})

@@ -18,7 +18,7 @@ from termsieve.sources.scratch import materialize, store
 
 log = logging.getLogger(__name__)
 
-STRENGTHS = (0.3, 0.1, 0.01)
+STRENGTHS = (0.3, 0.03, 0.003)
 MAX_ITERATIONS = 20
 
 

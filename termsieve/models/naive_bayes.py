@@ -141,7 +141,9 @@ class NaiveBayes:
             .groupBy(*keys)
             .agg(F.expr("collect_list(known) AS terms"), F.expr("count(known) AS known_terms"))
         )
-        priors = self.categories.select("model", F.lit(DOCUMENT), "category", "log_prior", "log_total")
+        priors = self.categories.select(
+            "model", F.lit(DOCUMENT), "category", "log_prior", "log_total"
+        )
         weights = self.weights.selectExpr(
             "model", "term", "category AS predicted", "weight", "0D AS log_total"
         ).union(priors)

@@ -53,11 +53,11 @@ def select_underused(counts: Counts, k: int) -> DataFrame:
 
 def number_categories(sizes: DataFrame) -> DataFrame:
     """Stored rows, one per category, with ``category_no`` from 1 in code-point order."""
-    return materialize(number_rows(sizes, ["category"], "category_no"))
+    return number_rows(sizes, ["category"], "category_no")
 
 
 def category_pairs(categories: DataFrame) -> DataFrame:
-    """Every two numbered categories once; the first's columns end in ``_a``, the second's in ``_b``.
+    """Every two numbered categories once, with their columns ending in ``_a`` and ``_b``.
 
     This is for results that have a row per pair of categories, and is as large as they are.
     """
@@ -77,8 +77,9 @@ def select_against_rivals(counts: Counts, k: int) -> DataFrame:
     rarer terms is left out. A pair with fewer than ``k`` promising terms gets no bar.
     """
     counts = counts.materialized()
-    both_ways = """stack(2, category_a, n_c_a, category_b, n_c_b, category_b, n_c_b, category_a, n_c_a)
-        AS (category, n_c, rival, n_rival)"""
+    both_ways = """stack(2, category_a, n_c_a, category_b, n_c_b,
+                            category_b, n_c_b, category_a, n_c_a)
+                   AS (category, n_c, rival, n_rival)"""
     matches = materialize(category_pairs(number_categories(counts.sizes)).selectExpr(both_ways))
     rival_counts = counts.pairs.selectExpr("category AS rival", "term", "a AS b")
 

@@ -23,10 +23,12 @@ def join_skewed(
     values = [name for name in lookup.columns if name not in keys]
     hot = lookup.orderBy(F.desc(weight), *keys).limit(hot_keys)
     hot = hot.select(*keys, F.struct(*values).alias("hot"))
-    rest = lookup.select(*keys, F.lit(0).alias("salt"), F.struct(*values).alias("rest"))
+    # A constant here would be folded out of the join keys, and the salt along with it.
+    unsalted = F.hash(*keys)
+    rest = lookup.select(*keys, unsalted.alias("salt"), F.struct(*values).alias("rest"))
     return (
         rows.join(F.broadcast(hot), keys, "left")
-        .withColumn("salt", F.when(F.isnull("hot"), 0).otherwise(F.hash(spread_by)))
+        .withColumn("salt", F.when(F.isnull("hot"), unsalted).otherwise(F.hash(spread_by)))
         .join(rest, [*keys, "salt"], "left")
         .withColumn("partner", F.coalesce("hot", "rest"))
         .select(*rows.columns, "partner.*")

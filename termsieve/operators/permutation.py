@@ -8,7 +8,7 @@ any document's label from its position. The postings cross the network once for
 
 import math
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -46,6 +46,34 @@ def random_positions(documents: DataFrame, seed: int) -> DataFrame:
     return number_rows(keyed, ["lot"], "position", start=0).drop("lot")
 
 
+def _owners(sizes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from positions to the categories that own them.
+
+    A small table answers for whole stretches; only those that span a border need a search.
+    """
+    ends = np.cumsum(sizes)
+    shift = max(int(sizes.sum()).bit_length() - 14, 0)
+    at_start = np.searchsorted(ends, np.arange(2**14 + 1) << shift, side="right")
+    table = np.where(at_start[:-1] == at_start[1:], at_start[:-1], -1)
+
+    def owners(positions: np.ndarray) -> np.ndarray:
+        labels = table[positions >> shift]
+        unsure = np.flatnonzero(labels < 0)
+        labels[unsure] = np.searchsorted(ends, positions[unsure], side="right")
+        return labels
+
+    return owners
+
+
+def _tally(cells: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells and their frequencies, by counting if they are dense enough."""
+    if n_cells > 16 * len(cells):
+        return np.unique(cells, return_counts=True)
+    counts = np.bincount(cells)
+    found = np.flatnonzero(counts > 0)
+    return found, counts[found]
+
+
 def _count_shuffled(
     batches: Iterator[pa.RecordBatch], sizes: np.ndarray, moves: list[tuple[int, int]]
 ) -> Iterator[pa.RecordBatch]:
@@ -54,23 +82,25 @@ def _count_shuffled(
     Of the terms that came in one piece, only each category's best in the batch is passed on.
     The others yield partial counts, for Spark to add up.
     """
-    n, ends = int(sizes.sum()), np.cumsum(sizes)
+    n, owners = int(sizes.sum()), _owners(sizes)
     for batch in batches:
         positions = batch["positions"].flatten().to_numpy()
         lengths, f_t = batch["positions"].value_lengths().to_numpy(), batch["f_t"].to_numpy()
         first_cell = np.repeat(np.arange(len(batch)) * len(sizes), lengths)
+        is_whole = lengths == f_t
+        share, precision = f_t / n, is_whole / (f_t * (n - f_t.astype(float)))
         for shuffle, (stride, offset) in enumerate(moves):
-            labels = np.searchsorted(ends, (positions * stride + offset) % n, side="right")
-            cells, a = np.unique(first_cell + labels, return_counts=True)
-            piece, label = np.divmod(cells, len(sizes))
+            moved = positions * stride + offset
+            cells, a = _tally(first_cell + owners(moved - moved // n * n), len(batch) * len(sizes))
+            piece = cells // len(sizes)
+            label = cells - piece * len(sizes)
 
-            total, is_whole = f_t[piece].astype(float), lengths[piece] == f_t[piece]
-            strength = is_whole * (a - total * sizes[label] / n) ** 2 / (total * (n - total))
+            strength = (a - share[piece] * sizes[label]) ** 2 * precision[piece]
             best = np.zeros(len(sizes))
             np.maximum.at(best, label, strength)
-            leaders = np.flatnonzero(is_whole & (strength == best[label]))
+            leaders = np.flatnonzero(is_whole[piece] & (strength == best[label]))
             leaders = leaders[np.unique(label[leaders], return_index=True)[1]]
-            kept = np.concatenate([leaders, np.flatnonzero(~is_whole)])
+            kept = np.concatenate([leaders, np.flatnonzero(~is_whole[piece])])
             yield pa.record_batch(
                 {
                     "shuffle": np.full(len(kept), shuffle),

@@ -27,9 +27,8 @@ def profile_products(entries: DataFrame) -> DataFrame:
     by_term = entries.groupBy("term").agg(
         F.expr("sort_array(collect_list(struct(category_no, double(value) AS value))) AS entries")
     )
-    return gram_matrix(
-        by_term.selectExpr("entries.category_no AS columns", "entries.value AS values", "1L AS copies")
-    )
+    row = ["entries.category_no AS columns", "entries.value AS values", "1L AS copies"]
+    return gram_matrix(by_term.selectExpr(*row))
 
 
 def _dense_axes(cells: DataFrame, categories: DataFrame, axes: int) -> DataFrame:
@@ -120,5 +119,6 @@ def correspondence_axes(
         solve(cells, categories, axes)
         .where(F.col("inertia") >= SMALLEST_INERTIA)
         .join(categories, "category_no")
-        .selectExpr("category", "axis", "mass", "inertia", "entry * sqrt(inertia / mass) AS coordinate")
+        .withColumn("coordinate", F.expr("entry * sqrt(inertia / mass)"))
+        .select("category", "axis", "mass", "inertia", "coordinate")
     )

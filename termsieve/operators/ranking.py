@@ -1,18 +1,20 @@
 """Ranks and running values that never bring a whole table, or a whole group, into one task."""
 
+import json
+import math
 import operator
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from termsieve.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 _SALTS = 1024
+_IDS_PER_PARTITION = 2**33
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
@@ -34,38 +36,34 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """The rows in ranges of ``order``, with their ``_slice`` and a rising ``_serial`` number.
+    """The rows in ranges of ``order``, with their ``_slice`` and their ``_serial`` number in it.
 
     The result is stored because range bounds are sampled and would differ on a second run.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        ranges.selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
-        )
-    )
+    serial = f"monotonically_increasing_id() % {_IDS_PER_PARTITION} AS _serial"
+    return materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice", serial))
 
 
-def _carry_over(slices: DataFrame, total: Column, combine: Callable, start: float) -> DataFrame:
-    """Add ``_carried``, the combined ``total`` of all earlier slices, and ``_first_serial``.
+def _carried(slices: DataFrame, total: Column, combine: Callable, start: float) -> Column:
+    """For each row, ``start`` combined with the ``total`` of every slice before its own.
 
-    What is fetched and broadcast has one row per shuffle partition.
+    What is fetched, and put into the plan, is one number per shuffle partition.
     """
-    totals = (
-        slices.groupBy("_slice")
-        .agg(total.alias("_total"), F.min("_serial").alias("_first_serial"))
-        .toArrow()
-        .sort_by("_slice")
-    )
-    carried = list(accumulate(totals["_total"].to_pylist(), combine, initial=start))[:-1]
-    totals = totals.append_column("_carried", pa.array(carried, totals["_total"].type))
-    return slices.join(F.broadcast(slices.sparkSession.createDataFrame(totals)), "_slice")
+    by_slice = slices.groupBy("_slice").agg(total)
+    totals = sorted(by_slice.collect())
+    carried = [None] * (totals[-1][0] + 1 if totals else 0)
+    for number, value in totals:
+        carried[number], start = start, combine(start, value)
+    numbers = F.from_json(F.lit(json.dumps(carried)), ArrayType(by_slice.schema[1].dataType))
+    return numbers[F.col("_slice")]
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Number all rows in ``order``, without gaps, by a distributed sort."""
-    slices = _carry_over(_sorted_slices(rows, order), F.count("*"), operator.add, start)
-    return slices.selectExpr(*rows.columns, f"_carried + _serial - _first_serial AS {name}")
+    """Number all rows in ``order``, without gaps, by a distributed sort whose result is stored."""
+    slices = _sorted_slices(rows, order)
+    number = _carried(slices, F.count("*"), operator.add, start) + F.col("_serial")
+    return slices.select(*rows.columns, number.alias(name))
 
 
 def first_rows(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
@@ -84,11 +82,13 @@ def _so_far(aggregate: Column) -> Column:
 
 def running_total(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over each row and all rows before it in ``order``."""
-    slices = _carry_over(_sorted_slices(rows, order), F.sum(value), operator.add, 0)
-    return slices.select(*rows.columns, (F.col("_carried") + _so_far(F.sum(value))).alias(name))
+    slices, total = _sorted_slices(rows, order), F.sum(value)
+    carried = _carried(slices, total, operator.add, 0)
+    return slices.select(*rows.columns, (carried + _so_far(total)).alias(name))
 
 
 def running_minimum(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
     """Add the least ``value``, a double, among each row and all rows before it in ``order``."""
-    slices = _carry_over(_sorted_slices(rows, order), F.min(value), min, float("inf"))
-    return slices.select(*rows.columns, F.least("_carried", _so_far(F.min(value))).alias(name))
+    slices, least = _sorted_slices(rows, order), F.min(value)
+    carried = _carried(slices, least, min, math.inf)
+    return slices.select(*rows.columns, F.least(carried, _so_far(least)).alias(name))

@@ -20,10 +20,10 @@ def stratified_sample(documents: DataFrame, quotas: DataFrame, seed: int = 0) ->
     last_buckets = materialize(
         lots.groupBy("category", "bucket")
         .count()
-        .selectExpr("*", "sum(count) OVER (PARTITION BY category ORDER BY bucket) - count AS before")
+        .selectExpr("*", "sum(count) OVER (PARTITION BY category ORDER BY bucket) AS so_far")
         .join(quotas, "category")
-        .where("before < sample_docs AND sample_docs <= before + count")
-        .selectExpr("category", "bucket", "sample_docs - before AS wanted")
+        .where("so_far - count < sample_docs AND sample_docs <= so_far")
+        .selectExpr("category", "bucket", "sample_docs - (so_far - count) AS wanted")
     )
     last_lots = materialize(
         lots.join(last_buckets, ["category", "bucket"])

@@ -54,7 +54,7 @@ def filter_degenerate(margins: DataFrame) -> DataFrame:
 
 
 def contingency_table(margins: DataFrame) -> DataFrame:
-    """Add the other three cells: ``b`` has the term only, ``c`` the category only, ``d`` neither."""
+    """Add the other cells: ``b`` has the term only, ``c`` the category only, ``d`` neither."""
     return margins.selectExpr("*", "f_t - a AS b", "n_c - a AS c", "n - n_c - f_t + a AS d")
 
 
@@ -119,6 +119,18 @@ def information_gain(scores: DataFrame) -> DataFrame:
     return contingency_table(scores).selectExpr("*", f"greatest(0D, {nats}) / ln(2) / n AS gain")
 
 
+def log_odds_ratio(margins: DataFrame) -> DataFrame:
+    """Add ``log_odds`` of holding the term in the category against outside it, and ``std_error``.
+
+    Half a document is added to every cell, which keeps both finite where a cell is empty.
+    """
+    return contingency_table(margins).selectExpr(
+        "*",
+        "ln((a + 0.5D) * (d + 0.5D) / ((b + 0.5D) * (c + 0.5D))) AS log_odds",
+        "sqrt(1 / (a + 0.5D) + 1 / (b + 0.5D) + 1 / (c + 0.5D) + 1 / (d + 0.5D)) AS std_error",
+    )
+
+
 def chi_square_over_all_categories(scores: DataFrame) -> DataFrame:
     """``(term, chi2)``: Pearson's statistic on each term's table of all categories.
 
@@ -145,5 +157,5 @@ def unevenness(margins: DataFrame) -> DataFrame:
         margins.groupBy("term", "f_t", "n")
         .agg(F.expr(f"sum(abs({_WIDE_EXCESS})) AS observed"), F.expr("sum(n_c) AS n_observed"))
         .selectExpr("*", "observed + CAST(f_t AS decimal(18)) * (n - n_observed) AS gap")
-        .selectExpr("term", "f_t", "(gap div f_t + double(gap % f_t) / f_t) / (2 * n) AS unevenness")
+        .selectExpr("term", "f_t", "(gap div f_t + double(gap % f_t) / f_t) / 2 / n AS unevenness")
     )

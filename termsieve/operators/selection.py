@@ -40,7 +40,7 @@ def merge_lists(lists: DataFrame) -> DataFrame:
 
 
 def numbered_dictionary(lists: DataFrame) -> DataFrame:
-    """The dictionary, with ``term_index`` counting from 0 in code-point order."""
+    """The stored dictionary, with ``term_index`` counting from 0 in code-point order."""
     return number_rows(merge_lists(lists), ["term"], "term_index", start=0)
 
 

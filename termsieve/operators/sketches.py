@@ -17,17 +17,30 @@ HLL_LOG_REGISTERS = 15
 FIRST_CAPACITY = 40_000
 MAX_CAPACITY = 1_000_000
 
+_LANES = 1024
 _REAL_TERM = f"nullif(term, '{DOCUMENT}')"
 _DOCUMENTS = f"count_if(term = '{DOCUMENT}')"
 # A frequent-items sketch of m counters overcounts by at most 3.5 / m of all that it has seen.
 _OVERCOUNT = 3.5
 
 
+def _in_lanes(postings: DataFrame) -> DataFrame:
+    """Give each task's postings a ``lane``, so that sketches can be merged in two steps.
+
+    In one step, a single task would have to merge a category's sketches from all other tasks.
+    """
+    return postings.withColumn("lane", F.spark_partition_id() % _LANES)
+
+
 def vocabulary_sketches(postings: DataFrame) -> DataFrame:
-    """``(category, n_docs, sketch)``: a HyperLogLog of 16 KB, with a standard error of 0.6%."""
-    return postings.groupBy("category").agg(
-        F.expr(f"{_DOCUMENTS} AS n_docs"),
-        F.expr(f"hll_sketch_agg({_REAL_TERM}, {HLL_LOG_REGISTERS}) AS sketch"),
+    """``(category, n_docs, sketch)``: a HyperLogLog of 32 KB, with a standard error of 0.6%."""
+    sketch = f"hll_sketch_agg({_REAL_TERM}, {HLL_LOG_REGISTERS}) AS sketch"
+    return (
+        _in_lanes(postings)
+        .groupBy("category", "lane")
+        .agg(F.expr(f"{_DOCUMENTS} AS n_docs"), F.expr(sketch))
+        .groupBy("category")
+        .agg(F.expr("sum(n_docs) AS n_docs"), F.expr("hll_union_agg(sketch) AS sketch"))
     )
 
 
@@ -42,13 +55,16 @@ def estimate_vocabularies(sketches: DataFrame) -> DataFrame:
 
 
 def _frequent_item_summaries(postings: DataFrame, capacity: int, shards: int) -> DataFrame:
-    items = f"approx_top_k(term, {capacity}, {capacity}) FILTER (WHERE term != '{DOCUMENT}')"
-    summaries = postings.groupBy("category", F.expr(f"pmod(hash(term), {shards}) AS shard")).agg(
-        F.expr(f"{_DOCUMENTS} AS documents"),
-        F.expr("count(*) AS seen"),
-        F.expr(f"{items} AS items"),
+    sketch = f"approx_top_k_accumulate(term, {capacity}) FILTER (WHERE term != '{DOCUMENT}')"
+    items = f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {capacity})"
+    summaries = materialize(
+        _in_lanes(postings)
+        .groupBy("category", "lane", F.expr(f"pmod(hash(term), {shards}) AS shard"))
+        .agg(*map(F.expr, [f"{_DOCUMENTS} AS docs", "count(*) AS seen", f"{sketch} AS sketch"]))
+        .groupBy("category", "shard")
+        .agg(*map(F.expr, ["sum(docs) AS docs", "sum(seen) AS seen", f"{items} AS items"]))
     )
-    return materialize(summaries).selectExpr("*", "sum(documents) OVER (PARTITION BY category) AS n_c")
+    return summaries.selectExpr("*", "sum(docs) OVER (PARTITION BY category) AS n_c")
 
 
 def frequent_terms(
@@ -94,10 +110,10 @@ class CountMin:
         )
         return F.expr(f"explode(array({', '.join(cells)}))").alias("cell")
 
-    def summarize(self, postings: DataFrame) -> DataFrame:
-        """The sketch of the postings: at most ``width * depth`` rows."""
-        cells = postings.where(F.col("term") != DOCUMENT).select(self._cells())
-        return cells.groupBy("cell").agg(F.expr("count(*) AS docs"))
+    def summarize(self, postings: DataFrame, weight: str | None = None) -> DataFrame:
+        """At most ``width * depth`` rows for the postings, each counting ``weight`` times."""
+        cells = postings.where(F.col("term") != DOCUMENT).select("*", self._cells())
+        return cells.groupBy("cell").agg((F.sum(weight) if weight else F.count("*")).alias("docs"))
 
     @staticmethod
     def merge(*sketches: DataFrame) -> DataFrame:

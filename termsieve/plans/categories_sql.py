@@ -5,7 +5,8 @@ from termsieve.plans.common_sql import REVIEWS, statement
 CATEGORY_SIMILARITY = statement(
     REVIEWS,
     """profiles AS (
-        SELECT category, term, pairs.a, term_rank FROM pairs LEFT JOIN lists USING (category, term))""",
+        SELECT category, term, pairs.a, term_rank
+        FROM pairs LEFT JOIN lists USING (category, term))""",
     """lengths AS (
         SELECT category, sqrt(sum(a * a)) norm
         FROM sizes LEFT JOIN pairs USING (category) GROUP BY category)""",

@@ -54,7 +54,8 @@ def fill_missing_categories(
     """
     reviews = _stored_reviews(spark, data_dir).withColumn("model", F.lit(0))
     path = output or scratch_path(spark, "proposals")
-    model = _train_one(filter_labelled(reviews), load_stopwords(spark, data_dir), k, f"{path}/model")
+    stopwords = load_stopwords(spark, data_dir)
+    model = _train_one(filter_labelled(reviews), stopwords, k, f"{path}/model")
     proposals = model.predict(_term_sets(reviews.where("category IS NULL OR category = ''")))
     return store(
         proposals.select("review_id", "predicted", "probability", "known_terms"),
@@ -85,12 +86,13 @@ def _accuracy_by_model(predictions: DataFrame) -> DataFrame:
     )
 
 
-def cross_validate_selection_size(
-    spark: SparkSession, data_dir: str, lengths: Sequence[int] = (10, 25, 75, 200)
-) -> DataFrame:
-    """Five-fold cross-validation of selection and classifier together, for each list length.
+def _cross_validate(
+    spark: SparkSession, data_dir: str, lengths: Sequence[int]
+) -> tuple[NaiveBayes, DataFrame]:
+    """A model per list length and fold, and its predictions for the fold that it has not seen.
 
-    One pass over the texts gives the counts of all the models, and a second one tests them.
+    Models are numbered ``FOLDS * k + fold``. One pass over the texts gives the counts of them
+    all, and a second one tests them.
     """
     reviews = filter_labelled(_stored_reviews(spark, data_dir))
     by_fold = count_terms(reviews, load_stopwords(spark, data_dir), within=["fold"])
@@ -107,9 +109,17 @@ def cross_validate_selection_size(
         path,
     )
     models = NaiveBayes.load(spark, path)
+    return models, models.predict(for_each_length(_term_sets(reviews)))
+
+
+def cross_validate_selection_size(
+    spark: SparkSession, data_dir: str, lengths: Sequence[int] = (10, 25, 75, 200)
+) -> DataFrame:
+    """Five-fold cross-validation of selection and classifier together, for each list length."""
+    models, predictions = _cross_validate(spark, data_dir, lengths)
     sizes = models.categories.select("model", "dictionary_size").distinct()
     return (
-        _accuracy_by_model(models.predict(for_each_length(_term_sets(reviews))))
+        _accuracy_by_model(predictions)
         .join(sizes, "model", "left")
         .selectExpr(
             f"int(model div {FOLDS}) AS k",
@@ -122,6 +132,16 @@ def cross_validate_selection_size(
     )
 
 
+def category_confusion(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Which categories the selected terms fail to tell apart, under cross-validation.
+
+    One row for each category and what its reviews were ``predicted`` to be, with their ``share``.
+    """
+    _, predictions = _cross_validate(spark, data_dir, [k])
+    cells = predictions.groupBy("category", "predicted").agg(F.expr("count(*) AS reviews"))
+    return cells.selectExpr("*", "reviews / sum(reviews) OVER (PARTITION BY category) AS share")
+
+
 def linear_category_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -130,9 +150,9 @@ def linear_category_classifier(
     output: str | None = None,
 ) -> DataFrame:
     """Select, tune and train a linear model on four fifths of the reviews, and predict them all."""
-    reviews = filter_labelled(_stored_reviews(spark, data_dir))
+    reviews = with_fold(filter_labelled(load_reviews(spark, data_dir)).drop("copies"))
     counts = count_terms(reviews.where(f"NOT {HELD_OUT}"), load_stopwords(spark, data_dir))
-    dictionary = materialize(with_idf(numbered_dictionary(select(counts, k))))
+    dictionary = with_idf(numbered_dictionary(select(counts, k)))
     weighed = materialize(weigh_terms(tokenized(reviews), dictionary).drop("tfs"))
 
     path = output or scratch_path(spark, "linear")

@@ -44,7 +44,7 @@ def _predictions(training: str, cases: str, lengths: str = "[75]") -> str:
 _ONE_MODEL = f"SELECT *, 0 fold FROM {DISTINCT_REVIEWS}"
 
 NAIVE_BAYES_PREDICTIONS = statement(
-    _predictions(f"({_ONE_MODEL} WHERE review_id % 5 <> 0)", f"({_ONE_MODEL} WHERE category <> '')"),
+    _predictions(f"({_ONE_MODEL} WHERE {FOLD} <> 0)", f"({_ONE_MODEL} WHERE category <> '')"),
     "SELECT review_id, review_id % 5 = 0 held_out, category, predicted, log_score FROM predictions",
 )
 
@@ -54,12 +54,18 @@ FILL_MISSING_CATEGORIES = statement(
     FROM predictions""",
 )
 
+_OTHER_FOLDS = f"(FROM {DISTINCT_REVIEWS}, range(5) folds(fold) WHERE {FOLD} <> fold)"
+_OWN_FOLD = f"(SELECT *, {FOLD} fold FROM {DISTINCT_REVIEWS} WHERE category <> '')"
+
+CATEGORY_CONFUSION = statement(
+    _predictions(_OTHER_FOLDS, _OWN_FOLD),
+    """SELECT category, predicted, count(*) reviews,
+        count(*) / sum(count(*)) OVER (PARTITION BY category) AS share
+    FROM predictions GROUP BY category, predicted""",
+)
+
 CROSS_VALIDATE_SELECTION_SIZE = statement(
-    _predictions(
-        f"(FROM {DISTINCT_REVIEWS}, range(5) folds(fold) WHERE {FOLD} <> fold)",
-        f"(SELECT *, {FOLD} fold FROM {DISTINCT_REVIEWS} WHERE category <> '')",
-        "[10, 25, 75, 200]",
-    ),
+    _predictions(_OTHER_FOLDS, _OWN_FOLD, "[10, 25, 75, 200]"),
     """labelled AS (
         SELECT k, fold, category, count(*) tested, count(*) FILTER (predicted = category) correct
         FROM predictions GROUP BY ALL)""",

@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsieve.functions.text import distinct_terms
-from termsieve.operators.counting import (
-    Counts,
-    attach_corpus_size,
-    count_by_category,
-    count_by_term,
-    count_terms,
-)
+from termsieve.operators.counting import Counts, attach_corpus_size, count_by_term, count_terms
 from termsieve.operators.documents import (
     DOCUMENT,
     explode_terms,
@@ -42,7 +36,7 @@ def review_lists(
 
 def review_dictionary(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """The numbered dictionary with its counts, computed once for jobs that build on it."""
-    return materialize(numbered_dictionary(select(review_counts(spark, data_dir), k)))
+    return numbered_dictionary(select(review_counts(spark, data_dir), k))
 
 
 def review_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,18 +90,23 @@ def merged_dictionary(
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's size, and how much vocabulary it has in all and to itself."""
-    sizes = count_by_category(load_documents(spark, data_dir))
-    termless = (
+    # One pass counts the postings both by term and by review; a review needs a row of its own
+    # afterwards only if all its postings are marks.
+    by_term, by_review = ["category", "term"], ["category", "review_id"]
+    seen = materialize(
         review_postings(spark, data_dir)
-        .groupBy("category", "review_id")
-        .agg(F.expr("count(*) AS copies"), F.expr("every(is_mark) AS is_termless"))
-        .where("is_termless")
-        .groupBy("category")
-        .agg(F.expr("sum(copies) AS termless_docs"))
+        .groupingSets([by_term, by_review], *by_term, "review_id")
+        .agg(F.expr("count_if(is_mark) AS documents"), F.expr("every(is_mark) AS only_marks"))
+        .where("term IS NOT NULL OR only_marks")
+    )
+    marks = seen.where("only_marks")
+    sizes = marks.groupBy("category").agg(
+        F.expr("sum(documents) FILTER (WHERE term IS NOT NULL) AS n_c"),
+        F.expr("sum(documents) FILTER (WHERE term IS NULL) AS termless_docs"),
     )
     vocabularies = (
-        review_counts(spark, data_dir)
-        .pairs.withColumn("users", F.count("*").over(Window.partitionBy("term")))
+        seen.where("NOT only_marks")
+        .withColumn("users", F.count("*").over(Window.partitionBy("term")))
         .groupBy("category")
         .agg(F.expr("count(*) AS vocabulary"), F.expr("count_if(users = 1) AS exclusive_terms"))
     )
@@ -115,7 +114,6 @@ def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         attach_corpus_size(sizes)
         .withColumn("n_categories", sizes.selectExpr("count(*)").scalar())
-        .join(termless, "category", "left")
         .join(vocabularies, "category", "left")
         .fillna(0, findings)
         .select("category", "n_c", *findings, "n", "n_categories")

@@ -10,6 +10,7 @@ from termsieve.operators.ranking import first_rows, top_k
 from termsieve.operators.scoring import (
     chi_square_over_all_categories,
     information_gain,
+    log_odds_ratio,
     score_pairs,
 )
 from termsieve.operators.selection import LIST_LENGTH, merge_lists, rank_terms, select
@@ -73,13 +74,33 @@ def global_chi_square_selection(
     )
 
 
+def _beside_chi_square(lists: DataFrame, scores: DataFrame, k: int) -> DataFrame:
+    by_chi2 = rank_terms(scores, k).selectExpr(*PAIR, "term_rank AS chi2_rank")
+    return lists.join(by_chi2, PAIR, "left")
+
+
 def information_gain_terms(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Each category's best terms by information gain, beside their rank by chi-square."""
     scores = _stored_scores(spark, data_dir)
     order = [F.expr("round(n * gain, 6)").desc(), "term"]
-    by_gain = top_k(information_gain(scores), ["category"], order, k, "term_rank")
-    by_chi2 = rank_terms(scores, k).selectExpr(*PAIR, "term_rank AS chi2_rank")
-    return by_gain.select(*PAIR, "term_rank", "gain").join(by_chi2, PAIR, "left")
+    lists = top_k(information_gain(scores), ["category"], order, k, "term_rank")
+    return _beside_chi_square(lists.select(*PAIR, "term_rank", "gain"), scores, k)
+
+
+def odds_ratio_terms(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, std_errors: float = 1.96
+) -> DataFrame:
+    """Each category's surest signs: terms by the lower confidence bound of their log odds ratio.
+
+    Chi-square favours common terms, and the bare odds ratio favours flukes. The bound picks
+    terms that are strongly tied to the category, and seen often enough to be trusted.
+    """
+    scores = _stored_scores(spark, data_dir)
+    bound = F.col("log_odds") - std_errors * F.col("std_error")
+    signs = log_odds_ratio(scores).withColumn("lower_bound", bound).where("lower_bound > 0")
+    lists = top_k(signs, ["category"], [F.desc("lower_bound"), "term"], k, "term_rank")
+    lists = lists.select(*PAIR, "term_rank", "a", "log_odds", "lower_bound")
+    return _beside_chi_square(lists, scores, k)
 
 
 def permutation_score_thresholds(

@@ -68,3 +68,15 @@ INFORMATION_GAIN_TERMS = statement(
     FROM ({ranked("gains", "category", order="round(n * gain, 6) DESC")}) best
     LEFT JOIN lists USING (category, term)""",
 )
+
+ODDS_RATIO_TERMS = statement(
+    REVIEWS,
+    """signs AS (
+        SELECT category, term, a,
+               ln((2 * a + 1) * (2 * d + 1) / ((2 * b + 1) * (2 * c + 1))) log_odds,
+               log_odds - 1.96 * sqrt(list_sum([2 / (2 * x + 1) FOR x IN [a, b, c, d]])) lower_bound
+        FROM scores WHERE lower_bound > 0)""",
+    f"""SELECT category, term, best.term_rank, a, log_odds, lower_bound, lists.term_rank chi2_rank
+    FROM ({ranked("signs", "category", order="lower_bound DESC")}) best
+    LEFT JOIN lists USING (category, term, a)""",
+)

@@ -1,4 +1,4 @@
-"""Judging the selected terms against the documents: reach, examples and redundancy."""
+"""Assessing the selected terms against the documents: reach, examples and redundancy."""
 
 from collections.abc import Sequence
 
@@ -10,8 +10,10 @@ from termsieve.operators.coverage import coverage_by_length, greedy_cover
 from termsieve.operators.documents import explode_terms
 from termsieve.operators.ranking import top_k
 from termsieve.operators.redundancy import cooccurrence, select_without_redundancy
-from termsieve.operators.selection import LIST_LENGTH
-from termsieve.plans.corpus import review_dictionary, review_lists
+from termsieve.operators.scoring import attach_margins, chi_square, filter_degenerate
+from termsieve.operators.selection import LIST_LENGTH, rank_terms
+from termsieve.plans.corpus import review_counts, review_dictionary, review_lists
+from termsieve.sources.scratch import materialize
 from termsieve.sources.tables import load_documents, load_stopwords
 
 
@@ -23,6 +25,33 @@ def dictionary_size_sweep(
     return coverage_by_length(load_documents(spark, data_dir), lists, lengths)
 
 
+def min_frequency_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = LIST_LENGTH,
+    cutoffs: Sequence[int] = (1, 2, 3, 5, 10, 25, 100),
+) -> DataFrame:
+    """What dropping terms held by fewer than ``min_docs`` documents would save, and cost.
+
+    Per cutoff and category: how many of its stored counts would stay, and how many of its
+    selected terms would be lost. Dropping a term leaves the scores of all others as they are.
+    """
+    margins = materialize(attach_margins(review_counts(spark, data_dir)))
+    lists = rank_terms(chi_square(filter_degenerate(margins)), k)
+    stored = margins.groupBy("category", "f_t").agg(F.expr("count(*) AS pairs"))
+    return (
+        stored.unionByName(lists.select("category", "f_t", "term_rank"), allowMissingColumns=True)
+        .withColumn("min_docs", F.explode(F.lit(sorted(set(cutoffs)))))
+        .groupBy("min_docs", "category")
+        .agg(
+            F.expr("sum(pairs) AS all_pairs"),
+            F.expr("coalesce(sum(pairs) FILTER (WHERE f_t >= min_docs), 0L) AS kept_pairs"),
+            F.expr("count(term_rank) FILTER (WHERE f_t < min_docs) AS lost_selected"),
+            F.expr("min(term_rank) FILTER (WHERE f_t < min_docs) AS best_lost_rank"),
+        )
+    )
+
+
 def term_example_reviews(
     spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, examples: int = 3
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the jobs that judge the dictionary return, in DuckDB SQL."""
+"""What the jobs that assess the dictionary return, in DuckDB SQL."""
 
 from termsieve.plans.common_sql import REVIEWS, ranked, statement
 
@@ -18,6 +18,15 @@ DICTIONARY_SIZE_SWEEP = statement(
     FROM (FROM lengths, sizes) grid LEFT JOIN reach USING (k, category)""",
 )
 
+MIN_FREQUENCY_SWEEP = statement(
+    REVIEWS,
+    "cutoffs AS (SELECT unnest([1, 2, 3, 5, 10, 25, 100]) min_docs)",
+    """SELECT min_docs, category, count(*) all_pairs, count(*) FILTER (f_t >= min_docs) kept_pairs,
+        count(term_rank) FILTER (f_t < min_docs) lost_selected,
+        min(term_rank) FILTER (f_t < min_docs) best_lost_rank
+    FROM cutoffs, (FROM margins LEFT JOIN lists USING (category, term, f_t)) GROUP BY ALL""",
+)
+
 TERM_EXAMPLE_REVIEWS = statement(
     REVIEWS,
     """holders AS (

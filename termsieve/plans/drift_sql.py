@@ -26,7 +26,8 @@ QUARTERLY_TOP_TERMS = statement(
     """SELECT x.corpus quarter_start, x.category, x.term, x.term_rank, x.chi2,
         y.term_rank previous_rank
     FROM lists x LEFT JOIN lists y
-        ON x.category = y.category AND x.term = y.term AND x.corpus = y.corpus + INTERVAL 3 MONTH""",
+        ON x.category = y.category AND x.term = y.term
+        AND x.corpus = y.corpus + INTERVAL 3 MONTH""",
 )
 
 TRENDING_TERMS = statement(

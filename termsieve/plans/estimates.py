@@ -44,11 +44,15 @@ def approx_frequent_terms(
 def approx_term_counts(
     spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, output: str | None = None
 ) -> DataFrame:
-    """Store a fixed-size summary of all document frequencies, and look up the dictionary in it."""
-    shape = CountMin()
-    sketch = shape.summarize(review_postings(spark, data_dir))
+    """Store a fixed-size summary of all document frequencies, and look up the dictionary in it.
+
+    The summary is a sum over postings. Here they have been added up for the dictionary already,
+    so it is fed those sums instead of a second pass over the texts.
+    """
+    counts, shape = review_counts(spark, data_dir).materialized(), CountMin()
+    sketch = shape.summarize(counts.pairs, weight="a")
     sketch = store(sketch, output or scratch_path(spark, "count-min"))
-    return shape.estimate(sketch, select(review_counts(spark, data_dir), k))
+    return shape.estimate(sketch, select(counts, k))
 
 
 def approx_score_quantiles(

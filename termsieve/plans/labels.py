@@ -1,5 +1,7 @@
 """The same selection with other labels, other terms or other documents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,24 @@ from termsieve.operators.counting import (
 from termsieve.operators.documents import explode_terms, remove_stopwords
 from termsieve.operators.selection import LIST_LENGTH, select, select_terms
 from termsieve.sources.count_files import parse_counts
+from termsieve.sources.stopwords import scan_stopwords
 from termsieve.sources.tables import load_documents, load_stopwords, read_table, spread
 
 
+def top_terms_of_table(
+    spark: SparkSession,
+    table_path: str,
+    text: str,
+    label: str,
+    stopword_path: str | None = None,
+    k: int = LIST_LENGTH,
+    many_labels: bool = False,
+) -> DataFrame:
+    """Run the selection on any Parquet table with a ``text`` and a ``label`` column."""
+    table, stopwords = spread(spark.read.parquet(table_path)), scan_stopwords(spark, stopword_path)
+    return select_terms(table, text, label, k=k, stopwords=stopwords, many_labels=many_labels)
+
+
 def top_terms_by_language(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """The terms that best distinguish each language of the table ``documents``."""
     lists = select_terms(spread(read_table(spark, data_dir, "documents")), "text", "lang", k=k)
@@ -29,7 +46,7 @@ def top_terms_joined_labels(
     spark: SparkSession,
     data_dir: str,
     k: int = LIST_LENGTH,
-    label_names: tuple[str, ...] = ("quality", "toxic"),
+    label_names: Sequence[str] = ("quality", "toxic"),
 ) -> DataFrame:
     """One selection per integer column of ``labels``, on the documents that have that label.
 

@@ -37,7 +37,8 @@ DEPARTMENT_TOP_TERMS = statement(
         SELECT kind, term, department, sum(doc_count)::BIGINT total
         FROM merged JOIN category_departments USING (category)
         WHERE department <> '' GROUP BY ALL)""",
-    "pairs AS (SELECT 0 corpus, department category, term, total a FROM rolled_up WHERE kind = 't')",
+    """pairs AS (
+        SELECT 0 corpus, department category, term, total a FROM rolled_up WHERE kind = 't')""",
     """sizes AS (
         SELECT 0 corpus, department category, total n_c, sum(total) OVER () n
         FROM rolled_up WHERE kind = 'c')""",

@@ -4,16 +4,23 @@ Those that store something take an ``output`` folder. Without one they store it
 which lasts as long as the application.
 """
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.operators.shards import merge_shards, validate_shards
-from termsieve.sources.count_files import scan_shard_lines, write_counts
+from termsieve.sources.count_files import scan_counts, scan_shard_lines, write_counts
 from termsieve.sources.files import new_folder
-from termsieve.sources.review_files import ingested_rows
+from termsieve.sources.review_files import ingested_rows, scan_new_files
 from termsieve.sources.scratch import materialize, scratch_path
+from termsieve.sources.stopwords import scan_stopwords
 from termsieve.sources.tables import load_stopwords, read_table, spread
+from termsieve.stores.file_counts import FileCountStore
 from termsieve.stores.reviews import CountedReviewStore, ReviewStore
 
+log = logging.getLogger(__name__)
+
 
 def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
     """Store raw review lines as a new table partitioned by ``status``, and return it.
@@ -35,7 +42,7 @@ def ingest_review_lines(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def merge_count_shards(
-    spark: SparkSession, shard_paths: str | list[str], output_path: str
+    spark: SparkSession, shard_paths: Sequence[str], output_path: str
 ) -> DataFrame:
     """Merge folders of count files, one per shard, into a new folder that is ready for scoring.
 
@@ -46,11 +53,35 @@ def merge_count_shards(
     return merged
 
 
+def validate_count_files(spark: SparkSession, shard_paths: Sequence[str]) -> DataFrame:
+    """Check folders of count files, one per shard, before they are merged or scored."""
+    return validate_shards(scan_shard_lines(spark, shard_paths))
+
+
 def validate_count_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each shard of ``count_lines`` for unreadable records and inconsistent totals."""
     return validate_shards(read_table(spark, data_dir, "count_lines"))
 
 
+def upsert_new_file_counts(
+    spark: SparkSession,
+    input_path: str,
+    stopword_path: str | None,
+    store_path: str,
+    start_from: str | None = None,
+) -> DataFrame:
+    """Fold review files into a stored count table, each file once, and return that table.
+
+    Files are known by their paths, so the same folder can be offered again as it grows; known
+    files are not opened. A new store begins with the count files at ``start_from``, or empty.
+    """
+    stored = FileCountStore(spark, store_path, scan_stopwords(spark, stopword_path))
+    stored.start(scan_counts(spark, start_from) if start_from else None)
+    lines = scan_new_files(spark, input_path, known=stored.files())
+    log.info("counted %d new files", stored.absorb(lines))
+    return stored.counts()
+
+
 def apply_review_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored reviews up to date with the feed ``review_edits``, and return them."""
     stored = ReviewStore(spark, output or scratch_path(spark, "reviews"))

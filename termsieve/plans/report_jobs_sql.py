@@ -27,5 +27,6 @@ REPORT_FROM_COUNTS = statement(ARCHIVE, REPORT, "SELECT * FROM report")
 STAGED_REPORT_RUN = statement(
     LINE_REVIEWS,
     REPORT,
-    "SELECT *, (SELECT count(*) FROM docs) n, (SELECT count(*) FROM sizes) n_categories FROM report",
+    """SELECT *, (SELECT count(*) FROM docs) n, (SELECT count(*) FROM sizes) n_categories
+    FROM report""",
 )

@@ -25,7 +25,8 @@ def stopword_audit(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) ->
     An entry with ``f_t`` 0 never matches; one that is ``selected_in`` some category hides a
     telling word.
     """
-    entries = load_stopwords(spark, data_dir).groupBy("term").agg(F.count("*").alias("times_listed"))
+    stopwords = load_stopwords(spark, data_dir)
+    entries = stopwords.groupBy("term").agg(F.count("*").alias("times_listed"))
     margins = materialize(attach_margins(count_terms(load_documents(spark, data_dir))))
     scores = chi_square(filter_degenerate(margins))
 

@@ -20,8 +20,10 @@ STOPWORD_CANDIDATES = statement(
     FROM common QUALIFY candidate_rank <= 75""",
 )
 
+_ENTRIES = statement(STOPWORDS, "SELECT term, count(*) listed FROM stopwords GROUP BY term")
+
 STOPWORD_AUDIT = statement(
-    f"entries AS ({statement(STOPWORDS, 'SELECT term, count(*) listed FROM stopwords GROUP BY 1')})",
+    f"entries AS ({_ENTRIES})",
     selection(documents("reviews"), NO_STOPWORDS),
     """SELECT term stopword, listed times_listed,
         (SELECT count(*) FROM postings WHERE term = entries.term) f_t,

@@ -1,7 +1,6 @@
 """The reviews as vectors over the dictionary, and the groups and topics found among them."""
 
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +11,13 @@ from termsieve.models.features import (
     weigh_terms,
     with_idf,
 )
+from termsieve.models.topics import category_mixes, fit_topics, topic_terms
 from termsieve.operators.documents import filter_labelled
 from termsieve.operators.selection import LIST_LENGTH
 from termsieve.plans.corpus import review_dictionary
 from termsieve.sources.files import new_folder
 from termsieve.sources.scratch import materialize, scratch_path
-from termsieve.sources.tables import load_reviews
+from termsieve.sources.tables import load_reviews, spread
 
 _TOPIC_COLUMNS = "topic int, kind string, name string, place bigint, weight double"
 
@@ -88,23 +88,11 @@ def review_topics(
     if not size:
         return spark.createDataFrame([], _TOPIC_COLUMNS)
     reviews = _weighed_reviews(spark, data_dir, dictionary).where("size(indexes) > 0")
-    vectors = materialize(reviews.select("category", sparse_vector(size, "tfs")))
-    model = LDA(
-        k=topics, seed=seed, maxIter=15, subsamplingRate=0.2, learningOffset=1.0, learningDecay=0.51
-    ).fit(vectors)
+    vectors = spread(materialize(reviews.select("category", sparse_vector(size, "tfs"))))
+    model = fit_topics(vectors, topics, seed)
 
-    terms = (
-        model.describeTopics(leading_terms)
-        .selectExpr("topic", "termWeights", "posexplode(termIndices) AS (position, term_index)")
-        .join(dictionary, "term_index")
-        .selectExpr("topic", "'term'", "term", "position + 1L", "termWeights[position]")
-    )
-    place = "bigint(row_number() OVER (PARTITION BY category ORDER BY weight DESC, topic))"
-    mixes = (
-        model.transform(vectors)
-        .select("category", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share"))
-        .groupBy("category", "topic")
-        .agg(F.expr("avg(share) AS weight"))
-        .selectExpr("topic", "'category' AS kind", "category AS name", f"{place} AS place", "weight")
-    )
-    return mixes.union(terms)
+    def of_kind(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.selectExpr("topic", f"'{kind}' AS kind", f"{kind} AS name", "place", "weight")
+
+    terms = of_kind(topic_terms(model, dictionary, leading_terms), "term")
+    return terms.union(of_kind(category_mixes(model, vectors), "category"))

@@ -6,6 +6,8 @@ A *count file* has one record per line: a JSON key, a tab and a number of docume
 A *totals file* repeats the sizes: ``n<TAB>size``, then ``c<TAB>category<TAB>size`` per category.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +47,9 @@ def scan_counts(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return parse_counts(spark.read.text(path, recursiveFileLookup=True).toDF("line"))
 
 
-def scan_shard_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def scan_shard_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines ``(shard_id, line)`` of count files, where each folder of files is a shard."""
-    return spark.read.text(path, recursiveFileLookup=True).select(
+    return spark.read.text(list(paths), recursiveFileLookup=True).select(
         F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("shard_id"),
         F.col("value").alias("line"),
     )

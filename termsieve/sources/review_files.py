@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from termsieve.sources.tables import spread
 
-# The fields are read as variants because a string field would take 0 and "0" for the same.
 _ENVELOPE = (
-    "items array<struct<category: variant, reviewText: variant, `line checksum`: string>>,"
+    "items array<struct<category: string, reviewText: string, `line checksum`: string>>,"
     " damage string"
 )
+_LIKE_OTHER_JSON = r'^(?:[-0-9"\[{]|true\z|false\z|NaN\z|Infinity\z)'
+_SOURCE_FILE = "_metadata.file_path AS source_file"
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
 
 
@@ -27,8 +28,14 @@ def _parse_in_envelope(line: Column, checksum: Column) -> Column:
     return F.from_json(F.concat(F.lit('{"items":['), line, closing), _ENVELOPE, _STRICT_JSON)
 
 
-def _string_field(name: str) -> str:
-    return f"if(schema_of_variant(items[0].{name}) = 'STRING', string(items[0].{name}), '')"
+def _string_field(name: str) -> Column:
+    """A field of the parsed line if it is a JSON string, and otherwise ``''``.
+
+    Spark reads 0 and "0" as the same text, so the few doubtful lines are parsed again for the type.
+    """
+    value = F.col("items")[0][name]
+    is_string = F.schema_of_variant(F.from_json("line", f"{name} variant")[name]) == "STRING"
+    return F.when(~value.rlike(_LIKE_OTHER_JSON) | is_string, value).otherwise("")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -43,8 +50,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.expr("damage IS NULL AND size(items) = 2 AND get(items, 0) IS NOT NULL")
         & (F.expr("get(items, 1).`line checksum`") == checksum)
     )
-    fields = F.expr(
-        f"struct({_string_field('category')} AS label, {_string_field('reviewText')} AS text)"
+    fields = F.struct(
+        _string_field("category").alias("label"), _string_field("reviewText").alias("text")
     )
     # Filters are not pushed through a generator, so each line is parsed once whatever follows.
     parsed = lines.select("*", F.inline(F.array(_parse_in_envelope(F.col("line"), checksum))))
@@ -73,7 +80,18 @@ def ingested_rows(lines: DataFrame) -> DataFrame:
 
 def with_source_file(text_scan: DataFrame) -> DataFrame:
     """A batch or streaming scan of text files as ``(source_file, line)``."""
-    return text_scan.selectExpr("_metadata.file_path AS source_file", "value AS line")
+    return text_scan.selectExpr(_SOURCE_FILE, "value AS line")
+
+
+def scan_new_files(spark: SparkSession, path: str, known: DataFrame) -> DataFrame:
+    """The ``(source_file, line)`` rows of those files at ``path`` that ``known`` does not name.
+
+    Only names are fetched, and no more of them than Spark's own listing of ``path`` holds. As a
+    literal filter they keep Spark from opening the other files.
+    """
+    offered = spark.read.format("binaryFile").load(path).selectExpr(_SOURCE_FILE)
+    names = offered.join(known, "source_file", "left_anti").toArrow()["source_file"].to_pylist()
+    return with_source_file(spark.read.text(path)).where(F.col("source_file").isin(names))
 
 
 def scan_reviews(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -1,19 +1,36 @@
 """Readers of a data folder, which holds each table as ``<name>.parquet``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.operators.documents import distinct_reviews, filter_labelled, project_documents
 from termsieve.sources.files import hadoop_path
 from termsieve.sources.stopwords import parse_stopwords
 
+# The columns that the jobs read. Timestamps are in UTC, whatever the session's time zone.
+TABLES = {
+    "reviews": """review_id bigint, reviewer_id string, product_id string, category string,
+        review_text string, rating int, helpful_votes int, reviewed_at timestamp_ntz,
+        received_at timestamp_ntz""",
+    "review_edits": """edit_id bigint, review_id bigint, edit_kind string, category string,
+        review_text string, edited_at timestamp_ntz""",
+    "review_lines": "line_id bigint, source_file string, line string, received_at timestamp_ntz",
+    "count_lines": "shard_id bigint, line string",
+    "stopword_lines": "line string",
+    "category_departments": "category string, department string",
+    "documents": "doc_id bigint, text string, lang string",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data folder, as it is stored."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One table of the data folder: its columns in ``TABLES``, or all if it is not listed."""
+    reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _row_groups(spark: SparkSession, path: str) -> int:
-    _, location = hadoop_path(spark, path)
+def _row_groups(spark: SparkSession, uri: str) -> int:
+    _, location = hadoop_path(spark, unquote(uri))
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
 

@@ -34,6 +34,14 @@ class Versions:
             raise FileNotFoundError(f"nothing has been stored in {self.root} yet")
         return numbers[-1]
 
+    def since_last(self, table: str) -> list[int]:
+        """The newest version that holds ``table``, followed by all later ones."""
+        numbers = self.numbers()
+        for place in reversed(range(len(numbers))):
+            if self.has(numbers[place], table):
+                return numbers[place:]
+        raise FileNotFoundError(f"no {table} have been stored in {self.root} yet")
+
     def folder(self, number: int) -> str:
         """Where a version lies."""
         return f"{self.root}/{_PREFIX}{number:08d}"

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ _COLUMNS = ["quarter_start", "category", "term", "term_rank", "chi2"]
 
 
 class QuarterlyLists:
-    """Each run adds a version with its ``lists``, and with the ``quarters`` it was limited to.
+    """The ``lists`` of the last full run, under the ``patches`` of later runs for some quarters.
 
     A quarter is read from the newest run that covered it. Unlike overwriting partitions, this
     also clears a quarter whose lists have become empty, and readers never see half a run.
@@ -24,20 +23,26 @@ class QuarterlyLists:
 
     def replace(self, lists: DataFrame, quarters: Sequence[date] = ()) -> None:
         """Put ``lists`` in place of those of ``quarters``, or of all if none are named."""
-        with self.versions.publish(max(self.versions.numbers(), default=-1) + 1) as folder:
-            lists.select(*_COLUMNS).write.parquet(f"{folder}/lists")
-            if quarters:
-                covered = F.explode(F.lit(list(quarters))).alias("quarter_start")
-                self.versions.spark.range(1).select(covered).write.parquet(f"{folder}/quarters")
+        lists = lists.select(*_COLUMNS)
+        run = max(self.versions.numbers(), default=-1) + 1
+        with self.versions.publish(run) as folder:
+            if not quarters:
+                lists.write.parquet(f"{folder}/lists")
+                return
+            if run == 0:
+                lists.limit(0).write.parquet(f"{folder}/lists")
+            covered = F.explode(F.lit(list(quarters))).alias("quarter_start")
+            covered = self.versions.spark.range(1).select(covered)
+            covered.withColumn("run", F.lit(run)).write.parquet(f"{folder}/quarters")
+            lists.withColumn("run", F.lit(run)).write.parquet(f"{folder}/patches")
 
     def lists(self) -> DataFrame:
         """The current lists ``(quarter_start, category, term, term_rank, chi2)``."""
-
-        def after(earlier: DataFrame | None, number: int) -> DataFrame:
-            lists = self.versions.read("lists", number)
-            if earlier is None or not self.versions.has(number, "quarters"):
-                return lists
-            replaced = self.versions.read("quarters", number)
-            return earlier.join(replaced, "quarter_start", "left_anti").unionByName(lists)
-
-        return reduce(after, self.versions.numbers() or [self.versions.latest()], None)
+        full, *later = self.versions.since_last("lists")
+        lists = self.versions.read("lists", full)
+        if not later:
+            return lists
+        covered = self.versions.read_all("quarters", later)
+        newest = covered.groupBy("quarter_start").agg(F.expr("max(run) AS run"))
+        patches = self.versions.read_all("patches", later).join(newest, ["quarter_start", "run"])
+        return lists.join(newest, "quarter_start", "left_anti").unionByName(patches.drop("run"))

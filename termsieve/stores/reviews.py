@@ -55,10 +55,8 @@ class ReviewStore:
         def wanted(states: DataFrame) -> DataFrame:
             return states if only is None else states.join(only, "review_id", "left_semi")
 
-        numbers = self.versions.numbers()
-        base = next(number for number in reversed(numbers) if self.versions.has(number, "states"))
+        base, *later = self.versions.since_last("states")
         states = wanted(self.versions.read("states", base))
-        later = [number for number in numbers if number > base]
         if not later:
             return states
         changes = wanted(self.versions.read_all("changes", later).drop("replaced"))

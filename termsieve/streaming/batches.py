@@ -15,6 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from termsieve.sources.versions import Versions
 
+FILES_PER_BATCH = 1000
+
 # Review ids are remembered for good, so their state belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,7 +42,8 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 def checkpointed(stream: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
     """A writer for ``stream`` with its checkpoint and trigger set."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
+    return writer.trigger(**trigger)
 
 
 def start_versioned(

@@ -14,23 +14,33 @@ from termsieve.sources.scratch import store
 from termsieve.sources.stopwords import scan_stopwords
 from termsieve.sources.tables import as_documents
 from termsieve.sources.versions import Versions
-from termsieve.streaming.batches import first_deliveries, start_versioned
+from termsieve.streaming.batches import FILES_PER_BATCH, first_deliveries, start_versioned
+
+BATCHES_PER_TOTAL = 20
+
+
+def running_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The count table as of the last finished batch."""
+    versions = Versions(spark, output)
+    full, *later = versions.since_last("counts")
+    counts = versions.read("counts", full)
+    return merge_counts(counts, versions.read_all("added", later)) if later else counts
 
 
 def _add_to_counts(
     documents: DataFrame, folder: str, output: str, stopwords: DataFrame | None
 ) -> DataFrame:
-    """Store the newest counts plus those of a batch. Earlier texts are never read again."""
-    versions = Versions(documents.sparkSession, output)
-    counts = count_table(documents, stopwords)
-    if versions.numbers():
-        counts = merge_counts(counts, versions.read("counts"))
-    return store(counts, f"{folder}/counts")
+    """Store what a batch has ``added``, and return the counts so far.
 
-
-def running_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The count table as of the last finished batch."""
-    return Versions(spark, output).read("counts")
+    Only now and then are all ``counts`` written anew, which keeps both writing and reading cheap.
+    """
+    spark, added = documents.sparkSession, count_table(documents, stopwords)
+    finished = Versions(spark, output).numbers()
+    if not finished:
+        return store(added, f"{folder}/counts")
+    if (finished[-1] + 1) % BATCHES_PER_TOTAL == 0:
+        return store(merge_counts(running_counts(spark, output), added), f"{folder}/counts")
+    return merge_counts(running_counts(spark, output), store(added, f"{folder}/added"))
 
 
 def start_distinct_counts(
@@ -49,7 +59,7 @@ def start_report_refresh(
     output_path: str,
     state_path: str,
     k: int = LIST_LENGTH,
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Watch a folder of review files, and replace the report after each batch of new ones.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termsieve.functions.text import distinct_terms
-from termsieve.operators.documents import explode_terms, with_document_mark
+from termsieve.operators.documents import DOCUMENT, explode_terms, with_document_mark
 from termsieve.sources.tables import as_documents
 from termsieve.sources.versions import Versions
 from termsieve.streaming.batches import first_deliveries, start_versioned
@@ -21,6 +21,7 @@ def tag_reviews(reviews: DataFrame, lists: DataFrame) -> DataFrame:
     return (
         explode_terms(reviews, with_document_mark(distinct_terms()))
         .join(keywords, "term", "left")
+        .where(F.isnotnull("tag") | (F.col("term") == DOCUMENT))
         .groupBy("review_id", "tag")
         .agg(F.expr("count(tag) AS hits"))
         .groupBy("review_id")
