@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, or with rows worked out in Python."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,6 +22,29 @@ def _agree(value, wanted):
     return value == wanted
 
 
+def side_by_side(check, cases):
+    """Run a check on all cases at once; small Spark jobs spend most of their time waiting."""
+    with ThreadPoolExecutor(len(cases)) as pool:
+        outcomes = {case: pool.submit(check, case) for case in cases}
+    for case, outcome in outcomes.items():
+        if error := outcome.exception():
+            error.add_note(f"in the case {case}")
+            raise error
+
+
+def on_corpora(*names):
+    """Make ``check(spark, data_dir)`` a test on the data folders of these names."""
+
+    def as_test(check):
+        def test(spark, request):
+            folders = [request.getfixturevalue(f"{name}_dir") for name in names]
+            side_by_side(lambda data_dir: check(spark, data_dir), folders)
+
+        return test
+
+    return as_test
+
+
 def rows_of(table):
     """The rows of an Arrow table as tuples."""
     return list(zip(*(column.to_pylist() for column in table.columns)))

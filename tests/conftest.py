@@ -14,6 +14,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("termsieve-tests")
         .config("spark.driver.memory", "4g")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

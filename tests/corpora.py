@@ -98,6 +98,7 @@ _ODD_WORDS = ["İstanbul", "ΟΔΟΣ", "it’s", "a<b>", "ab٣cd", "ｇｒ", "
 
 def write_tables(folder, **tables):
     """Write all tables of a data folder; those not given as lists of dicts are empty."""
+    folder.mkdir(exist_ok=True)
     for name, columns in SCHEMAS.items():
         fields = [column.partition(":") for column in columns.split()]
         schema = pa.schema([(field, kind or "string") for field, _, kind in fields])
@@ -211,7 +212,11 @@ def odd_tables():
             {"doc_id": i, "text": text, "lang": lang} for i, (lang, text) in enumerate(texts)
         ],
         "labels": [
-            {"doc_id": i, "quality": draw.choice([0, 1, 2, None]), "toxic": draw.choice([0, 1, None])}
+            {
+                "doc_id": i,
+                "quality": draw.choice([0, 1, 2, None]),
+                "toxic": draw.choice([0, 1, None]),
+            }
             for i in range(50, 200)
         ],
     }

@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from termsieve.catalog import table_jobs
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, side_by_side
 
 
 def _jobs_with_sql():
@@ -17,7 +17,9 @@ def _jobs_with_sql():
                 yield pytest.param(job, sql, id=name)
 
 
-@pytest.mark.parametrize("data_dir", ["small", "odd", "empty"], indirect=True)
 @pytest.mark.parametrize("job, sql", list(_jobs_with_sql()))
-def test_job_matches_its_statement(spark, job, sql, data_dir):
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+def test_job_matches_its_statement(spark, job, sql, small_dir, odd_dir, empty_dir):
+    def check(data_dir):
+        assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+    side_by_side(check, [small_dir, odd_dir, empty_dir])
