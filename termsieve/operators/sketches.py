@@ -14,14 +14,15 @@ from termsieve.operators.documents import DOCUMENT
 from termsieve.sources.scratch import materialize
 
 HLL_LOG_REGISTERS = 15
-FIRST_CAPACITY = 40_000
+FIRST_CAPACITY = 98_304
 MAX_CAPACITY = 1_000_000
 
 _LANES = 1024
 _REAL_TERM = f"nullif(term, '{DOCUMENT}')"
 _DOCUMENTS = f"count_if(term = '{DOCUMENT}')"
-# A frequent-items sketch of m counters overcounts by at most 3.5 / m of all that it has seen.
-_OVERCOUNT = 3.5
+# A frequent-items sketch of m slots overcounts by at most 3.5 / m of all that it has seen, and
+# its counters fill three quarters of the slots.
+_OVERCOUNT = 3.5 * 0.75
 
 
 def _in_lanes(postings: DataFrame) -> DataFrame:

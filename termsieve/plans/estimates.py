@@ -90,7 +90,7 @@ def sampled_top_terms(
     documents = load_keyed_documents(spark, data_dir)
     quota = f"least(n_c, greatest((n_c + {one_in - 1}) div {one_in}, {at_least})) AS sample_docs"
     sizes = materialize(attach_corpus_size(count_by_category(documents)).selectExpr("*", quota))
-    sample = stratified_sample(documents, sizes, seed)
+    sample = stratified_sample(documents, sizes, seed).repartition("row_key")
     # Decimals add up to the same f_t in any order, which keeps ties and reruns stable.
     scaled_up = "CAST(double(a) * n_c / sample_docs AS decimal(28, 15)) AS a"
     pairs = count_terms(sample, load_stopwords(spark, data_dir)).pairs.join(sizes, "category")

@@ -18,8 +18,9 @@ from termsieve.operators.counting import (
 from termsieve.operators.documents import explode_terms, remove_stopwords
 from termsieve.operators.selection import LIST_LENGTH, select, select_terms
 from termsieve.sources.count_files import parse_counts
+from termsieve.sources.splits import spread
 from termsieve.sources.stopwords import scan_stopwords
-from termsieve.sources.tables import load_documents, load_stopwords, read_table, spread
+from termsieve.sources.tables import load_documents, load_stopwords, read_table
 
 
 def top_terms_of_table(

@@ -14,8 +14,9 @@ from termsieve.sources.count_files import scan_counts, scan_shard_lines, write_c
 from termsieve.sources.files import new_folder
 from termsieve.sources.review_files import ingested_rows, scan_new_files
 from termsieve.sources.scratch import materialize, scratch_path
+from termsieve.sources.splits import spread
 from termsieve.sources.stopwords import scan_stopwords
-from termsieve.sources.tables import load_stopwords, read_table, spread
+from termsieve.sources.tables import load_stopwords, read_table
 from termsieve.stores.file_counts import FileCountStore
 from termsieve.stores.reviews import CountedReviewStore, ReviewStore
 

@@ -14,13 +14,8 @@ from termsieve.operators.selection import select
 from termsieve.plans.corpus import review_counts, review_lists
 from termsieve.sources.count_files import parse_counts
 from termsieve.sources.review_files import parse_reviews
-from termsieve.sources.tables import (
-    as_documents,
-    load_documents,
-    load_stopwords,
-    read_table,
-    spread,
-)
+from termsieve.sources.splits import spread
+from termsieve.sources.tables import as_documents, load_documents, load_stopwords, read_table
 
 PAIR = ["category", "term"]
 

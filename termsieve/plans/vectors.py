@@ -17,7 +17,8 @@ from termsieve.operators.selection import LIST_LENGTH
 from termsieve.plans.corpus import review_dictionary
 from termsieve.sources.files import new_folder
 from termsieve.sources.scratch import materialize, scratch_path
-from termsieve.sources.tables import load_reviews, spread
+from termsieve.sources.splits import spread
+from termsieve.sources.tables import load_reviews
 
 _TOPIC_COLUMNS = "topic int, kind string, name string, place bigint, weight double"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.sources.tables import spread
+from termsieve.sources.splits import fill_cores
 
 _ENVELOPE = (
     "items array<struct<category: string, reviewText: string, `line checksum`: string>>,"
@@ -96,4 +96,4 @@ def scan_new_files(spark: SparkSession, path: str, known: DataFrame) -> DataFram
 
 def scan_reviews(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The documents ``(category, text)`` of a review file, folder or glob."""
-    return parse_reviews(spread(spark.read.text(path)).toDF("line"))
+    return parse_reviews(fill_cores(spark.read.text(path)).toDF("line"))

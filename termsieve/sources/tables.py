@@ -1,11 +1,9 @@
 """Readers of a data folder, which holds each table as ``<name>.parquet``."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.operators.documents import distinct_reviews, filter_labelled, project_documents
-from termsieve.sources.files import hadoop_path
+from termsieve.sources.splits import spread
 from termsieve.sources.stopwords import parse_stopwords
 
 # The columns that the jobs read. Timestamps are in UTC, whatever the session's time zone.
@@ -29,29 +27,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _row_groups(spark: SparkSession, uri: str) -> int:
-    _, location = hadoop_path(spark, unquote(uri))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a file scan that would leave half of the cores idle, or more.
-
-    Tokenizing costs several times as much as shuffling, so this pays for small inputs, for
-    compressed text and for Parquet files with few row groups. Large inputs are left alone.
-    """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if not files or 2 * len(files) > cores:
-        return scan
-    tasks = scan.rdd.getNumPartitions()
-    if files[0].endswith(".parquet"):
-        tasks = min(tasks, len(files) * _row_groups(spark, files[0]))
-    return scan if 2 * tasks > cores else scan.repartition(cores)
-
-
 def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stopwords ``(term)`` of the table ``stopword_lines``."""
     return parse_stopwords(read_table(spark, data_dir, "stopword_lines"))
@@ -76,7 +51,7 @@ def load_keyed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "reviews").selectExpr(
         "*", f"xxhash64(review_id, {file}, _metadata.row_index) AS row_key"
     )
-    return filter_labelled(as_documents(spread(rows), "row_key"))
+    return filter_labelled(as_documents(rows, "row_key"))
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from termsieve.sources.count_files import (
 )
 from termsieve.sources.files import new_folder, read_text_file, write_text_file
 from termsieve.sources.review_files import classify_lines
-from termsieve.sources.tables import spread
+from termsieve.sources.splits import spread
 from termsieve.sources.versions import Versions
 from tests import brute_force
 from tests.compare import assert_rows
@@ -164,3 +164,14 @@ def test_only_a_scan_with_too_few_tasks_is_spread(spark, tmp_path):
     one, many = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("one", "many"))
     assert spread(one).rdd.getNumPartitions() == cores
     assert spread(many) is many
+
+
+def test_a_flood_of_copies_in_one_file_is_spread(spark, tmp_path):
+    spark.range(800, numPartitions=8).write.parquet(f"{tmp_path}/a b")
+    spark.range(4000, numPartitions=1).selectExpr("-1L AS id").write.parquet(
+        f"{tmp_path}/a b", mode="append"
+    )
+    scan = spark.read.parquet(f"{tmp_path}/a b")
+    assert_rows(spread(scan), scan.collect())
+    per_task = spread(scan).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert per_task.selectExpr("max(count)").first()[0] <= 1200
