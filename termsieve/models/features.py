@@ -20,26 +20,21 @@ def check_model_size(rows: int, dictionary_size: int) -> None:
         )
 
 
-def tokenized(reviews: DataFrame) -> DataFrame:
-    """The reviews with ``terms`` in place of ``text``: all long enough tokens, with repeats."""
-    return reviews.withColumn("terms", split_tokens("text", MIN_TERM_LENGTH)).drop("text")
-
-
 def with_idf(dictionary: DataFrame) -> DataFrame:
     """The dictionary as ``(term, term_index, idf)``, where ``idf = ln((n + 1) / (f_t + 1))``."""
     return dictionary.selectExpr("term", "term_index", "ln((n + 1) / (f_t + 1)) AS idf")
 
 
 def weigh_terms(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Replace the ``terms`` of distinct reviews by three arrays over a stored IDF dictionary.
+    """Replace the ``text`` of distinct reviews by three arrays over a stored IDF dictionary.
 
     ``indexes`` are the dictionary terms held, in ascending order, ``tfs`` their occurrences, and
     ``weights`` their TF-IDF values scaled to unit length. All are empty if none is held.
     """
-    keys = [name for name in reviews.columns if name != "terms"]
+    keys = [name for name in reviews.columns if name != "text"]
     entry = "if(term_index IS NULL, NULL, struct(term_index, tf, tf * idf AS value))"
     return (
-        explode_terms(reviews, with_document_mark("terms"))
+        explode_terms(reviews, with_document_mark(split_tokens("text", MIN_TERM_LENGTH)))
         .join(dictionary, "term", "left")
         .where(F.isnotnull("term_index") | (F.col("term") == DOCUMENT))
         .groupBy(*keys, "term_index", "idf")

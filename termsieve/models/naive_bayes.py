@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termsieve.functions.text import distinct_terms
 from termsieve.operators.counting import Counts
 from termsieve.operators.documents import DOCUMENT, explode_terms, with_document_mark
 from termsieve.sources.files import new_folder
@@ -108,18 +109,22 @@ class NaiveBayes:
         tables = ("dictionary", "weights", "categories")
         return cls(*(spark.read.parquet(f"{path}/{table}") for table in tables))
 
-    def predict(self, documents: DataFrame, max_weights: int = MAX_BROADCAST_WEIGHTS) -> DataFrame:
-        """Replace the distinct ``terms`` of distinct rows by what their ``model`` makes of them.
+    def predict(
+        self, documents: DataFrame, model: Column, max_weights: int = MAX_BROADCAST_WEIGHTS
+    ) -> DataFrame:
+        """One row per review and ``model`` number, which may be a generator of several.
 
-        Adds ``predicted``, its ``log_score`` and ``probability``, and the number of
-        ``known_terms``. Near ties go to the first category. Where a model had nothing to train
-        on, there is no prediction. Models that are measured to be small are broadcast and need
-        no shuffle; larger ones are joined.
+        In place of ``text`` it has ``predicted``, its ``log_score`` and ``probability``, and the
+        number of ``known_terms``. Near ties go to the first category. Where a model had nothing
+        to train on, there is no prediction. Models that are measured to be small are broadcast,
+        and larger ones are joined. Copies are dropped last, so that no text is shuffled.
         """
+        cases = documents.withColumn("terms", distinct_terms()).drop("text")
+        cases = cases.withColumn("model", model)
         weights, categories = self.categories.selectExpr("sum(dictionary_size)", "count(*)").first()
         if (weights or 0) > max_weights or categories > MAX_BROADCAST_CATEGORIES:
-            return self._predict_by_joins(documents)
-        return self._predict_by_broadcast(documents)
+            return self._predict_by_joins(cases)
+        return self._predict_by_broadcast(cases).dropDuplicates(["review_id", "model"])
 
     def _predict_by_broadcast(self, documents: DataFrame) -> DataFrame:
         tables = [table.toArrow() for table in (self.dictionary, self.weights, self.categories)]
@@ -139,7 +144,8 @@ class NaiveBayes:
             explode_terms(documents, with_document_mark("terms"))
             .join(self.dictionary.selectExpr("*", "term AS known"), ["model", "term"], "left")
             .groupBy(*keys)
-            .agg(F.expr("collect_list(known) AS terms"), F.expr("count(known) AS known_terms"))
+            .agg(F.expr("collect_set(known) AS terms"))
+            .selectExpr("*", "bigint(size(terms)) AS known_terms")
         )
         priors = self.categories.select(
             "model", F.lit(DOCUMENT), "category", "log_prior", "log_total"

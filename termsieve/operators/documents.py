@@ -31,13 +31,13 @@ def filter_labelled(documents: DataFrame) -> DataFrame:
 
 
 def distinct_reviews(documents: DataFrame) -> DataFrame:
-    """One row per ``review_id``, with its number of ``copies``.
+    """One row per ``review_id``, whose rows are all copies of each other.
 
     Copies merge inside each task before the shuffle, so a review delivered any number of times
     does not skew it. Later steps by review reuse the partitioning.
     """
     rest = [F.first(name).alias(name) for name in documents.columns if name != "review_id"]
-    return documents.groupBy("review_id").agg(*rest, F.count("*").alias("copies"))
+    return documents.groupBy("review_id").agg(*rest)
 
 
 def with_fold(documents: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ that was never edited. Deleted reviews keep a state, so that an older edit canno
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.operators.counting import count_table, merge_counts
+from termsieve.operators.counting import COUNT_KEY, count_table
 from termsieve.operators.documents import distinct_reviews, filter_labelled, project_documents
 
 
@@ -80,17 +80,19 @@ def state_documents(states: DataFrame) -> DataFrame:
     return filter_labelled(project_documents(existing, "review_text", "category"))
 
 
-def corrected_counts(
-    counts: DataFrame, changes: DataFrame, stopwords: DataFrame | None
-) -> DataFrame:
-    """A count table after state changes, with each key's ``delta``; counts of 0 are still there.
+def count_changes(counts: DataFrame, changes: DataFrame, stopwords: DataFrame | None) -> DataFrame:
+    """The keys of a count table that state changes affect, with ``old_count, new_count, delta``.
 
     Replaced versions are taken back and new ones added, so only edited texts are tokenized.
     """
     taken_back = project_documents(changes, "replaced.review_text", "replaced.category")
     signed = state_documents(changes).withColumn("sign", F.lit(1))
     signed = signed.unionByName(filter_labelled(taken_back).withColumn("sign", F.lit(-1)))
-    deltas = count_table(signed, stopwords, weight="sign").where("doc_count != 0")
-    return merge_counts(
-        counts.selectExpr("*", "0L AS delta"), deltas.selectExpr("*", "doc_count AS delta")
+    return (
+        count_table(signed, stopwords, weight="sign")
+        .withColumnRenamed("doc_count", "delta")
+        .where("delta != 0")
+        .join(counts, COUNT_KEY, "left")
+        .fillna(0, "doc_count")
+        .selectExpr(*COUNT_KEY, "doc_count AS old_count", "doc_count + delta AS new_count", "delta")
     )

@@ -40,6 +40,8 @@ def _dense_axes(cells: DataFrame, categories: DataFrame, axes: int) -> DataFrame
     matrix[i - 1, j - 1] = matrix[j - 1, i - 1] = dot
     inertias, vectors = np.linalg.eigh(matrix - np.outer(root_mass, root_mass))
     inertias, vectors = inertias[::-1][:axes], vectors.T[::-1][:axes]
+    # An axis has no direction of its own; this choice keeps reruns from mirroring the map.
+    vectors = vectors * np.copysign(1, (vectors**3).sum(axis=1, keepdims=True))
     rows = {
         "category_no": np.tile(np.arange(1, size + 1), len(inertias)),
         "axis": np.repeat(np.arange(1, len(inertias) + 1, dtype=np.int32), size),

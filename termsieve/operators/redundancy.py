@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsieve.operators.counting import Counts, attach_corpus_size, count_by_category
-from termsieve.operators.documents import (
-    distinct_reviews,
-    explode_terms,
-    per_review,
-    remove_stopwords,
-)
+from termsieve.operators.documents import explode_terms, per_review, remove_stopwords
 from termsieve.operators.gram import gram_matrix
 from termsieve.operators.ranking import number_rows, top_k
 from termsieve.operators.scoring import score_pairs
@@ -43,16 +38,16 @@ def cooccurrence(documents: DataFrame, terms: DataFrame, block: int | None = Non
 def _distinct_candidates(documents: DataFrame, stopwords: DataFrame | None) -> DataFrame:
     """The scored pairs, with their ``place`` in the lists of all categories laid end to end.
 
-    Of terms that occur in exactly the same reviews only the first is a candidate, since whatever
+    Of terms that occur in exactly the same rows only the first is a candidate, since whatever
     decides on it rules out the others. That disposes of the many words unique to one long text.
-    Sets of reviews are told apart by their size and a 128-bit fingerprint.
+    Sets of rows are told apart by their size and a 128-bit fingerprint.
     """
     halves = ["print_0", "print_1"]
-    prints = [F.expr(f"bit_xor(xxhash64('{half}', review_id)) AS {half}") for half in halves]
+    prints = [f"bit_xor(xxhash64('{half}', review_id, row_key)) AS {half}" for half in halves]
     pairs = (
-        explode_terms(distinct_reviews(documents))
+        explode_terms(documents)
         .groupBy("category", "term")
-        .agg(F.expr("sum(copies) AS a"), *prints)
+        .agg(F.expr("count(*) AS a"), *map(F.expr, prints))
     )
     pairs = remove_stopwords(pairs, stopwords).withColumns(
         {half: F.bit_xor(half).over(Window.partitionBy("term")) for half in halves}
@@ -106,8 +101,8 @@ def select_without_redundancy(
     """Each category's ``k`` best terms, passing over those that overlap a kept one too much.
 
     Overlap is the Jaccard index of two terms' documents. Candidates are examined in batches, one
-    pass over the texts for each, until every list is full or out of candidates.
-    Returns ``(category, term, pick_no, term_rank, chi2)``.
+    pass over the texts for each, until every list is full or out of candidates. The documents
+    need a unique ``row_key``. Returns ``(category, term, pick_no, term_rank, chi2)``.
     """
     if not 0 < max_overlap <= 1:
         raise ValueError(f"max_overlap must be above 0 and at most 1, not {max_overlap}")

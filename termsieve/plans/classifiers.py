@@ -5,29 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.functions.text import distinct_terms
-from termsieve.models.features import tokenized, weigh_terms, with_idf
+from termsieve.models.features import weigh_terms, with_idf
 from termsieve.models.linear import STRENGTHS, LinearClassifier
 from termsieve.models.naive_bayes import NaiveBayes
 from termsieve.operators.counting import Counts, count_terms, leave_each_fold_out
-from termsieve.operators.documents import FOLDS, filter_labelled, with_fold
+from termsieve.operators.documents import FOLDS, with_fold
 from termsieve.operators.selection import LIST_LENGTH, numbered_dictionary, select
 from termsieve.sources.scratch import materialize, scratch_path, store
-from termsieve.sources.tables import load_reviews, load_stopwords
+from termsieve.sources.tables import load_documents, load_reviews, load_stopwords
 
 HELD_OUT = "fold = 0"
 
 
-def _stored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_fold(materialize(load_reviews(spark, data_dir).drop("copies")))
-
-
-def _term_sets(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn("terms", distinct_terms()).drop("text")
-
-
 def _train_one(reviews: DataFrame, stopwords: DataFrame, k: int, path: str) -> NaiveBayes:
-    """Select and train on labelled reviews that all name the same ``model``."""
+    """Select and train on labelled reviews, as model number 0, and load it back."""
+    reviews = reviews.withColumn("model", F.lit(0))
     counts = count_terms(reviews, stopwords, within=["model"]).materialized()
     NaiveBayes.train(counts, select(counts, k), path)
     return NaiveBayes.load(reviews.sparkSession, path)
@@ -37,10 +29,11 @@ def naive_bayes_predictions(
     spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, output: str | None = None
 ) -> DataFrame:
     """Select and train on four fifths of the labelled reviews, and predict them all."""
-    reviews = filter_labelled(_stored_reviews(spark, data_dir)).withColumn("model", F.lit(0))
+    training = with_fold(load_reviews(spark, data_dir)).where(f"NOT {HELD_OUT}")
     path = output or scratch_path(spark, "naive-bayes")
-    model = _train_one(reviews.where(f"NOT {HELD_OUT}"), load_stopwords(spark, data_dir), k, path)
-    return model.predict(_term_sets(reviews)).selectExpr(
+    model = _train_one(training, load_stopwords(spark, data_dir), k, path)
+    predictions = model.predict(with_fold(load_documents(spark, data_dir)), F.lit(0))
+    return predictions.selectExpr(
         "review_id", f"{HELD_OUT} AS held_out", "category", "predicted", "log_score"
     )
 
@@ -52,15 +45,11 @@ def fill_missing_categories(
 
     ``output`` gets the ``model`` and the ``proposals``; the given labels are left alone.
     """
-    reviews = _stored_reviews(spark, data_dir).withColumn("model", F.lit(0))
-    path = output or scratch_path(spark, "proposals")
-    stopwords = load_stopwords(spark, data_dir)
-    model = _train_one(filter_labelled(reviews), stopwords, k, f"{path}/model")
-    proposals = model.predict(_term_sets(reviews.where("category IS NULL OR category = ''")))
-    return store(
-        proposals.select("review_id", "predicted", "probability", "known_terms"),
-        f"{path}/proposals",
-    )
+    path, stopwords = output or scratch_path(spark, "proposals"), load_stopwords(spark, data_dir)
+    model = _train_one(load_reviews(spark, data_dir), stopwords, k, f"{path}/model")
+    proposals = model.predict(load_reviews(spark, data_dir, labelled=False), F.lit(0))
+    proposals = proposals.select("review_id", "predicted", "probability", "known_terms")
+    return store(proposals, f"{path}/proposals")
 
 
 def _accuracy_by_model(predictions: DataFrame) -> DataFrame:
@@ -94,22 +83,19 @@ def _cross_validate(
     Models are numbered ``FOLDS * k + fold``. One pass over the texts gives the counts of them
     all, and a second one tests them.
     """
-    reviews = filter_labelled(_stored_reviews(spark, data_dir))
+    reviews = with_fold(load_reviews(spark, data_dir))
     by_fold = count_terms(reviews, load_stopwords(spark, data_dir), within=["fold"])
     training = leave_each_fold_out(by_fold, range(FOLDS)).materialized()
 
-    def for_each_length(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("k", F.explode(F.lit(sorted(set(lengths)))))
-        return rows.withColumn("model", F.expr(f"{FOLDS} * k + fold"))
-
-    path = scratch_path(spark, "naive-bayes")
-    NaiveBayes.train(
-        Counts(for_each_length(training.pairs), for_each_length(training.sizes), ("model",)),
-        for_each_length(select(training, max(lengths))).where("term_rank <= k"),
-        path,
+    of_fold = F.explode(F.array(*(FOLDS * k + F.col("fold") for k in set(lengths))))
+    pairs, sizes, lists = (
+        table.withColumn("model", of_fold)
+        for table in (training.pairs, training.sizes, select(training, max(lengths)))
     )
+    path = scratch_path(spark, "naive-bayes")
+    NaiveBayes.train(Counts(pairs, sizes), lists.where(f"term_rank <= model div {FOLDS}"), path)
     models = NaiveBayes.load(spark, path)
-    return models, models.predict(for_each_length(_term_sets(reviews)))
+    return models, models.predict(with_fold(load_documents(spark, data_dir)), of_fold)
 
 
 def cross_validate_selection_size(
@@ -150,10 +136,10 @@ def linear_category_classifier(
     output: str | None = None,
 ) -> DataFrame:
     """Select, tune and train a linear model on four fifths of the reviews, and predict them all."""
-    reviews = with_fold(filter_labelled(load_reviews(spark, data_dir)).drop("copies"))
+    reviews = with_fold(load_reviews(spark, data_dir))
     counts = count_terms(reviews.where(f"NOT {HELD_OUT}"), load_stopwords(spark, data_dir))
     dictionary = with_idf(numbered_dictionary(select(counts, k)))
-    weighed = materialize(weigh_terms(tokenized(reviews), dictionary).drop("tfs"))
+    weighed = materialize(weigh_terms(reviews, dictionary).drop("tfs"))
 
     path = output or scratch_path(spark, "linear")
     LinearClassifier.train(weighed.where(f"NOT {HELD_OUT}"), dictionary, path, strengths)

@@ -17,7 +17,7 @@ from termsieve.operators.selection import LIST_LENGTH, merge_lists, rank_terms,
 from termsieve.operators.significance import discoveries
 from termsieve.plans.corpus import review_counts
 from termsieve.sources.scratch import materialize
-from termsieve.sources.tables import load_keyed_documents, load_stopwords
+from termsieve.sources.tables import load_documents, load_stopwords
 
 PAIR = ["category", "term"]
 
@@ -121,9 +121,9 @@ def permutation_score_thresholds(
     if not 1 <= place <= shuffles:
         raise ValueError(f"{shuffles} shuffles cannot test at level {level}")
     counts = review_counts(spark, data_dir).materialized()
-    documents, stopwords = load_keyed_documents(spark, data_dir), load_stopwords(spark, data_dir)
+    documents = load_documents(spark, data_dir, "row_key")
     maxima = (
-        chance_maxima(documents, stopwords, counts, shuffles, seed)
+        chance_maxima(documents, load_stopwords(spark, data_dir), counts, shuffles, seed)
         .groupBy("category")
         .agg(F.expr("sort_array(collect_list(max_chi2), false) AS maxima"))
     )

@@ -104,5 +104,5 @@ def low_redundancy_terms(
     spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, max_overlap: float = 0.5
 ) -> DataFrame:
     """Select while passing over terms that occur in nearly the same documents as a better one."""
-    documents, stopwords = load_documents(spark, data_dir), load_stopwords(spark, data_dir)
-    return select_without_redundancy(documents, stopwords, k, max_overlap)
+    documents = load_documents(spark, data_dir, "row_key")
+    return select_without_redundancy(documents, load_stopwords(spark, data_dir), k, max_overlap)

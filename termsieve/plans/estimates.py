@@ -17,7 +17,7 @@ from termsieve.operators.sketches import (
 )
 from termsieve.plans.corpus import review_counts, review_postings
 from termsieve.sources.scratch import materialize, scratch_path, store
-from termsieve.sources.tables import load_keyed_documents, load_stopwords
+from termsieve.sources.tables import load_documents, load_stopwords
 
 QUANTILE_ACCURACY = 10_000
 
@@ -87,10 +87,10 @@ def sampled_top_terms(
 
     Small categories give ``at_least`` documents, or all. Only the drawn texts are tokenized.
     """
-    documents = load_keyed_documents(spark, data_dir)
+    documents = load_documents(spark, data_dir, "row_key")
     quota = f"least(n_c, greatest((n_c + {one_in - 1}) div {one_in}, {at_least})) AS sample_docs"
     sizes = materialize(attach_corpus_size(count_by_category(documents)).selectExpr("*", quota))
-    sample = stratified_sample(documents, sizes, seed).repartition("row_key")
+    sample = stratified_sample(documents, sizes, seed)
     # Decimals add up to the same f_t in any order, which keeps ties and reruns stable.
     scaled_up = "CAST(double(a) * n_c / sample_docs AS decimal(28, 15)) AS a"
     pairs = count_terms(sample, load_stopwords(spark, data_dir)).pairs.join(sizes, "category")

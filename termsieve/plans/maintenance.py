@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termsieve.operators.counting import COUNT_KEY
 from termsieve.operators.shards import merge_shards, validate_shards
 from termsieve.sources.count_files import scan_counts, scan_shard_lines, write_counts
 from termsieve.sources.files import new_folder
@@ -98,5 +99,7 @@ def count_changes_from_edits(
     path = output or scratch_path(spark, "counted-reviews")
     stored = CountedReviewStore(spark, path, load_stopwords(spark, data_dir))
     stored.start(read_table(spark, data_dir, "reviews"))
-    changed = stored.apply(read_table(spark, data_dir, "review_edits"))
-    return stored.last_count_changes() if changed else stored.last_count_changes().limit(0)
+    if stored.apply(read_table(spark, data_dir, "review_edits")):
+        return stored.last_count_changes()
+    no_keys = stored.counts().limit(0)
+    return no_keys.selectExpr(*COUNT_KEY, "0L AS old_count", "0L AS new_count", "0L AS delta")

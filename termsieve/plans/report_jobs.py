@@ -9,7 +9,7 @@ from termsieve.operators.counting import Counts, count_table, counts_of_table
 from termsieve.operators.report import write_report
 from termsieve.operators.selection import LIST_LENGTH, select
 from termsieve.sources.count_files import scan_counts, scan_totals, write_counts, write_totals
-from termsieve.sources.files import read_text_file
+from termsieve.sources.files import check_output_file, read_text_file
 from termsieve.sources.review_files import scan_reviews
 from termsieve.sources.scratch import materialize
 from termsieve.sources.stopwords import scan_stopwords
@@ -45,6 +45,7 @@ def chi_square_report(
     Bad and unlabelled lines are skipped. The report replaces an earlier one at ``output_path``.
     Returns the lines ``(line_no, line)`` of the written file.
     """
+    check_output_file(spark, output_path, input_path, stopword_path)
     table = materialize(_count_files(spark, input_path, stopword_path))
     return _deliver_report(counts_of_table(table), output_path, k)
 
@@ -70,6 +71,7 @@ def corpus_totals_file(spark: SparkSession, counts_path: str, totals_path: str)
 
     Logs the numbers of documents and categories, and returns the file's ``(line_no, line)``.
     """
+    check_output_file(spark, totals_path, counts_path)
     write_totals(scan_counts(spark, counts_path), totals_path)
     log.info("%d documents in %d categories", *corpus_size(spark, totals_path))
     return read_text_file(spark, totals_path)
@@ -79,5 +81,6 @@ def report_from_counts(
     spark: SparkSession, counts_path: str, totals_path: str, output_path: str, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Write the report from count files and their totals file, and return its lines."""
+    check_output_file(spark, output_path, counts_path, totals_path)
     counts = counts_of_table(scan_counts(spark, counts_path), scan_totals(spark, totals_path))
     return _deliver_report(counts, output_path, k)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termsieve.operators.selection import LIST_LENGTH
 from termsieve.plans.report_jobs import corpus_size, count_corpus, report_from_counts
 from termsieve.sources.count_files import scan_counts, write_totals
-from termsieve.sources.files import exists
+from termsieve.sources.files import check_output_file, exists
 from termsieve.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
@@ -38,6 +38,7 @@ def staged_report_run(
 
     Returns the report's ``(line_no, line)``, with the corpus's ``n`` and ``n_categories``.
     """
+    check_output_file(spark, output_path, input_path, stopword_path)
     run_id = run_id or uuid.uuid4().hex
     work = work_folder(work_root or shared_folder(spark), run_id, input_path, stopword_path)
     counts_path, totals_path = f"{work}/counts", f"{work}/totals.tsv"

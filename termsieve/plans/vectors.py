@@ -4,15 +4,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.models.features import (
-    check_model_size,
-    sparse_vector,
-    tokenized,
-    weigh_terms,
-    with_idf,
-)
+from termsieve.models.features import check_model_size, sparse_vector, weigh_terms, with_idf
 from termsieve.models.topics import category_mixes, fit_topics, topic_terms
-from termsieve.operators.documents import filter_labelled
 from termsieve.operators.selection import LIST_LENGTH
 from termsieve.plans.corpus import review_dictionary
 from termsieve.sources.files import new_folder
@@ -24,8 +17,7 @@ _TOPIC_COLUMNS = "topic int, kind string, name string, place bigint, weight doub
 
 
 def _weighed_reviews(spark: SparkSession, data_dir: str, dictionary: DataFrame) -> DataFrame:
-    reviews = filter_labelled(load_reviews(spark, data_dir)).drop("copies")
-    return weigh_terms(tokenized(reviews), with_idf(dictionary))
+    return weigh_terms(load_reviews(spark, data_dir), with_idf(dictionary))
 
 
 def tfidf_feature_vectors(

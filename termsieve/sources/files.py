@@ -8,6 +8,7 @@ atomically, such as HDFS, ABFS or a POSIX mount.
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,15 +70,26 @@ def new_folder(spark: SparkSession, target: str) -> Iterator[str]:
         _rename(spark, f"{draft}/output", target, replace=False)
 
 
+def check_output_file(spark: SparkSession, target: str, *inputs: str | None) -> None:
+    """Refuse an output file that could not be read back, or that would harm an input."""
+    system, location = hadoop_path(spark, target)
+    if system.isDirectory(location):
+        raise IsADirectoryError(f"{target} is a folder, not a file")
+    if location.getName().startswith(("_", ".")) or set(target) & set("*?[]{}\\"):
+        raise ValueError(f"Spark would take {target} for a hidden file or a pattern")
+    for source in filter(None, inputs):
+        pattern = hadoop_path(spark, source)[1].toString()
+        if any(fnmatchcase(location.toString(), pattern + below) for below in ("", "/*")):
+            raise ValueError(f"{target} would replace, or become part of, the input {source}")
+
+
 def write_text_file(lines: DataFrame, order: list[str], target: str) -> None:
     """Write the column ``line`` as one ordered UTF-8 file, in place of any earlier one.
 
     One task writes the file, so this is for summaries with a line or so per category.
     """
     spark = lines.sparkSession
-    system, location = hadoop_path(spark, target)
-    if system.isDirectory(location):
-        raise IsADirectoryError(f"{target} is a folder, not a file")
+    check_output_file(spark, target)
     with _draft_beside(spark, target) as draft:
         lines.repartition(1).sortWithinPartitions(*order).select("line").write.text(f"{draft}/text")
         (part,) = (name for name in list_names(spark, f"{draft}/text") if name.startswith("part-"))

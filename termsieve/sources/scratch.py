@@ -4,14 +4,14 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.sources.files import hadoop_path
 
 
-def _is_local(context: SparkContext) -> bool:
-    return context.master == "local" or context.master.startswith("local[")
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not _is_local(context):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="termsieve-"))
     return context.getCheckpointDir()

@@ -38,22 +38,20 @@ def as_documents(reviews: DataFrame, *keep: str) -> DataFrame:
 
 
 def load_documents(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """Every labelled row of ``reviews`` as a document; repeated rows stay."""
-    return filter_labelled(as_documents(spread(read_table(spark, data_dir, "reviews")), *keep))
+    """Every labelled row of ``reviews`` as a document; repeated rows stay.
 
-
-def load_keyed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents with a ``row_key`` that differs even between copies, for random draws.
-
-    It comes from the row's place in its file, so a retried task draws the same rows again.
+    ``keep`` may name ``row_key``, a number that differs even between copies. It comes from the
+    row's place in its file, so a retried task gets the same keys again.
     """
-    file = "substring_index(_metadata.file_path, '/reviews.parquet', -1)"
-    rows = read_table(spark, data_dir, "reviews").selectExpr(
-        "*", f"xxhash64(review_id, {file}, _metadata.row_index) AS row_key"
-    )
-    return filter_labelled(as_documents(rows, "row_key"))
-
-
-def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review once, labelled or not: ``(review_id, category, text, copies)``."""
-    return distinct_reviews(as_documents(read_table(spark, data_dir, "reviews")))
+    rows = read_table(spark, data_dir, "reviews")
+    if "row_key" in keep:
+        file = "substring_index(_metadata.file_path, '/reviews.parquet', -1)"
+        rows = rows.selectExpr("*", f"xxhash64(review_id, {file}, _metadata.row_index) AS row_key")
+    return filter_labelled(as_documents(spread(rows), *keep))
+
+
+def load_reviews(spark: SparkSession, data_dir: str, labelled: bool = True) -> DataFrame:
+    """Each labelled review, or else each unlabelled one, once: ``(review_id, category, text)``."""
+    rows = as_documents(read_table(spark, data_dir, "reviews"))
+    unlabelled = rows.where("category IS NULL OR category = ''")
+    return distinct_reviews(filter_labelled(rows) if labelled else unlabelled)

@@ -1,5 +1,7 @@
 """A stored review table that takes edits, with or without its document counts."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from termsieve.sources.versions import Versions
 MAX_BROADCAST_IDS = 10_000_000
 
 
+class _NothingChanged(Exception):
+    """Abandons the version of a feed that had no effect."""
+
+
 class ReviewStore:
     """The reviews as of one version (table ``states``) plus the ``changes`` of later versions.
 
@@ -32,14 +38,17 @@ class ReviewStore:
 
         Edits may come repeated and in any order, within a feed and across feeds.
         """
-        number = self.versions.latest() + 1
-        edits = editing.deciding_edits(feed).persist()
-        try:
+        with suppress(_NothingChanged), self.versions.publish(self.versions.latest() + 1) as folder:
+            edits = store(editing.deciding_edits(feed), f"{folder}/edits")
             ids = edits.select("review_id")
             ids = F.broadcast(ids) if edits.count() <= MAX_BROADCAST_IDS else ids
-            return self._publish(editing.state_changes(edits, self._states(only=ids)), number)
-        finally:
-            edits.unpersist()
+            changes = editing.state_changes(edits, self._states(only=ids))
+            changes = store(changes, f"{folder}/changes")
+            changed = changes.count()
+            if not changed:
+                raise _NothingChanged
+            self._on_changes(changes, folder)
+        return changed
 
     def compact(self) -> None:
         """Write the current state of every review as a new version."""
@@ -63,17 +72,6 @@ class ReviewStore:
         unchanged = states.join(changes.select("review_id"), "review_id", "left_anti")
         return unchanged.unionByName(editing.newest_per_review(changes))
 
-    def _publish(self, changes: DataFrame, number: int) -> int:
-        changes.persist()
-        try:
-            changed = changes.count()
-            if changed:
-                with self.versions.publish(number) as folder:
-                    self._on_changes(store(changes, f"{folder}/changes"), folder)
-            return changed
-        finally:
-            changes.unpersist()
-
     def _on_start(self, states: DataFrame, folder: str) -> None:
         """Subclasses add their tables to the first version here."""
 
@@ -99,32 +97,21 @@ class CountedReviewStore(ReviewStore):
         return self.versions.read("counts")
 
     def last_count_changes(self) -> DataFrame:
-        """The keys that the newest version changed, with ``old_count, new_count, delta``."""
-        return self.versions.read("count_changes")
+        """The keys that the last effective feed changed, with ``old_count, new_count, delta``."""
+        return self.versions.read("count_changes", self.versions.since_last("count_changes")[0])
 
     def _on_start(self, states: DataFrame, folder: str) -> None:
-        self._write_unchanged(count_table(editing.state_documents(states), self.stopwords), folder)
+        self._write_counts(count_table(editing.state_documents(states), self.stopwords), folder)
 
     def _on_changes(self, changes: DataFrame, folder: str) -> None:
-        corrected = editing.corrected_counts(self.counts(), changes, self.stopwords).persist()
-        try:
-            self._write_counts(corrected.where("doc_count != 0").drop("delta"), folder)
-            self._write_count_changes(corrected, folder)
-        finally:
-            corrected.unpersist()
+        counts = self.counts()
+        changed = editing.count_changes(counts, changes, self.stopwords)
+        changed = store(changed, f"{folder}/count_changes")
+        counts = merge_counts(counts, changed.selectExpr(*COUNT_KEY, "delta AS doc_count"))
+        self._write_counts(counts.where("doc_count != 0"), folder)
 
     def _on_compact(self, folder: str) -> None:
-        self._write_unchanged(self.counts(), folder)
-
-    def _write_unchanged(self, counts: DataFrame, folder: str) -> None:
-        self._write_counts(counts, folder)
-        self._write_count_changes(counts.selectExpr("*", "0L AS delta"), folder)
+        self._write_counts(self.counts(), folder)
 
     def _write_counts(self, counts: DataFrame, folder: str) -> DataFrame:
         return store(counts, f"{folder}/counts")
-
-    @staticmethod
-    def _write_count_changes(corrected: DataFrame, folder: str) -> None:
-        corrected.where("delta != 0").selectExpr(
-            *COUNT_KEY, "doc_count - delta AS old_count", "doc_count AS new_count", "delta"
-        ).write.parquet(f"{folder}/count_changes")

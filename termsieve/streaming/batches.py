@@ -17,13 +17,20 @@ from termsieve.sources.versions import Versions
 
 FILES_PER_BATCH = 1000
 
-# Review ids are remembered for good, so their state belongs on disk rather than on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Review ids are remembered for good, so their state belongs on disk, not on the heap."""
+    settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine has no use for 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 @contextmanager
@@ -69,7 +76,7 @@ def start_versioned(
                 write(batch, folder)
         afterwards()
 
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    with _defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
         return checkpointed(stream, output, interval).foreachBatch(publish_once).start()
 
 

@@ -9,6 +9,7 @@ from termsieve.operators.counting import count_table, counts_of_table, merge_cou
 from termsieve.operators.documents import filter_labelled
 from termsieve.operators.report import write_report
 from termsieve.operators.selection import LIST_LENGTH, select
+from termsieve.sources.files import check_output_file
 from termsieve.sources.review_files import parse_reviews
 from termsieve.sources.scratch import store
 from termsieve.sources.stopwords import scan_stopwords
@@ -66,6 +67,7 @@ def start_report_refresh(
 
     The running counts and lists are kept in ``state_path``.
     """
+    check_output_file(spark, output_path, input_path, stopword_path)
 
     def write(documents: DataFrame, folder: str) -> None:
         stopwords = scan_stopwords(documents.sparkSession, stopword_path)

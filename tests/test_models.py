@@ -7,12 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termsieve.functions.text import distinct_terms
 from termsieve.models.naive_bayes import NaiveBayes
 from termsieve.plans import classifiers, vectors
 from termsieve.plans.classifiers_sql import NAIVE_BAYES_PREDICTIONS
 from termsieve.plans.vectors_sql import TFIDF_FEATURE_VECTORS
-from termsieve.sources.tables import load_reviews
+from termsieve.sources.tables import load_documents
 from tests.brute_force import Corpus
 from tests.compare import (
     assert_matches_sql,
@@ -47,11 +46,9 @@ def test_stored_vectors_are_ready_for_mllib(spark, odd_dir, tmp_path):
 def test_a_joined_model_predicts_like_a_broadcast_one(spark, odd_dir, tmp_path):
     classifiers.naive_bayes_predictions(spark, odd_dir, output=f"{tmp_path}/model")
     model = NaiveBayes.load(spark, f"{tmp_path}/model")
-    trained_and_untrained = F.explode(F.lit([0, 1])).alias("model")
-    reviews = load_reviews(spark, odd_dir).select(
-        "review_id", distinct_terms().alias("terms"), trained_and_untrained
-    )
-    assert_rows(model.predict(reviews, max_weights=0), model.predict(reviews).collect())
+    documents, trained_and_untrained = load_documents(spark, odd_dir), F.explode(F.lit([0, 1]))
+    joined = model.predict(documents, trained_and_untrained, max_weights=0)
+    assert_rows(joined, model.predict(documents, trained_and_untrained).collect())
 
 
 def _held_out_accuracy(rows):

@@ -71,6 +71,13 @@ def test_a_report_is_written_and_a_rerun_replaces_it(spark, paths):
     assert Path(paths[2]).read_text() == SHORT_REPORT
 
 
+@pytest.mark.parametrize("name", ["reviews.jsonl", "more.jsonl", "words.txt", "_out", "out[1]"])
+def test_an_unsafe_report_path_is_refused(spark, paths, tmp_path, name):
+    with pytest.raises(ValueError):
+        chi_square_report(spark, f"{tmp_path}/*.jsonl", paths[1], f"{tmp_path}/{name}")
+    assert Path(paths[0]).read_text() == REVIEWS
+
+
 def test_division_into_files_and_compression_do_not_matter(spark, paths, tmp_path):
     for number, line in enumerate(reversed(REVIEWS.splitlines())):
         (tmp_path / f"piece-{number}.gz").write_bytes(gzip.compress(line.encode()))

@@ -12,7 +12,7 @@ from termsieve.operators.profiles import correspondence_axes
 from termsieve.plans import criteria
 from termsieve.plans.categories import category_correspondence_map
 from termsieve.plans.corpus import review_counts
-from termsieve.sources.tables import load_keyed_documents, load_stopwords
+from termsieve.sources.tables import load_documents, load_stopwords
 from tests.brute_force import Corpus
 from tests.compare import assert_rows, on_corpora, side_by_side
 
@@ -49,7 +49,7 @@ def test_exact_p_values_hold_for_huge_corpora(spark):
 
 @pytest.mark.parametrize("piece_length", [7, 10_000])
 def test_chance_maxima_equal_rescoring_the_relabelled_corpus(spark, odd_dir, piece_length):
-    documents, stopwords = load_keyed_documents(spark, odd_dir), load_stopwords(spark, odd_dir)
+    documents, stopwords = load_documents(spark, odd_dir, "row_key"), load_stopwords(spark, odd_dir)
     counts = review_counts(spark, odd_dir).materialized()
     maxima = permutation.chance_maxima(documents, stopwords, counts, 6, 11, piece_length)
 
