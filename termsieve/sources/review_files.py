@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from termsieve.sources.splits import fill_cores
 
 _ENVELOPE = (
-    "items array<struct<category: string, reviewText: string, `line checksum`: string>>,"
-    " damage string"
+    "items array<struct<category: string, reviewText: string, checksum: string>>, damage string"
 )
 _LIKE_OTHER_JSON = r'^(?:[-0-9"\[{]|true\z|false\z|NaN\z|Infinity\z)'
 _SOURCE_FILE = "_metadata.file_path AS source_file"
@@ -15,17 +14,18 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "dama
 
 
 def _parse_in_envelope(line: Column, checksum: Column) -> Column:
-    """Parse the line as the first item of an array whose second item holds ``checksum``.
+    """Parse the line as the middle item of an array whose other two hold ``checksum``.
 
     Spark's parser stops after one value and ignores what follows. Only a line that is exactly
-    one value lets it reach the checksum.
+    one value lets it reach both checksums.
     """
     # Spark also reads +Infinity and -INF as numbers. An escaped letter means the same inside a
     # string, and is a syntax error outside one.
     line = F.replace(line, F.lit("+I"), F.lit(r"+\u0049"))
     line = F.replace(line, F.lit("-INF"), F.lit(r"-\u0049NF"))
-    closing = F.concat(F.lit(',{"line checksum":"'), checksum, F.lit('"}]}'))
-    return F.from_json(F.concat(F.lit('{"items":['), line, closing), _ENVELOPE, _STRICT_JSON)
+    opening = F.concat(F.lit('{"items":[{"checksum":"'), checksum, F.lit('"},'))
+    closing = F.concat(F.lit(',{"checksum":"'), checksum, F.lit('"}]}'))
+    return F.from_json(F.concat(opening, line, closing), _ENVELOPE, _STRICT_JSON)
 
 
 def _string_field(name: str) -> Column:
@@ -33,7 +33,7 @@ def _string_field(name: str) -> Column:
 
     Spark reads 0 and "0" as the same text, so the few doubtful lines are parsed again for the type.
     """
-    value = F.col("items")[0][name]
+    value = F.col("items")[1][name]
     is_string = F.schema_of_variant(F.from_json("line", f"{name} variant")[name]) == "STRING"
     return F.when(~value.rlike(_LIKE_OTHER_JSON) | is_string, value).otherwise("")
 
@@ -47,8 +47,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     checksum = F.xxhash64("line").cast("string")
     is_object = (
-        F.expr("damage IS NULL AND size(items) = 2 AND get(items, 0) IS NOT NULL")
-        & (F.expr("get(items, 1).`line checksum`") == checksum)
+        F.expr("damage IS NULL AND size(items) = 3 AND get(items, 1) IS NOT NULL")
+        & (F.expr("get(items, 0).checksum") == checksum)
+        & (F.expr("get(items, 2).checksum") == checksum)
     )
     fields = F.struct(
         _string_field("category").alias("label"), _string_field("reviewText").alias("text")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from termsieve.sources.scratch import is_local
 from termsieve.sources.versions import Versions
 
 FILES_PER_BATCH = 1000

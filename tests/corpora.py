@@ -41,7 +41,8 @@ ODD_REVIEW_LINES = [
     '{"category": "Toy"},',
     '{"category": "Toy"}{"category": "Book"}',
     '{"category": "Toy"},{"category": "Book"}',
-    '{"category": "Toy"},{"line checksum": "0"}]}',
+    '{"category": "Toy"},{"checksum": "0"}]}',
+    '{}],"items":[{},{"category": "Toy"}',
     '{"category": "Toy", "reviewText": "bad \\q escape"}',
     '{"category": "Toy", "reviewText": "raw\ttab"}',
     '{"category": "Toy", "rating": 01}',
