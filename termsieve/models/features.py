@@ -16,7 +16,7 @@ def check_model_size(rows: int, dictionary_size: int) -> None:
     if rows * dictionary_size > MAX_MODEL_WEIGHTS:
         raise ValueError(
             f"a model of {rows} x {dictionary_size} weights is too large to broadcast;"
-            " select fewer terms per category, or use naive Bayes, which has no such limit"
+            " select fewer terms per category"
         )
 
 

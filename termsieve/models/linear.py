@@ -1,7 +1,13 @@
-"""Multinomial logistic regression on TF-IDF vectors, with its regularisation chosen by hold-out."""
+"""A linear classifier on TF-IDF vectors, with its regularisation chosen on the training data.
+
+It is a multinomial logistic regression with an L2 penalty. That sends a weight per category and
+term to every task on every iteration, so with very many categories it is instead a multinomial
+naive Bayes model of the same vectors, whose smoothing is the regularisation. That model is linear
+too, but sparse: it is trained in one pass and applied by joins.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -11,25 +17,58 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.models.features import check_model_size, sparse_vector
+from termsieve.models.naive_bayes import NaiveBayes
+from termsieve.operators.counting import Counts, attach_corpus_size, count_by_category
 from termsieve.operators.ranking import number_rows
 from termsieve.sources.files import exists, new_folder
-from termsieve.sources.scratch import materialize, store
+from termsieve.sources.scratch import store
 
 log = logging.getLogger(__name__)
 
 STRENGTHS = (0.3, 0.03, 0.003)
 MAX_ITERATIONS = 20
+MAX_DENSE_WEIGHTS = 1_000_000
+
+Model = LogisticRegressionModel | NaiveBayes
+Fit = Callable[[DataFrame, float], Model]
 
 
-def _fit(examples: DataFrame, strength: float) -> LogisticRegressionModel:
+def _fit_dense(examples: DataFrame, strength: float) -> Model:
     learner = LogisticRegression(
         family="multinomial", regParam=strength, maxIter=MAX_ITERATIONS, tol=1e-4
     )
     return learner.fit(examples)
 
 
-def _compare_strengths(examples: DataFrame, strengths: Sequence[float]) -> list[float]:
+def _as_entries(vectors: DataFrame) -> DataFrame:
+    """Vectors as naive Bayes takes them, with each index standing in for its term."""
+    vector = F.unwrap_udt("features")
+    parts = {"terms": vector["indices"].cast("array<string>"), "values": vector["values"]}
+    return vectors.withColumns({"model": F.lit(0), **parts}).drop("features")
+
+
+def _fit_sparse(examples: DataFrame, strength: float) -> Model:
+    examples = _as_entries(examples).withColumn("category", F.expr("string(label)"))
+    # Smoothing by the strength is the same as smoothing by 1 after dividing by it.
+    pairs = (
+        examples.selectExpr("*", "inline(arrays_zip(terms, values)) AS (term, value)")
+        .groupBy("model", "category", "term")
+        .agg((F.sum("value") / strength).alias("a"))
+    )
+    counts = Counts(pairs, attach_corpus_size(count_by_category(examples, ["model"])))
+    counts = counts.materialized()
+    return NaiveBayes.train(counts, counts.pairs)
+
+
+def _apply(model: Model, vectors: DataFrame) -> DataFrame:
+    """The rows with the number of their predicted label as ``prediction``."""
+    if isinstance(model, NaiveBayes):
+        scored = model.score_by_joins(_as_entries(vectors))
+        return scored.withColumn("prediction", F.expr("double(predicted)")).drop("predicted")
+    return model.transform(vectors)
+
+
+def _compare_strengths(fit: Fit, examples: DataFrame, strengths: Sequence[float]) -> list[float]:
     """The accuracy of each strength on a quarter of the examples, having fitted to the rest."""
     is_trial = F.expr("pmod(xxhash64(review_id), 4) = 0")
     fitting, trial = examples.where(~is_trial), examples.where(is_trial)
@@ -38,7 +77,7 @@ def _compare_strengths(examples: DataFrame, strengths: Sequence[float]) -> list[
 
     @inheritable_thread_target(examples.sparkSession)
     def accuracy(strength: float) -> float:
-        predictions = _fit(fitting, strength).transform(trial)
+        predictions = _apply(fit(fitting, strength), trial)
         return predictions.selectExpr("avg(double(prediction = label))").first()[0]
 
     with ThreadPoolExecutor(len(strengths)) as pool:
@@ -47,55 +86,56 @@ def _compare_strengths(examples: DataFrame, strengths: Sequence[float]) -> list[
 
 @dataclass(frozen=True)
 class LinearClassifier:
-    """A stored model with its IDF ``dictionary`` and its ``labels (category, label)``.
+    """A stored ``model`` with its IDF ``dictionary`` and its ``labels (category, label)``.
 
-    There is no ``regression`` if there was nothing to train on.
+    There is no model if there was nothing to train on.
     """
 
     dictionary: DataFrame
     labels: DataFrame
-    regression: LogisticRegressionModel | None
+    model: Model | None
 
     @staticmethod
     def train(
-        reviews: DataFrame, dictionary: DataFrame, path: str, strengths: Sequence[float] = STRENGTHS
+        vectors: DataFrame, dictionary: DataFrame, path: str, strengths: Sequence[float] = STRENGTHS
     ) -> None:
-        """Fit to stored reviews weighed with ``dictionary``, and store it all in a new folder.
+        """Fit to stored ``(review_id, category, features)``, and store it all in a new folder.
 
-        The table ``tuning`` records how each L2 strength did; ties go to the earlier one.
+        The table ``tuning`` records how each strength did; ties go to the earlier one.
         """
-        spark = reviews.sparkSession
+        spark = vectors.sparkSession
         with new_folder(spark, path) as folder:
-            size = max(store(dictionary, f"{folder}/dictionary").count(), 1)
-            labels = number_rows(reviews.select("category").distinct(), ["category"], "label", 0)
+            size = store(dictionary, f"{folder}/dictionary").count()
+            labels = number_rows(vectors.select("category").distinct(), ["category"], "label", 0)
             labels = store(labels, f"{folder}/labels")
             n_labels = labels.count()
             if not n_labels:
                 return
-            check_model_size(n_labels, size)
-            examples = materialize(
-                reviews.join(labels, "category").select("review_id", "label", sparse_vector(size))
-            )
-            accuracies = _compare_strengths(examples, strengths)
+            is_small = n_labels * size <= MAX_DENSE_WEIGHTS
+            kind, fit = ("dense", _fit_dense) if is_small else ("sparse", _fit_sparse)
+            examples = vectors.join(labels, "category").select("review_id", "label", "features")
+            accuracies = _compare_strengths(fit, examples, strengths)
             tuning = pa.table({"strength": list(map(float, strengths)), "accuracy": accuracies})
             spark.createDataFrame(tuning).coalesce(1).write.parquet(f"{folder}/tuning")
             best = strengths[accuracies.index(max(accuracies))]
             log.info("strengths %s reach accuracies %s; taking %s", strengths, accuracies, best)
-            _fit(examples, best).save(f"{folder}/regression")
+            fit(examples, best).save(f"{folder}/{kind}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearClassifier":
-        """The model that :meth:`train` stored at ``path``."""
+        """The classifier that :meth:`train` stored at ``path``."""
         dictionary, labels = (spark.read.parquet(f"{path}/{t}") for t in ("dictionary", "labels"))
-        if not exists(spark, f"{path}/regression"):
-            return cls(dictionary, labels, None)
-        return cls(dictionary, labels, LogisticRegressionModel.load(f"{path}/regression"))
-
-    def predict(self, reviews: DataFrame) -> DataFrame:
-        """Add the ``predicted`` category to reviews weighed with this model's dictionary."""
-        if self.regression is None:
-            return reviews.selectExpr("*", "string(NULL) AS predicted")
-        vectors = reviews.select("*", sparse_vector(self.regression.numFeatures))
+        if exists(spark, f"{path}/dense"):
+            return cls(dictionary, labels, LogisticRegressionModel.load(f"{path}/dense"))
+        if exists(spark, f"{path}/sparse"):
+            return cls(dictionary, labels, NaiveBayes.load(spark, f"{path}/sparse"))
+        return cls(dictionary, labels, None)
+
+    def predict(self, vectors: DataFrame) -> DataFrame:
+        """The ``predicted`` category of each review, in place of its ``features``."""
+        rest = vectors.drop("features").columns
+        if self.model is None:
+            return vectors.selectExpr(*rest, "string(NULL) AS predicted")
         names = self.labels.selectExpr("double(label) AS prediction", "category AS predicted")
-        predictions = self.regression.transform(vectors).join(names, "prediction", "left")
-        return predictions.select(*reviews.columns, "predicted")
+        predictions = _apply(self.model, vectors).join(names, "prediction", "left")
+        return predictions.select(*rest, "predicted")

@@ -6,7 +6,7 @@ dictionary. A term that the category never uses adds nothing to the sum, so the
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 
 import numpy as np
@@ -21,7 +21,7 @@ from termsieve.functions.text import distinct_terms
 from termsieve.operators.counting import Counts
 from termsieve.operators.documents import DOCUMENT, explode_terms, with_document_mark
 from termsieve.sources.files import new_folder
-from termsieve.sources.scratch import store
+from termsieve.sources.scratch import materialize
 
 TIE_WIDTH = 1e-9
 MAX_BROADCAST_WEIGHTS = 8_000_000
@@ -70,7 +70,7 @@ def _predict_batches(
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """Any number of stored models, told apart by the integer column ``model``.
+    """Any number of models, told apart by the integer column ``model``.
 
     The tables are ``dictionary (model, term)``, ``weights (model, term, category, weight)`` and
     ``categories (model, category, log_prior, log_total, dictionary_size)``.
@@ -80,34 +80,39 @@ class NaiveBayes:
     weights: DataFrame
     categories: DataFrame
 
-    @staticmethod
-    def train(counts: Counts, lists: DataFrame, path: str) -> None:
-        """Store in a new folder the models of stored counts and lists, both within ``model``."""
-        with new_folder(lists.sparkSession, path) as folder:
-            dictionary = store(lists.select("model", "term").distinct(), f"{folder}/dictionary")
-            weights = counts.pairs.join(dictionary, ["model", "term"])
-            weights = store(weights.selectExpr("*", "ln(a + 1) AS weight"), f"{folder}/weights")
-            totals = weights.groupBy("model", "category").agg(F.expr("sum(a) AS total"))
-            sizes = dictionary.groupBy("model").agg(F.expr("count(*) AS dictionary_size"))
-            (
-                counts.sizes.join(totals, ["model", "category"], "left")
-                .join(sizes, "model", "left")
-                .fillna(0, ["total", "dictionary_size"])
-                .selectExpr(
-                    "model",
-                    "category",
-                    "ln(n_c / n) AS log_prior",
-                    "ln(greatest(total + dictionary_size, 1)) AS log_total",
-                    "dictionary_size",
-                )
-                .write.parquet(f"{folder}/categories")
+    @classmethod
+    def train(cls, counts: Counts, lists: DataFrame) -> "NaiveBayes":
+        """The models of stored counts and of their lists, all of which name their ``model``."""
+        dictionary = materialize(lists.select("model", "term").distinct())
+        weights = counts.pairs.join(dictionary, ["model", "term"])
+        weights = materialize(weights.selectExpr("*", "ln(a + 1) AS weight"))
+        totals = weights.groupBy("model", "category").agg(F.expr("sum(a) AS total"))
+        sizes = dictionary.groupBy("model").agg(F.expr("count(*) AS dictionary_size"))
+        categories = (
+            counts.sizes.join(totals, ["model", "category"], "left")
+            .join(sizes, "model", "left")
+            .fillna(0, ["total", "dictionary_size"])
+            .selectExpr(
+                "model",
+                "category",
+                "ln(n_c / n) AS log_prior",
+                "ln(greatest(total + dictionary_size, 1)) AS log_total",
+                "dictionary_size",
             )
+        )
+        weights = weights.select("model", "term", "category", "weight")
+        return cls(dictionary, weights, materialize(categories))
+
+    def save(self, path: str) -> None:
+        """Store the three tables in a new folder."""
+        with new_folder(self.weights.sparkSession, path) as folder:
+            for name, table in vars(self).items():
+                table.write.parquet(f"{folder}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayes":
-        """The models that :meth:`train` stored at ``path``."""
-        tables = ("dictionary", "weights", "categories")
-        return cls(*(spark.read.parquet(f"{path}/{table}") for table in tables))
+        """The models that were saved at ``path``."""
+        return cls(*(spark.read.parquet(f"{path}/{table.name}") for table in fields(cls)))
 
     def predict(
         self, documents: DataFrame, model: Column, max_weights: int = MAX_BROADCAST_WEIGHTS
@@ -123,7 +128,7 @@ class NaiveBayes:
         cases = cases.withColumn("model", model)
         weights, categories = self.categories.selectExpr("sum(dictionary_size)", "count(*)").first()
         if (weights or 0) > max_weights or categories > MAX_BROADCAST_CATEGORIES:
-            return self._predict_by_joins(cases)
+            return self.score_by_joins(self._known_terms(cases))
         return self._predict_by_broadcast(cases).dropDuplicates(["review_id", "model"])
 
     def _predict_by_broadcast(self, documents: DataFrame) -> DataFrame:
@@ -137,15 +142,31 @@ class NaiveBayes:
         predict = partial(_predict_batches, models=shared, names=schema.names)
         return documents.mapInArrow(predict, schema)
 
-    def _predict_by_joins(self, documents: DataFrame) -> DataFrame:
-        """Sum the weights per document and category; the document mark brings in the priors."""
-        keys = documents.drop("terms").columns
-        held = (
+    def _known_terms(self, documents: DataFrame) -> DataFrame:
+        """Each review once, with only its dictionary ``terms``, whose ``values`` are all 1."""
+        return (
             explode_terms(documents, with_document_mark("terms"))
             .join(self.dictionary.selectExpr("*", "term AS known"), ["model", "term"], "left")
-            .groupBy(*keys)
+            .groupBy(*documents.drop("terms").columns)
             .agg(F.expr("collect_set(known) AS terms"))
-            .selectExpr("*", "bigint(size(terms)) AS known_terms")
+            .withColumn("values", F.expr("array_repeat(1D, size(terms))"))
+        )
+
+    def score_by_joins(self, vectors: DataFrame) -> DataFrame:
+        """Predict for distinct rows whose dictionary ``terms`` count as often as ``values`` says.
+
+        Weights are summed per row and category. The document mark brings in the priors.
+        """
+        keys = vectors.drop("terms", "values").columns
+        entries = vectors.selectExpr(
+            "*",
+            "bigint(size(terms)) AS known_terms",
+            "aggregate(values, 0D, (sum, value) -> sum + value) AS mass",
+        ).select(
+            *keys,
+            "known_terms",
+            "mass",
+            F.inline(F.arrays_zip(with_document_mark("terms"), "values")).alias("term", "value"),
         )
         priors = self.categories.select(
             "model", F.lit(DOCUMENT), "category", "log_prior", "log_total"
@@ -155,10 +176,9 @@ class NaiveBayes:
         ).union(priors)
         winner = f"min(struct(predicted, score)) FILTER (WHERE score >= best - {TIE_WIDTH}D)"
         return (
-            explode_terms(held, with_document_mark("terms"))
-            .join(weights, ["model", "term"], "left")
+            entries.join(weights, ["model", "term"], "left")
             .groupBy(*keys, "known_terms", "predicted")
-            .agg(F.expr("sum(weight - known_terms * log_total) AS score"))
+            .agg(F.expr("sum(coalesce(value, 1D) * weight - mass * log_total) AS score"))
             .withColumn("best", F.max("score").over(Window.partitionBy(*keys)))
             .groupBy(*keys, "known_terms", "best")
             .agg(F.expr(f"{winner} AS winner"), F.expr("sum(exp(score - best)) AS evidence"))

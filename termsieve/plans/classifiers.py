@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.models.features import weigh_terms, with_idf
+from termsieve.models.features import sparse_vector, weigh_terms, with_idf
 from termsieve.models.linear import STRENGTHS, LinearClassifier
 from termsieve.models.naive_bayes import NaiveBayes
 from termsieve.operators.counting import Counts, count_terms, leave_each_fold_out
@@ -17,21 +17,24 @@ from termsieve.sources.tables import load_documents, load_reviews, load_stopword
 HELD_OUT = "fold = 0"
 
 
-def _train_one(reviews: DataFrame, stopwords: DataFrame, k: int, path: str) -> NaiveBayes:
-    """Select and train on labelled reviews, as model number 0, and load it back."""
+def _train_one(reviews: DataFrame, stopwords: DataFrame, k: int) -> NaiveBayes:
+    """Select and train on labelled reviews, as model number 0."""
     reviews = reviews.withColumn("model", F.lit(0))
     counts = count_terms(reviews, stopwords, within=["model"]).materialized()
-    NaiveBayes.train(counts, select(counts, k), path)
-    return NaiveBayes.load(reviews.sparkSession, path)
+    return NaiveBayes.train(counts, select(counts, k))
 
 
 def naive_bayes_predictions(
     spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, output: str | None = None
 ) -> DataFrame:
-    """Select and train on four fifths of the labelled reviews, and predict them all."""
+    """Select and train on four fifths of the labelled reviews, and predict them all.
+
+    The model is saved at ``output``, if that is given.
+    """
     training = with_fold(load_reviews(spark, data_dir)).where(f"NOT {HELD_OUT}")
-    path = output or scratch_path(spark, "naive-bayes")
-    model = _train_one(training, load_stopwords(spark, data_dir), k, path)
+    model = _train_one(training, load_stopwords(spark, data_dir), k)
+    if output:
+        model.save(output)
     predictions = model.predict(with_fold(load_documents(spark, data_dir)), F.lit(0))
     return predictions.selectExpr(
         "review_id", f"{HELD_OUT} AS held_out", "category", "predicted", "log_score"
@@ -46,7 +49,8 @@ def fill_missing_categories(
     ``output`` gets the ``model`` and the ``proposals``; the given labels are left alone.
     """
     path, stopwords = output or scratch_path(spark, "proposals"), load_stopwords(spark, data_dir)
-    model = _train_one(load_reviews(spark, data_dir), stopwords, k, f"{path}/model")
+    _train_one(load_reviews(spark, data_dir), stopwords, k).save(f"{path}/model")
+    model = NaiveBayes.load(spark, f"{path}/model")
     proposals = model.predict(load_reviews(spark, data_dir, labelled=False), F.lit(0))
     proposals = proposals.select("review_id", "predicted", "probability", "known_terms")
     return store(proposals, f"{path}/proposals")
@@ -92,9 +96,7 @@ def _cross_validate(
         table.withColumn("model", of_fold)
         for table in (training.pairs, training.sizes, select(training, max(lengths)))
     )
-    path = scratch_path(spark, "naive-bayes")
-    NaiveBayes.train(Counts(pairs, sizes), lists.where(f"term_rank <= model div {FOLDS}"), path)
-    models = NaiveBayes.load(spark, path)
+    models = NaiveBayes.train(Counts(pairs, sizes), lists.where(f"term_rank <= model div {FOLDS}"))
     return models, models.predict(with_fold(load_documents(spark, data_dir)), of_fold)
 
 
@@ -139,9 +141,11 @@ def linear_category_classifier(
     reviews = with_fold(load_reviews(spark, data_dir))
     counts = count_terms(reviews.where(f"NOT {HELD_OUT}"), load_stopwords(spark, data_dir))
     dictionary = with_idf(numbered_dictionary(select(counts, k)))
-    weighed = materialize(weigh_terms(reviews, dictionary).drop("tfs"))
+    features = sparse_vector(max(dictionary.count(), 1))
+    vectors = weigh_terms(reviews, dictionary).select("review_id", "fold", "category", features)
+    vectors = materialize(vectors)
 
     path = output or scratch_path(spark, "linear")
-    LinearClassifier.train(weighed.where(f"NOT {HELD_OUT}"), dictionary, path, strengths)
-    predictions = LinearClassifier.load(spark, path).predict(weighed)
+    LinearClassifier.train(vectors.where(f"NOT {HELD_OUT}"), dictionary, path, strengths)
+    predictions = LinearClassifier.load(spark, path).predict(vectors)
     return predictions.selectExpr("review_id", f"{HELD_OUT} AS held_out", "category", "predicted")

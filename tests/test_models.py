@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from termsieve.models import linear
 from termsieve.models.naive_bayes import NaiveBayes
 from termsieve.plans import classifiers, vectors
 from termsieve.plans.classifiers_sql import NAIVE_BAYES_PREDICTIONS
@@ -55,13 +56,17 @@ def _held_out_accuracy(rows):
     return np.mean([row[2] == row[3] for row in rows if row[1]])
 
 
-def test_the_linear_model_keeps_up_with_naive_bayes(spark, medium_dir, tmp_path):
+@pytest.mark.parametrize("kind", ["dense", "sparse"])
+def test_the_linear_model_keeps_up_with_naive_bayes(spark, medium_dir, tmp_path, monkeypatch, kind):
+    if kind == "sparse":
+        monkeypatch.setattr(linear, "MAX_DENSE_WEIGHTS", 0)
     output = f"{tmp_path}/model"
     rows = classifiers.linear_category_classifier(spark, medium_dir, output=output).collect()
     baseline = rows_of(run_sql(NAIVE_BAYES_PREDICTIONS, medium_dir))
     assert sorted(row[:3] for row in rows) == sorted(row[:3] for row in baseline)
     assert _held_out_accuracy(rows) >= _held_out_accuracy(baseline) - 0.04
     assert spark.read.parquet(f"{output}/tuning").where("accuracy > 0.3").count() >= 3
+    assert (tmp_path / "model" / kind).is_dir()
 
 
 def test_held_out_labels_do_not_reach_the_linear_model(spark, odd_dir, tmp_path):
