@@ -46,7 +46,7 @@ def random_positions(documents: DataFrame, seed: int) -> DataFrame:
     return number_rows(keyed, ["lot"], "position", start=0).drop("lot")
 
 
-def _owners(sizes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+def position_owners(sizes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function from positions to the categories that own them.
 
     A small table answers for whole stretches; only those that span a border need a search.
@@ -82,7 +82,7 @@ def _count_shuffled(
     Of the terms that came in one piece, only each category's best in the batch is passed on.
     The others yield partial counts, for Spark to add up.
     """
-    n, owners = int(sizes.sum()), _owners(sizes)
+    n, owners = int(sizes.sum()), position_owners(sizes)
     for batch in batches:
         positions = batch["positions"].flatten().to_numpy()
         lengths, f_t = batch["positions"].value_lengths().to_numpy(), batch["f_t"].to_numpy()

@@ -8,6 +8,8 @@ from termsieve.operators.selection import LIST_LENGTH, select
 from termsieve.stores.reviews import CountedReviewStore
 from termsieve.streaming.batches import checkpointed
 
+BATCHES_PER_COMPACTION = 100
+
 
 class SelectionStore(CountedReviewStore):
     """A counted review store that also refreshes the lists whenever the counts change."""
@@ -38,7 +40,13 @@ def start_editing(
     """Apply a stream of edits to a started store.
 
     Only an edit newer than its review's state has an effect, so replayed batches, repeated edits
-    and late arrivals need no special care.
+    and late arrivals need no special care. The store is compacted now and then, so that a batch
+    never has a long history of changes to look through.
     """
-    writer = checkpointed(edits, selection.versions.root, interval)
-    return writer.foreachBatch(lambda batch, _: selection.apply(batch)).start()
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        selection.apply(batch)
+        if len(selection.versions.since_last("states")) > BATCHES_PER_COMPACTION:
+            selection.compact()
+
+    return checkpointed(edits, selection.versions.root, interval).foreachBatch(apply_batch).start()

@@ -66,6 +66,15 @@ def test_chance_maxima_equal_rescoring_the_relabelled_corpus(spark, odd_dir, pie
     assert_rows(maxima, expected)
 
 
+def test_positions_find_their_categories_in_a_huge_corpus():
+    sizes = np.array([10**11, 1, 3, 2 * 10**11 + 7, 2])
+    ends, owners = np.cumsum(sizes), permutation.position_owners(sizes)
+    for positions in (ends - sizes, ends - 1 - sizes // 2, ends - 1):
+        assert owners(positions).tolist() == [0, 1, 2, 3, 4]
+    n = int(sizes.sum())
+    assert all(n * stride + offset < 2**63 for stride, offset in permutation.draw_shuffles(n, 9, 0))
+
+
 def test_real_signal_exceeds_chance_and_lucky_terms_do_not(spark, medium_dir):
     rows = criteria.permutation_score_thresholds(spark, medium_dir).collect()
     corpus = Corpus.of_reviews(medium_dir)

@@ -11,9 +11,8 @@ from pyspark.errors import StreamingQueryException
 from termsieve.plans.corpus import review_lists
 from termsieve.plans.report_jobs_sql import CHI_SQUARE_REPORT
 from termsieve.sources import files
-from termsieve.streaming import counts, folders, ingest, tagging, weekly
+from termsieve.streaming import counts, edits, folders, ingest, tagging, weekly
 from termsieve.streaming import results_sql as sql
-from termsieve.streaming.edits import SelectionStore
 from tests.brute_force import Corpus
 from tests.compare import assert_matches_sql, assert_rows
 from tests.corpora import read_rows
@@ -135,9 +134,11 @@ def test_tags(spark, stage, lists_path):
     assert_matches_sql(tagging.stored_tags(spark, stage.output), sql.REVIEW_TAGS, stage.data_dir)
 
 
-def test_lists_under_edits(spark, stage):
+def test_lists_under_edits(spark, stage, monkeypatch):
+    monkeypatch.setattr(edits, "BATCHES_PER_COMPACTION", 2)
     paths = f"{stage.data_dir}/reviews.parquet", stage.arrivals, stage.stopwords, stage.output
     stage.run("review_edits", lambda: folders.watch_edits(spark, *paths))
-    lists = SelectionStore(spark, stage.output).lists()
-    lists = lists.select("category", "term", "term_rank", "a", "chi2")
+    selection = edits.SelectionStore(spark, stage.output)
+    assert selection.versions.since_last("states") == [3, 4]
+    lists = selection.lists().select("category", "term", "term_rank", "a", "chi2")
     assert_matches_sql(lists, sql.EDITED_TOP_TERMS, stage.data_dir)
