@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.sources.scratch import materialize
+from termsieve.sources.scratch import materialize, supersede
 
 EDGES_PER_TASK = 200_000
 
@@ -66,10 +66,11 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges, so a graph of a few edges is done after one.
     """
     edges = links.toDF("x", "y").where("x != y")
-    edges = materialize(edges.selectExpr("greatest(x, y) AS node", "least(x, y) AS other"))
-    tasks = edges.count() // edges_per_task + 1
+    stored = materialize(edges.selectExpr("greatest(x, y) AS node", "least(x, y) AS other"))
+    edges, tasks = stored, stored.count() // edges_per_task + 1
     while True:
-        edges = materialize(edges.repartition(tasks).mapInArrow(_union_find, edges.schema))
-        if tasks == 1 or _are_stars(edges):
-            return edges.toDF("node", "root")
-        edges = _small_star(materialize(_large_star(edges)))
+        stored = supersede(stored, edges.repartition(tasks).mapInArrow(_union_find, edges.schema))
+        if tasks == 1 or _are_stars(stored):
+            return stored.toDF("node", "root")
+        stored = supersede(stored, _large_star(stored))
+        edges = _small_star(stored)

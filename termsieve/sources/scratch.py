@@ -3,11 +3,14 @@
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.sources.files import hadoop_path
 
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -53,4 +56,22 @@ def materialize(table: DataFrame) -> DataFrame:
     A written table also has a measured size. Spark broadcasts it in a join when that size is
     under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise, with no hint needed.
     """
-    return store(table, scratch_path(table.sparkSession, "table"))
+    path = scratch_path(table.sparkSession, "table")
+    written = store(table, path)
+    _own_tables[written] = path
+    return written
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` made and nothing reads any more; leave any other."""
+    for table in tables:
+        if path := _own_tables.pop(table, None):
+            system, own_folder = hadoop_path(table.sparkSession, path)
+            system.delete(own_folder, True)
+
+
+def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and release the state that it came from."""
+    written = materialize(new)
+    release(old)
+    return written
