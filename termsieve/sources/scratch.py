@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -9,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.sources.files import hadoop_path
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -17,6 +21,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in unset session settings for the queries and streams that start in the block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -55,9 +72,11 @@ def materialize(table: DataFrame) -> DataFrame:
 
     A written table also has a measured size. Spark broadcasts it in a join when that size is
     under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise, with no hint needed.
+    The shuffle files that led to it are freed at once.
     """
     path = scratch_path(table.sparkSession, "table")
-    written = store(table, path)
+    with session_defaults(table.sparkSession, _FREE_SHUFFLES):
+        written = store(table, path)
     _own_tables[written] = path
     return written
 

@@ -6,14 +6,13 @@ starting it again with the same folder carries on where it stopped.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from termsieve.sources.scratch import is_local
+from termsieve.sources.scratch import is_local, session_defaults
 from termsieve.sources.versions import Versions
 
 FILES_PER_BATCH = 1000
@@ -34,19 +33,6 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return settings
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset session settings for a moment; a stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def checkpointed(stream: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
     """A writer for ``stream`` with its checkpoint and trigger set."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -77,7 +63,7 @@ def start_versioned(
                 write(batch, folder)
         afterwards()
 
-    with _defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
+    with session_defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
         return checkpointed(stream, output, interval).foreachBatch(publish_once).start()
 
 
