@@ -23,44 +23,44 @@ from termsieve.llm.batches import arrow_schema, as_lists, bounds_of, id_and_text
 # The GPT-2 split: contractions, letters, figures, other symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY = 1 << 21
+LEAF_BITS = 256
 CACHED_PIECES = 1 << 19
 CACHED_PIECE_LENGTH = 64
 
 
 class RankQueue:
-    """Positions by merge rank, under three levels of bitmaps that show which ranks have any."""
+    """Positions in a bucket for each merge rank, under a hierarchy of bitmaps.
 
-    __slots__ = ("buckets", "leaves", "branches", "root")
+    A leaf has a bit for each of its buckets that is not empty, and the root a bit for each such
+    leaf. Lower ranks have the higher bits, so ``bit_length`` finds the first that is set.
+    """
+
+    __slots__ = ("buckets", "leaves", "root")
 
     def __init__(self, n_ranks: int):
-        self.buckets: list[list[int]] = [[] for _ in range(n_ranks)]
-        self.leaves = [0] * ((n_ranks >> 6) + 1)
-        self.branches = [0] * ((n_ranks >> 12) + 1)
-        self.root = 0
+        self.leaves, self.root = [0] * (n_ranks // LEAF_BITS + 1), 0
+        bits = [1 << place for place in reversed(range(LEAF_BITS))]
+        in_root = [1 << place for place in reversed(range(len(self.leaves)))]
+        self.buckets = [([], leaf, bit, top) for leaf, top in enumerate(in_root) for bit in bits]
 
     def push(self, rank: int, position: int) -> None:
-        heappush(self.buckets[rank], position)
-        leaf = rank >> 6
-        self.leaves[leaf] |= 1 << (rank & 63)
-        self.branches[leaf >> 6] |= 1 << (leaf & 63)
-        self.root |= 1 << (leaf >> 6)
+        positions, leaf, bit, root_bit = self.buckets[rank]
+        heappush(positions, position)
+        self.leaves[leaf] |= bit
+        self.root |= root_bit
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take out the least ``(rank, position)`` until none is left; more may come meanwhile."""
-        buckets, leaves, branches = self.buckets, self.leaves, self.branches
-        while root := self.root:
-            branch = (root & -root).bit_length() - 1
-            middle = branches[branch]
-            leaf = (branch << 6) + (middle & -middle).bit_length() - 1
-            low = leaves[leaf]
-            rank = (leaf << 6) + (low & -low).bit_length() - 1
-            position = heappop(buckets[rank])
-            if not buckets[rank]:
-                leaves[leaf] = low = low & low - 1
-                if not low:
-                    branches[branch] = middle = middle & middle - 1
-                    if not middle:
-                        self.root = root & root - 1
+        buckets, leaves, n_leaves = self.buckets, self.leaves, len(self.leaves)
+        while self.root:
+            leaf = n_leaves - self.root.bit_length()
+            rank = (leaf + 1) * LEAF_BITS - leaves[leaf].bit_length()
+            positions, _, bit, root_bit = buckets[rank]
+            position = heappop(positions)
+            if not positions:
+                leaves[leaf] ^= bit
+                if not leaves[leaf]:
+                    self.root ^= root_bit
             yield rank, position
 
 
@@ -135,7 +135,10 @@ def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.BinaryArray]:
     tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
 
     def decode(ids: pa.Array) -> pa.BinaryArray:
-        lists = _as_id_lists(ids.fill_null(b"").to_pylist()) if ids.type == pa.binary() else ids
+        lists = ids
+        if ids.type == pa.binary():
+            ids = pc.if_else(pc.equal(pc.bit_wise_and(pc.binary_length(ids), 3), 0), ids, None)
+            lists = _as_id_lists(ids.fill_null(b"").to_pylist())
         known = lists.flatten().fill_null(-1).to_numpy()
         known = np.where((known < 0) | (known >= len(tokens)), len(tokens) - 1, known)
         bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
@@ -166,10 +169,14 @@ def encode_documents(
     """
     columns = f"doc_id bigint, n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
     columns += ", decoded binary" * round_trip
-    schema, shared = arrow_schema(columns), docs.sparkSession.sparkContext.broadcast(ranks)
+    schema = arrow_schema(columns)
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, decode = text_encoder(shared.value, pattern), _decoder(shared.value)
+        # A worker keeps a broadcast from task to task, and with it the pre-tokens it has seen.
+        if "codec" not in (kept := shared.value):
+            kept["codec"] = text_encoder(kept["ranks"], pattern), _decoder(kept["ranks"])
+        encode, decode = kept["codec"]
         for portion in portions(batches):
             encoded = [encode(text or "") for text in portion["text"].to_pylist()]
             lists = _as_id_lists(encoded)
@@ -182,7 +189,7 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``(doc_id, decoded)``: the bytes of ``token_ids``, packed or not.
 
-    They are null if the ids are, or if one of them is null or not in the vocabulary.
+    They are null if the ids are, or if one of them is null, cut off or not in the vocabulary.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
