@@ -1,9 +1,13 @@
 """Removing passages that occurred before, by hashes of sliding runs of sentences.
 
 A sentence ends at a line break, and with a word that ends in ``.``, ``!`` or ``?``, perhaps before
-a closing quote or bracket. Sentences are equal if their words are, whatever lies between these.
+a closing quote or bracket. Spans are equal if their words are, whatever lies between these.
+
+A passage that was pasted into the middle of a sentence may hold too few whole sentences for a run.
+So runs of words, chosen by winnowing (Schleimer et al., 2003), are spans as well.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,35 +17,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.llm.batches import id_and_text, map_portions, owners, portions
-from termsieve.llm.words import (
-    MULTIPLIER,
-    Words,
-    equal_within,
-    hash_sequences,
-    is_first_within,
-    mix,
-    split_words,
-)
+from termsieve.llm.words import MULTIPLIER, Words, equal_within, is_first_within, mix, split_words
+from termsieve.sources.scratch import materialize
 
 _CUT = "struct<text: string, removed_sentences: bigint, removed_words: bigint>"
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of sentences are too long to repeat by chance.
+    """Which runs are too long to repeat by chance.
 
-    A run needs ``sentences`` sentences with ``words`` words, or else ``long_words`` words.
+    A run of sentences needs ``sentences`` of them with ``words`` words. Besides, any passage of
+    ``passage_words`` words, wherever it begins and ends, has a span of ``anchor_words`` words.
     """
 
     sentences: int = 3
     words: int = 25
-    long_words: int = 40
+    passage_words: int = 50
+    anchor_words: int = 35
 
 
 class Spans(NamedTuple):
     """Sentence ``s`` has the words ``sentences[s]:sentences[s + 1]``.
 
-    Span ``i`` has the sentences ``first[i]:end[i]``; text ``t`` has the spans
+    Span ``i`` has the words ``first[i]:end[i]``; text ``t`` has the spans
     ``bounds[t]:bounds[t + 1]``, in order.
     """
 
@@ -62,33 +61,51 @@ def _sentence_bounds(words: Words) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(closes) + 1])
 
 
-def _hash_runs(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A rolling hash of each run ``hashes[first:end]``."""
+def _run_hasher(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the rolling hashes of the runs ``hashes[first:end]``."""
     powers = np.cumprod(np.full(len(hashes), MULTIPLIER, np.uint64))
     inverses = np.cumprod(np.full(len(hashes), pow(MULTIPLIER, -1, 1 << 64), np.uint64))
-    sums = np.cumulative_sum(mix(hashes) * powers, include_initial=True)
-    return mix((sums[end] - sums[first]) * inverses[first]).view(np.int64)
+    sums = np.cumulative_sum(hashes * powers, include_initial=True)
+    return lambda first, end: mix((sums[end] - sums[first]) * inverses[first])
 
 
-def find_spans(texts: pa.StringArray, rule: SpanRule) -> Spans:
+def _sentence_runs(at: np.ndarray, bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
     """The shortest long enough run from each sentence on, and the shortest up to each.
 
     Together these cover every sentence of any longer run, so no other needs to be hashed.
     """
-    words = split_words(texts)
-    at = _sentence_bounds(words)
-    by_text = np.searchsorted(at, words.bounds)
+    by_text = np.searchsorted(at, bounds)
     text, sentence = owners(by_text), np.arange(len(at) - 1)
     ahead = np.maximum(sentence + rule.sentences, np.searchsorted(at, at[:-1] + rule.words))
-    ahead = np.minimum(ahead, np.searchsorted(at, at[:-1] + rule.long_words))
     back = np.searchsorted(at, at[1:] - rule.words, "right") - 1
     back = np.minimum(back, sentence + 1 - rule.sentences)
-    back = np.maximum(back, np.searchsorted(at, at[1:] - rule.long_words, "right") - 1)
-    forwards = (sentence << 32 | ahead)[ahead <= by_text[text + 1]]
-    backwards = (back << 32 | sentence + 1)[(back >= by_text[text])]
-    first, end = np.divmod(np.unique_counts(np.append(forwards, backwards)).values, 1 << 32)
-    hashes = _hash_runs(hash_sequences(words.hashes(), at), first, end)
-    return Spans(words, at, first, end, hashes, np.searchsorted(first, by_text))
+    forwards = np.array([sentence, ahead])[:, ahead <= by_text[text + 1]]
+    backwards = np.array([back, sentence + 1])[:, back >= by_text[text]]
+    return at[np.hstack([forwards, backwards])]
+
+
+def _anchor_runs(hash_runs: Callable, bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """For every passage, the runs of words in it that have the least hash."""
+    length, choices = rule.anchor_words, rule.passage_words - rule.anchor_words + 1
+    first = np.arange(bounds[-1] - length + 1)
+    hashes = hash_runs(first, first + length)
+    hashes *= first + length <= bounds[owners(bounds)[first] + 1]
+    least = np.pad(hashes, choices - 1)
+    for pick in [np.minimum] * (choices - 1) + [np.maximum] * (choices - 1):
+        least = pick(least[:-1], least[1:])
+    chosen = first[(hashes == least) & (hashes > 0)]
+    return np.array([chosen, chosen + length])
+
+
+def find_spans(texts: pa.StringArray, rule: SpanRule) -> Spans:
+    """The spans of some texts, with their hashes."""
+    words = split_words(texts)
+    at, hash_runs = _sentence_bounds(words), _run_hasher(words.hashes())
+    runs = _sentence_runs(at, words.bounds, rule), _anchor_runs(hash_runs, words.bounds, rule)
+    first, end = np.hstack(runs)
+    first, end = np.divmod(np.unique_counts(first << 32 | end).values, 1 << 32)
+    hashes = hash_runs(first, end).view(np.int64)
+    return Spans(words, at, first, end, hashes, np.searchsorted(first, words.bounds))
 
 
 def _without(spans: Spans, row: int, removed: np.ndarray) -> dict:
@@ -98,7 +115,7 @@ def _without(spans: Spans, row: int, removed: np.ndarray) -> dict:
     apart = first[1:] > end[:-1]
     first, end = np.append(first[:1], first[1:][apart]), np.append(end[:-1][apart], end[-1:])
     pieces, kept_from, gap = [], words.offsets[row], b""
-    for start, stop in zip(at[first], at[end]):
+    for start, stop in zip(first, end):
         if start > words.bounds[row]:
             pieces += [gap, words.data[kept_from : words.ends[start - 1]].tobytes()]
             gap = words.data[words.ends[start - 1] : words.starts[start]].tobytes()
@@ -109,10 +126,11 @@ def _without(spans: Spans, row: int, removed: np.ndarray) -> dict:
         gap = gap and max(gap, after, key=lambda space: space.count(b"\n"))
     else:
         pieces += [gap, words.data[kept_from : words.text_end(row)].tobytes()]
+    whole = np.searchsorted(at, end, "right") - 1 - np.searchsorted(at, first)
     return {
         "text": b"".join(pieces).decode(errors="replace"),
-        "removed_sentences": (end - first).sum(),
-        "removed_words": (at[end] - at[first]).sum(),
+        "removed_sentences": whole.clip(0).sum(),
+        "removed_words": (end - first).sum(),
     }
 
 
@@ -156,18 +174,21 @@ def _with_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
         return pa.array(results, pa.struct(kinds))
 
     rows = docs.select(F.struct("*").alias("row"), "doc_id")
-    rows = rows.join(_spans_seen_earlier(docs, rule), "doc_id", "left")
+    rows = rows.join(materialize(_spans_seen_earlier(docs, rule)), "doc_id", "left")
     affected = F.when(F.isnotnull("seen"), F.col("row.text").cast("string"))
-    return rows.select("row", cut(affected, "seen").alias("cut"))
+    # Filters are not pushed through a generator, so each text is cut once whatever follows.
+    return rows.select("row", F.explode(F.array(cut(affected, "seen"))).alias("cut"))
 
 
 def cut_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """``(doc_id, text, removed_sentences, removed_words)`` for every row.
 
     A sentence goes if it lies in a long enough run that occurred before: in a document with a
-    smaller id, or earlier in its own. A later copy of a whole text thus becomes empty. Texts
-    without repeats stay byte for byte, as do null texts and rows with a null id. Rows that share
-    an id are not earlier than one another. An empty table gives no rows.
+    smaller id, or earlier in its own. So do the words of a repeated anchor. No word goes that has
+    not occurred before, and a later copy of a whole text becomes empty.
+
+    Texts without repeats stay byte for byte, as do null texts and rows with a null id. Rows that
+    share an id are not earlier than one another. An empty table gives no rows.
     """
     return _with_cuts(id_and_text(docs), rule).selectExpr(
         "row.doc_id",

@@ -4,11 +4,11 @@ import random
 
 from termsieve.llm.repeated_spans import SpanRule, cut_repeated_spans, remove_repeated_spans
 from tests.compare import assert_rows
-from tests.llm.texts import ODD_TEXTS, assert_columns_kept, documents, prose, sentence
+from tests.llm.texts import ODD_TEXTS, assert_columns_kept, documents, prose, sentence, words
 
 
 def test_every_sentence_of_a_run_that_occurred_before_goes(spark):
-    draw, rule = random.Random(5), SpanRule(sentences=3, words=8, long_words=14)
+    draw, rule = random.Random(5), SpanRule(sentences=3, words=8, passage_words=300)
     pool = [sentence(draw, length) for length in (1, 1, 2, 2, 3, 3, 4, 5, 6, 7, 9, 15)]
     texts = [draw.choices(pool, k=draw.randint(1, 14)) for _ in range(80)]
     seen, expected = set(), []
@@ -18,7 +18,7 @@ def test_every_sentence_of_a_run_that_occurred_before_goes(spark):
             for end in range(first + 1, len(sentences) + 1):
                 run = " ".join(sentences[first:end])
                 size = len(run.split())
-                if run in seen and (end - first >= 3 and size >= 8 or size >= 14):
+                if run in seen and end - first >= 3 and size >= 8:
                     gone.update(range(first, end))
                 seen.add(run)
         left = " ".join(text for at, text in enumerate(sentences) if at not in gone)
@@ -49,6 +49,16 @@ def test_passages_go_and_everything_else_stays_as_it_was(spark, as_if_large):
     assert_columns_kept(result, docs)
 
 
+def test_a_passage_is_caught_wherever_it_begins_and_ends(spark):
+    draw = random.Random(16)
+    passages = [" ".join(words(draw, 50)) for _ in range(100)]
+    hosts = [[" ".join(words(draw, 1 + at % 30)) for _ in range(2)] for at in range(200)]
+    texts = [f" {passage} ".join(host) for passage, host in zip(passages * 2, hosts)]
+    for row in cut_repeated_spans(documents(spark, enumerate(texts))).collect():
+        assert 35 <= row.removed_words <= 50 if row.doc_id >= 100 else row.text == texts[row.doc_id]
+        assert row.text.startswith(hosts[row.doc_id][0]) and row.text.endswith(hosts[row.doc_id][1])
+
+
 def test_tables_without_sentences(spark):
     assert cut_repeated_spans(documents(spark, [])).collect() == []
     assert_rows(cut_repeated_spans(documents(spark, [(1, " ")])), [(1, " ", 0, 0)])
