@@ -138,8 +138,8 @@ def _tidy(node: Node, in_article: bool) -> None:
     for child in node.children:
         if child.children:
             _tidy(child, in_article or child.tag == "article")
-        has_title = "h1" in child.tags_below and child.tag not in FURNITURE_TAGS - {"form"}
-        if not child.furniture or "main" in child.tags_below or has_title and "p" in child.tags_below:
+        has_story = {"h1", "p"} <= child.tags_below and child.tag not in FURNITURE_TAGS - {"form"}
+        if not child.furniture or has_story or "main" in child.tags_below:
             kept.append(child)
         elif in_article and (child.tag == "header" or "header" in child.name):
             kept += (part for part in child.children if part.tag in HEADINGS)
@@ -157,7 +157,7 @@ def parse_blocks(page: str) -> Node:
     their blocks but lose their structure.
     """
     builder = _Builder()
-    first, *rest = _MARKUP.split(_OVERLONG_REFERENCE.sub("�", page.removeprefix("﻿")))
+    first, *rest = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", page.removeprefix("\ufeff")))
     builder.text(first)
     for closes, tag, attributes, text in zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5]):
         if tag and (tag := tag.lower()) not in ("html", "head", "body"):

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from termsieve.llm.dom import HEADINGS, Node, parse_blocks
 from termsieve.sources.scratch import materialize
 
-CONSTANT_SHARE, CONSTANT_PAGES = 0.8, 2
+CONSTANT_SHARE = 0.8
+CONSTANT_PAGES, CONSTANT_PAGES_IN_ARTICLE = 2, 5
 DOMINANT_SHARE = 2 / 3
 DISTINCT_SIBLINGS = 8
 
@@ -43,8 +44,9 @@ class Slot:
         """On how many pages each text fills the slot."""
         return Counter(text for nodes in self.fillers for text in {node.text for node in nodes})
 
-    def is_constant(self, text: str, pages: int) -> bool:
-        return self.texts[text] >= max(CONSTANT_PAGES, CONSTANT_SHARE * pages)
+    def is_constant(self, text: str, pages: int, least: int = CONSTANT_PAGES) -> bool:
+        """Whether a text fills the slot on most of ``pages`` pages, and on ``least`` or more."""
+        return self.texts[text] >= max(least, CONSTANT_SHARE * pages)
 
     @cached_property
     def variety(self) -> float:
@@ -140,10 +142,12 @@ def _article(node: Node, slots: dict[Node, Slot]) -> Node:
 
 def _main_text(tree: Node, slots: dict[Node, Slot]) -> str:
     article = _article(tree, slots)
-    blocks, slot = list(_leaves(article)), slots[article]
+    blocks, slot, least = list(_leaves(article)), slots[article], CONSTANT_PAGES_IN_ARTICLE
     if article.tag != "article":
         blocks = [leaf for leaf in blocks if leaf.tag in _PROSE or not leaf.all_links]
-    constant = {leaf for leaf in blocks if slots[leaf].is_constant(leaf.text, len(slot.fillers))}
+        least = CONSTANT_PAGES
+    pages = len(slot.fillers)
+    constant = {leaf for leaf in blocks if slots[leaf].is_constant(leaf.text, pages, least)}
     size = sum(len(leaf.text) for leaf in constant)
     # An article that is mostly constant is one story in several versions, not a template.
     versions = size > DOMINANT_SHARE * (size + slot.variety) and article is not tree

@@ -70,6 +70,13 @@ def test_versions_of_one_story_are_not_a_template():
     assert main_texts(pages) == [f"News\n\n{story}\n\nUpdate {at}" for at in range(5)]
 
 
+def test_a_declared_article_loses_a_line_only_on_the_evidence_of_many_pages():
+    stories = [prose(random.Random(seed)) for seed in range(6)]
+    pages = [f"<article><p>{story}<p>Share this</article>" for story in stories]
+    assert main_texts(pages) == stories
+    assert main_texts(pages[:2]) == [f"{story}\n\nShare this" for story in stories[:2]]
+
+
 def test_tree_matching_keeps_parents_and_order():
     def tree(label, *children):
         return Slot((label, ""), [tree(c) if isinstance(c, str) else c for c in children])
