@@ -9,6 +9,7 @@ bytes takes about a million steps, not their square.
 import base64
 import struct
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -19,10 +20,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.llm.batches import arrow_schema, as_lists, bounds_of, id_and_text, portions
+from termsieve.sources.files import hadoop_path
 
 # The GPT-2 split: contractions, letters, figures, other symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_VOCABULARY = 1 << 21
+MAX_RANKS_BYTES = 32 << 20
 LEAF_BITS = 256
 CACHED_PIECES = 1 << 19
 CACHED_PIECE_LENGTH = 64
@@ -98,13 +100,14 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     """The ranks in a file whose lines hold a token in base64 and its rank, which is its id."""
-    lines = spark.read.text(path).where("value != ''").limit(MAX_VOCABULARY + 1).toArrow()
-    entries = map(str.split, lines["value"].to_pylist())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    system, location = hadoop_path(spark, path)
+    if system.getFileStatus(location).getLen() > MAX_RANKS_BYTES:
+        raise ValueError(f"{path} is too large for a vocabulary that every worker must hold")
+    with closing(system.open(location)) as file:
+        fields = bytes(file.readAllBytes()).split()
+    ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError(f"{path} does not give every single byte a rank")
-    if len(lines) > MAX_VOCABULARY or max(ranks.values()) >= MAX_VOCABULARY:
-        raise ValueError(f"{path} has more than {MAX_VOCABULARY} ranks")
     return ranks
 
 

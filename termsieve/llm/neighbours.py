@@ -114,8 +114,8 @@ def _local_joins(
     active = active.select(block_of("node", blocks), "others", "fresh")
     mentioned = active.select(F.col("block").alias("needed_by"), F.explode("others").alias("node"))
     members = vectors.join(lists.select("node", bar(degree)), "node")
-    members = mentioned.distinct().join(members, "node")
-    return active.groupBy("block").cogroup(members.groupBy("needed_by")).applyInArrow(compare, LISTS)
+    members = mentioned.distinct().join(members, "node").groupBy("needed_by")
+    return active.groupBy("block").cogroup(members).applyInArrow(compare, LISTS)
 
 
 def build_index(rows: DataFrame, degree: int = 40, tolerance: float = 0.15) -> NeighbourIndex:
@@ -215,7 +215,8 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, beam: int = 1
     ties go to the smaller id. An id that several rows share counts once, with its best score. A
     wider ``beam`` finds more of the true neighbours. Empty tables give no rows.
     """
-    asked = materialize(_usable(queries).withColumn("vector", F.slice("vector", 1, index.dimension)))
+    comparable = F.slice("vector", 1, index.dimension)
+    asked = materialize(_usable(queries).withColumn("vector", comparable))
     distinct = materialize(asked.select("node", "vector").dropDuplicates(["node"]))
     beam = max(beam, 2 * k)
     beams = _greedy_search(index, distinct, beam, front=max(beam // 4, k + 1))

@@ -80,7 +80,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     docs, ranks = read_table(spark, data_dir, "documents"), multilingual_ranks(spark, tokenizer_dir)
     return encode_documents(docs, ranks, packed=True, round_trip=True).select(

@@ -52,14 +52,16 @@ def test_leaks_in_the_sample_documents(spark, medium_dir):
         words = [word.strip(".,") for word in text.lower().split()]
         return {tuple(words[at : at + 13]) for at in range(len(words) - 12)}
 
-    items = {i: runs(text) for i, text in spark.read.parquet(f"{medium_dir}/benchmark.parquet").collect()}
+    benchmark = spark.read.parquet(f"{medium_dir}/benchmark.parquet")
+    items = {item: runs(text) for item, text in benchmark.collect()}
     expected = []
     for row in spark.read.parquet(f"{medium_dir}/documents.parquet").collect():
         own = runs(row.text)
         held = [item for item in sorted(items) if own & items[item]]
         expected.append((row.doc_id, bool(held), held))
     assert any(row[1] for row in expected)
-    assert_rows(benchmark_leaks(spark, medium_dir).select("doc_id", "contaminated", "item_ids"), expected)
+    marked = benchmark_leaks(spark, medium_dir)
+    assert_rows(marked.select("doc_id", "contaminated", "item_ids"), expected)
 
 
 def test_only_contaminated_rows_are_dropped(spark):

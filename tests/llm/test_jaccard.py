@@ -39,7 +39,8 @@ def _families(seed):
         for _ in range(12):
             text = draw.choice(family)
             at = draw.randrange(len(text) + 1)
-            family.append(text[:at] + words(draw, draw.randint(0, 2)) + text[at + draw.randint(0, 3) :])
+            new, rest = words(draw, draw.randint(0, 2)), text[at + draw.randint(0, 3) :]
+            family.append(text[:at] + new + rest)
         texts += map(" ".join, family)
     at_threshold, long = words(draw, 12), words(draw, 30_000)
     texts += map(" ".join, [at_threshold, at_threshold[:10], long, long[7000:]])

@@ -38,7 +38,8 @@ def test_odd_rows_and_a_rare_language(spark):
     known += [known[0]] * 50 + [(None, "dd"), ("12 + 3", "ee"), ("no label", None)]
     model = fit_language_model(_labelled(spark, known), max_examples=90)
     assert model.languages == list(ALPHABETS)
-    cases = [(prose(draw, size, letters=ALPHABETS[n]), n) for n in ALPHABETS for size in (1, 12_000)]
+    sizes = (1, 12_000)
+    cases = [(prose(draw, n, letters=ALPHABETS[name]), name) for name in ALPHABETS for n in sizes]
     cases += [(text, "und") for text in (None, "", " 12 ½ + 🎲\x00")]
     rows = [(at, *case) for at, case in enumerate(cases)] + [(0, *cases[0]), (None, "ΑΒΓ", "cc")]
     result = predict_languages(documents(spark, [row[:2] for row in rows]), model)

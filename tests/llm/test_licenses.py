@@ -49,8 +49,8 @@ def test_the_bands_make_a_miss_unlikely(n):
     assert (1 - similarity**rows) ** bands <= 1e-3
     pieces = [set(range(n)[at : at + 8]) for at in range(max(n - 7, 1))]
     for offset in list(range(8, 12)) * 10:
-        spoilt = draw.sample(range(n), n // 5)
-        text = [at if 0 <= at < n and at not in spoilt else at + 0.5 for at in range(-offset, n + 12)]
+        intact = draw.sample(range(n), n - n // 5)
+        text = [at if at in intact else at + 0.5 for at in range(-offset, n + 12)]
         windows = [set(text[at : at + 8]) for at in range(0, len(text) - 8, 4)]
         assert max(len(w & p) / len(w | p) for w in windows for p in pieces) >= similarity
 
@@ -59,7 +59,8 @@ def test_the_sample_documents_are_scanned_without_python(spark, medium_dir, monk
     plans, materialize = [], licenses.materialize
     monkeypatch.setattr(licenses, "materialize", lambda t: plans.append(t) or materialize(t))
     found = license_notices(spark, medium_dir)
-    for plan in (table._jdf.queryExecution().executedPlan().toString() for table in [*plans, found]):
+    for table in [*plans, found]:
+        plan = table._jdf.queryExecution().executedPlan().toString()
         assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", plan)
 
     def plain(text):
@@ -68,7 +69,7 @@ def test_the_sample_documents_are_scanned_without_python(spark, medium_dir, monk
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet").collect()
     notices = [(name, plain(notice)) for name in TEMPLATES for notice in TEMPLATES[name]]
     texts = [(row.doc_id, plain(row.text)) for row in docs]
-    expected = {(doc_id, name) for doc_id, text in texts for name, notice in notices if notice in text}
+    expected = {(at, name) for at, text in texts for name, notice in notices if notice in text}
     assert len({name for _, name in expected}) > 2
     assert_rows(found.select("doc_id", "license"), expected)
 

@@ -54,7 +54,8 @@ def test_descent_repairs_a_poor_start_and_outside_queries_find_their_way(spark,
 def test_odd_vectors_ties_and_too_few_candidates(spark, as_if_large):
     good = [(5, [1.0, 0.0]), (-2, [1.0, 0.0]), (7, [1.0, 3.0]), (3, [-2.0]), (9, [0.0, 1e100])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
-    rows = table(spark, [*good, good[0], *enumerate(unusable, start=20), (None, [9.0, 9.0])], COLUMNS)
+    others = [good[0], *enumerate(unusable, start=20), (None, [9.0, 9.0])]
+    rows = table(spark, good + others, COLUMNS)
     assert_rows(search(build_index(rows), rows), _nearest(good, good, 20))
 
 

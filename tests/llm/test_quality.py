@@ -24,7 +24,8 @@ def test_held_out_accuracy_on_both_classes(spark, medium_dir):
     learnt_from = {row.doc_id for row in quality_labels(spark, medium_dir).collect()}
     assert not any(row.held_out and row.doc_id in learnt_from for row in rows)
     for label in (0, 1):
-        assert np.mean([r.predicted == label for r in rows if r.held_out and r.quality == label]) > 0.9
+        tested = [row for row in rows if row.held_out and row.quality == label]
+        assert np.mean([row.predicted == label for row in tested]) > 0.9
 
 
 def test_blocked_votes_equal_sorting_all_examples():
@@ -49,7 +50,8 @@ def test_odd_rows_and_labels(spark):
     texts = [prose(draw).replace(" ", "$$ | " if at % 2 else " ") for at in range(80)]
     texts += [prose(draw, 5000), *ODD_TEXTS]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[1])])
-    known = [(at, 1 - at % 2) for at in range(60)] + [(0, 1), (2, None), (4, 7), (None, 0), (999, 0)]
+    known = [(at, 1 - at % 2) for at in range(60)]
+    known += [(0, 1), (2, None), (4, 7), (None, 0), (999, 0)]
     options = {"neighbours": 5, "max_examples": 40}
     rows = quality.score_quality(docs, _labels(spark, known), **options).collect()
     scores = dict(rows)

@@ -22,6 +22,7 @@ def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
 
 def test_portions_keep_every_row_and_stay_small():
     texts = ["x" * size for size in (0, 5000, 10, 10, 900, 900, 900)] + [None]
-    parts = [part["text"].to_pylist() for part in portions([pa.record_batch({"text": texts})], size=999)]
+    batch = pa.record_batch({"text": texts})
+    parts = [part["text"].to_pylist() for part in portions([batch], size=999)]
     assert sum(parts, []) == texts
     assert all(len("".join(part[:-1])) < 999 for part in parts)
