@@ -79,8 +79,8 @@ def upsert_new_file_counts(
     """
     stored = FileCountStore(spark, store_path, scan_stopwords(spark, stopword_path))
     stored.start(scan_counts(spark, start_from) if start_from else None)
-    lines = scan_new_files(spark, input_path, known=stored.files())
-    log.info("counted %d new files", stored.absorb(lines))
+    deliveries = scan_new_files(spark, input_path, known=stored.files())
+    log.info("counted %d new files", sum(map(stored.absorb, deliveries)))
     return stored.counts()
 
 

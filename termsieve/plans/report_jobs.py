@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from termsieve.operators.counting import Counts, count_table, counts_of_table
 from termsieve.operators.report import write_report
 from termsieve.operators.selection import LIST_LENGTH, select
-from termsieve.sources.count_files import scan_counts, scan_totals, write_counts, write_totals
+from termsieve.sources.count_files import (
+    scan_counts,
+    scan_sizes,
+    scan_totals,
+    write_counts,
+    write_totals,
+)
 from termsieve.sources.files import check_output_file, read_text_file
 from termsieve.sources.review_files import scan_reviews
-from termsieve.sources.scratch import materialize
+from termsieve.sources.scratch import materialize, release
 from termsieve.sources.stopwords import scan_stopwords
 
 log = logging.getLogger(__name__)
@@ -29,7 +35,9 @@ def _count_files(spark: SparkSession, input_path: str, stopword_path: str | None
 
 
 def _deliver_report(counts: Counts, output_path: str, k: int) -> DataFrame:
-    write_report(materialize(select(counts, k)), output_path)
+    lists = materialize(select(counts, k))
+    write_report(lists, output_path)
+    release(lists)
     return read_text_file(counts.pairs.sparkSession, output_path)
 
 
@@ -42,12 +50,15 @@ def chi_square_report(
 ) -> DataFrame:
     """Report each category's ``k`` most telling terms, reading the review files once.
 
-    Bad and unlabelled lines are skipped. The report replaces an earlier one at ``output_path``.
+    ``input_path`` has files, globs, or folders with their subfolders, separated by commas. Bad and
+    unlabelled lines are skipped. The report replaces an earlier one at ``output_path``.
     Returns the lines ``(line_no, line)`` of the written file.
     """
     check_output_file(spark, output_path, input_path, stopword_path)
     table = materialize(_count_files(spark, input_path, stopword_path))
-    return _deliver_report(counts_of_table(table), output_path, k)
+    report = _deliver_report(counts_of_table(table), output_path, k)
+    release(table)
+    return report
 
 
 def count_corpus(
@@ -58,11 +69,9 @@ def count_corpus(
     return scan_counts(spark, output_path)
 
 
-def corpus_size(spark: SparkSession, totals_path: str) -> CorpusSize:
-    """The numbers of documents and categories in a totals file."""
-    row = scan_totals(spark, totals_path).selectExpr(
-        "sum(doc_count) FILTER (WHERE kind = 'n')", "count_if(kind = 'c')"
-    )
+def corpus_size(sizes: DataFrame) -> CorpusSize:
+    """The numbers of documents and categories in a count table."""
+    row = sizes.selectExpr("nvl(sum(if(kind = 'n', doc_count, 0)), 0)", "count_if(kind = 'c')")
     return CorpusSize(*row.first())
 
 
@@ -72,8 +81,9 @@ def corpus_totals_file(spark: SparkSession, counts_path: str, totals_path: str)
     Logs the numbers of documents and categories, and returns the file's ``(line_no, line)``.
     """
     check_output_file(spark, totals_path, counts_path)
-    write_totals(scan_counts(spark, counts_path), totals_path)
-    log.info("%d documents in %d categories", *corpus_size(spark, totals_path))
+    sizes = scan_sizes(spark, counts_path)
+    write_totals(sizes, totals_path)
+    log.info("%d documents in %d categories", *corpus_size(sizes))
     return read_text_file(spark, totals_path)
 
 
@@ -82,5 +92,5 @@ def report_from_counts(
 ) -> DataFrame:
     """Write the report from count files and their totals file, and return its lines."""
     check_output_file(spark, output_path, counts_path, totals_path)
-    counts = counts_of_table(scan_counts(spark, counts_path), scan_totals(spark, totals_path))
-    return _deliver_report(counts, output_path, k)
+    totals = scan_totals(spark, totals_path, counts_path)
+    return _deliver_report(counts_of_table(scan_counts(spark, counts_path), totals), output_path, k)

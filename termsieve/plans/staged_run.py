@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.operators.selection import LIST_LENGTH
 from termsieve.plans.report_jobs import corpus_size, count_corpus, report_from_counts
-from termsieve.sources.count_files import scan_counts, write_totals
+from termsieve.sources.count_files import scan_sizes, write_totals
 from termsieve.sources.files import check_output_file, exists
-from termsieve.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +31,7 @@ def staged_report_run(
 ) -> DataFrame:
     """Count, extract the totals, then score and deliver the report.
 
-    The counts and totals stay in a folder under ``work_root``, by default the checkpoint folder.
+    The counts and totals stay in a folder under ``work_root``, by default ``<output_path>.work``.
     A failing stage ends the run. Calling again with the logged ``run_id`` skips the stages that
     had finished; a stage's output only gets its name once it is complete.
 
@@ -40,17 +39,18 @@ def staged_report_run(
     """
     check_output_file(spark, output_path, input_path, stopword_path)
     run_id = run_id or uuid.uuid4().hex
-    work = work_folder(work_root or shared_folder(spark), run_id, input_path, stopword_path)
+    work = work_folder(work_root or f"{output_path}.work", run_id, input_path, stopword_path)
     counts_path, totals_path = f"{work}/counts", f"{work}/totals.tsv"
     log.info("run %s works in %s", run_id, work)
 
     if not exists(spark, counts_path):
         log.info("counting %s", input_path)
         count_corpus(spark, input_path, stopword_path, counts_path)
+    sizes = scan_sizes(spark, counts_path)
     if not exists(spark, totals_path):
         log.info("extracting the totals")
-        write_totals(scan_counts(spark, counts_path), totals_path)
-    size = corpus_size(spark, totals_path)
+        write_totals(sizes, totals_path)
+    size = corpus_size(sizes)
     log.info("scoring %d documents in %d categories", *size)
     report = report_from_counts(spark, counts_path, totals_path, output_path, k)
     return report.selectExpr("*", f"{size.n}L AS n", f"{size.n_categories}L AS n_categories")

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from termsieve.operators.counting import COUNT_KEY, merge_counts
 from termsieve.sources.files import new_folder, write_text_file
+from termsieve.sources.review_files import JSON_OF_ANY_SIZE
 
 _STRING = r'\s*+"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+'
 _RECORD = rf"^\s*+\[{_STRING}(?:,{_STRING})*+\] *+\t *+(-?(?:0|[1-9][0-9]*+)) *+\z"
 _CATEGORY_TOTAL = r"(?s)\nc\t(.*?)\t(-?[0-9]+)(?=\r?\n|\z)"
+_LIKE_END_OF_TOTAL = r"\t-?[0-9]+\r?\n"
+_TERM_RECORD = r'^\s*+\[\s*+"t"'
 
 
 def classify_records(lines: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def classify_records(lines: DataFrame) -> DataFrame:
     """
     others = [name for name in lines.columns if name != "line"]
     # The pattern checks the whole line; the JSON parser decodes the key and stops behind it.
-    key = F.from_json("line", "array<string>")
+    key = F.from_json("line", "array<string>", JSON_OF_ANY_SIZE)
     number = F.regexp_extract("line", _RECORD, 1).try_cast("bigint")
     record = """CASE WHEN number IS NULL THEN NULL
         WHEN size(key) >= 3 AND key[0] = 't' THEN struct('t', key[1], key[2], number)
@@ -47,6 +50,12 @@ def scan_counts(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return parse_counts(spark.read.text(path, recursiveFileLookup=True).toDF("line"))
 
 
+def scan_sizes(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The corpus and category sizes in count files, without parsing their term records."""
+    lines = spark.read.text(path, recursiveFileLookup=True).toDF("line")
+    return parse_counts(lines.where(~F.col("line").rlike(_TERM_RECORD))).where("kind != 't'")
+
+
 def scan_shard_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines ``(shard_id, line)`` of count files, where each folder of files is a shard."""
     return spark.read.text(list(paths), recursiveFileLookup=True).select(
@@ -77,8 +86,12 @@ def write_totals(table: DataFrame, path: str) -> None:
     write_text_file(lines, ["is_category", "category"], path)
 
 
-def scan_totals(spark: SparkSession, path: str) -> DataFrame:
-    """A totals file as a count table. Categories may hold tabs and line breaks."""
+def scan_totals(spark: SparkSession, path: str, counts_path: str | None = None) -> DataFrame:
+    """A totals file as a count table. Categories may hold tabs and line breaks.
+
+    A category that holds a tab, a number and a line break reads like two. If the count files at
+    ``counts_path`` have one, the categories and their sizes are taken from there.
+    """
     text = spark.read.text(path, wholetext=True)
     corpus = text.select(
         F.lit("n").alias("kind"),
@@ -87,6 +100,10 @@ def scan_totals(spark: SparkSession, path: str) -> DataFrame:
     )
     names, sizes = (F.regexp_extract_all("value", F.lit(_CATEGORY_TOTAL), part) for part in (1, 2))
     categories = text.select(F.lit("c"), F.inline(F.arrays_zip(names, sizes)))
+    if counts_path:
+        recorded = scan_sizes(spark, counts_path).where("kind = 'c'").drop("term")
+        if not recorded.where(F.col("category").rlike(_LIKE_END_OF_TOTAL)).isEmpty():
+            categories = recorded.withColumn("doc_count", F.expr("string(doc_count)"))
     return corpus.union(categories).selectExpr(
         "kind", "'' AS term", "category", "bigint(size) AS doc_count"
     )

@@ -5,6 +5,7 @@ that resume after a failure, never see half of it. This needs a file system that
 atomically, such as HDFS, ABFS or a POSIX mount.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_WORK_FOLDERS = ("_temporary", "_spark_metadata", ".spark-staging", "_draft-")
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the fully qualified path in it."""
@@ -35,6 +38,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def split_paths(spark: SparkSession, paths: str) -> list[str]:
+    """The paths of a comma-separated list. A comma in braces or in an existing name is kept."""
+    parts = [part for part in re.split(r",(?![^{]*\})", paths) if part]
+    return [paths] if len(parts) < 2 or exists(spark, paths) else parts
+
+
+def hidden_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Patterns for the folders under ``path`` that Spark skips for their leading ``_`` or ``.``.
+
+    The folders in which writers keep unfinished output are left out.
+    """
+    system, found, level, depth = hadoop_path(spark, path)[0], [], path.rstrip("/"), 1
+
+    def matches(pattern: str) -> list:
+        return system.globStatus(hadoop_path(spark, pattern)[1]) or []
+
+    while matches(f"{level}/*"):
+        for status in matches(f"{level}/[_.]*"):
+            folder = status.getPath().toString()
+            is_unfinished = any(n.startswith(_WORK_FOLDERS) for n in folder.split("/")[-depth:])
+            if status.isDirectory() and not is_unfinished:
+                found.append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder))
+        level, depth = f"{level}/*", depth + 1
+    return found
+
+
 def _rename(spark: SparkSession, source: str, target: str, replace: bool) -> None:
     _, origin = hadoop_path(spark, source)
     _, destination = hadoop_path(spark, target)
@@ -77,7 +106,7 @@ def check_output_file(spark: SparkSession, target: str, *inputs: str | None) ->
         raise IsADirectoryError(f"{target} is a folder, not a file")
     if location.getName().startswith(("_", ".")) or set(target) & set("*?[]{}\\"):
         raise ValueError(f"Spark would take {target} for a hidden file or a pattern")
-    for source in filter(None, inputs):
+    for source in (path for paths in inputs if paths for path in split_paths(spark, paths)):
         pattern = hadoop_path(spark, source)[1].toString()
         if any(fnmatchcase(location.toString(), pattern + below) for below in ("", "/*")):
             raise ValueError(f"{target} would replace, or become part of, the input {source}")

@@ -1,16 +1,29 @@
 """Review files: JSON lines with a ``category`` and a ``reviewText``."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.sources.splits import fill_cores
+from termsieve.sources.files import hidden_subfolders, split_paths
+from termsieve.sources.scratch import materialize, release
+from termsieve.sources.splits import spread
+
+FILES_PER_DELIVERY = 10_000
+
+# By default the parser takes long strings, long numbers and deep nesting for damage.
+JSON_OF_ANY_SIZE = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
 
 _ENVELOPE = (
     "items array<struct<category: string, reviewText: string, checksum: string>>, damage string"
 )
 _LIKE_OTHER_JSON = r'^(?:[-0-9"\[{]|true\z|false\z|NaN\z|Infinity\z)'
 _SOURCE_FILE = "_metadata.file_path AS source_file"
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "damage",
+    **JSON_OF_ANY_SIZE,
+}
 
 
 def _parse_in_envelope(line: Column, checksum: Column) -> Column:
@@ -34,7 +47,8 @@ def _string_field(name: str) -> Column:
     Spark reads 0 and "0" as the same text, so the few doubtful lines are parsed again for the type.
     """
     value = F.col("items")[1][name]
-    is_string = F.schema_of_variant(F.from_json("line", f"{name} variant")[name]) == "STRING"
+    typed = F.from_json("line", f"{name} variant", JSON_OF_ANY_SIZE)[name]
+    is_string = F.schema_of_variant(typed) == "STRING"
     return F.when(~value.rlike(_LIKE_OTHER_JSON) | is_string, value).otherwise("")
 
 
@@ -84,17 +98,40 @@ def with_source_file(text_scan: DataFrame) -> DataFrame:
     return text_scan.selectExpr(_SOURCE_FILE, "value AS line")
 
 
-def scan_new_files(spark: SparkSession, path: str, known: DataFrame) -> DataFrame:
-    """The ``(source_file, line)`` rows of those files at ``path`` that ``known`` does not name.
+def _roots(spark: SparkSession, paths: str | list[str]) -> list[str]:
+    given = split_paths(spark, paths) if isinstance(paths, str) else paths
+    return [*given, *(folder for path in given for folder in hidden_subfolders(spark, path))]
+
+
+def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The rows ``(source_file, line)`` of files, globs, and folders with all their subfolders.
 
-    Only names are fetched, and no more of them than Spark's own listing of ``path`` holds. As a
-    literal filter they keep Spark from opening the other files.
+    Several paths come as a list or separated by commas. One that does not exist is an error.
     """
-    offered = spark.read.format("binaryFile").load(path).selectExpr(_SOURCE_FILE)
-    names = offered.join(known, "source_file", "left_anti").toArrow()["source_file"].to_pylist()
-    return with_source_file(spark.read.text(path)).where(F.col("source_file").isin(names))
+    return with_source_file(spark.read.text(_roots(spark, paths), recursiveFileLookup=True))
 
 
-def scan_reviews(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The documents ``(category, text)`` of a review file, folder or glob."""
-    return parse_reviews(fill_cores(spark.read.text(path)).toDF("line"))
+def watch_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """A stream of the ``(source_file, line)`` rows that arrive in a folder or its subfolders."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return with_source_file(reader.text(path, recursiveFileLookup=True))
+
+
+def scan_new_files(spark: SparkSession, paths: str, known: DataFrame) -> Iterator[DataFrame]:
+    """The ``(source_file, line)`` rows of the files that ``known`` does not name, in deliveries.
+
+    The names of a delivery, of which there is a bounded number, keep Spark from opening the
+    other files.
+    """
+    offered = spark.read.load(_roots(spark, paths), "binaryFile", recursiveFileLookup=True)
+    new = materialize(offered.selectExpr(_SOURCE_FILE).join(known, "source_file", "left_anti"))
+    lines, file, waiting = scan_lines(spark, paths), F.col("source_file"), new
+    while names := [name for (name,) in waiting.orderBy(file).take(FILES_PER_DELIVERY)]:
+        yield lines.where(file.isin(names))
+        waiting = new.where(file > names[-1])
+    release(new)
+
+
+def scan_reviews(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The documents ``(category, text)`` of the files that :func:`scan_lines` reads."""
+    return parse_reviews(spread(scan_lines(spark, paths).select("line")))

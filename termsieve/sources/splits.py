@@ -1,35 +1,12 @@
-"""Evening out the tasks of a file scan before its texts are tokenized.
+"""Evening out the tasks of a file scan before its texts are tokenized."""
 
-Spark divides files by their bytes, but tokenizing costs by the row, and several times as much as
-a shuffle does. So dealing rows out afresh pays where the division is poor, and only there.
-"""
-
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-MAX_SHARES_PER_TASK = 1.5
-
-
-def fill_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that would leave half of the cores idle, as small or gzipped files do."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out those files of a Parquet scan in which one task would get far too many rows.
+    """Deal out a scan that would leave half of the cores idle, as small or gzipped files do.
 
-    That happens to a file of one row group, and to a flood of copies, which compresses to almost
-    nothing. The rows of each split are counted from the footers, without reading a column.
+    Tokenizing costs several times as much as a shuffle. The files' sizes decide; no job is run.
     """
-    if (filled := fill_cores(scan)) is not scan:
-        return filled
-    cores, file = scan.sparkSession.sparkContext.defaultParallelism, F.col("_metadata.file_path")
-    splits = scan.groupBy(file, "_metadata.file_block_start").count().toArrow()
-    share = splits["count"].to_numpy().sum() / cores
-    crowded = splits.filter(pc.field("count") > MAX_SHARES_PER_TASK * share)
-    if not crowded:
-        return scan
-    is_crowded = file.isin(crowded["file_path"].unique().to_pylist())
-    return scan.where(is_crowded).repartition(cores).union(scan.where(~is_crowded))
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -1,9 +1,13 @@
 """Stopword lists: one word per line, in any case and with any padding."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.functions.text import lowercase_text, strip_white_space
 
+log = logging.getLogger(__name__)
+
 
 def parse_stopwords(lines: DataFrame) -> DataFrame:
     """One row ``(term)`` for each non-blank ``line``. Repeats stay; they do no harm."""
@@ -12,5 +16,8 @@ def parse_stopwords(lines: DataFrame) -> DataFrame:
 
 
 def scan_stopwords(spark: SparkSession, path: str | None) -> DataFrame | None:
-    """The stopwords of a UTF-8 text file, or no list if there is no path."""
-    return None if path is None else parse_stopwords(spark.read.text(path).toDF("line"))
+    """The stopwords of a UTF-8 text file. Without a path there is no list, and a warning."""
+    if path is None:
+        log.warning("no stopword file was named, so no stopwords are removed")
+        return None
+    return parse_stopwords(spark.read.text(path, recursiveFileLookup=True).toDF("line"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from termsieve.operators.selection import LIST_LENGTH
-from termsieve.sources.review_files import with_source_file
+from termsieve.sources.review_files import watch_files
 from termsieve.sources.stopwords import scan_stopwords
 from termsieve.sources.tables import TABLES
 from termsieve.streaming.batches import FILES_PER_BATCH
@@ -19,7 +19,7 @@ from termsieve.streaming.weekly import MAX_DELAY_HOURS, start_weekly_counts
 
 
 def _arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.schema(TABLES[table])
+    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
@@ -31,8 +31,7 @@ def watch_lines(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Store the accepted and the skipped lines of arriving review files."""
-    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(input_path)
-    return start_ingest(with_source_file(files), output, interval)
+    return start_ingest(watch_files(spark, input_path, files_per_batch), output, interval)
 
 
 def watch_counts(

@@ -49,6 +49,15 @@ def test_fields_that_hold_repeated_names_or_huge_numbers_are_just_not_strings(sp
     _assert_classified_like_python(spark, lines)
 
 
+def test_lines_of_any_size_are_accepted(spark):
+    fields = [f'"reviewText": "{"x" * 21_000_000}"', f'"n": {"9" * 1200}']
+    fields += [f'"deep": {"[" * 1100}{"]" * 1100}', f'"reviewText": {"9" * 1200}']
+    fields += [f'"reviewText": "1{"x" * 21_000_000}"', f'"reviewText": "7", "n": {"9" * 1200}']
+    lines = _lines(spark, [f'{{"category": "Toy", {field}}}' for field in fields])
+    result = classify_lines(lines).selectExpr("status", "length(review_text)")
+    assert_rows(result, [("accepted", size) for size in (21_000_000, 0, 0, 0, 21_000_001, 1)])
+
+
 def test_randomly_damaged_review_lines(spark):
     """The lines are corrupted on purpose: pieces of JSON syntax are put in and cut out."""
     draw = random.Random(1)
@@ -166,12 +175,10 @@ def test_only_a_scan_with_too_few_tasks_is_spread(spark, tmp_path):
     assert spread(many) is many
 
 
-def test_a_flood_of_copies_in_one_file_is_spread(spark, tmp_path):
-    spark.range(800, numPartitions=8).write.parquet(f"{tmp_path}/a b")
-    spark.range(4000, numPartitions=1).selectExpr("-1L AS id").write.parquet(
-        f"{tmp_path}/a b", mode="append"
-    )
-    scan = spark.read.parquet(f"{tmp_path}/a b")
-    assert_rows(spread(scan), scan.collect())
-    per_task = spread(scan).selectExpr("spark_partition_id() AS task").groupBy("task").count()
-    assert per_task.selectExpr("max(count)").first()[0] <= 1200
+def test_only_own_scratch_tables_are_released(spark, tmp_path):
+    given = scratch.store(spark.range(3), f"{tmp_path}/given")
+    first = scratch.supersede(given, given)
+    files = [file.removeprefix("file://") for file in first.inputFiles()]
+    assert all(map(os.path.exists, files))
+    assert scratch.supersede(first, first).count() == given.count() == 3
+    assert not any(map(os.path.exists, files))
