@@ -56,7 +56,16 @@ def fisher_p_value(a: str, f_t: str, n_c: str, n: str) -> Column:
 
 
 def _chi_square_tail(chi2: pd.Series) -> pd.Series:
-    return np.sqrt(chi2 / 2).map(math.erfc).clip(lower=SMALLEST_P)
+    """``erfc(sqrt(chi2 / 2))``, by its series near zero and its continued fraction further out."""
+    x = np.sqrt(chi2.to_numpy(float) / 2)
+    near, far = np.minimum(x, 2), np.maximum(x, 2)
+    series, fraction = np.ones(len(x)), far
+    for step in range(60, 0, -1):
+        series = 1 + series * 2 * near * near / (2 * step + 1)
+        fraction = far + step / 2 / fraction
+    bell = np.exp(-x * x) / math.sqrt(math.pi)
+    tail = np.where(x < 2, 1 - 2 * near * bell * series, bell / fraction)
+    return pd.Series(np.maximum(tail, SMALLEST_P))
 
 
 def chi_square_p_value(chi2: Column | str) -> Column:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.operators.counting import Counts, count_by_term
+from termsieve.operators.joins import join_skewed
 from termsieve.operators.ranking import number_rows
 from termsieve.operators.scoring import (
     COMPARED_TO_EXPECTED,
+    attach_category_size,
     chi_square,
     contrast,
     filter_degenerate,
@@ -47,7 +49,7 @@ def select_underused(counts: Counts, k: int) -> DataFrame:
         .selectExpr("category", "term", "0L AS a", "f_t")
     )
     observed = counts.pairs.join(vocabulary, "term").select(*unused.columns)
-    margins = filter_degenerate(observed.union(unused).join(counts.sizes, "category"))
+    margins = filter_degenerate(attach_category_size(observed.union(unused), counts.sizes))
     return rank_terms(chi_square(margins.where(f"{COMPARED_TO_EXPECTED} < 0")), k)
 
 
@@ -68,6 +70,23 @@ def category_pairs(categories: DataFrame) -> DataFrame:
     return _numbers_up_to(later, "category_no_b - 1", "category_no_a").join(first, "category_no_a")
 
 
+def _clearing_bars(pairs: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each pair with those matches of its category whose ``least_a`` it reaches.
+
+    They meet by the order of magnitude of ``a``, so a rare term never sees a high bar.
+    """
+
+    def magnitude(count: str) -> str:
+        return f"length(bin(greatest({count}, 1L)))"
+
+    reachable = f"explode(sequence({magnitude('least_a')}, {magnitude('n_c')})) AS magnitude"
+    return (
+        pairs.withColumn("magnitude", F.expr(magnitude("a")))
+        .join(matches.selectExpr("*", reachable), ["category", "magnitude"])
+        .where("a >= least_a")
+    )
+
+
 def select_against_rivals(counts: Counts, k: int) -> DataFrame:
     """For each ``category`` and ``rival``, the ``k`` terms that best tell it from the rival.
 
@@ -91,7 +110,9 @@ def select_against_rivals(counts: Counts, k: int) -> DataFrame:
     seeds = rank_terms(overused, _SEEDS_PER_PLACE * k).select("category", "term", "a")
     # With b = 0 the score is n a n_rival / ((n - a) n_c); solve that for a.
     least_a = "floor(chi2 * n * n_c / (double(n) * n_rival + chi2 * n_c)) AS least_a"
-    bars = best_of(seeds.join(matches, "category")).where(f"term_rank = {k}")
-    bars = bars.selectExpr("category", "rival", least_a)
+    bars = best_of(_clearing_bars(seeds, matches.withColumn("least_a", F.lit(0))))
+    bars = bars.where(f"term_rank = {k}").selectExpr("category", "rival", least_a)
     matches = materialize(matches.join(bars, ["category", "rival"], "left").fillna(0, "least_a"))
-    return best_of(counts.pairs.join(matches, "category").where("a >= least_a"))
+    lowest = matches.groupBy("category", "n_c").agg(F.expr("min(least_a) AS lowest_bar"))
+    pairs = join_skewed(counts.pairs, lowest, ["category"], "n_c", "term").where("a >= lowest_bar")
+    return best_of(_clearing_bars(pairs.select("category", "term", "a"), matches))

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.functions.text import distinct_terms
+from termsieve.operators.joins import join_skewed
 
 # No token is empty, so the empty term can stand for the document itself. Counting it along with
 # the real terms counts the documents, even those without terms, in the same pass.
 DOCUMENT = ""
 
 FOLDS = 5
+MARK_SALTS = 256
 
 
 def project_documents(
@@ -40,6 +42,22 @@ def distinct_reviews(documents: DataFrame) -> DataFrame:
     return documents.groupBy("review_id").agg(*rest)
 
 
+def count_copies(documents: DataFrame) -> DataFrame:
+    """``(review_id, copies, kept_row)`` for rows with a ``row_key``, which reads no text."""
+    copies, kept_row = F.expr("count(*) AS copies"), F.expr("min(row_key) AS kept_row")
+    return documents.groupBy("review_id").agg(copies, kept_row)
+
+
+def drop_copies(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Keep, of the reviews that ``repeated`` names, only the ``kept_row``, if there is one.
+
+    While these are few enough to broadcast, no text is shuffled.
+    """
+    marked = join_skewed(documents, repeated, ["review_id"], "copies", "row_key")
+    kept = marked.where("copies IS NULL OR row_key = kept_row")
+    return kept.select(documents.drop("row_key").columns)
+
+
 def with_fold(documents: DataFrame) -> DataFrame:
     """Add each review's ``fold``, from 0 to ``FOLDS`` - 1. Copies share their fold."""
     return documents.withColumn("fold", F.expr(f"int(pmod(review_id, {FOLDS}))"))
@@ -50,12 +68,17 @@ def with_document_mark(terms: Column | str) -> Column:
     return F.concat(terms, F.array(F.lit(DOCUMENT)))
 
 
+def _own_terms(documents: DataFrame) -> Column:
+    return F.col("terms") if "text" not in documents.columns else distinct_terms()
+
+
 def explode_terms(documents: DataFrame, terms: Column | str | None = None) -> DataFrame:
     """The postings of the documents: their other columns, and one ``term`` per row.
 
-    ``terms`` is an array of each document's terms; by default the distinct ones of ``text``.
+    ``terms`` is an array of each document's terms; by default the distinct ones of ``text``, or
+    the column ``terms`` of documents that have been tokenized already.
     """
-    terms = distinct_terms() if terms is None else terms
+    terms = _own_terms(documents) if terms is None else terms
     return documents.withColumn("term", F.explode(terms)).drop("text", "terms")
 
 
@@ -74,6 +97,28 @@ def remove_stopwords(
     return rows.join(listed, word == F.col("stopword"), "left_anti")
 
 
+def look_up_terms(
+    postings: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str] = ("term",),
+    owner: str = "review_id",
+    has_marks: bool = False,
+) -> DataFrame:
+    """Left-join postings that include document marks, without gathering the marks in one task.
+
+    Marks are salted by their ``owner``. If ``lookup`` itself ``has_marks``, these are repeated for
+    each salt, and as that makes it larger than it was measured to be, it is never broadcast.
+    """
+    # A constant here would be folded out of the join keys, and the salt along with it.
+    is_mark, unsalted = F.col("term") == DOCUMENT, F.octet_length("term")
+    salt, salts = F.hash(owner), unsalted
+    if has_marks:
+        salt, lookup = F.pmod(salt, F.lit(MARK_SALTS)), lookup.hint("merge")
+        salts = F.explode(F.sequence(unsalted, F.when(is_mark, MARK_SALTS - 1).otherwise(unsalted)))
+    salted = postings.withColumn("salt", F.when(is_mark, salt).otherwise(unsalted))
+    return salted.join(lookup.withColumn("salt", salts), [*keys, "salt"], "left").drop("salt")
+
+
 def per_review(documents: DataFrame, lookup: DataFrame, *aggregates: Column) -> DataFrame:
     """Summarise, for each review, the rows of ``lookup`` whose term it holds.
 
@@ -84,9 +129,9 @@ def per_review(documents: DataFrame, lookup: DataFrame, *aggregates: Column) ->
     """
     keys = [name for name in ("category", "term") if name in lookup.columns]
     is_mark = F.col("term") == DOCUMENT
+    postings = explode_terms(documents, with_document_mark(_own_terms(documents)))
     return (
-        explode_terms(documents, with_document_mark(distinct_terms()))
-        .join(lookup.withColumn("is_listed", F.lit(True)), keys, "left")
+        look_up_terms(postings, lookup.withColumn("is_listed", F.lit(True)), keys)
         .where(F.col("is_listed") | is_mark)
         .groupBy("review_id", "category")
         .agg(F.count_if(is_mark).alias("copies"), *aggregates)

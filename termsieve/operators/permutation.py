@@ -1,14 +1,16 @@
 """The scores that arise by chance, found by shuffling the labels over the documents.
 
 The documents are put in one random order. A shuffle moves position ``p`` to
-``(p * stride + offset) mod n``, and the categories own consecutive ranges of positions. So every
-shuffle is a uniformly random relabelling that keeps the category sizes, and a task can work out
-any document's label from its position. The postings cross the network once for all shuffles.
+``(p * stride + offset) mod n``, and the categories own consecutive ranges of positions, the
+smallest first. So every shuffle is a uniformly random relabelling that keeps the category sizes.
+A task can work out any document's label from its position and the number of categories of each
+size; ``n`` documents make fewer than ``sqrt(2 n)`` different sizes, however many categories there
+are. The postings cross the network once for all shuffles.
 """
 
 import math
 import random
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.operators.contrasts import number_categories
+from termsieve.functions.text import distinct_terms
 from termsieve.operators.counting import Counts, count_by_term
 from termsieve.operators.documents import explode_terms, remove_stopwords
 from termsieve.operators.ranking import number_rows
@@ -24,7 +26,6 @@ from termsieve.operators.scoring import chi_square, filter_degenerate
 from termsieve.sources.scratch import materialize
 
 PIECE_LENGTH = 50_000
-MAX_CATEGORIES = 1_000_000
 
 _CELLS = "shuffle bigint, category_no bigint, term string, f_t bigint, a bigint"
 
@@ -41,28 +42,41 @@ def draw_shuffles(n: int, shuffles: int, seed: int) -> list[tuple[int, int]]:
 
 
 def random_positions(documents: DataFrame, seed: int) -> DataFrame:
-    """The texts, each with a ``position`` from 0 in a repeatable random order of ``row_key``."""
-    keyed = documents.select("text", F.xxhash64("row_key", F.lit(seed)).alias("lot"))
-    return number_rows(keyed, ["lot"], "position", start=0).drop("lot")
+    """``(row_key, position)``: the keys, numbered from 0 in a repeatable random order."""
+    lot = F.xxhash64("row_key", F.lit(seed))
+    return number_rows(documents.select("row_key"), [lot], "position", start=0)
 
 
-def position_owners(sizes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from positions to the categories that own them.
+class PositionOwners:
+    """Which category owns a position, if ``repeats[i]`` categories in a row have ``sizes[i]``.
 
     A small table answers for whole stretches; only those that span a border need a search.
     """
-    ends = np.cumsum(sizes)
-    shift = max(int(sizes.sum()).bit_length() - 14, 0)
-    at_start = np.searchsorted(ends, np.arange(2**14 + 1) << shift, side="right")
-    table = np.where(at_start[:-1] == at_start[1:], at_start[:-1], -1)
 
-    def owners(positions: np.ndarray) -> np.ndarray:
-        labels = table[positions >> shift]
+    def __init__(self, sizes: np.ndarray, repeats: np.ndarray):
+        self.sizes = sizes
+        self.starts = np.cumulative_sum(sizes * repeats, include_initial=True)
+        self.first_labels = np.cumulative_sum(repeats, include_initial=True)
+        self.n, self.n_labels = int(self.starts[-1]), int(self.first_labels[-1])
+        self.shift = max(self.n.bit_length() - 14, 0)
+        firsts = np.arange(0, self.n, 1 << self.shift)
+        at_start, at_end = map(self._search, (firsts, np.append(firsts, self.n)[1:] - 1))
+        self.table = np.where(at_start == at_end, at_start, -1)
+
+    def _search(self, positions: np.ndarray) -> np.ndarray:
+        run = np.searchsorted(self.starts, positions, side="right") - 1
+        return self.first_labels[run] + (positions - self.starts[run]) // self.sizes[run]
+
+    def labels(self, positions: np.ndarray) -> np.ndarray:
+        """The categories, counted from 0, that own the positions."""
+        labels = self.table[positions >> self.shift]
         unsure = np.flatnonzero(labels < 0)
-        labels[unsure] = np.searchsorted(ends, positions[unsure], side="right")
+        labels[unsure] = self._search(positions[unsure])
         return labels
 
-    return owners
+    def size_of(self, labels: np.ndarray) -> np.ndarray:
+        """The number of documents in each of these categories."""
+        return self.sizes[np.searchsorted(self.first_labels, labels, side="right") - 1]
 
 
 def _tally(cells: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,30 +89,33 @@ def _tally(cells: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_shuffled(
-    batches: Iterator[pa.RecordBatch], sizes: np.ndarray, moves: list[tuple[int, int]]
+    batches: Iterator[pa.RecordBatch], owners: PositionOwners, moves: list[tuple[int, int]]
 ) -> Iterator[pa.RecordBatch]:
     """Count pieces of posting lists under every shuffle.
 
     Of the terms that came in one piece, only each category's best in the batch is passed on.
     The others yield partial counts, for Spark to add up.
     """
-    n, owners = int(sizes.sum()), position_owners(sizes)
+    n, n_labels = owners.n, owners.n_labels
     for batch in batches:
         positions = batch["positions"].flatten().to_numpy()
         lengths, f_t = batch["positions"].value_lengths().to_numpy(), batch["f_t"].to_numpy()
-        first_cell = np.repeat(np.arange(len(batch)) * len(sizes), lengths)
+        first_cell = np.repeat(np.arange(len(batch)) * n_labels, lengths)
         is_whole = lengths == f_t
         share, precision = f_t / n, is_whole / (f_t * (n - f_t.astype(float)))
         for shuffle, (stride, offset) in enumerate(moves):
             moved = positions * stride + offset
-            cells, a = _tally(first_cell + owners(moved - moved // n * n), len(batch) * len(sizes))
-            piece = cells // len(sizes)
-            label = cells - piece * len(sizes)
-
-            strength = (a - share[piece] * sizes[label]) ** 2 * precision[piece]
+            moved_to = owners.labels(moved - moved // n * n)
+            cells, a = _tally(first_cell + moved_to, len(batch) * n_labels)
+            piece = cells // n_labels
+            label = cells - piece * n_labels
+
+            met = pa.array(label).dictionary_encode()
+            rival, sizes = met.indices.to_numpy(), owners.size_of(met.dictionary.to_numpy())
+            strength = (a - share[piece] * sizes[rival]) ** 2 * precision[piece]
             best = np.zeros(len(sizes))
-            np.maximum.at(best, label, strength)
-            leaders = np.flatnonzero(is_whole[piece] & (strength == best[label]))
+            np.maximum.at(best, rival, strength)
+            leaders = np.flatnonzero(is_whole[piece] & (strength == best[rival]))
             leaders = leaders[np.unique(label[leaders], return_index=True)[1]]
             kept = np.concatenate([leaders, np.flatnonzero(~is_whole[piece])])
             yield pa.record_batch(
@@ -125,16 +142,16 @@ def chance_maxima(
     ``counts`` are the stored counts of ``documents``, which need a unique ``row_key``. A common
     term's postings are cut into pieces of about ``piece_length``, which go to different tasks.
     """
-    categories = number_categories(counts.sizes)
-    fetched = categories.orderBy("category_no").limit(MAX_CATEGORIES + 1).toArrow()
-    sizes = fetched["n_c"].to_numpy()
-    if len(sizes) > MAX_CATEGORIES:
-        raise ValueError(f"labels can be shuffled over {MAX_CATEGORIES} categories at most")
-    n = int(sizes.sum())
+    categories = number_rows(counts.sizes, ["n_c", "category"], "category_no")
+    by_size = categories.groupBy("n_c").count().toArrow().sort_by("n_c")
+    owners = PositionOwners(by_size["n_c"].to_numpy(), by_size["count"].to_numpy())
+    n = owners.n
 
     common = materialize(count_by_term(counts.pairs).where(f"f_t > {piece_length}"))
+    terms = documents.select("row_key", distinct_terms().alias("terms"))
+    placed = terms.join(random_positions(documents, seed), "row_key")
     pieces = (
-        remove_stopwords(explode_terms(random_positions(documents, seed)), stopwords)
+        remove_stopwords(explode_terms(placed), stopwords)
         .join(common, "term", "left")
         .groupBy("term", "f_t", F.expr(f"position % ceil(f_t / {piece_length})"))
         .agg(F.expr("collect_list(position) AS positions"))
@@ -143,7 +160,7 @@ def chance_maxima(
     )
     moves = draw_shuffles(max(n, 1), shuffles, seed)
     cells = (
-        pieces.mapInArrow(partial(_count_shuffled, sizes=sizes, moves=moves), _CELLS)
+        pieces.mapInArrow(partial(_count_shuffled, owners=owners, moves=moves), _CELLS)
         .groupBy("shuffle", "category_no", "term", "f_t")
         .agg(F.expr("sum(a) AS a"))
     )

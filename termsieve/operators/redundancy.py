@@ -6,13 +6,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termsieve.functions.text import distinct_terms
 from termsieve.operators.counting import Counts, attach_corpus_size, count_by_category
 from termsieve.operators.documents import explode_terms, per_review, remove_stopwords
 from termsieve.operators.gram import gram_matrix
 from termsieve.operators.ranking import number_rows, top_k
 from termsieve.operators.scoring import score_pairs
 from termsieve.operators.selection import best_first
-from termsieve.sources.scratch import materialize
+from termsieve.sources.scratch import materialize, release, supersede
 
 MAX_CANDIDATES_PER_PASS = 1000
 
@@ -92,7 +93,7 @@ def _sift(documents: DataFrame, batch: DataFrame, k: int, max_overlap: float) ->
     kept = linked.groupBy("category").applyInPandas(
         lambda candidates: _keep_in_order(candidates, k), linked.schema
     )
-    return materialize(kept.drop("term_index", "close_to"))
+    return supersede(batch, kept.drop("term_index", "close_to"))
 
 
 def select_without_redundancy(
@@ -100,12 +101,14 @@ def select_without_redundancy(
 ) -> DataFrame:
     """Each category's ``k`` best terms, passing over those that overlap a kept one too much.
 
-    Overlap is the Jaccard index of two terms' documents. Candidates are examined in batches, one
-    pass over the texts for each, until every list is full or out of candidates. The documents
-    need a unique ``row_key``. Returns ``(category, term, pick_no, term_rank, chi2)``.
+    Overlap is the Jaccard index of two terms' documents. The texts are tokenized once. Candidates
+    are examined in batches, one pass over the stored terms for each, until every list is full or
+    out of candidates. The documents need a unique ``row_key``.
+    Returns ``(category, term, pick_no, term_rank, chi2)``.
     """
     if not 0 < max_overlap <= 1:
         raise ValueError(f"max_overlap must be above 0 and at most 1, not {max_overlap}")
+    documents = materialize(documents.withColumn("terms", distinct_terms()).drop("text"))
     waiting = materialize(_distinct_candidates(documents, stopwords))
     carried, passes = waiting.limit(0), []
     batch_size = min(2 * k, MAX_CANDIDATES_PER_PASS)
@@ -116,9 +119,10 @@ def select_without_redundancy(
         unfilled = kept.groupBy("category", "last_place").count().where(f"count < {k}")
         unfilled = materialize(unfilled.drop("count"))
         carried = passes[-1].join(unfilled, "category", "left_semi")
-        waiting = waiting.join(unfilled, "category").where("place > last_place").drop("last_place")
-        waiting = materialize(waiting)
+        later = waiting.join(unfilled, "category").where("place > last_place").drop("last_place")
+        waiting = supersede(waiting, later)
         batch_size = min(4 * batch_size, MAX_CANDIDATES_PER_PASS)
+    release(documents, waiting)
 
     return (
         reduce(DataFrame.unionByName, passes)

@@ -25,8 +25,11 @@ def attach_term_total(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame
 def attach_category_size(
     pairs: DataFrame, sizes: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``n_c`` and ``n`` to each pair. Pairs of a category without a size drop out."""
-    return pairs.join(sizes, [*within, "category"])
+    """Add ``n_c`` and ``n`` to each pair. Pairs of a category without a size drop out.
+
+    Whether or not Spark broadcasts the sizes, a large category's pairs never meet in one task.
+    """
+    return join_skewed(pairs, sizes, [*within, "category"], "n_c", "term").where("n_c IS NOT NULL")
 
 
 def attach_margins(counts: Counts, many_labels: bool = False) -> DataFrame:
@@ -41,8 +44,7 @@ def attach_margins(counts: Counts, many_labels: bool = False) -> DataFrame:
     counts = counts.materialized()
     vocabulary = materialize(count_by_term(counts.pairs, within))
     pairs = join_skewed(counts.pairs, vocabulary, [*within, "term"], "n_categories", "category")
-    pairs = join_skewed(pairs, counts.sizes, [*within, "category"], "n_c", "term")
-    return pairs.drop("n_categories")
+    return attach_category_size(pairs, counts.sizes, within).drop("n_categories")
 
 
 def filter_degenerate(margins: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.functions.tails import chi_square_p_value
+from termsieve.operators.joins import join_skewed
 from termsieve.operators.ranking import running_minimum, running_total
 
 
@@ -29,6 +30,7 @@ def discoveries(scores: DataFrame, rate: float) -> DataFrame:
         .withColumn("adjusted", F.expr(f"p_value * ({n_tests} / number)"))
     )
     levels = running_minimum(levels, ["chi2"], "adjusted", "least_adjusted").selectExpr(
-        "chi2", "p_value", "greatest(least_adjusted, p_value) AS q_value"
+        "chi2", "tests", "p_value", "greatest(least_adjusted, p_value) AS q_value"
     )
-    return hopeful.join(levels.where(F.col("q_value") <= rate), "chi2")
+    adjusted = join_skewed(hopeful, levels, ["chi2"], "tests", "term").drop("tests")
+    return adjusted.where(F.col("q_value") <= rate)

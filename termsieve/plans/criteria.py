@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from termsieve.functions.tails import fisher_p_value
 from termsieve.operators.contrasts import select_against_rivals, select_underused
+from termsieve.operators.joins import join_skewed
 from termsieve.operators.permutation import chance_maxima
-from termsieve.operators.ranking import first_rows, top_k
+from termsieve.operators.ranking import number_rows, top_k
 from termsieve.operators.scoring import (
     chi_square_over_all_categories,
     information_gain,
@@ -50,9 +51,10 @@ def rare_term_exact_test(spark: SparkSession, data_dir: str, k: int = LIST_LENGT
     """Fisher's exact p-value where the expected count, below 5, is too small for chi-square."""
     scores = _stored_scores(spark, data_dir)
     listed = materialize(rank_terms(scores, k).select(*PAIR, "term_rank"))
+    rare, margins = scores.where("double(f_t) * n_c < 5D * n"), ["a", "f_t", "n_c", "n"]
+    tables = rare.groupBy(margins).count().withColumn("p_value", fisher_p_value(*margins))
     return (
-        scores.where("double(f_t) * n_c < 5D * n")
-        .withColumn("p_value", fisher_p_value("a", "f_t", "n_c", "n"))
+        join_skewed(rare, materialize(tables), margins, "count", "term")
         .join(listed, PAIR, "left")
         .withColumn("is_selected", F.isnotnull("term_rank"))
         .select("term", "category", "a", "f_t", "p_value", "is_selected")
@@ -68,7 +70,8 @@ def global_chi_square_selection(
     # Sums of doubles depend on the order of their summands; rounding keeps that out of the ranks.
     order = [F.round("chi2", 6).desc(), "term"]
     return (
-        first_rows(chi_square_over_all_categories(scores), order, dictionary.count(), "term_rank")
+        number_rows(chi_square_over_all_categories(scores), order, "term_rank")
+        .where(F.col("term_rank") <= dictionary.count())
         .join(dictionary, "term", "left")
         .selectExpr("term", "term_rank", "chi2", "n_categories IS NOT NULL AS in_dictionary")
     )

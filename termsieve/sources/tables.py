@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termsieve.operators.documents import distinct_reviews, filter_labelled, project_documents
+from termsieve.operators.documents import (
+    count_copies,
+    drop_copies,
+    filter_labelled,
+    project_documents,
+)
+from termsieve.sources.scratch import materialize
 from termsieve.sources.splits import spread
 from termsieve.sources.stopwords import parse_stopwords
 
@@ -37,21 +43,27 @@ def as_documents(reviews: DataFrame, *keep: str) -> DataFrame:
     return project_documents(reviews, "review_text", "category", ["review_id", *keep])
 
 
+def _all_documents(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    rows = read_table(spark, data_dir, "reviews")
+    if "row_key" in keep:
+        file = "substring_index(_metadata.file_path, '/reviews.parquet', -1)"
+        rows = rows.selectExpr("*", f"xxhash64(review_id, {file}, _metadata.row_index) AS row_key")
+    return as_documents(spread(rows), *keep)
+
+
 def load_documents(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """Every labelled row of ``reviews`` as a document; repeated rows stay.
 
     ``keep`` may name ``row_key``, a number that differs even between copies. It comes from the
     row's place in its file, so a retried task gets the same keys again.
     """
-    rows = read_table(spark, data_dir, "reviews")
-    if "row_key" in keep:
-        file = "substring_index(_metadata.file_path, '/reviews.parquet', -1)"
-        rows = rows.selectExpr("*", f"xxhash64(review_id, {file}, _metadata.row_index) AS row_key")
-    return filter_labelled(as_documents(spread(rows), *keep))
+    return filter_labelled(_all_documents(spark, data_dir, *keep))
 
 
-def load_reviews(spark: SparkSession, data_dir: str, labelled: bool = True) -> DataFrame:
-    """Each labelled review, or else each unlabelled one, once: ``(review_id, category, text)``."""
-    rows = as_documents(read_table(spark, data_dir, "reviews"))
-    unlabelled = rows.where("category IS NULL OR category = ''")
-    return distinct_reviews(filter_labelled(rows) if labelled else unlabelled)
+def load_reviews(
+    spark: SparkSession, data_dir: str, *keep: str, labelled: bool = True
+) -> DataFrame:
+    """Each labelled review, or else each unlabelled one, once. Ids alone decide on the copies."""
+    rows = _all_documents(spark, data_dir, *keep, "row_key")
+    rows = filter_labelled(rows) if labelled else rows.where("category IS NULL OR category = ''")
+    return drop_copies(rows, materialize(count_copies(rows).where("copies > 1")))

@@ -5,14 +5,14 @@ processes what has arrived and stops, unless it is given an ``interval`` such as
 starting it again with the same folder carries on where it stopped.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from termsieve.sources.scratch import is_local, session_defaults
+from termsieve.operators.documents import count_copies, drop_copies
+from termsieve.sources.scratch import is_local, materialize, release, session_defaults
 from termsieve.sources.versions import Versions
 
 FILES_PER_BATCH = 1000
@@ -46,6 +46,7 @@ def start_versioned(
     write: Callable[[DataFrame, str], None],
     interval: str | None = None,
     afterwards: Callable[[], None] = lambda: None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Publish one version per batch in ``output``, whose tables ``write`` puts into a folder.
 
@@ -64,18 +65,37 @@ def start_versioned(
         afterwards()
 
     with session_defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
-        return checkpointed(stream, output, interval).foreachBatch(publish_once).start()
+        writer = checkpointed(stream, output, interval).outputMode(mode)
+        return writer.foreachBatch(publish_once).start()
 
 
-def _first_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["review_id"].to_numpy(), return_index=True)[1])
-
-
-def first_deliveries(reviews: DataFrame) -> DataFrame:
-    """Each ``review_id`` of a stream once, however much later it comes again.
+def start_on_first_deliveries(
+    reviews: DataFrame,
+    output: str,
+    write: Callable[[DataFrame, str], None],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Like :func:`start_versioned`, with each ``review_id`` once, however late it comes again.
 
-    Streaming deduplication has no partial step of its own, so tasks thin out their copies
-    first. Otherwise a flood of redeliveries of one review would all go to one task.
+    The state counts the deliveries of each id. Tasks add up their own first, so a flood of one
+    review does not skew it, and the texts go round it. A review is new if all its deliveries so
+    far are in the batch.
     """
-    return reviews.mapInArrow(_first_in_each_batch, reviews.schema).dropDuplicates(["review_id"])
+
+    def write_new(batch: DataFrame, folder: str) -> None:
+        batch.persist()
+        rows = batch.where("deliveries IS NULL").drop("deliveries")
+        rows = rows.withColumn("row_key", F.monotonically_increasing_id())
+        totals = batch.where("deliveries > 1").select("review_id", "deliveries")
+        if_new = "if(copies = deliveries, kept_row, NULL) AS kept_row"
+        repeated = count_copies(rows).join(totals, "review_id")
+        repeated = materialize(repeated.selectExpr("review_id", "copies", if_new))
+        try:
+            write(drop_copies(rows, repeated), folder)
+        finally:
+            release(repeated)
+            batch.unpersist()
+
+    deliveries = reviews.groupBy("review_id").agg(F.expr("count(*) AS deliveries"))
+    both = reviews.unionByName(deliveries, allowMissingColumns=True)
+    return start_versioned(both, output, write_new, interval, mode="update")

@@ -10,12 +10,12 @@ from termsieve.operators.documents import filter_labelled
 from termsieve.operators.report import write_report
 from termsieve.operators.selection import LIST_LENGTH, select
 from termsieve.sources.files import check_output_file
-from termsieve.sources.review_files import parse_reviews
+from termsieve.sources.review_files import parse_reviews, watch_files
 from termsieve.sources.scratch import store
 from termsieve.sources.stopwords import scan_stopwords
 from termsieve.sources.tables import as_documents
 from termsieve.sources.versions import Versions
-from termsieve.streaming.batches import FILES_PER_BATCH, first_deliveries, start_versioned
+from termsieve.streaming.batches import FILES_PER_BATCH, start_on_first_deliveries, start_versioned
 
 BATCHES_PER_TOTAL = 20
 
@@ -48,9 +48,9 @@ def start_distinct_counts(
     reviews: DataFrame, stopwords: DataFrame | None, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the count table of a review stream that redelivers rows, counting each review once."""
-    documents = first_deliveries(filter_labelled(as_documents(reviews)))
+    documents = filter_labelled(as_documents(reviews))
     write = partial(_add_to_counts, output=output, stopwords=stopwords)
-    return start_versioned(documents, output, write, interval)
+    return start_on_first_deliveries(documents, output, write, interval)
 
 
 def start_report_refresh(
@@ -77,6 +77,5 @@ def start_report_refresh(
     def refresh_report() -> None:
         write_report(Versions(spark, state_path).read("lists"), output_path)
 
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(input_path)
-    documents = parse_reviews(lines.toDF("line"))
+    documents = parse_reviews(watch_files(spark, input_path, files_per_batch))
     return start_versioned(documents, state_path, write, interval, refresh_report)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termsieve.functions.text import distinct_terms
-from termsieve.operators.documents import DOCUMENT, explode_terms, with_document_mark
+from termsieve.operators.documents import DOCUMENT, explode_terms, look_up_terms, with_document_mark
 from termsieve.sources.tables import as_documents
 from termsieve.sources.versions import Versions
-from termsieve.streaming.batches import first_deliveries, start_versioned
+from termsieve.streaming.batches import start_on_first_deliveries
 
 
 def tag_reviews(reviews: DataFrame, lists: DataFrame) -> DataFrame:
@@ -19,8 +19,7 @@ def tag_reviews(reviews: DataFrame, lists: DataFrame) -> DataFrame:
     """
     keywords = lists.where("excess > 0").selectExpr("term", "category AS tag")
     return (
-        explode_terms(reviews, with_document_mark(distinct_terms()))
-        .join(keywords, "term", "left")
+        look_up_terms(explode_terms(reviews, with_document_mark(distinct_terms())), keywords)
         .where(F.isnotnull("tag") | (F.col("term") == DOCUMENT))
         .groupBy("review_id", "tag")
         .agg(F.expr("count(tag) AS hits"))
@@ -38,8 +37,8 @@ def start_tagging(
     def write(batch: DataFrame, folder: str) -> None:
         tag_reviews(batch, lists).write.parquet(f"{folder}/tags")
 
-    new_reviews = first_deliveries(as_documents(reviews).drop("category"))
-    return start_versioned(new_reviews, output, write, interval)
+    documents = as_documents(reviews).drop("category")
+    return start_on_first_deliveries(documents, output, write, interval)
 
 
 def stored_tags(spark: SparkSession, output: str) -> DataFrame:

@@ -1,13 +1,24 @@
 """The plans keep the shape that lets them scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from termsieve.operators.counting import count_table
-from termsieve.plans import corpus, corpus_sql, dictionary, dictionary_sql, labels, labels_sql
+from termsieve.operators.documents import look_up_terms
+from termsieve.plans import (
+    corpus,
+    corpus_sql,
+    criteria,
+    dictionary,
+    dictionary_sql,
+    labels,
+    labels_sql,
+)
+from termsieve.sources import scratch
 from termsieve.sources.review_files import parse_reviews
-from termsieve.sources.tables import read_table
+from termsieve.sources.tables import load_reviews, read_table
 from tests.compare import assert_matches_sql, side_by_side
 
 
@@ -15,6 +26,61 @@ def _plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def _final_plan(table):
+    table.collect()
+    return _plan(table).split("\n+- == Initial Plan ==")[0]
+
+
+def _shuffle_join_keys(plan):
+    keys = re.findall(r"(?:SortMergeJoin|ShuffledHashJoin)\S* \[(.*?)\]", plan)
+    return {re.sub(r"#\d+L?", "", names) for names in keys}
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the scratch tables that are written during the test."""
+    plans, store = [], scratch.store
+    monkeypatch.setattr(scratch, "store", lambda t, path: plans.append(_plan(t)) or store(t, path))
+    return plans
+
+
+def test_hot_keys_are_split_when_nothing_is_broadcast_unasked(spark, odd_dir, as_if_large):
+    def check(job):
+        plan = _final_plan(job(spark, odd_dir))
+        assert _shuffle_join_keys(plan) and not _shuffle_join_keys(plan) & {"category", "chi2"}
+        assert job is criteria.significant_terms or re.search("WindowGroupLimit .*Partial", plan)
+
+    jobs = [corpus.top_terms, criteria.significant_terms, criteria.category_pair_contrast]
+    side_by_side(check, jobs)
+
+
+@pytest.mark.parametrize("has_marks", [False, True])
+def test_document_marks_do_not_meet_in_one_task(spark, as_if_large, has_marks):
+    marks = spark.range(4000).selectExpr("id AS review_id", "if(id = 0, 'kite', '') AS term")
+    lookup = spark.range(1 + has_marks).selectExpr("1 AS found", "if(id = 0, 'kite', '') AS term")
+    joined = look_up_terms(marks, lookup, has_marks=has_marks)
+    rows = joined.selectExpr("found", "spark_partition_id() AS task").collect()
+    assert len(rows) == 4000 and sum(row.found or 0 for row in rows) == 1 + 3999 * has_marks
+    assert max(Counter(row.task for row in rows).values()) < 1400
+
+
+def test_texts_are_neither_sorted_nor_tokenized_in_a_loop(spark, odd_dir, stored_plans):
+    dictionary.low_redundancy_terms(spark, odd_dir, k=3)
+    assert sum("regexp_extract_all" in plan for plan in stored_plans) == 1
+    criteria.permutation_score_thresholds(spark, odd_dir)
+    assert not any("rangepartitioning(xxhash" in p and "review_text" in p for p in stored_plans)
+    assert "Sort" not in _plan(load_reviews(spark, odd_dir))
+
+
+def test_planning_over_many_files_starts_no_job(spark, odd_dir, tmp_path):
+    for name in ("reviews", "stopword_lines"):
+        read_table(spark, odd_dir, name).repartition(40).write.parquet(f"{tmp_path}/{name}.parquet")
+    next_job = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = next_job()
+    corpus.top_terms(spark, str(tmp_path))
+    assert next_job() == before
+
+
 def test_the_selection_stays_in_the_jvm_and_reduces_before_every_shuffle(spark, small_dir):
     plan = _plan(corpus.top_terms(spark, small_dir))
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
