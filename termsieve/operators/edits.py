@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from termsieve.operators.counting import COUNT_KEY, count_table
 from termsieve.operators.documents import distinct_reviews, filter_labelled, project_documents
 
+STATE = """review_id bigint, category string, review_text string, is_original boolean,
+    is_deleted boolean, stamp struct<edited_at: timestamp_ntz, edit_id: bigint>"""
+
 
 def original_states(reviews: DataFrame) -> DataFrame:
     """The state of each review before any edit; repeated rows are one review."""
@@ -80,19 +83,22 @@ def state_documents(states: DataFrame) -> DataFrame:
     return filter_labelled(project_documents(existing, "review_text", "category"))
 
 
-def count_changes(counts: DataFrame, changes: DataFrame, stopwords: DataFrame | None) -> DataFrame:
-    """The keys of a count table that state changes affect, with ``old_count, new_count, delta``.
+def count_deltas(changes: DataFrame, stopwords: DataFrame | None) -> DataFrame:
+    """What state changes add to a count table, as a count table of the keys that they affect.
 
     Replaced versions are taken back and new ones added, so only edited texts are tokenized.
     """
     taken_back = project_documents(changes, "replaced.review_text", "replaced.category")
     signed = state_documents(changes).withColumn("sign", F.lit(1))
     signed = signed.unionByName(filter_labelled(taken_back).withColumn("sign", F.lit(-1)))
+    return count_table(signed, stopwords, weight="sign").where("doc_count != 0")
+
+
+def count_changes(counts: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The ``old_count, new_count, delta`` of the keys in ``deltas``, which ``counts`` include."""
     return (
-        count_table(signed, stopwords, weight="sign")
-        .withColumnRenamed("doc_count", "delta")
-        .where("delta != 0")
+        deltas.withColumnRenamed("doc_count", "delta")
         .join(counts, COUNT_KEY, "left")
         .fillna(0, "doc_count")
-        .selectExpr(*COUNT_KEY, "doc_count AS old_count", "doc_count + delta AS new_count", "delta")
+        .selectExpr(*COUNT_KEY, "doc_count - delta AS old_count", "doc_count AS new_count", "delta")
     )

@@ -2,15 +2,25 @@
 
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.operators import edits as editing
-from termsieve.operators.counting import COUNT_KEY, count_table, merge_counts
+from termsieve.operators.counting import count_table, merge_counts
 from termsieve.sources.scratch import store
 from termsieve.sources.versions import Versions
 
-MAX_BROADCAST_IDS = 10_000_000
+MAX_BROADCAST_IDS = 1_000_000
+REVIEWS_PER_BUCKET = 250_000
+MAX_BUCKETS = 100_000
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("review_id").cast("bigint")), F.lit(buckets)).alias("bucket")
+
+
+def _corrected(counts: DataFrame, deltas: DataFrame) -> DataFrame:
+    return merge_counts(counts, deltas).where("doc_count != 0")
 
 
 class _NothingChanged(Exception):
@@ -20,7 +30,8 @@ class _NothingChanged(Exception):
 class ReviewStore:
     """The reviews as of one version (table ``states``) plus the ``changes`` of later versions.
 
-    A feed writes only the reviews that it changes, and readers lay those over the rest.
+    The states lie in buckets by id. A feed reads only the buckets of its reviews and writes only
+    the reviews that it changes, and readers lay those over the rest.
     :meth:`compact` folds the changes in, after which older versions are no longer read.
     """
 
@@ -31,7 +42,8 @@ class ReviewStore:
         """Store the reviews that edits will apply to, unless the store has been started."""
         if not self.versions.numbers():
             with self.versions.publish(0) as folder:
-                self._on_start(store(editing.original_states(reviews), f"{folder}/states"), folder)
+                self._write_states(editing.original_states(reviews), reviews.count(), folder)
+                self._on_start(self._read_states(folder), folder)
 
     def apply(self, feed: DataFrame) -> int:
         """Merge a feed of edits, and return how many reviews it changed.
@@ -53,19 +65,36 @@ class ReviewStore:
     def compact(self) -> None:
         """Write the current state of every review as a new version."""
         with self.versions.publish(self.versions.latest() + 1) as folder:
-            self._states().write.parquet(f"{folder}/states")
+            states = self._states()
+            self._write_states(states, states.count(), folder)
             self._on_compact(folder)
 
     def reviews(self) -> DataFrame:
         """The stored table ``(review_id, category, review_text, origin)``."""
         return editing.remaining_reviews(self._states())
 
+    def _write_states(self, states: DataFrame, n_reviews: int, folder: str) -> None:
+        buckets = min(n_reviews // REVIEWS_PER_BUCKET + 1, MAX_BUCKETS)
+        self.versions.spark.sql(f"SELECT {buckets} AS buckets").write.parquet(f"{folder}/layout")
+        laid_out = states.select("*", _bucket(buckets)).hint("rebalance", "bucket")
+        laid_out.write.partitionBy("bucket").parquet(f"{folder}/states")
+
+    def _read_states(self, folder: str, near: DataFrame | None = None) -> DataFrame:
+        """A version's states; with ``near``, only those in the buckets of its ids."""
+        spark = self.versions.spark
+        states = spark.read.schema(f"{editing.STATE}, bucket bigint").parquet(f"{folder}/states")
+        if near is not None:
+            buckets = spark.read.parquet(f"{folder}/layout").first().buckets
+            wanted = near.select(_bucket(buckets)).distinct().collect()
+            states = states.where(F.col("bucket").isin([row.bucket for row in wanted]))
+        return states.drop("bucket")
+
     def _states(self, only: DataFrame | None = None) -> DataFrame:
         def wanted(states: DataFrame) -> DataFrame:
             return states if only is None else states.join(only, "review_id", "left_semi")
 
         base, *later = self.versions.since_last("states")
-        states = wanted(self.versions.read("states", base))
+        states = wanted(self._read_states(self.versions.folder(base), near=only))
         if not later:
             return states
         changes = wanted(self.versions.read_all("changes", later).drop("replaced"))
@@ -85,7 +114,7 @@ class ReviewStore:
 class CountedReviewStore(ReviewStore):
     """A review store whose count table changes in the same step as the reviews do.
 
-    Always open one store with the same stopwords.
+    A feed writes only its ``deltas`` to the counts. Always open one store with the same stopwords.
     """
 
     def __init__(self, spark: SparkSession, path: str, stopwords: DataFrame | None = None):
@@ -94,24 +123,25 @@ class CountedReviewStore(ReviewStore):
 
     def counts(self) -> DataFrame:
         """The count table of the stored reviews."""
-        return self.versions.read("counts")
+        base, *later = self.versions.since_last("counts")
+        counts = self.versions.read("counts", base)
+        return _corrected(counts, self.versions.read_all("deltas", later)) if later else counts
 
     def last_count_changes(self) -> DataFrame:
         """The keys that the last effective feed changed, with ``old_count, new_count, delta``."""
-        return self.versions.read("count_changes", self.versions.since_last("count_changes")[0])
+        deltas = self.versions.read("deltas", self.versions.since_last("deltas")[0])
+        return editing.count_changes(self.counts(), deltas)
 
     def _on_start(self, states: DataFrame, folder: str) -> None:
-        self._write_counts(count_table(editing.state_documents(states), self.stopwords), folder)
+        counts = count_table(editing.state_documents(states), self.stopwords)
+        self._on_counts(store(counts, f"{folder}/counts"), folder)
 
     def _on_changes(self, changes: DataFrame, folder: str) -> None:
-        counts = self.counts()
-        changed = editing.count_changes(counts, changes, self.stopwords)
-        changed = store(changed, f"{folder}/count_changes")
-        counts = merge_counts(counts, changed.selectExpr(*COUNT_KEY, "delta AS doc_count"))
-        self._write_counts(counts.where("doc_count != 0"), folder)
+        deltas = store(editing.count_deltas(changes, self.stopwords), f"{folder}/deltas")
+        self._on_counts(_corrected(self.counts(), deltas), folder)
 
     def _on_compact(self, folder: str) -> None:
-        self._write_counts(self.counts(), folder)
+        self._on_counts(store(self.counts(), f"{folder}/counts"), folder)
 
-    def _write_counts(self, counts: DataFrame, folder: str) -> DataFrame:
-        return store(counts, f"{folder}/counts")
+    def _on_counts(self, counts: DataFrame, folder: str) -> None:
+        """Subclasses add what follows from a version's counts here."""

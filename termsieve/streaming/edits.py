@@ -28,10 +28,8 @@ class SelectionStore(CountedReviewStore):
         """Each category's current list."""
         return self.versions.read("lists")
 
-    def _write_counts(self, counts: DataFrame, folder: str) -> DataFrame:
-        counts = super()._write_counts(counts, folder)
+    def _on_counts(self, counts: DataFrame, folder: str) -> None:
         select(counts_of_table(counts), self.k).write.parquet(f"{folder}/lists")
-        return counts
 
 
 def start_editing(

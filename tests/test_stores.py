@@ -3,6 +3,7 @@
 import gzip
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -16,7 +17,7 @@ from termsieve.plans.maintenance import (
 )
 from termsieve.sources import files
 from termsieve.sources.count_files import parse_counts
-from termsieve.sources.tables import load_stopwords, read_table
+from termsieve.sources.tables import TABLES, load_stopwords, read_table
 from termsieve.stores import reviews as review_stores
 from termsieve.stores.file_counts import FileCountStore
 from tests.brute_force import Corpus, classify
@@ -89,6 +90,24 @@ def test_edits_in_any_order_give_the_same_reviews_and_counts(
     assert_rows(stored.counts(), recounted.count_table())
 
 
+def test_one_edit_reads_one_bucket_and_writes_only_deltas(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(review_stores, "REVIEWS_PER_BUCKET", 30)
+    stored = review_stores.CountedReviewStore(spark, str(tmp_path))
+    stored.start(read_table(spark, odd_dir, "reviews"))
+    before = stored.reviews().collect()
+    own, *others = sorted(tmp_path.glob("version-*/states/bucket=*"))
+    gone = spark.read.parquet(str(own)).where("category != ''").first().review_id
+    for file in (file for bucket in others for file in bucket.glob("part-*")):
+        file.write_bytes(b"corrupted for the test: opening this would fail")
+
+    edit = (1, gone, "delete", None, None, datetime(2022, 1, 1))
+    assert len(others) >= 8 and stored.apply(spark.createDataFrame([edit], TABLES["review_edits"]))
+    written = {table.name for table in Path(stored.versions.folder(1)).iterdir()}
+    assert written == {"edits", "changes", "deltas"}
+    left = Corpus((row.category, row.review_text) for row in before if row.review_id != gone)
+    assert_rows(stored.counts(), left.count_table())
+
+
 def test_a_repeated_feed_changes_no_count(spark, odd_dir, tmp_path):
     assert count_changes_from_edits(spark, odd_dir, str(tmp_path)).count() > 0
     assert count_changes_from_edits(spark, odd_dir, str(tmp_path)).count() == 0
