@@ -6,18 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termsieve.functions.text import MIN_TERM_LENGTH, split_tokens
-from termsieve.operators.documents import DOCUMENT, explode_terms, with_document_mark
-
-MAX_MODEL_WEIGHTS = 50_000_000
-
-
-def check_model_size(rows: int, dictionary_size: int) -> None:
-    """Refuse a dense MLlib model that is too large to be sent to every executor."""
-    if rows * dictionary_size > MAX_MODEL_WEIGHTS:
-        raise ValueError(
-            f"a model of {rows} x {dictionary_size} weights is too large to broadcast;"
-            " select fewer terms per category"
-        )
+from termsieve.operators.documents import DOCUMENT, explode_terms, look_up_terms, with_document_mark
 
 
 def with_idf(dictionary: DataFrame) -> DataFrame:
@@ -33,9 +22,9 @@ def weigh_terms(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     keys = [name for name in reviews.columns if name != "text"]
     entry = "if(term_index IS NULL, NULL, struct(term_index, tf, tf * idf AS value))"
+    tokens = explode_terms(reviews, with_document_mark(split_tokens("text", MIN_TERM_LENGTH)))
     return (
-        explode_terms(reviews, with_document_mark(split_tokens("text", MIN_TERM_LENGTH)))
-        .join(dictionary, "term", "left")
+        look_up_terms(tokens, dictionary)
         .where(F.isnotnull("term_index") | (F.col("term") == DOCUMENT))
         .groupBy(*keys, "term_index", "idf")
         .agg(F.expr("count(*) AS tf"))

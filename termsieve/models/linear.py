@@ -1,141 +1,95 @@
 """A linear classifier on TF-IDF vectors, with its regularisation chosen on the training data.
 
-It is a multinomial logistic regression with an L2 penalty. That sends a weight per category and
-term to every task on every iteration, so with very many categories it is instead a multinomial
-naive Bayes model of the same vectors, whose smoothing is the regularisation. That model is linear
-too, but sparse: it is trained in one pass and applied by joins.
+The weight of a term for a category is the logarithm of its share of the category's TF-IDF values,
+smoothed by the regularisation strength: multinomial naive Bayes on those vectors. The model is
+sparse and is trained in one pass, so it is the same for any number of categories and terms.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.models.naive_bayes import NaiveBayes
-from termsieve.operators.counting import Counts, attach_corpus_size, count_by_category
-from termsieve.operators.ranking import number_rows
-from termsieve.sources.files import exists, new_folder
-from termsieve.sources.scratch import store
+from termsieve.operators.counting import Counts, count_by_category, relabel
+from termsieve.sources.files import new_folder
+from termsieve.sources.scratch import release
 
 log = logging.getLogger(__name__)
 
 STRENGTHS = (0.3, 0.03, 0.003)
-MAX_ITERATIONS = 20
-MAX_DENSE_WEIGHTS = 1_000_000
-
-Model = LogisticRegressionModel | NaiveBayes
-Fit = Callable[[DataFrame, float], Model]
-
-
-def _fit_dense(examples: DataFrame, strength: float) -> Model:
-    learner = LogisticRegression(
-        family="multinomial", regParam=strength, maxIter=MAX_ITERATIONS, tol=1e-4
-    )
-    return learner.fit(examples)
 
 
 def _as_entries(vectors: DataFrame) -> DataFrame:
     """Vectors as naive Bayes takes them, with each index standing in for its term."""
-    vector = F.unwrap_udt("features")
-    parts = {"terms": vector["indices"].cast("array<string>"), "values": vector["values"]}
-    return vectors.withColumns({"model": F.lit(0), **parts}).drop("features")
-
-
-def _fit_sparse(examples: DataFrame, strength: float) -> Model:
-    examples = _as_entries(examples).withColumn("category", F.expr("string(label)"))
-    # Smoothing by the strength is the same as smoothing by 1 after dividing by it.
-    pairs = (
-        examples.selectExpr("*", "inline(arrays_zip(terms, values)) AS (term, value)")
-        .groupBy("model", "category", "term")
-        .agg((F.sum("value") / strength).alias("a"))
-    )
-    counts = Counts(pairs, attach_corpus_size(count_by_category(examples, ["model"])))
-    counts = counts.materialized()
-    return NaiveBayes.train(counts, counts.pairs)
+    return vectors.withColumn("terms", F.col("indexes").cast("array<string>")).drop("indexes")
 
 
-def _apply(model: Model, vectors: DataFrame) -> DataFrame:
-    """The rows with the number of their predicted label as ``prediction``."""
-    if isinstance(model, NaiveBayes):
-        scored = model.score_by_joins(_as_entries(vectors))
-        return scored.withColumn("prediction", F.expr("double(predicted)")).drop("predicted")
-    return model.transform(vectors)
+def _fit(sums: Counts, rows: str, strengths: Sequence[float]) -> NaiveBayes:
+    """A model for each strength, numbered from 0, from the sums that the condition ``rows`` picks.
 
+    Smoothing by a strength is the same as smoothing by 1 after dividing by it.
+    """
+    each = F.explode(F.lit(list(range(len(strengths)))))
+    counts = relabel(sums, lambda table: table.where(rows).withColumn("model", each), ["model"])
+    strength = F.lit(list(map(float, strengths)))[F.col("model")]
+    pairs = counts.pairs.withColumn("a", F.col("a") / strength)
+    return NaiveBayes.train(Counts(pairs, counts.sizes), pairs)
 
-def _compare_strengths(fit: Fit, examples: DataFrame, strengths: Sequence[float]) -> list[float]:
-    """The accuracy of each strength on a quarter of the examples, having fitted to the rest."""
-    is_trial = F.expr("pmod(xxhash64(review_id), 4) = 0")
-    fitting, trial = examples.where(~is_trial), examples.where(is_trial)
-    if fitting.isEmpty() or trial.isEmpty():
-        return [0.0] * len(strengths)
-
-    @inheritable_thread_target(examples.sparkSession)
-    def accuracy(strength: float) -> float:
-        predictions = _apply(fit(fitting, strength), trial)
-        return predictions.selectExpr("avg(double(prediction = label))").first()[0]
 
-    with ThreadPoolExecutor(len(strengths)) as pool:
-        return list(pool.map(accuracy, strengths))
+def _compare_strengths(sums: Counts, trial: DataFrame, strengths: Sequence[float]) -> list[float]:
+    """The accuracy of each strength on the trial examples, having fitted to the rest."""
+    models, numbers = _fit(sums, "NOT is_trial", strengths), list(range(len(strengths)))
+    scored = models.score(trial.withColumn("model", F.explode(F.lit(numbers)))).groupBy("model")
+    accuracy = dict(scored.agg(F.expr("avg(double(predicted <=> category))")).collect())
+    release(*vars(models).values())
+    return [accuracy.get(number, 0.0) for number in numbers]
 
 
 @dataclass(frozen=True)
 class LinearClassifier:
-    """A stored ``model`` with its IDF ``dictionary`` and its ``labels (category, label)``.
-
-    There is no model if there was nothing to train on.
-    """
+    """A stored ``model`` with its IDF ``dictionary``."""
 
     dictionary: DataFrame
-    labels: DataFrame
-    model: Model | None
+    model: NaiveBayes
 
     @staticmethod
     def train(
         vectors: DataFrame, dictionary: DataFrame, path: str, strengths: Sequence[float] = STRENGTHS
     ) -> None:
-        """Fit to stored ``(review_id, category, features)``, and store it all in a new folder.
+        """Fit to stored ``(review_id, category, indexes, values)``, and store it in a new folder.
 
-        The table ``tuning`` records how each strength did; ties go to the earlier one.
+        The strengths are tried on a quarter of the vectors. The table ``tuning`` records how each
+        did; ties go to the earlier one.
         """
-        spark = vectors.sparkSession
+        spark, is_trial = vectors.sparkSession, F.expr("pmod(xxhash64(review_id), 4) = 0")
+        examples = _as_entries(vectors).withColumn("is_trial", is_trial)
+        pairs = (
+            examples.selectExpr("*", "inline(arrays_zip(terms, values)) AS (term, value)")
+            .groupBy("is_trial", "category", "term")
+            .agg(F.expr("sum(value) AS a"))
+        )
+        sums = Counts(pairs, count_by_category(examples, ["is_trial"])).materialized()
+        accuracies = _compare_strengths(sums, examples.where("is_trial"), strengths)
+        best = strengths[accuracies.index(max(accuracies))]
+        log.info("strengths %s reach accuracies %s; taking %s", strengths, accuracies, best)
+        tuning = pa.table({"strength": list(map(float, strengths)), "accuracy": accuracies})
         with new_folder(spark, path) as folder:
-            size = store(dictionary, f"{folder}/dictionary").count()
-            labels = number_rows(vectors.select("category").distinct(), ["category"], "label", 0)
-            labels = store(labels, f"{folder}/labels")
-            n_labels = labels.count()
-            if not n_labels:
-                return
-            is_small = n_labels * size <= MAX_DENSE_WEIGHTS
-            kind, fit = ("dense", _fit_dense) if is_small else ("sparse", _fit_sparse)
-            examples = vectors.join(labels, "category").select("review_id", "label", "features")
-            accuracies = _compare_strengths(fit, examples, strengths)
-            tuning = pa.table({"strength": list(map(float, strengths)), "accuracy": accuracies})
+            dictionary.write.parquet(f"{folder}/dictionary")
             spark.createDataFrame(tuning).coalesce(1).write.parquet(f"{folder}/tuning")
-            best = strengths[accuracies.index(max(accuracies))]
-            log.info("strengths %s reach accuracies %s; taking %s", strengths, accuracies, best)
-            fit(examples, best).save(f"{folder}/{kind}")
+            _fit(sums, "true", [best]).save(f"{folder}/model")
+        release(sums.pairs, sums.sizes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearClassifier":
         """The classifier that :meth:`train` stored at ``path``."""
-        dictionary, labels = (spark.read.parquet(f"{path}/{t}") for t in ("dictionary", "labels"))
-        if exists(spark, f"{path}/dense"):
-            return cls(dictionary, labels, LogisticRegressionModel.load(f"{path}/dense"))
-        if exists(spark, f"{path}/sparse"):
-            return cls(dictionary, labels, NaiveBayes.load(spark, f"{path}/sparse"))
-        return cls(dictionary, labels, None)
+        dictionary = spark.read.parquet(f"{path}/dictionary")
+        return cls(dictionary, NaiveBayes.load(spark, f"{path}/model"))
 
     def predict(self, vectors: DataFrame) -> DataFrame:
-        """The ``predicted`` category of each review, in place of its ``features``."""
-        rest = vectors.drop("features").columns
-        if self.model is None:
-            return vectors.selectExpr(*rest, "string(NULL) AS predicted")
-        names = self.labels.selectExpr("double(label) AS prediction", "category AS predicted")
-        predictions = _apply(self.model, vectors).join(names, "prediction", "left")
-        return predictions.select(*rest, "predicted")
+        """Each review's ``predicted`` category in place of its vector; null if nothing trained."""
+        scored = self.model.score(_as_entries(vectors).withColumn("model", F.lit(0)))
+        return scored.select(*vectors.drop("indexes", "values").columns, "predicted")

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from termsieve.functions.text import distinct_terms
 from termsieve.operators.counting import Counts
-from termsieve.operators.documents import DOCUMENT, explode_terms, with_document_mark
+from termsieve.operators.documents import DOCUMENT, explode_terms, look_up_terms, with_document_mark
 from termsieve.sources.files import new_folder
 from termsieve.sources.scratch import materialize
 
@@ -40,12 +40,13 @@ def _as_arrays(dictionary: pa.Table, weights: pa.Table, categories: pa.Table) ->
     return terms, names, categories["log_prior"].to_numpy(), log_likelihood
 
 
-def _predict_dense(held: pa.ListArray, model: tuple) -> list[pa.Array]:
-    terms, names, log_prior, log_likelihood = model
+def _predict_dense(rows: pa.RecordBatch, model: tuple) -> list[pa.Array]:
+    held, (terms, names, log_prior, log_likelihood) = rows["terms"], model
     found = pc.index_in(held.flatten(), terms).fill_null(-1).to_numpy()
     document = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy())[found >= 0]
+    values = rows["values"].flatten().to_numpy()[found >= 0] if "values" in rows.column_names else 1
     found = found[found >= 0]
-    sums = [np.bincount(document, row[found], len(held)) for row in log_likelihood]
+    sums = [np.bincount(document, row[found] * values, len(held)) for row in log_likelihood]
     scores = np.array(sums) + log_prior[:, None]
     winner = (scores >= scores.max(axis=0) - TIE_WIDTH).argmax(axis=0)
     log_score = scores[winner, np.arange(len(held))]
@@ -61,11 +62,12 @@ def _predict_batches(
         for number in batch["model"].unique():
             rows = batch.filter(pc.equal(batch["model"], number))
             if model := models.value.get(number.as_py()):
-                predictions = _predict_dense(rows["terms"], model)
+                predictions = _predict_dense(rows, model)
             else:
                 predictions = [pa.nulls(len(rows), kind) for kind in ("string", "double", "double")]
                 predictions.append(pa.repeat(0, len(rows)))
-            yield pa.record_batch([*rows.drop_columns("terms").columns, *predictions], names)
+            kept = rows.select(names[: -len(predictions)])
+            yield pa.record_batch([*kept.columns, *predictions], names)
 
 
 @dataclass(frozen=True)
@@ -126,11 +128,19 @@ class NaiveBayes:
         """
         cases = documents.withColumn("terms", distinct_terms()).drop("text")
         cases = cases.withColumn("model", model)
-        weights, categories = self.categories.selectExpr("sum(dictionary_size)", "count(*)").first()
-        if (weights or 0) > max_weights or categories > MAX_BROADCAST_CATEGORIES:
+        if not self._is_small(max_weights):
             return self.score_by_joins(self._known_terms(cases))
         return self._predict_by_broadcast(cases).dropDuplicates(["review_id", "model"])
 
+    def score(self, vectors: DataFrame) -> DataFrame:
+        """What :meth:`score_by_joins` gives, but by a broadcast if the models are small."""
+        is_small = self._is_small(MAX_BROADCAST_WEIGHTS)
+        return self._predict_by_broadcast(vectors) if is_small else self.score_by_joins(vectors)
+
+    def _is_small(self, max_weights: int) -> bool:
+        weights, categories = self.categories.selectExpr("sum(dictionary_size)", "count(*)").first()
+        return (weights or 0) <= max_weights and categories <= MAX_BROADCAST_CATEGORIES
+
     def _predict_by_broadcast(self, documents: DataFrame) -> DataFrame:
         tables = [table.toArrow() for table in (self.dictionary, self.weights, self.categories)]
         models = {
@@ -138,15 +148,17 @@ class NaiveBayes:
             for number in tables[-1]["model"].unique().to_pylist()
         }
         shared = documents.sparkSession.sparkContext.broadcast(models)
-        schema = StructType([*documents.drop("terms").schema, *StructType.fromDDL(_PREDICTION)])
+        kept = documents.drop("terms", "values").schema
+        schema = StructType([*kept, *StructType.fromDDL(_PREDICTION)])
         predict = partial(_predict_batches, models=shared, names=schema.names)
         return documents.mapInArrow(predict, schema)
 
     def _known_terms(self, documents: DataFrame) -> DataFrame:
         """Each review once, with only its dictionary ``terms``, whose ``values`` are all 1."""
+        postings = explode_terms(documents, with_document_mark("terms"))
+        known = self.dictionary.selectExpr("*", "term AS known")
         return (
-            explode_terms(documents, with_document_mark("terms"))
-            .join(self.dictionary.selectExpr("*", "term AS known"), ["model", "term"], "left")
+            look_up_terms(postings, known, ["model", "term"])
             .groupBy(*documents.drop("terms").columns)
             .agg(F.expr("collect_set(known) AS terms"))
             .withColumn("values", F.expr("array_repeat(1D, size(terms))"))
@@ -176,7 +188,7 @@ class NaiveBayes:
         ).union(priors)
         winner = f"min(struct(predicted, score)) FILTER (WHERE score >= best - {TIE_WIDTH}D)"
         return (
-            entries.join(weights, ["model", "term"], "left")
+            look_up_terms(entries, weights, ["model", "term"], has_marks=True)
             .groupBy(*keys, "known_terms", "predicted")
             .agg(F.expr("sum(coalesce(value, 1D) * weight - mass * log_total) AS score"))
             .withColumn("best", F.max("score").over(Window.partitionBy(*keys)))

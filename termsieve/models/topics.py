@@ -1,48 +1,101 @@
-"""Topics over the selected terms, by online latent Dirichlet allocation."""
+"""Topics over the selected terms, by latent Dirichlet allocation (Blei et al., 2003).
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
+The fit is batch variational inference: every pass reads every review. The topics are a table.
+"""
+
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UPDATES = 15
-MIN_REVIEWS_PER_UPDATE = 6000
+from termsieve.models.term_table import Entries, map_entries, random_rows, sum_per_term
+from termsieve.operators.ranking import top_k
+from termsieve.sources.scratch import release, supersede
+
+STEPS_PER_REVIEW = 15
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """By three steps of the recurrence and the asymptotic series, to about five digits."""
+    far = x + 2.5
+    series = far + (1 / 24 - 37 / 5760 / (far * far)) / far
+    return series * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
+
+
+def _assign_tokens(entries: Entries, totals: np.ndarray) -> np.ndarray:
+    """How many of each entry's occurrences fall to each topic."""
+    prior = 1 / len(totals)
+    shares = likelihood = _exp_digamma(entries.rows) / _exp_digamma(totals) + 1e-100
+    for _ in range(STEPS_PER_REVIEW):
+        counts = shares * (entries.values / shares.sum(axis=1))[:, None]
+        mixes = _exp_digamma(prior + entries.sum_per_vector(counts)) + 1e-100
+        shares = likelihood * mixes[entries.owner]
+    return counts
+
+
+def _expected_counts(entries: Entries, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    counts = _assign_tokens(entries, totals)
+    return counts, counts.sum(axis=0, keepdims=True)
 
 
-def fit_topics(vectors: DataFrame, topics: int, seed: int) -> LDAModel:
-    """Fit to stored vectors of term occurrences.
+def _review_mixes(entries: Entries, totals: np.ndarray) -> pa.RecordBatch:
+    mixes = 1 / len(totals) + entries.sum_per_vector(_assign_tokens(entries, totals))
+    mixes /= mixes.sum(axis=1, keepdims=True)
+    return pa.record_batch({"category": entries.vectors["category"], "mix": list(mixes)})
 
-    The updates together draw as many reviews as the corpus has, or more if it is small.
+
+@dataclass(frozen=True)
+class Topics:
+    """For each of ``size`` terms its smoothed occurrences in each topic, and their ``totals``."""
+
+    table: DataFrame
+    size: int
+    totals: np.ndarray
+
+
+def fit_topics(
+    vectors: DataFrame, size: int, topics: int, seed: int = 0, unsettled: float = 0.01
+) -> Topics:
+    """Fit to stored, non-empty vectors of term occurrences.
+
+    It ends with the first pass that moves at most the share ``unsettled`` of the occurrences.
     """
-    share = min(1.0, max(1 / UPDATES, MIN_REVIEWS_PER_UPDATE / vectors.count()))
-    learner = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=UPDATES,
-        subsamplingRate=share,
-        learningOffset=1.0,
-        learningDecay=0.51,
-    )
-    return learner.fit(vectors)
+    table = random_rows(vectors, size, topics, seed)
+    table = table.withColumn("row", F.expr("transform(row, x -> 1 + x / 2)"))
+    totals, prior = np.full(topics, float(size)), 1 / topics
+    counted = F.nvl("counts", F.lit([0.0] * topics))
+    smoothed = F.transform(counted, lambda count: count + prior).alias("next")
+    change = "aggregate(zip_with(row, next, (x, y) -> abs(x - y)), 0D, (s, x) -> s + x) AS change"
+    while True:
+        expect = partial(_expected_counts, totals=totals)
+        sums, (tokens,) = sum_per_term(vectors, table, size * topics, topics, expect)
+        both = table.join(sums.toDF("term_index", "counts"), "term_index", "left")
+        updated = both.select("*", smoothed).selectExpr("term_index", "next AS row", change)
+        table, totals = supersede(table, updated), tokens + size * prior
+        release(sums)
+        if table.agg(F.sum("change")).first()[0] <= 2 * unsettled * tokens.sum():
+            return Topics(table, size, totals)
 
 
-def topic_terms(model: LDAModel, dictionary: DataFrame, count: int) -> DataFrame:
+def topic_terms(model: Topics, dictionary: DataFrame, count: int) -> DataFrame:
     """``(topic, term, place, weight)``: each topic's most probable terms."""
-    return (
-        model.describeTopics(count)
-        .selectExpr("topic", "termWeights", "posexplode(termIndices) AS (position, term_index)")
-        .join(dictionary, "term_index")
-        .selectExpr("topic", "term", "position + 1L AS place", "termWeights[position] AS weight")
-    )
+    weight = F.col("occurrences") / F.lit(model.totals.tolist())[F.col("topic")]
+    cells = model.table.selectExpr("term_index", "posexplode(row) AS (topic, occurrences)")
+    leading = top_k(cells, ["topic"], [F.desc("occurrences"), "term_index"], count, "place")
+    named = leading.join(dictionary, "term_index")
+    return named.select("topic", "term", "place", weight.alias("weight"))
 
 
-def category_mixes(model: LDAModel, vectors: DataFrame) -> DataFrame:
+def category_mixes(model: Topics, vectors: DataFrame) -> DataFrame:
     """``(topic, category, place, weight)``: the mean topic shares of each category's reviews."""
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
+    infer, weights = partial(_review_mixes, totals=model.totals), model.size * len(model.totals)
     place = "bigint(row_number() OVER (PARTITION BY category ORDER BY weight DESC, topic))"
     return (
-        model.transform(vectors)
-        .select("category", shares)
+        map_entries(vectors, model.table, weights, infer, "category string, mix array<double>")
+        .selectExpr("category", "posexplode(mix) AS (topic, share)")
         .groupBy("category", "topic")
         .agg(F.expr("avg(share) AS weight"))
         .selectExpr("topic", "category", f"{place} AS place", "weight")

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.models.features import sparse_vector, weigh_terms, with_idf
+from termsieve.models.features import weigh_terms, with_idf
 from termsieve.models.linear import STRENGTHS, LinearClassifier
 from termsieve.models.naive_bayes import NaiveBayes
+from termsieve.models.product_audit import audit_products
 from termsieve.operators.counting import Counts, count_terms, leave_each_fold_out
 from termsieve.operators.documents import FOLDS, with_fold
-from termsieve.operators.selection import LIST_LENGTH, numbered_dictionary, select
+from termsieve.operators.selection import LIST_LENGTH, merge_lists, numbered_dictionary, select
 from termsieve.sources.scratch import materialize, scratch_path, store
 from termsieve.sources.tables import load_documents, load_reviews, load_stopwords
 
@@ -56,6 +57,18 @@ def fill_missing_categories(
     return store(proposals, f"{path}/proposals")
 
 
+def misfiled_products(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Find products whose reviews, taken together, read like another category than their own.
+
+    A product is ``filed_as`` the commonest category of its reviews. It ``reads_as`` the category
+    that naive Bayes, trained on all other reviews, finds likeliest; a near tie goes to its own.
+    ``margin`` is the difference of their log scores, and null if its own has no other review.
+    """
+    reviews = load_reviews(spark, data_dir, "product_id")
+    lists = select(count_terms(reviews, load_stopwords(spark, data_dir)), k)
+    return audit_products(reviews, materialize(merge_lists(lists).select("term")))
+
+
 def _accuracy_by_model(predictions: DataFrame) -> DataFrame:
     """``(model, tested, correct, macro_f1)``; F1 is averaged over the categories that label."""
     both_roles = "stack(2, category, count, 0L, predicted, 0L, count) AS (name, labelled, chosen)"
@@ -141,9 +154,8 @@ def linear_category_classifier(
     reviews = with_fold(load_reviews(spark, data_dir))
     counts = count_terms(reviews.where(f"NOT {HELD_OUT}"), load_stopwords(spark, data_dir))
     dictionary = with_idf(numbered_dictionary(select(counts, k)))
-    features = sparse_vector(max(dictionary.count(), 1))
-    vectors = weigh_terms(reviews, dictionary).select("review_id", "fold", "category", features)
-    vectors = materialize(vectors)
+    vectors = weigh_terms(reviews, dictionary).withColumnRenamed("weights", "values")
+    vectors = materialize(vectors.drop("tfs"))
 
     path = output or scratch_path(spark, "linear")
     LinearClassifier.train(vectors.where(f"NOT {HELD_OUT}"), dictionary, path, strengths)

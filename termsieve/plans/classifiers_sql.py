@@ -78,3 +78,43 @@ CROSS_VALIDATE_SELECTION_SIZE = statement(
         avg(2 * correct / (tested + coalesce(times, 0))) macro_f1
     FROM labelled LEFT JOIN chosen USING (k, fold, category) GROUP BY labelled.k, labelled.fold""",
 )
+
+_WITH_PRODUCTS = "(SELECT DISTINCT review_id, product_id, category, review_text FROM reviews)"
+
+MISFILED_PRODUCTS = statement(
+    selection(documents(_WITH_PRODUCTS)),
+    """filings AS (
+        SELECT product_id, category, count(*) filed
+        FROM docs WHERE product_id <> '' GROUP BY ALL)""",
+    """products AS (
+        SELECT product_id, sum(filed)::BIGINT n_docs,
+               first(category ORDER BY filed DESC, category) filed_as
+        FROM filings GROUP BY ALL)""",
+    """uses AS MATERIALIZED (
+        SELECT product_id, postings.category, term FROM postings JOIN docs USING (doc)
+        WHERE term IN (SELECT term FROM dictionary))""",
+    """rivals AS MATERIALIZED (
+        SELECT product_id, category, (n_c - coalesce(filed, 0)) / (n - n_docs) prior,
+               (SELECT count(*) FROM dictionary) + (
+                   SELECT count(*) FROM uses WHERE uses.category = sizes.category
+                      AND uses.product_id IS DISTINCT FROM products.product_id) total
+        FROM products CROSS JOIN sizes LEFT JOIN filings USING (product_id, category)
+        WHERE n_c > coalesce(filed, 0))""",
+    """summands AS (
+        SELECT product_id, category, ln(prior) summand FROM rivals
+        UNION ALL
+        SELECT product_id, category, ln((coalesce(a, 0) - coalesce(own, 0) + 1) / total)
+        FROM rivals JOIN (SELECT product_id, term FROM uses) USING (product_id)
+        LEFT JOIN pairs USING (category, term)
+        LEFT JOIN (SELECT *, count(*) own FROM uses GROUP BY ALL)
+            USING (product_id, category, term))""",
+    """readings AS (
+        SELECT product_id, category, sum(summand) score,
+               score >= max(score) OVER (PARTITION BY product_id) - 1e-9 leads
+        FROM summands GROUP BY product_id, category)""",
+    """SELECT product_id, n_docs, filed_as,
+        first(category ORDER BY category <> filed_as, category) FILTER (leads) reads_as,
+        first(score ORDER BY category <> filed_as, category) FILTER (leads)
+            - max(score) FILTER (category = filed_as) margin
+    FROM products LEFT JOIN readings USING (product_id) GROUP BY product_id, n_docs, filed_as""",
+)

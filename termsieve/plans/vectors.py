@@ -1,10 +1,10 @@
 """The reviews as vectors over the dictionary, and the groups and topics found among them."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.models.features import check_model_size, sparse_vector, weigh_terms, with_idf
+from termsieve.models.clusters import k_means
+from termsieve.models.features import sparse_vector, weigh_terms, with_idf
 from termsieve.models.topics import category_mixes, fit_topics, topic_terms
 from termsieve.operators.selection import LIST_LENGTH
 from termsieve.plans.corpus import review_dictionary
@@ -13,6 +13,7 @@ from termsieve.sources.scratch import materialize, scratch_path
 from termsieve.sources.splits import spread
 from termsieve.sources.tables import load_reviews
 
+_CLUSTER_COLUMNS = "review_id bigint, category string, cluster_id int"
 _TOPIC_COLUMNS = "topic int, kind string, name string, place bigint, weight double"
 
 
@@ -20,6 +21,11 @@ def _weighed_reviews(spark: SparkSession, data_dir: str, dictionary: DataFrame)
     return weigh_terms(load_reviews(spark, data_dir), with_idf(dictionary))
 
 
+def _stored_vectors(reviews: DataFrame, values: str) -> DataFrame:
+    vectors = reviews.selectExpr("review_id", "category", "indexes", f"{values} AS values")
+    return materialize(vectors.where("size(indexes) > 0"))
+
+
 def tfidf_feature_vectors(
     spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, output: str | None = None
 ) -> DataFrame:
@@ -52,13 +58,10 @@ def review_clusters(
     """Cluster the reviews that hold a selected term, by k-means on their TF-IDF vectors."""
     dictionary = review_dictionary(spark, data_dir, k)
     size = dictionary.count()
-    check_model_size(clusters, size)
-    reviews = _weighed_reviews(spark, data_dir, dictionary).where("size(indexes) > 0")
     if not size:
-        return reviews.selectExpr("review_id", "category", "0 AS cluster_id")
-    vectors = materialize(reviews.select("review_id", "category", sparse_vector(size)))
-    learner = KMeans(k=clusters, seed=seed, maxIter=20, predictionCol="cluster_id")
-    return learner.fit(vectors).transform(vectors).drop("features")
+        return spark.createDataFrame([], _CLUSTER_COLUMNS)
+    vectors = _stored_vectors(_weighed_reviews(spark, data_dir, dictionary), "weights")
+    return k_means(vectors, size, clusters, seed)
 
 
 def review_topics(
@@ -77,12 +80,10 @@ def review_topics(
     """
     dictionary = review_dictionary(spark, data_dir, k)
     size = dictionary.count()
-    check_model_size(topics, size)
     if not size:
         return spark.createDataFrame([], _TOPIC_COLUMNS)
-    reviews = _weighed_reviews(spark, data_dir, dictionary).where("size(indexes) > 0")
-    vectors = spread(materialize(reviews.select("category", sparse_vector(size, "tfs"))))
-    model = fit_topics(vectors, topics, seed)
+    vectors = spread(_stored_vectors(_weighed_reviews(spark, data_dir, dictionary), "tfs"))
+    model = fit_topics(vectors, size, topics, seed)
 
     def of_kind(rows: DataFrame, kind: str) -> DataFrame:
         return rows.selectExpr("topic", f"'{kind}' AS kind", f"{kind} AS name", "place", "weight")

@@ -7,11 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termsieve.models import linear
+from termsieve.models import naive_bayes, term_table
+from termsieve.models.clusters import k_means
 from termsieve.models.naive_bayes import NaiveBayes
+from termsieve.models.topics import fit_topics
 from termsieve.plans import classifiers, vectors
 from termsieve.plans.classifiers_sql import NAIVE_BAYES_PREDICTIONS
 from termsieve.plans.vectors_sql import TFIDF_FEATURE_VECTORS
+from termsieve.sources.scratch import materialize
 from termsieve.sources.tables import load_documents
 from tests.brute_force import Corpus
 from tests.compare import (
@@ -56,17 +59,32 @@ def _held_out_accuracy(rows):
     return np.mean([row[2] == row[3] for row in rows if row[1]])
 
 
-@pytest.mark.parametrize("kind", ["dense", "sparse"])
-def test_the_linear_model_keeps_up_with_naive_bayes(spark, medium_dir, tmp_path, monkeypatch, kind):
-    if kind == "sparse":
-        monkeypatch.setattr(linear, "MAX_DENSE_WEIGHTS", 0)
+@pytest.fixture(params=["broadcast", "joined"])
+def either_plan(request, monkeypatch):
+    if request.param == "joined":
+        for module in (naive_bayes, term_table):
+            monkeypatch.setattr(module, "MAX_BROADCAST_WEIGHTS", 0)
+
+
+def test_the_linear_model_keeps_up_with_naive_bayes(spark, medium_dir, tmp_path, either_plan):
     output = f"{tmp_path}/model"
     rows = classifiers.linear_category_classifier(spark, medium_dir, output=output).collect()
     baseline = rows_of(run_sql(NAIVE_BAYES_PREDICTIONS, medium_dir))
     assert sorted(row[:3] for row in rows) == sorted(row[:3] for row in baseline)
     assert _held_out_accuracy(rows) >= _held_out_accuracy(baseline) - 0.04
     assert spark.read.parquet(f"{output}/tuning").where("accuracy > 0.3").count() >= 3
-    assert (tmp_path / "model" / kind).is_dir()
+
+
+def test_few_and_many_categories_get_the_same_kind_of_model(spark, tmp_path):
+    def check(count):
+        words = ["".join("abcdefghij"[int(d)] for d in f"{n:05}") for n in range(30 * count)]
+        texts = [(str(n), " ".join(words[n::count])) for n in range(count) for _ in range(3)]
+        data_dir = write_tables(tmp_path / str(count), reviews=plain_reviews(*texts))
+        result = classifiers.linear_category_classifier(spark, data_dir, output=f"{data_dir}/out")
+        assert result.where("predicted = category").count() == len(texts)
+        assert NaiveBayes.load(spark, f"{data_dir}/out/model").weights.count() == len(words)
+
+    side_by_side(check, [22, 300])
 
 
 def test_held_out_labels_do_not_reach_the_linear_model(spark, odd_dir, tmp_path):
@@ -122,6 +140,28 @@ def test_clusters_are_tight_and_settled(spark, data_dir):
     assert len(set(zip(shapes, clusters))) == len(set(shapes))
 
 
+def test_slowly_settling_clusters_are_followed_to_the_end(spark):
+    """On a line whose points thin out, the borders creep along pass by pass."""
+    points = np.column_stack([np.linspace(0.1, 3, 500) ** 2, np.ones(500)])
+    rows = [(at, "", [0, 1], point) for at, point in enumerate(points.tolist())]
+    result = k_means(_vectors(spark, rows), 2, 12, unsettled=0)
+    _, own = np.unique([row.cluster_id for row in sorted(result.collect())], return_inverse=True)
+    means = np.array([points[own == number].mean(axis=0) for number in range(own.max() + 1)])
+    assert len(means) > 1 and (((points[:, None] - means) ** 2).sum(axis=2).argmin(1) == own).all()
+
+
+def _vectors(spark, rows):
+    columns = "review_id long, category string, indexes array<long>, values array<double>"
+    return materialize(spark.createDataFrame(rows, columns).coalesce(1))
+
+
+def test_every_occurrence_reaches_the_topics(spark, either_plan):
+    columns = ["id AS review_id", "array(id % 7, 7) AS indexes", "array(1, id % 3 + 1) AS values"]
+    model = fit_topics(spark.range(105_000).selectExpr(*columns), 8, 2, unsettled=0.2)
+    occurrences = [sum(row.row) - 1 for row in sorted(model.table.collect())]
+    assert occurrences == pytest.approx([15_000] * 7 + [210_000])
+
+
 def test_topics_recover_planted_vocabularies(spark, tmp_path):
     draw = random.Random(9)
     names = ["Toy", "Book", "Music"]
