@@ -1,6 +1,6 @@
 """Comparing categories by their profiles: how many of their documents hold each term."""
 
-import logging
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from termsieve.operators.contrasts import number_categories
 from termsieve.operators.gram import gram_matrix
+from termsieve.operators.joins import join_skewed
 from termsieve.operators.scoring import attach_term_total
-from termsieve.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
+from termsieve.sources.scratch import materialize, release, supersede
 
 MAX_DENSE_CATEGORIES = 2000
 SMALLEST_INERTIA = 1e-12
 
-_SPARE_AXES = 8
-_MAX_ITERATIONS = 200
-_TOLERANCE = 1e-13
+_SPARE_AXES = 2
+_LARGEST_RESIDUAL = 1e-11
 
 
 def profile_products(entries: DataFrame) -> DataFrame:
@@ -31,11 +29,12 @@ def profile_products(entries: DataFrame) -> DataFrame:
     return gram_matrix(by_term.selectExpr(*row))
 
 
-def _dense_axes(cells: DataFrame, categories: DataFrame, axes: int) -> DataFrame:
+def _dense_axes(entries: DataFrame, categories: DataFrame, axes: int) -> DataFrame:
     """The leading eigenpairs of a matrix that has been checked to be small."""
     root_mass = np.sqrt(categories.toArrow().sort_by("category_no")["mass"].to_numpy())
     size = len(root_mass)
-    i, j, dot = (column.to_numpy() for column in cells.select("i", "j", "dot").toArrow().columns)
+    cells = profile_products(entries).select("i", "j", "dot")
+    i, j, dot = (column.to_numpy() for column in cells.toArrow().columns)
     matrix = np.zeros((size, size))
     matrix[i - 1, j - 1] = matrix[j - 1, i - 1] = dot
     inertias, vectors = np.linalg.eigh(matrix - np.outer(root_mass, root_mass))
@@ -51,52 +50,85 @@ def _dense_axes(cells: DataFrame, categories: DataFrame, axes: int) -> DataFrame
     return cells.sparkSession.createDataFrame(pa.table(rows))
 
 
-def _inner_products(vectors: DataFrame, left: list[str], right: list[str]) -> np.ndarray:
-    sums = vectors.selectExpr(*(f"sum({x} * {y})" for x in left for y in right)).first()
-    return np.reshape(sums, (len(left), len(right)))
-
-
-def _combinations(columns: list[str], weights: np.ndarray) -> list[str]:
-    return [" + ".join(f"{w:.17e}D * {x}" for x, w in zip(columns, mix)) for mix in weights.T]
-
-
-def _iterated_axes(cells: DataFrame, categories: DataFrame, axes: int) -> DataFrame:
-    """The same eigenpairs by subspace iteration, with the matrix and the vectors as tables."""
-    mirrored = cells.where("i < j").select("j", "i", "dot")
-    matrix = materialize(cells.selectExpr("i", "j AS category_no", "dot").union(mirrored))
-    masses = categories.selectExpr("category_no", "sqrt(mass) AS root_mass")
-    x = [f"x{number}" for number in range(axes + _SPARE_AXES)]
-    y = [f"y{number}" for number in range(len(x))]
-    block = masses.selectExpr("*", *(f"hash(category_no, '{name}') / 2e9 AS {name}" for name in y))
-    previous = None
-    for _ in range(_MAX_ITERATIONS):
-        # Make the columns orthonormal, and orthogonal to the trivial axis root_mass.
-        products = _inner_products(block, [*y, "root_mass"], y)
-        lengths, turn = np.linalg.eigh(products[:-1] - np.outer(products[-1], products[-1]))
-        is_real = lengths > max(1e-12 * lengths[-1], SMALLEST_INERTIA**2)
-        if not is_real.any():
-            return masses.limit(0).selectExpr("category_no", "1 axis", "0D inertia", "0D entry")
-        weights = turn[:, is_real] / np.sqrt(lengths[is_real])
-        mixes = _combinations([*y, "root_mass"], np.vstack([weights, -products[-1] @ weights]))
-        x, y = x[: len(mixes)], y[: len(mixes)]
-        basis = block.selectExpr("category_no", "root_mass", *map("{} AS {}".format, mixes, x))
-
-        images = [F.expr(f"sum(dot * {source}) AS {target}") for source, target in zip(x, y)]
-        images = matrix.join(basis, "category_no").groupBy("i").agg(*images)
-        block = materialize(basis.join(images.withColumnRenamed("i", "category_no"), "category_no"))
-        inertias, turn = np.linalg.eigh(_inner_products(block, x, y))
-        inertias, turn = inertias[::-1][:axes], turn[:, ::-1][:, :axes]
-        if previous is not None and abs(inertias.sum() - previous) <= _TOLERANCE * previous:
+def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["row"].flatten().to_numpy().reshape(len(batch), -1)
+
+
+def _inner_products(vectors: DataFrame) -> np.ndarray:
+    """Those of every two columns of a tall matrix ``(category_no, row)``."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(_as_matrix, batches):
+            products = (rows.T @ rows).ravel()
+            yield pa.record_batch({"cell": np.arange(len(products)), "dot": products})
+
+    sums = vectors.mapInArrow(of_batches, "cell long, dot double").groupBy("cell").sum("dot")
+    products = np.array([dot for _, dot in sorted(sums.collect())])
+    return products.reshape(-1, round(len(products) ** 0.5))
+
+
+def _mixed(vectors: DataFrame, weights: np.ndarray) -> DataFrame:
+    """A tall matrix times a small one."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(1, "row", pa.array(list(_as_matrix(batch) @ weights)))
+
+    return vectors.mapInArrow(of_batches, "category_no long, row array<double>")
+
+
+def _with_images(entries: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+    """Put the Gram matrix times the first ``count`` columns in front, by way of its entries."""
+    total = F.expr(f"array({', '.join(f'sum(value * row[{j}])' for j in range(count))}) AS row")
+    by_term = entries.join(vectors, "category_no").groupBy("term").agg(total)
+    images = entries.join(by_term, "term").groupBy("category_no").agg(total)
+    both = vectors.join(images.withColumnRenamed("row", "image"), "category_no")
+    return both.selectExpr("category_no", "concat(image, row) AS row")
+
+
+def _orthonormal(products: np.ndarray) -> np.ndarray:
+    """Weights that make columns orthonormal, and orthogonal to the first one, a unit vector."""
+    along, scale = products[0, 1:], np.maximum(np.diag(products)[1:], 1e-100) ** -0.5
+    gram = (products[1:, 1:] - np.outer(along, along)) * np.outer(scale, scale)
+    lengths, turn = np.linalg.eigh(gram)
+    is_real = lengths > 1e-10
+    weights = scale[:, None] * turn[:, is_real] / np.sqrt(lengths[is_real])
+    return np.vstack([-along @ weights, weights])
+
+
+def _iterated_axes(entries: DataFrame, categories: DataFrame, axes: int) -> DataFrame:
+    """The same eigenpairs with the vectors as a table, and without forming the matrix.
+
+    Each pass takes the best vectors in the span of the last ones, their residuals and their last
+    steps (LOBPCG; Knyazev, 2001), which follow the trivial axis as the columns of ``span``. It
+    ends only when the residual of every wanted vector has vanished.
+    """
+    entries, width = materialize(entries), axes + _SPARE_AXES
+    start = f"transform(sequence(1, {3 * width}), j -> hash(category_no, j) / 2e9)"
+    state = span = categories.selectExpr("category_no", f"array(sqrt(mass)) || {start} AS row")
+    products = _inner_products(span)
+    while True:
+        weights = _orthonormal(products)
+        if not (size := weights.shape[1]):
+            return span.limit(0).selectExpr("category_no", "1 axis", "0D inertia", "0D entry")
+        state = supersede(state, _mixed(span, np.hstack([weights, np.eye(len(weights))])))
+        state = supersede(state, _with_images(entries, state, size))
+        images, basis, before = np.hsplit(np.eye(2 * size + len(weights)), [size, 2 * size])
+
+        products = basis.T @ _inner_products(state)
+        straighten = np.linalg.inv(np.linalg.cholesky(products @ basis)).T
+        inertias, turn = np.linalg.eigh(straighten.T @ products @ images @ straighten)
+        inertias, turn = inertias[::-1][:width], (straighten @ turn)[:, ::-1][:, :width]
+        residuals, rest = images @ turn - basis @ turn * inertias, 1 + len(inertias)
+        steps = before[:, rest:] @ weights[rest:] @ turn
+        span = _mixed(state, np.hstack([before[:, :1], basis @ turn, residuals, steps]))
+        products, inertias = _inner_products(span), inertias[:axes]
+        if np.diag(products)[rest : rest + len(inertias)].max() <= _LARGEST_RESIDUAL**2:
             break
-        previous = inertias.sum()
-    else:
-        log.warning("the axes had not settled after %d iterations", _MAX_ITERATIONS)
-    rows = [
-        f"{axis}, {inertia:.17e}D, {entry}"
-        for axis, (inertia, entry) in enumerate(zip(inertias, _combinations(x, turn)), start=1)
-    ]
+    release(entries)
+    rows = [f"{axis}, {inertia:.17e}D, row[{axis}]" for axis, inertia in enumerate(inertias, 1)]
     stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (axis, inertia, entry)"
-    return block.selectExpr("category_no", stacked)
+    return span.selectExpr("category_no", stacked)
 
 
 def correspondence_axes(
@@ -111,14 +143,11 @@ def correspondence_axes(
     totals = pairs.groupBy("category").agg(F.expr("sum(a) AS total"))
     mass = F.col("total") / totals.selectExpr("sum(total)").scalar()
     categories = number_categories(totals.withColumn("mass", mass))
-    cells = profile_products(
-        attach_term_total(pairs.join(categories, "category")).selectExpr(
-            "category_no", "term", "a / sqrt(double(total) * f_t) AS value"
-        )
-    )
+    numbered = join_skewed(attach_term_total(pairs), categories, ["category"], "total", "term")
+    entries = numbered.selectExpr("category_no", "term", "a / sqrt(double(total) * f_t) AS value")
     solve = _dense_axes if categories.count() <= max_dense else _iterated_axes
     return (
-        solve(cells, categories, axes)
+        solve(entries, categories, axes)
         .where(F.col("inertia") >= SMALLEST_INERTIA)
         .join(categories, "category_no")
         .withColumn("coordinate", F.expr("entry * sqrt(inertia / mass)"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.operators.contrasts import category_pairs, number_categories
+from termsieve.operators.merge_tree import merge_tree
 from termsieve.operators.profiles import correspondence_axes, profile_products
 from termsieve.operators.selection import LIST_LENGTH, select
 from termsieve.plans.corpus import review_counts
@@ -40,3 +41,11 @@ def category_similarity(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH
 def category_correspondence_map(spark: SparkSession, data_dir: str, axes: int = 2) -> DataFrame:
     """Place the categories on the main axes of the association between terms and categories."""
     return correspondence_axes(materialize(review_counts(spark, data_dir).pairs), axes)
+
+
+def category_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive coarser labels by always merging the two groups that the terms tell apart least.
+
+    One row per merge, with the part of the whole table's chi-square statistic that it loses.
+    """
+    return merge_tree(materialize(review_counts(spark, data_dir).pairs))

@@ -2,15 +2,17 @@
 
 import math
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from termsieve.functions.tails import fisher_p_value
 from termsieve.operators import permutation
+from termsieve.operators.merge_tree import merge_tree
 from termsieve.operators.profiles import correspondence_axes
 from termsieve.plans import criteria
-from termsieve.plans.categories import category_correspondence_map
+from termsieve.plans.categories import category_correspondence_map, category_merge_tree
 from termsieve.plans.corpus import review_counts
 from termsieve.sources.tables import load_documents, load_stopwords
 from tests.brute_force import Corpus
@@ -53,24 +55,28 @@ def test_chance_maxima_equal_rescoring_the_relabelled_corpus(spark, odd_dir, pie
     counts = review_counts(spark, odd_dir).materialized()
     maxima = permutation.chance_maxima(documents, stopwords, counts, 6, 11, piece_length)
 
-    placed = permutation.random_positions(documents, 11).collect()
-    labels = sorted(Corpus.of_reviews(odd_dir).n_c.elements())
+    positions = permutation.random_positions(documents, 11)
+    placed = documents.join(positions, "row_key").select("text", "position").collect()
+    sizes = Corpus.of_reviews(odd_dir).n_c
+    labels = sorted(sizes.elements(), key=lambda name: (sizes[name], name))
     words = {row.term for row in stopwords.collect()}
     expected = []
     for number, (stride, offset) in enumerate(permutation.draw_shuffles(len(labels), 6, 11)):
         moved = [(labels[(at * stride + offset) % len(labels)], text) for text, at in placed]
         shuffled = Corpus(moved, words)
-        assert sorted(shuffled.n_c.elements()) == labels
+        assert shuffled.n_c == sizes
         for category, (best, *_) in shuffled.ranking.items():
             expected.append((category, number, float(shuffled.scores[category, best])))
     assert_rows(maxima, expected)
 
 
 def test_positions_find_their_categories_in_a_huge_corpus():
-    sizes = np.array([10**11, 1, 3, 2 * 10**11 + 7, 2])
-    ends, owners = np.cumsum(sizes), permutation.position_owners(sizes)
+    distinct, repeats = np.array([1, 3, 10**11, 2 * 10**11 + 7]), np.array([2_000_000, 5, 2, 1])
+    sizes, owners = np.repeat(distinct, repeats), permutation.PositionOwners(distinct, repeats)
+    ends, labels = np.cumsum(sizes), np.arange(len(sizes))
     for positions in (ends - sizes, ends - 1 - sizes // 2, ends - 1):
-        assert owners(positions).tolist() == [0, 1, 2, 3, 4]
+        assert (owners.labels(positions) == labels).all()
+    assert (owners.size_of(labels) == sizes).all()
     n = int(sizes.sum())
     assert all(n * stride + offset < 2**63 for stride, offset in permutation.draw_shuffles(n, 9, 0))
 
@@ -108,7 +114,7 @@ def _assert_correspondence(result, counts):
         assert found[:, 0] == pytest.approx(mass) and found[:, 1] == pytest.approx(value**2)
         vectors.append(found[:, 2] * np.sqrt(mass) / value)
         image = residuals @ (residuals.T @ vectors[-1])
-        assert image == pytest.approx(value**2 * vectors[-1], abs=1e-6)
+        assert image == pytest.approx(value**2 * vectors[-1], abs=1e-9)
     if vectors:
         assert np.inner(vectors, vectors) == pytest.approx(np.eye(len(vectors)), abs=1e-9)
 
@@ -129,15 +135,46 @@ TABLES = {
     "one axis": [[5, 1, 0], [1, 2, 7]],
     "nothing shared": np.diag([1, 2, 3, 4]).tolist(),
     "three groups": [[1 + i * j % 4 + 40 * (i % 3 == j % 3) for j in range(20)] for i in range(14)],
+    "close values": (np.diag(np.arange(5000, 5016)) + 100).tolist(),
 }
 
 
+def _as_pairs(spark, table):
+    counts = {(f"c{i}", f"t{j}"): int(a) for (i, j), a in np.ndenumerate(table) if a}
+    rows = [(*pair, a) for pair, a in counts.items()]
+    return spark.createDataFrame(rows, "category string, term string, a long"), counts
+
+
 @pytest.mark.parametrize("max_dense", [0, 100], ids=["iterated", "dense"])
 def test_both_solvers_on_awkward_tables(spark, max_dense):
     def check(name):
-        counts = {(f"c{i}", f"t{j}"): int(a) for (i, j), a in np.ndenumerate(TABLES[name]) if a}
-        rows = [(*pair, a) for pair, a in counts.items()]
-        pairs = spark.createDataFrame(rows, "category string, term string, a long")
+        pairs, counts = _as_pairs(spark, TABLES[name])
         _assert_correspondence(correspondence_axes(pairs, 2, max_dense), counts)
 
     side_by_side(check, TABLES)
+
+
+def _merges(counts):
+    names, terms = (sorted({pair[side] for pair in counts}) for side in (0, 1))
+    groups = {name: np.array([counts.get((name, term), 0) for term in terms]) for name in names}
+    members, f_t, total = dict.fromkeys(names, 1), sum(groups.values()), sum(counts.values())
+
+    def loss(x, y):
+        gap = x / x.sum() - y / y.sum()
+        return float(total * x.sum() * y.sum() / (x + y).sum() * (gap**2 / f_t).sum())
+
+    for number in range(1, len(names)):
+        losses = {(g, h): loss(groups[g], groups[h]) for g, h in combinations(groups, 2)}
+        g, h = min(pair for pair in losses if losses[pair] <= min(losses.values()) + 1e-9 * total)
+        groups[g], members[g] = groups[g] + groups.pop(h), members[g] + members[h]
+        yield number, g, h, members[g], losses[g, h]
+
+
+@on_corpora("small", "odd", "empty")
+def test_merge_tree(spark, data_dir):
+    assert_rows(category_merge_tree(spark, data_dir), _merges(Corpus.of_reviews(data_dir).a))
+
+
+def test_tied_merges_are_the_same_in_a_table_and_in_memory(spark):
+    pairs, counts = _as_pairs(spark, np.diag([9, 3, 3, 5, 3, 3]) + 1)
+    side_by_side(lambda dense: assert_rows(merge_tree(pairs, dense), _merges(counts)), [1, 4, 6])
