@@ -15,6 +15,7 @@ from termsieve.plans import (
     estimates,
     labels,
     maintenance,
+    manifest,
     report_jobs,
     staged_run,
     steps,
@@ -47,6 +48,7 @@ def path_jobs() -> dict[str, Callable]:
         "totals": report_jobs.corpus_totals_file,
         "score": report_jobs.report_from_counts,
         "staged": staged_run.staged_report_run,
+        "manifest": manifest.multi_input_run_manifest,
         "select": labels.top_terms_of_table,
         "validate": maintenance.validate_count_files,
         "merge": maintenance.merge_count_shards,

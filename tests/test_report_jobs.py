@@ -7,19 +7,26 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from termsieve import cli
 from termsieve.catalog import path_jobs, table_jobs
 from termsieve.plans import report_jobs_sql as sql
 from termsieve.plans import staged_run
+from termsieve.plans.maintenance import upsert_new_file_counts
+from termsieve.plans.manifest import multi_input_run_manifest
+from termsieve.plans.manifest_sql import FILE_MANIFEST
 from termsieve.plans.report_jobs import (
     chi_square_report,
     corpus_totals_file,
     count_corpus,
     report_from_counts,
 )
+from termsieve.sources import review_files
+from termsieve.sources.files import read_text_file
+from termsieve.streaming.counts import start_report_refresh
 from tests.brute_force import Corpus, classify
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, side_by_side
 from tests.corpora import read_rows
 
 # Made-up reviews; the last three lines are damaged or unlabelled on purpose.
@@ -85,6 +92,73 @@ def test_division_into_files_and_compression_do_not_matter(spark, paths, tmp_pat
     assert Path(paths[2]).read_text() == REPORT
 
 
+def _lay_out(root, folders):
+    for number, line in enumerate(REVIEWS.splitlines()):
+        folder = root / folders[number % len(folders)]
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{number}.jsonl").write_text(line)
+    return str(root)
+
+
+def test_every_job_reads_subfolders(spark, paths, tmp_path, monkeypatch):
+    monkeypatch.setattr(review_files, "FILES_PER_DELIVERY", 5)
+    inputs = _lay_out(tmp_path / "in", ["", "2021", "2022/05", "day=1", "day=2/hour=3"]), paths[1]
+    corpus = Corpus([classify(line)[1:] for line in REVIEWS.splitlines()], {"the", "and", "book"})
+
+    def watch_report(*arguments):
+        start_report_refresh(*arguments, f"{tmp_path}/state").awaitTermination()
+
+    def check(job):
+        result = job(spark, *inputs, f"{tmp_path}/{job.__name__}")
+        if job in (count_corpus, upsert_new_file_counts):
+            assert_rows(result.drop("added"), corpus.count_table())
+        else:
+            assert (tmp_path / job.__name__).read_text() == REPORT
+
+    reports = [chi_square_report, staged_run.staged_report_run, watch_report]
+    side_by_side(check, [*reports, count_corpus, upsert_new_file_counts])
+
+
+def test_several_inputs_with_folders_of_any_name(spark, paths, tmp_path):
+    _lay_out(tmp_path, ["a", "a/_old [1]", "b/.more/_still", "c,d/x"])
+    _lay_out(tmp_path, ["a/_temporary/0/_task"])
+    inputs = f"{tmp_path}/{{a,b}},{tmp_path}/c?d"
+    assert review_files.scan_lines(spark, inputs).count() == 9
+    assert review_files.scan_lines(spark, f"{tmp_path}/c,d").count() == 2
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        chi_square_report(spark, f"{inputs},{tmp_path}/missing", *paths[1:])
+    with pytest.raises(ValueError, match="become part of"):
+        chi_square_report(spark, inputs, paths[1], f"{tmp_path}/c,d/report")
+
+
+def test_a_run_without_stopwords_says_so(spark, paths, caplog):
+    chi_square_report(spark, paths[0], None, paths[2])
+    assert "no stopwords are removed" in caplog.text
+
+
+def test_the_manifest_accounts_for_every_file(spark, odd_dir, tmp_path):
+    for row in read_rows(odd_dir, "review_lines"):
+        file = tmp_path / ("x" if row["source_file"] > "in/3" else "y") / row["source_file"]
+        file.parent.mkdir(parents=True, exist_ok=True)
+        with file.open("a") as lines:
+            print(row["line"], file=lines)
+    inputs = f"{tmp_path}/y,{tmp_path}/x", _as_file(odd_dir, "stopword_lines", tmp_path)
+    files = multi_input_run_manifest(spark, *inputs, f"{tmp_path}/report")
+    name = "url_decode(substring_index(source_file, '/', -2)) AS source_file"
+    assert_matches_sql(files.selectExpr(name, *files.columns[1:]), FILE_MANIFEST, odd_dir)
+    assert_matches_sql(read_text_file(spark, f"{tmp_path}/report"), sql.CHI_SQUARE_REPORT, odd_dir)
+
+
+def test_a_label_cannot_forge_the_size_of_another(spark, tmp_path):
+    """The first label is made up to look like two lines of the totals file."""
+    documents = [("A\t7\nc\tToy", "odd one"), ("Toy", "ball"), ("Toy", "ball"), ("Book", "plot")]
+    lines = [json.dumps({"category": name, "reviewText": text}) for name, text in documents]
+    (tmp_path / "in").write_text("\n".join(lines))
+    report = staged_run.staged_report_run(spark, f"{tmp_path}/in", None, f"{tmp_path}/out")
+    assert {(row.n, row.n_categories) for row in report.collect()} == {(4, 3)}
+    assert (tmp_path / "out").read_text() == Corpus(documents).report()
+
+
 @pytest.mark.parametrize(
     "documents, report",
     [
@@ -127,14 +201,15 @@ def test_jobs_on_count_files(spark, data_dir, tmp_path):
 
 
 def test_a_stopped_run_resumes_without_the_reviews(spark, paths, tmp_path, monkeypatch):
-    run = {"work_root": f"{tmp_path}/work", "run_id": "night"}
+    """The work folder follows from the arguments alone, so any later process finds it."""
+    run = {"run_id": "night"}
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(staged_run, "write_totals", lambda *_: 1 / 0)
         staged_run.staged_report_run(spark, *paths, **run)
     assert not os.path.exists(paths[2])
 
     # What a killed second stage would have left behind.
-    leftover = Path(staged_run.work_folder(*run.values(), *paths[:2])) / "_draft-0"
+    leftover = Path(staged_run.work_folder(f"{paths[2]}.work", "night", *paths[:2])) / "_draft-0"
     leftover.mkdir()
     (leftover / "part-0").write_text("n\t999\n")
     os.remove(paths[0])
