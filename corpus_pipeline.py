@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
 is the data folder, which also holds the quality ``labels`` and the ``benchmark``.
+
+All but the last stage keep every column that they are given, whatever its name or nulls. An empty
+table stays empty. Texts are taken whole, and repeated rows stay or go together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +21,37 @@ from termsieve.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose nearest labelled neighbours are mostly poor."""
+    """Drop the documents whose nearest labelled neighbours are mostly poor.
+
+    Null and empty texts go; a tied vote keeps the document.
+    """
     return keep_good(docs, quality_labels(spark, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact or near copies."""
+    """Keep the document with the smallest id of each group of exact or near copies.
+
+    Rows without an id or without words are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occurred before, and drop the documents of which nothing is left."""
+    """Cut out passages that occurred before, and drop the documents of which nothing is left.
+
+    Null and empty texts go too. Rows without an id are not cut.
+    """
     left = remove_repeated_spans(docs).where("text != ''")
     return left.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark; a null id or text holds none."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, token_ids)`` of every document."""
+    """``(doc_id, n_tokens, token_ids)`` of every document; a null or empty text has no tokens."""
     return encode_documents(docs, multilingual_ranks(spark))
 
 
