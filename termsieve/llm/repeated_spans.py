@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from termsieve.llm.batches import id_and_text, map_portions, owners, portions
 from termsieve.llm.words import MULTIPLIER, Words, equal_within, is_first_within, mix, split_words
-from termsieve.sources.scratch import materialize
+from termsieve.operators.joins import join_skewed
+from termsieve.sources.scratch import materialize, supersede
 
 _CUT = "struct<text: string, removed_sentences: bigint, removed_words: bigint>"
 
@@ -135,7 +136,7 @@ def _without(spans: Spans, row: int, removed: np.ndarray) -> dict:
 
 
 def _spans_seen_earlier(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """``(doc_id, seen)`` for the documents with any repeat: their spans that a smaller id has."""
+    """Stored ``(doc_id, seen)`` for documents with a repeat: their spans that a smaller id has."""
 
     def distinct_spans(portion: pa.RecordBatch) -> list:
         spans = find_spans(portion["text"], rule)
@@ -146,14 +147,16 @@ def _spans_seen_earlier(docs: DataFrame, rule: SpanRule) -> DataFrame:
     rows = id_and_text(docs).dropna()
     spans = map_portions(rows, distinct_spans, "span bigint, doc_id bigint, twice boolean")
     repeated = spans.groupBy("span").agg(
-        F.min("doc_id").alias("first_id"), F.expr("count(*) > 1 OR any(twice) AS repeats")
+        F.expr("min(doc_id) AS first_id"), F.expr("sum(if(twice, 2, 1)) AS times")
     )
-    return (
-        spans.join(repeated.where("repeats"), "span")
+    repeated = materialize(repeated.where("times > 1"))
+    seen = (
+        join_skewed(spans, repeated, ["span"], "times", "doc_id")
         .where("doc_id > first_id OR twice")
         .groupBy("doc_id")
         .agg(F.expr("collect_list(span) FILTER (WHERE doc_id > first_id) AS seen"))
     )
+    return supersede(repeated, seen)
 
 
 def _with_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
@@ -174,7 +177,7 @@ def _with_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
         return pa.array(results, pa.struct(kinds))
 
     rows = docs.select(F.struct("*").alias("row"), "doc_id")
-    rows = rows.join(materialize(_spans_seen_earlier(docs, rule)), "doc_id", "left")
+    rows = rows.join(_spans_seen_earlier(docs, rule), "doc_id", "left")
     affected = F.when(F.isnotnull("seen"), F.col("row.text").cast("string"))
     # Filters are not pushed through a generator, so each text is cut once whatever follows.
     return rows.select("row", F.explode(F.array(cut(affected, "seen"))).alias("cut"))
