@@ -55,6 +55,17 @@ def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
+def _compress(texts: pa.Array) -> pa.Array:
+    codec, raw = pa.Codec("zstd", 3), texts.cast(pa.binary()).to_pylist()
+    return pa.array([codec.compress(text or b"", asbytes=True) for text in raw], pa.binary())
+
+
+def _with_texts(block: pa.Table) -> pa.Table:
+    codec, stored = pa.Codec("zstd"), zip(block["zipped"].to_pylist(), block["size"].to_pylist())
+    texts = pa.array([codec.decompress(*text, asbytes=True) for text in stored], pa.binary())
+    return block.append_column("text", texts.view(pa.string()))
+
+
 def _distinct(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values of the arrays, and how often each occurs."""
     values = np.concatenate(arrays)
@@ -152,9 +163,10 @@ def join_corpus_counts(
     """The ``columns`` that ``summarize`` makes of each block, its n-grams and their counts.
 
     Blocks follow from ids and contents, not from the order of rows, so a task that runs again
-    after a failure explodes the same n-grams.
+    after a failure explodes the same n-grams. The texts are shuffled once, compressed.
     """
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0]
+    docs = docs.withColumn("size", F.expr("nvl(octet_length(text), 0)"))
+    size = docs.agg(F.sum(F.col("size") + ROW_BYTES)).first()[0]
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil((size or 0) / block_bytes), cores)
     levels = max(math.ceil(math.log(n_blocks, fan_out)), 1)
@@ -162,16 +174,18 @@ def join_corpus_counts(
     schema = arrow_schema(columns)
 
     def count(block: pa.Table) -> pa.Table:
-        return _by_range(block["block"][0].as_py(), *_block_counts(explode(block)), 0, fan)
+        counts = _block_counts(explode(_with_texts(block)))
+        return _by_range(block["block"][0].as_py(), *counts, 0, fan)
 
     def join(block: pa.Table, totals: pa.Table) -> pa.Table:
-        ngrams = explode(block)
+        ngrams = explode(_with_texts(block))
         hashes, totals = _distinct(ngrams.hashes)[0], _in_hash_order(totals)
         counts = [_look_up(hashes, totals, some) for some in ngrams.hashes]
         del hashes, totals
         return pa.table(summarize(block, ngrams, counts), schema=schema)
 
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
+    blocks = blocks.withColumn("zipped", F.arrow_udf(_compress, "binary")("text")).drop("text")
     blocks = blocks.repartition("block").groupBy("block")
     totals = _totals(blocks.applyInArrow(count, _PARTIAL), 1, levels, fan)
     return blocks.cogroup(totals.groupBy("receiver")).applyInArrow(join, columns)
