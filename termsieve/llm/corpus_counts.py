@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termsieve.llm.batches import ROW_BYTES, arrow_schema, bounds_of, run_starts
@@ -26,8 +26,8 @@ from termsieve.llm.batches import ROW_BYTES, arrow_schema, bounds_of, run_starts
 BLOCK_BYTES = 8 << 20
 FAN_OUT = 512
 
-_PARTIAL = "target bigint, sender bigint, hashes binary, counts binary"
-_TOTAL = "receiver bigint, part bigint, totals binary"
+_PARTIAL = "target int, sender int, hashes binary, counts binary"
+_TOTAL = "receiver int, part bigint, totals binary"
 
 
 class Ngrams(NamedTuple):
@@ -102,7 +102,7 @@ def _by_range(node: int, hashes: np.ndarray, counts: np.ndarray, level: int, fan
         for digit, (first, end) in enumerate(pairwise(cuts))
         if first < end
     ]
-    kinds = {"target": pa.int64(), "sender": pa.int64(), "hashes": "binary", "counts": "binary"}
+    kinds = {"target": "int32", "sender": "int32", "hashes": "binary", "counts": "binary"}
     return pa.Table.from_pylist(rows, pa.schema(kinds))
 
 
@@ -131,6 +131,10 @@ def _in_hash_order(totals: pa.Table) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *parts])
 
 
+def _one_per_task(rows: DataFrame, node: str, nodes: int) -> GroupedData:
+    return rows.repartitionById(nodes, node).groupBy(node)
+
+
 def _totals(partial: DataFrame, level: int, levels: int, fan: int) -> DataFrame:
     """The corpus totals for every row of partial counts, addressed to its sender."""
 
@@ -145,11 +149,11 @@ def _totals(partial: DataFrame, level: int, levels: int, fan: int) -> DataFrame:
     def join(rows: pa.Table, totals: pa.Table) -> pa.Table:
         return _CountTable(rows).join(_in_hash_order(totals))
 
-    ranges = partial.repartition("target").groupBy("target")
+    ranges = _one_per_task(partial, "target", fan**levels)
     if level == levels:
         return ranges.applyInArrow(add_up_and_join, _TOTAL)
     finer = _totals(ranges.applyInArrow(add_up, _PARTIAL), level + 1, levels, fan)
-    return ranges.cogroup(finer.groupBy("receiver")).applyInArrow(join, _TOTAL)
+    return ranges.cogroup(_one_per_task(finer, "receiver", fan**levels)).applyInArrow(join, _TOTAL)
 
 
 def join_corpus_counts(
@@ -184,8 +188,9 @@ def join_corpus_counts(
         del hashes, totals
         return pa.table(summarize(block, ngrams, counts), schema=schema)
 
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
+    blocks = docs.withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id, text), {n_blocks}))"))
     blocks = blocks.withColumn("zipped", F.arrow_udf(_compress, "binary")("text")).drop("text")
-    blocks = blocks.repartition("block").groupBy("block")
+    blocks = _one_per_task(blocks, "block", fan**levels)
     totals = _totals(blocks.applyInArrow(count, _PARTIAL), 1, levels, fan)
-    return blocks.cogroup(totals.groupBy("receiver")).applyInArrow(join, columns)
+    totals = _one_per_task(totals, "receiver", fan**levels)
+    return blocks.cogroup(totals).applyInArrow(join, columns)

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from termsieve.llm import language_model
 from termsieve.llm.language_model import score_documents
 from termsieve.llm.queries import backoff_scores
 from tests.compare import assert_rows
@@ -65,6 +66,15 @@ def test_scores_of_the_sample_documents(spark, small_dir):
     assert_rows(backoff_scores(spark, small_dir), [(*row[:-1], *row[-1]) for row in _scores(rows)])
 
 
+def test_the_texts_are_shuffled_once(spark, small_dir, monkeypatch):
+    sums = []
+    monkeypatch.setattr(language_model, "materialize", lambda table: sums.append(table) or table)
+    backoff_scores(spark, small_dir)
+    sums[0].collect()
+    plan = sums[0]._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == plan.count("ReusedExchange") == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "all alone")]])
 def test_corpora_without_counts(spark, rows):
     assert_rows(score_documents(documents(spark, rows)), _scores(rows))
