@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.operators.documents import per_review
-from termsieve.sources.scratch import materialize
+from termsieve.sources.scratch import materialize, release, supersede
 
 
 def coverage_by_length(documents: DataFrame, lists: DataFrame, lengths: Sequence[int]) -> DataFrame:
@@ -69,7 +69,7 @@ def greedy_cover(documents: DataFrame, lists: DataFrame, picks: int) -> DataFram
             .groupBy("category", "term_rank")
             .agg(F.expr("sum(documents) AS gain"))
         )
-        progress = materialize(
+        extended = (
             winners.unionByName(progress, allowMissingColumns=True)
             .groupBy("category")
             .agg(
@@ -83,6 +83,8 @@ def greedy_cover(documents: DataFrame, lists: DataFrame, picks: int) -> DataFram
                 "array_compact(array_append(gains, best.gain)) AS gains",
             )
         )
+        progress = supersede(progress, extended)
+    release(patterns)
     return (
         progress.selectExpr("category", "gains", "posexplode(picked) AS (position, term_rank)")
         .join(lists, ["category", "term_rank"])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.operators.documents import DOCUMENT
-from termsieve.sources.scratch import materialize
+from termsieve.sources.scratch import materialize, release
 
 HLL_LOG_REGISTERS = 15
 FIRST_CAPACITY = 98_304
@@ -85,6 +85,7 @@ def frequent_terms(
         ).first()[0]
         if needed <= capacity:
             break
+        release(summaries)
         capacity = min(needed, MAX_CAPACITY)
         shards *= math.ceil(needed / capacity)
     return summaries.selectExpr("category", "n_c", "inline(items) AS (term, approx_docs)").where(
