@@ -8,11 +8,12 @@ from termsieve.operators.counting import count_table, counts_of_table
 from termsieve.operators.documents import DOCUMENT, explode_terms, look_up_terms, with_document_mark
 from termsieve.operators.report import write_report
 from termsieve.operators.selection import LIST_LENGTH, select
-from termsieve.sources.files import check_output_file, new_folder
+from termsieve.sources.files import check_output_file
 from termsieve.sources.review_files import classify_lines, parse_reviews, scan_lines
 from termsieve.sources.scratch import materialize, release, supersede
 from termsieve.sources.splits import spread
 from termsieve.sources.stopwords import scan_stopwords
+from termsieve.sources.versions import Versions
 
 
 def file_manifest(lines: DataFrame, lists: DataFrame, stopwords: DataFrame | None) -> DataFrame:
@@ -61,17 +62,18 @@ def multi_input_run_manifest(
 ) -> DataFrame:
     """Write one report for comma-separated inputs, and a manifest of the files that were read.
 
-    The manifest, which is returned, goes to a new Parquet folder, by default
-    ``<output_path>.manifest``. It has a row for every file with at least one line.
+    The manifest, which is returned, has a row for every file with at least one line. Each run adds
+    its own as a version in ``manifest_path``, by default ``<output_path>.manifest``.
     """
-    manifest_path = manifest_path or f"{output_path}.manifest"
-    for target in (output_path, manifest_path):
+    manifests = Versions(spark, manifest_path or f"{output_path}.manifest")
+    run = max(manifests.numbers(), default=0) + 1
+    for target in (output_path, manifests.folder(run)):
         check_output_file(spark, target, input_paths, stopword_path)
     lines, stopwords = spread(scan_lines(spark, input_paths)), scan_stopwords(spark, stopword_path)
     counts = materialize(count_table(parse_reviews(lines), stopwords))
     lists = supersede(counts, select(counts_of_table(counts), k))
-    with new_folder(spark, manifest_path) as folder:
-        file_manifest(lines, lists, stopwords).write.parquet(folder)
+    with manifests.publish(run) as folder:
+        file_manifest(lines, lists, stopwords).write.parquet(f"{folder}/files")
         write_report(lists, output_path)
     release(lists)
-    return spark.read.parquet(manifest_path)
+    return manifests.read("files", run)

@@ -14,6 +14,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_HIDDEN = re.compile(r"\..*|_[^=]*")
 _WORK_FOLDERS = ("_temporary", "_spark_metadata", ".spark-staging", "_draft-")
 
 
@@ -49,18 +50,18 @@ def hidden_subfolders(spark: SparkSession, path: str) -> list[str]:
 
     The folders in which writers keep unfinished output are left out.
     """
-    system, found, level, depth = hadoop_path(spark, path)[0], [], path.rstrip("/"), 1
-
-    def matches(pattern: str) -> list:
-        return system.globStatus(hadoop_path(spark, pattern)[1]) or []
-
-    while matches(f"{level}/*"):
-        for status in matches(f"{level}/[_.]*"):
-            folder = status.getPath().toString()
-            is_unfinished = any(n.startswith(_WORK_FOLDERS) for n in folder.split("/")[-depth:])
-            if status.isDirectory() and not is_unfinished:
-                found.append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder))
-        level, depth = f"{level}/*", depth + 1
+    system, pattern = hadoop_path(spark, path)
+
+    def folders(statuses) -> list:
+        return [status.getPath() for status in statuses or [] if status.isDirectory()]
+
+    unvisited, found = folders(system.globStatus(pattern)), []
+    while unvisited:
+        for folder in folders(system.listStatus(unvisited.pop())):
+            if not folder.getName().startswith(_WORK_FOLDERS):
+                unvisited.append(folder)
+                if _HIDDEN.fullmatch(folder.getName()):
+                    found.append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder.toString()))
     return found
 
 

@@ -120,7 +120,7 @@ def test_every_job_reads_subfolders(spark, paths, tmp_path, monkeypatch):
 
 
 def test_several_inputs_with_folders_of_any_name(spark, paths, tmp_path):
-    _lay_out(tmp_path, ["a", "a/_old [1]", "b/.more/_still", "c,d/x"])
+    _lay_out(tmp_path, ["a", "a/_old [1]", "b/.more/_still", "c,d/_at=10:00"])
     _lay_out(tmp_path, ["a/_temporary/0/_task"])
     inputs = f"{tmp_path}/{{a,b}},{tmp_path}/c?d"
     assert review_files.scan_lines(spark, inputs).count() == 9
