@@ -1,7 +1,8 @@
 """All jobs, by the names under which the command line offers them."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -68,11 +69,11 @@ def _is_table_job(function: Callable) -> bool:
     return takes_folder and signature.return_annotation is DataFrame
 
 
-def table_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``MODULES`` that turn ``(spark, data_dir, ...)`` into a DataFrame."""
+def table_jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``modules`` that turn ``(spark, data_dir, ...)`` into a DataFrame."""
     return {
         name: member
-        for module in MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
         if not name.startswith("_") and _is_table_job(member)

@@ -32,7 +32,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(option if NoneType in kinds else parameter.name, **shape)
 
 
-def _add_jobs(commands, jobs: dict[str, Callable]) -> None:
+def add_jobs(commands, jobs: dict[str, Callable]) -> None:
     for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         parser = commands.add_parser(
@@ -55,15 +55,15 @@ def build_parser() -> argparse.ArgumentParser:
         "termsieve", description="Find the terms that tell the categories of a corpus apart."
     )
     commands = parser.add_subparsers(required=True, metavar="command")
-    _add_jobs(commands, path_jobs())
-    run = commands.add_parser("run", help="Run one of the jobs on a folder of Parquet tables.")
-    _add_jobs(run.add_subparsers(required=True, metavar="job"), table_jobs())
+    add_jobs(commands, path_jobs())
+    jobs = commands.add_parser("run", help="Run one of the jobs on a folder of Parquet tables.")
+    add_jobs(jobs.add_subparsers(required=True, metavar="job"), table_jobs())
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def run(command: argparse.Namespace) -> None:
     """Run one command. A result that is not saved is shown, as far as its first rows go."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(command)
     job, save = arguments.pop("job"), arguments.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("termsieve").setLevel(logging.INFO)
@@ -76,3 +76,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(save)
     else:
         result.show(truncate=100)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    run(build_parser().parse_args(argv))
