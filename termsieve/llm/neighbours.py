@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from termsieve.llm.batches import as_lists, from_lists, owners, places, run_starts
 from termsieve.llm.edges import LISTS, Edges, bar, block_of, followed, merge, reverse
+from termsieve.operators.ranking import top_k
 from termsieve.sources.scratch import materialize, release, supersede
 
 BLOCK_VALUES = 20_000_000
@@ -245,3 +246,31 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, beam: int = 1
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(f"rank <= {k}")
     )
+
+
+def measure_recall(
+    rows: DataFrame, queries: DataFrame, found: DataFrame, k: int = 20, sample: int = 200
+) -> float:
+    """The share of the true ``k`` nearest ``rows`` that :func:`search` has ``found``.
+
+    At most ``sample`` of the queries are compared with all rows, in blocks. A row that ties with a
+    true neighbour counts as one. If there is nothing to find, the share is 1.
+    """
+    asked = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(sample).distinct().toArrow()
+    dimension = int(np.diff(from_lists(asked["vector"])[0]).max(initial=1))
+    ids, matrix = asked["vec_id"].to_numpy(), _matrix(asked["vector"], dimension).astype(float)
+
+    def best_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = matrix @ _matrix(batch["vector"], dimension).T
+            scores[ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
+            best = np.sort(scores, axis=1)[:, -k:]
+            yield pa.record_batch({"query_id": ids.repeat(best.shape[1]), "exact": best.ravel()})
+
+    candidates = _usable(rows).withColumn("vector", F.slice("vector", 1, dimension))
+    best = candidates.mapInArrow(best_of, "query_id bigint, exact double")
+    best = top_k(best.where(F.col("exact") > -math.inf), ["query_id"], [F.desc("exact")], k, "rank")
+    bars = best.groupBy("query_id").agg(F.expr("min(exact) AS bar"), F.expr("count(*) AS wanted"))
+    hits = bars.join(found, "query_id", "left").groupBy("query_id", "wanted")
+    hits = hits.agg(F.expr("count_if(score >= bar - 1e-12 * abs(bar)) AS hits"))
+    return hits.selectExpr("nvl(sum(least(hits, wanted)) / sum(wanted), 1)").first()[0]

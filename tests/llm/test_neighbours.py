@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from termsieve.llm import edges, neighbours
-from termsieve.llm.neighbours import build_index, search
+from termsieve.llm.neighbours import build_index, measure_recall, search
 from termsieve.llm.queries import nearest_embeddings
 from tests.compare import assert_rows
 from tests.llm.texts import table
@@ -59,7 +59,15 @@ def test_odd_vectors_ties_and_too_few_candidates(spark, as_if_large):
     assert_rows(search(build_index(rows), rows), _nearest(good, good, 20))
 
 
+def test_recall_is_measured_against_all_rows(spark):
+    points = list(enumerate(np.random.default_rng(3).normal(size=(200, 5)).tolist()))
+    rows, columns = table(spark, points, COLUMNS), "query_id long, rank int, id long, score double"
+    found = spark.createDataFrame(_nearest(points, points, 11), columns).where("rank != 3")
+    assert measure_recall(rows, rows, found, k=10, sample=50) == pytest.approx(0.9)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_nothing_to_find(spark, rows):
     rows = table(spark, rows, COLUMNS)
-    assert search(build_index(rows), rows).collect() == []
+    found = search(build_index(rows), rows)
+    assert found.collect() == [] and measure_recall(rows, rows, found) == 1
