@@ -67,7 +67,11 @@ class RankQueue:
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """The token ids of one pre-token. ``queue`` is empty before and after."""
+    """The token ids of one pre-token. ``queue`` is empty before and after.
+
+    A part is named by its first byte. ``pending`` has the rank of its merge with the next part;
+    an entry of the queue that no longer agrees with that is stale, and is skipped.
+    """
     if piece in ranks:
         return [ranks[piece]]
     size, rank_of, push = len(piece), ranks.get, queue.push

@@ -79,7 +79,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
         return "", tag in FURNITURE_TAGS
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = re.findall(r"[a-z]+", _DESCRIBES_PAGE.sub("", names))
+    words = [] if tag in HEADINGS else re.findall(r"[a-z]+", _DESCRIBES_PAGE.sub("", names))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     furniture = hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
     return re.sub(r"\d+", "", "".join(names.split()[:1])), furniture

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.llm.dom import HEADINGS, Node, parse_blocks
+from termsieve.operators.joins import join_skewed
 from termsieve.sources.scratch import materialize
 
 CONSTANT_SHARE = 0.8
@@ -176,7 +177,8 @@ def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
     pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
     pages = pages.withColumn("host", F.regexp_extract(F.lower(F.nvl("url", F.lit(""))), _HOST, 1))
     sizes = pages.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups"))
-    pages = pages.join(materialize(sizes.where("groups > 1")), "host", "left")
+    large = materialize(sizes.where("groups > 1"))
+    pages = join_skewed(pages, large, ["host"], "groups", "page_id")
     draw = F.xxhash64("page_id", "url", "html")
     group = F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, F.nvl("groups", F.lit(1))))
 

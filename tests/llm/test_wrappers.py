@@ -48,6 +48,7 @@ def test_the_template_is_learnt_from_the_pages_of_a_host(spark, as_if_large):
         ("<P><b>un<i>closed<br>\n tags<p>next&nbsp; one</div>", "unclosed tags\n\nnext one"),
         ("<title>t</title><script>'</p>'</script><!-- <p>no --><p title='a>b'>yes<a", "yes"),
         ("<nav>menu</nav><div class='top ad'>buy</div><p>text</p><footer>end", "text"),
+        ("<h1 class=page-header>A</h1><h2 id=related-work>B</h2><p>c", "A\n\nB\n\nc"),
         ("<form><h1>Title</h1><p>text<button>Send</button></form>", "Title\n\ntext"),
         (
             "<div class=has-sidebar><article><header><h1>T</h1>by X</header>a<ul><li>b<li>c</ul>d"
