@@ -131,8 +131,10 @@ def _in_hash_order(totals: pa.Table) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *parts])
 
 
-def _one_per_task(rows: DataFrame, node: str, nodes: int) -> GroupedData:
-    return rows.repartitionById(nodes, node).groupBy(node)
+def _dealt_evenly(rows: DataFrame, node: str, nodes: int) -> GroupedData:
+    """Group by a node number, with as many groups in each task; hashing would pile them up."""
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), FAN_OUT)
+    return rows.repartitionById(min(nodes, tasks), node).groupBy(node)
 
 
 def _totals(partial: DataFrame, level: int, levels: int, fan: int) -> DataFrame:
@@ -149,11 +151,11 @@ def _totals(partial: DataFrame, level: int, levels: int, fan: int) -> DataFrame:
     def join(rows: pa.Table, totals: pa.Table) -> pa.Table:
         return _CountTable(rows).join(_in_hash_order(totals))
 
-    ranges = _one_per_task(partial, "target", fan**levels)
+    ranges = _dealt_evenly(partial, "target", fan**levels)
     if level == levels:
         return ranges.applyInArrow(add_up_and_join, _TOTAL)
     finer = _totals(ranges.applyInArrow(add_up, _PARTIAL), level + 1, levels, fan)
-    return ranges.cogroup(_one_per_task(finer, "receiver", fan**levels)).applyInArrow(join, _TOTAL)
+    return ranges.cogroup(_dealt_evenly(finer, "receiver", fan**levels)).applyInArrow(join, _TOTAL)
 
 
 def join_corpus_counts(
@@ -167,7 +169,8 @@ def join_corpus_counts(
     """The ``columns`` that ``summarize`` makes of each block, its n-grams and their counts.
 
     Blocks follow from ids and contents, not from the order of rows, so a task that runs again
-    after a failure explodes the same n-grams. The texts are shuffled once, compressed.
+    after a failure explodes the same n-grams. The texts are shuffled once, compressed. Copies of
+    a text are spread over the blocks by their ids.
     """
     docs = docs.withColumn("size", F.expr("nvl(octet_length(text), 0)"))
     size = docs.agg(F.sum(F.col("size") + ROW_BYTES)).first()[0]
@@ -190,7 +193,7 @@ def join_corpus_counts(
 
     blocks = docs.withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id, text), {n_blocks}))"))
     blocks = blocks.withColumn("zipped", F.arrow_udf(_compress, "binary")("text")).drop("text")
-    blocks = _one_per_task(blocks, "block", fan**levels)
+    blocks = _dealt_evenly(blocks, "block", fan**levels)
     totals = _totals(blocks.applyInArrow(count, _PARTIAL), 1, levels, fan)
-    totals = _one_per_task(totals, "receiver", fan**levels)
+    totals = _dealt_evenly(totals, "receiver", fan**levels)
     return blocks.cogroup(totals).applyInArrow(join, columns)

@@ -131,7 +131,7 @@ class _Builder:
 def _tidy(node: Node, in_article: bool) -> None:
     """Remove empty blocks and furniture, and make a leaf of a block that holds only text.
 
-    What holds the whole article, as a form round the page may, is no furniture. Of an article's
+    What holds the whole article, as a page-wide form may, is no furniture. Of an article's
     own header, the headings stay.
     """
     kept = []

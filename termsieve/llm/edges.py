@@ -71,7 +71,7 @@ def followed(lists: DataFrame) -> DataFrame:
 
 
 def reverse(lists: DataFrame, k: int) -> DataFrame:
-    """The edges turned round, cut to the best ``k`` per node within each batch."""
+    """The reversed edges, cut to the best ``k`` per node within each batch."""
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for edges in map(Edges.of, batches):

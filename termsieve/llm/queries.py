@@ -47,7 +47,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, with a third of the labels held out to judge the scores by."""
+    """Each document's quality, with a third of the labels held out to test the scores on."""
     docs = read_table(spark, data_dir, "documents")
     scores = score_quality(docs, quality_labels(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")

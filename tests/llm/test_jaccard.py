@@ -31,7 +31,7 @@ def _classes(rows):
 
 
 def _families(seed):
-    """Chains of edits round the threshold, with shared boilerplate and shuffled ids."""
+    """Chains of edits near the threshold, with shared boilerplate and shuffled ids."""
     draw, texts = random.Random(seed), [*ODD_TEXTS, "ONE", "a b", "A\tb", "a b c d e", "É", "é"]
     boilerplate = words(draw, 12)
     for _ in range(14):

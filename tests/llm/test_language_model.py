@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from termsieve.llm import language_model
+from termsieve.llm import corpus_counts, language_model
 from termsieve.llm.language_model import score_documents
 from termsieve.llm.queries import backoff_scores
 from tests.compare import assert_rows
@@ -55,7 +55,8 @@ def test_scores_leave_each_document_out(spark):
     assert_rows(score_documents(documents(spark, _rows())), _scores(_rows()))
 
 
-def test_several_levels_of_counts_and_a_training_subset(spark):
+def test_several_levels_of_counts_and_a_training_subset(spark, monkeypatch):
+    monkeypatch.setattr(corpus_counts, "FAN_OUT", 3)
     docs, even = documents(spark, _rows()), F.col("doc_id") % 2 == 0
     result = score_documents(docs, order=4, train=even, block_bytes=12_000, fan_out=3)
     assert_rows(result, _scores(_rows(), 4, lambda doc_id: doc_id is not None and doc_id % 2 == 0))
