@@ -29,11 +29,11 @@ def _reassign(entries: Entries, squares: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def k_means(
-    vectors: DataFrame, size: int, k: int, seed: int = 0, unsettled: float = 0.01
+    vectors: DataFrame, size: int, k: int, seed: int = 0, unsettled: float = 0.02
 ) -> DataFrame:
     """``(review_id, category, cluster_id)`` for stored non-empty vectors over ``size`` terms.
 
-    The first clusters lie round random directions. A clustering is returned only once it has been
+    The first clusters lie along random directions. A clustering is returned only once it has been
     measured that at most the share ``unsettled`` of the vectors is nearer to another mean.
     """
     table, weights = random_rows(vectors, size, 2 * k, seed), size * 2 * k

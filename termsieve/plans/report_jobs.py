@@ -34,7 +34,8 @@ def _count_files(spark: SparkSession, input_path: str, stopword_path: str | None
     return count_table(scan_reviews(spark, input_path), scan_stopwords(spark, stopword_path))
 
 
-def _deliver_report(counts: Counts, output_path: str, k: int) -> DataFrame:
+def deliver_report(counts: Counts, output_path: str, k: int) -> DataFrame:
+    """Select from the counts, write the report, and return its ``(line_no, line)``."""
     lists = materialize(select(counts, k))
     write_report(lists, output_path)
     release(lists)
@@ -56,7 +57,7 @@ def chi_square_report(
     """
     check_output_file(spark, output_path, input_path, stopword_path)
     table = materialize(_count_files(spark, input_path, stopword_path))
-    report = _deliver_report(counts_of_table(table), output_path, k)
+    report = deliver_report(counts_of_table(table), output_path, k)
     release(table)
     return report
 
@@ -93,4 +94,4 @@ def report_from_counts(
     """Write the report from count files and their totals file, and return its lines."""
     check_output_file(spark, output_path, counts_path, totals_path)
     totals = scan_totals(spark, totals_path, counts_path)
-    return _deliver_report(counts_of_table(scan_counts(spark, counts_path), totals), output_path, k)
+    return deliver_report(counts_of_table(scan_counts(spark, counts_path), totals), output_path, k)

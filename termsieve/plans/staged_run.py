@@ -6,9 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termsieve.operators.counting import counts_of_table
 from termsieve.operators.selection import LIST_LENGTH
-from termsieve.plans.report_jobs import corpus_size, count_corpus, report_from_counts
-from termsieve.sources.count_files import scan_sizes, write_totals
+from termsieve.plans.report_jobs import corpus_size, count_corpus, deliver_report
+from termsieve.sources.count_files import scan_counts, scan_sizes, scan_totals, write_totals
 from termsieve.sources.files import check_output_file, exists
 
 log = logging.getLogger(__name__)
@@ -46,11 +47,12 @@ def staged_report_run(
     if not exists(spark, counts_path):
         log.info("counting %s", input_path)
         count_corpus(spark, input_path, stopword_path, counts_path)
-    sizes = scan_sizes(spark, counts_path)
     if not exists(spark, totals_path):
         log.info("extracting the totals")
-        write_totals(sizes, totals_path)
-    size = corpus_size(sizes)
+        write_totals(scan_sizes(spark, counts_path), totals_path)
+    totals = scan_totals(spark, totals_path, counts_path)
+    size = corpus_size(totals)
     log.info("scoring %d documents in %d categories", *size)
-    report = report_from_counts(spark, counts_path, totals_path, output_path, k)
+    counts = counts_of_table(scan_counts(spark, counts_path), totals)
+    report = deliver_report(counts, output_path, k)
     return report.selectExpr("*", f"{size.n}L AS n", f"{size.n_categories}L AS n_categories")

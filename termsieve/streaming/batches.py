@@ -78,7 +78,7 @@ def start_on_first_deliveries(
     """Like :func:`start_versioned`, with each ``review_id`` once, however late it comes again.
 
     The state counts the deliveries of each id. Tasks add up their own first, so a flood of one
-    review does not skew it, and the texts go round it. A review is new if all its deliveries so
+    review does not skew it, and the texts bypass it. A review is new if all its deliveries so
     far are in the batch.
     """
 
