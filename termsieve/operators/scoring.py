@@ -10,6 +10,7 @@ from termsieve.operators.counting import Counts, count_by_term
 from termsieve.operators.joins import join_skewed
 from termsieve.sources.scratch import materialize
 
+_CATEGORY_SALTS = 32
 _WIDE_EXCESS = "CAST(a AS decimal(18)) * n - CAST(f_t AS decimal(18)) * n_c"
 
 # SQL for -1, 0 or 1 as ``a`` is below, at or above its expected count. Decimals are slow, and
@@ -27,9 +28,12 @@ def attach_category_size(
 ) -> DataFrame:
     """Add ``n_c`` and ``n`` to each pair. Pairs of a category without a size drop out.
 
-    Whether or not Spark broadcasts the sizes, a large category's pairs never meet in one task.
+    The join is salted by the term, so a large category's pairs do not meet in one task even where
+    Spark does not broadcast the sizes. It is for labels that do not grow with the corpus.
     """
-    return join_skewed(pairs, sizes, [*within, "category"], "n_c", "term").where("n_c IS NOT NULL")
+    salted = pairs.selectExpr("*", f"pmod(hash(term), {_CATEGORY_SALTS}) AS salt")
+    repeated = sizes.selectExpr("*", f"explode(sequence(0, {_CATEGORY_SALTS - 1})) AS salt")
+    return salted.join(repeated, [*within, "category", "salt"]).drop("salt")
 
 
 def attach_margins(counts: Counts, many_labels: bool = False) -> DataFrame:
@@ -44,7 +48,8 @@ def attach_margins(counts: Counts, many_labels: bool = False) -> DataFrame:
     counts = counts.materialized()
     vocabulary = materialize(count_by_term(counts.pairs, within))
     pairs = join_skewed(counts.pairs, vocabulary, [*within, "term"], "n_categories", "category")
-    return attach_category_size(pairs, counts.sizes, within).drop("n_categories")
+    pairs = join_skewed(pairs, counts.sizes, [*within, "category"], "n_c", "term")
+    return pairs.drop("n_categories")
 
 
 def filter_degenerate(margins: DataFrame) -> DataFrame:
