@@ -10,7 +10,6 @@ import base64
 import struct
 from collections.abc import Callable, Iterator
 from contextlib import closing
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -26,8 +25,9 @@ from termsieve.sources.files import hadoop_path
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_RANKS_BYTES = 32 << 20
 LEAF_BITS = 256
-CACHED_PIECES = 1 << 19
-CACHED_PIECE_LENGTH = 64
+CACHED_PIECES = 1 << 18
+CACHED_PIECE_LENGTH = 32
+MISSES_PER_CACHE = 8 * CACHED_PIECES
 
 
 class RankQueue:
@@ -115,25 +115,31 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return ranks
 
 
-def text_encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[str], bytes]:
-    """A function from a text to its packed ids, which remembers the commoner short pre-tokens."""
-    queue, split = RankQueue(max(ranks.values()) + 1), regex.compile(pattern).findall
+class _PackedIds(dict):
+    """The packed ids of any pre-token, of which a bounded number are remembered.
+
+    Those seen first are mostly the common ones. Now and then all are forgotten, so that the
+    memory follows a corpus that changes.
+    """
 
-    def encode_piece(piece: str) -> bytes:
-        ids = merge_piece(piece.encode(), ranks, queue)
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.queue, self.misses = ranks, RankQueue(max(ranks.values()) + 1), 0
 
-    remembered = lru_cache(CACHED_PIECES)(encode_piece)
+    def __missing__(self, piece: str) -> bytes:
+        ids = merge_piece(piece.encode(), self.ranks, self.queue)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        self.misses += 1
+        if self.misses % MISSES_PER_CACHE == 0:
+            self.clear()
+        if len(self) < CACHED_PIECES and len(piece) <= CACHED_PIECE_LENGTH:
+            self[piece] = packed
+        return packed
 
-    def encode_text(text: str) -> bytes:
-        return b"".join(
-            [
-                remembered(piece) if len(piece) <= CACHED_PIECE_LENGTH else encode_piece(piece)
-                for piece in split(text, concurrent=False)
-            ]
-        )
 
-    return encode_text
+def text_encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[str], bytes]:
+    """A function from a text to its packed ids."""
+    ids_of, split = _PackedIds(ranks).__getitem__, regex.compile(pattern).findall
+    return lambda text: b"".join(map(ids_of, split(text, concurrent=False)))
 
 
 def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.BinaryArray]:
