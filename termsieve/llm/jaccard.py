@@ -8,8 +8,9 @@ frequencies into classes and in how they shuffle a class.
 
 A document's set holds its distinct runs of ``n`` words, with A-Z lowered. With fewer words it
 holds the whole sequence; without words, or with a null text, it is empty and linked with nothing.
-A row with a null id is linked with nothing either. Rows that repeat an id are one document as far
-as links go. Shingles are compared by 64-bit hashes and whole sets by 128-bit fingerprints.
+A row with a null id is linked with nothing either. Repeated rows are copies, and all are returned;
+different texts need different ids. Shingles are compared by 64-bit hashes, and whole sets by
+128-bit fingerprints.
 """
 
 from fractions import Fraction
@@ -24,6 +25,7 @@ from termsieve.llm.batches import as_lists, bounds_of, id_and_text, owners, plac
 from termsieve.llm.corpus_counts import Ngrams, join_corpus_counts
 from termsieve.llm.words import equal_within, mix, ngrams_ending, split_words
 from termsieve.operators.components import connected_components
+from termsieve.operators.joins import join_skewed
 from termsieve.sources.scratch import materialize, release
 
 SLICE_ROWS = 256
@@ -113,13 +115,14 @@ class _PrefixIndex:
             F.min("doc_id").alias("original"), F.count("*").alias("n_copies")
         )
         loners = self.sets.where(~linkable).select("doc_id", "n_shingles", "doc_id")
-        members = rows.join(copies, ["high", "low"]).select("doc_id", "n_shingles", "original")
-        self.members = materialize(members.union(loners))
+        copies = materialize(copies)
+        members = join_skewed(rows, copies, ["high", "low"], "n_copies", "doc_id")
+        self.members = materialize(members.select("doc_id", "n_shingles", "original").union(loners))
         hopeful = rows.where("size(shared) > 0")
         self.distinct = materialize(
             hopeful.join(copies.withColumnRenamed("original", "doc_id"), ["high", "low", "doc_id"])
         )
-        release(self.sets)
+        release(self.sets, copies)
         self.postings = materialize(self._shared_postings())
 
     def _shared_postings(self) -> DataFrame:
