@@ -18,7 +18,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.llm.batches import as_lists, bounds_of, id_and_text, owners, places, portions
@@ -33,6 +33,7 @@ SLICE_ROWS = 256
 _SETS = """doc_id bigint, n_shingles bigint, high bigint, low bigint, commonness double,
     shared array<bigint>, prefixes array<struct<ordering: int, at: int, rest: int, docs: bigint>>"""
 _BUCKET = ["ordering", "token"]
+_SLICE = [*_BUCKET, "slice"]
 
 
 def shingle_sets(block: pa.Table, n: int) -> Ngrams:
@@ -93,6 +94,16 @@ def _describe_sets(
     return [ids, sizes, high, low, commonness, tokens, entries]
 
 
+def _own_slice(size: str) -> Column:
+    """The slice that a posting falls in, if its bucket has up to ``size`` postings."""
+    return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / SLICE_ROWS)).alias("slice")
+
+
+def _every_slice(size: str) -> Column:
+    """A row for each slice of a bucket of up to ``size`` postings."""
+    return F.explode(F.sequence(F.lit(0), F.ceil(F.col(size) / SLICE_ROWS) - 1)).alias("slice")
+
+
 class _PrefixIndex:
     """The distinct sets of a corpus, and the buckets of those that share a prefix token."""
 
@@ -129,7 +140,8 @@ class _PrefixIndex:
         """A row for each prefix token of a set that some other set could be linked through.
 
         If a token is the first that two sets share, only the ``rest`` from there on can overlap.
-        That bounds the size of the partner by the posting's ``reach``.
+        That bounds the size of the partner by the posting's ``reach``. A bucket has at most the
+        ``docs`` that hold its token, so that number says over how many slices to spread it.
         """
         above, below = self.threshold.as_integer_ratio()
         entries = self.distinct.select("*", F.inline("prefixes")).where("docs > n_copies")
@@ -139,16 +151,20 @@ class _PrefixIndex:
             "doc_id",
             "n_shingles",
             "commonness",
+            "docs",
             f"rest * {above + below}L DIV {above} - n_shingles AS reach",
         )
         buckets = postings.groupBy(*_BUCKET).agg(
             F.count("*").alias("members"),
+            F.max("docs").alias("docs"),
             F.min("n_shingles").alias("smallest"),
             F.max("reach").alias("widest"),
             F.max(F.struct("commonness", "doc_id"))["doc_id"].alias("centre"),
         )
+        buckets = buckets.where("members > 1").select("*", _every_slice("docs"))
         return (
-            postings.join(buckets.where("members > 1"), _BUCKET)
+            postings.select("*", _own_slice("docs"))
+            .join(buckets, _SLICE)
             .where("reach >= smallest AND n_shingles <= widest")
             .select(*_BUCKET, "doc_id", "n_shingles", "reach", "members", "centre")
         )
@@ -181,20 +197,18 @@ class _PrefixIndex:
         postings = self.postings.join(groups.toDF("doc_id", "root"), "doc_id", "left")
         postings = postings.withColumn("root", F.coalesce("root", "doc_id"))
         mixed = (
-            postings.groupBy(*_BUCKET, "root")
+            postings.groupBy(*_BUCKET, "members", "root")
             .count()
-            .groupBy(*_BUCKET)
+            .groupBy(*_BUCKET, "members")
             .agg(F.count("*").alias("n_groups"), F.expr("max((count, root)).root AS largest"))
             .where("n_groups > 1")
+            .select(*_BUCKET, "largest", _every_slice("members"))
         )
-        postings = postings.join(mixed, _BUCKET)
-        slices = F.ceil(F.col("members") / SLICE_ROWS)
-        probed = postings.withColumn("slice", F.pmod(F.xxhash64("doc_id"), slices))
-        probes = postings.where("root != largest")
-        probes = probes.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        probed = postings.select("*", _own_slice("members")).join(mixed, _SLICE)
+        probes = probed.where("root != largest").drop("slice").select("*", _every_slice("members"))
         return self._verify(
             probes.alias("x")
-            .join(probed.alias("y"), [*_BUCKET, "slice"])
+            .join(probed.alias("y"), _SLICE)
             .where("y.root = y.largest OR x.root < y.root")
             .where("x.n_shingles <= y.reach AND y.n_shingles <= x.reach")
             .selectExpr("ordering", "x.doc_id AS a", "y.doc_id AS b")
