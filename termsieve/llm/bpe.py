@@ -7,6 +7,7 @@ bytes takes about a million steps, not their square.
 """
 
 import base64
+import re
 import struct
 from collections.abc import Callable, Iterator
 from contextlib import closing
@@ -23,6 +24,13 @@ from termsieve.sources.files import hadoop_path
 
 # The GPT-2 split: contractions, letters, figures, other symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and figures that Unicode gained after version 16, by whose classes tiktoken splits.
+NEWER_CHARACTERS = """0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2
+    A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9
+    11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
+    1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF
+    2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
 MAX_RANKS_BYTES = 32 << 20
 LEAF_BITS = 256
 CACHED_PIECES = 1 << 18
@@ -136,10 +144,26 @@ class _PackedIds(dict):
         return packed
 
 
+def text_splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function from a text to its pre-tokens, for which ``NEWER_CHARACTERS`` are unassigned."""
+    pre_token = regex.compile(pattern)
+    ranges = re.sub(r"(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS)
+    # One range rules out most characters much faster than the whole list does.
+    newer = re.compile(f"[{ranges[0]}-{ranges[-1]}](?<=[{ranges}])")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or not newer.search(text):
+            return pre_token.findall(text, concurrent=False)
+        masked = newer.sub("\uffff", text)
+        return [text[match.start() : match.end()] for match in pre_token.finditer(masked)]
+
+    return split
+
+
 def text_encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[str], bytes]:
     """A function from a text to its packed ids."""
-    ids_of, split = _PackedIds(ranks).__getitem__, regex.compile(pattern).findall
-    return lambda text: b"".join(map(ids_of, split(text, concurrent=False)))
+    ids_of, split = _PackedIds(ranks).__getitem__, text_splitter(pattern)
+    return lambda text: b"".join(map(ids_of, split(text)))
 
 
 def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.BinaryArray]:

@@ -58,6 +58,18 @@ def test_odd_texts_encode_like_tiktoken_and_decode_again(spark, ranks, encode, p
     assert_rows(decoded, [(doc_id, (text or "").encode()) for doc_id, text in rows])
 
 
+def test_every_character_has_the_class_that_tiktoken_gives_it():
+    """With these ranks, a character merges with the letter, figure or symbol of its own class."""
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, start=256)}
+    known = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    expected = tiktoken.Encoding("expected", **known).encode_ordinary
+    encode = bpe.text_encoder(ranks, bpe.SPLIT_PATTERN)
+    for page in [*range(0, 0xD800, 256), *range(0xE000, 0x40000, 256)]:
+        text = "".join(f"a{c}\n1{c}\n!{c}\n" for c in map(chr, range(page, page + 256)))
+        assert list(memoryview(encode(text)).cast("I")) == expected(text), f"from U+{page:04X}"
+
+
 def test_digests_of_the_sample_documents(spark, small_dir, encode):
     expected = []
     for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect():
