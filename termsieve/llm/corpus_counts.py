@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termsieve.llm.batches import ROW_BYTES, arrow_schema, bounds_of, run_starts
+from termsieve.sources.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
 FAN_OUT = 512
@@ -158,6 +159,26 @@ def _totals(partial: DataFrame, level: int, levels: int, fan: int) -> DataFrame:
     return ranges.cogroup(_dealt_evenly(finer, "receiver", fan**levels)).applyInArrow(join, _TOTAL)
 
 
+def _with_draws(docs: DataFrame, flood_bytes: int) -> tuple[DataFrame, int]:
+    """The rows, each with a ``draw`` that is the same whenever it is read, and their bytes.
+
+    A draw is a hash of id and text. Where the repeats of one id exceed ``flood_bytes``, they may
+    all be equal, so those rows are numbered instead, and stored with their numbers.
+    """
+    size = F.col("size") + ROW_BYTES
+    by_id = docs.groupBy("doc_id").agg(
+        F.sum(size).alias("bytes"), (F.sum(size) - F.max(size) > flood_bytes).alias("floods")
+    )
+    total, any_floods = by_id.selectExpr("nvl(sum(bytes), 0)", "any(floods)").first()
+    drawn = docs.withColumn("draw", F.xxhash64("doc_id", "text"))
+    if not any_floods:
+        return drawn, total
+    floods = materialize(by_id.where("floods").selectExpr("doc_id AS flood"))
+    in_flood, number = F.expr("doc_id <=> flood"), F.xxhash64(F.monotonically_increasing_id())
+    numbered = materialize(docs.join(floods, in_flood, "semi").withColumn("draw", number))
+    return drawn.join(floods, in_flood, "anti").union(numbered), total
+
+
 def join_corpus_counts(
     docs: DataFrame,
     explode: Callable[[pa.Table], Ngrams],
@@ -168,14 +189,14 @@ def join_corpus_counts(
 ) -> DataFrame:
     """The ``columns`` that ``summarize`` makes of each block, its n-grams and their counts.
 
-    Blocks follow from ids and contents, not from the order of rows, so a task that runs again
-    after a failure explodes the same n-grams. The texts are shuffled once, compressed. Copies of
-    a text are spread over the blocks by their ids.
+    A row's block does not depend on the order of rows, so a task that runs again after a failure
+    explodes the same n-grams. The texts are shuffled once, compressed. Many copies of a text are
+    spread over the blocks, even if they share an id.
     """
     docs = docs.withColumn("size", F.expr("nvl(octet_length(text), 0)"))
-    size = docs.agg(F.sum(F.col("size") + ROW_BYTES)).first()[0]
+    docs, size = _with_draws(docs, flood_bytes=block_bytes // 8)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil((size or 0) / block_bytes), cores)
+    n_blocks = max(math.ceil(size / block_bytes), cores)
     levels = max(math.ceil(math.log(n_blocks, fan_out)), 1)
     fan = next(fan for fan in range(1, fan_out + 2) if fan**levels >= n_blocks)
     schema = arrow_schema(columns)
@@ -191,7 +212,7 @@ def join_corpus_counts(
         del hashes, totals
         return pa.table(summarize(block, ngrams, counts), schema=schema)
 
-    blocks = docs.withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id, text), {n_blocks}))"))
+    blocks = docs.withColumn("block", F.expr(f"int(pmod(draw, {n_blocks}))")).drop("draw")
     blocks = blocks.withColumn("zipped", F.arrow_udf(_compress, "binary")("text")).drop("text")
     blocks = _dealt_evenly(blocks, "block", fan**levels)
     totals = _totals(blocks.applyInArrow(count, _PARTIAL), 1, levels, fan)

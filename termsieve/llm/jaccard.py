@@ -118,21 +118,21 @@ class _PrefixIndex:
                 lambda block: shingle_sets(block, n),
                 lambda block, sets, df: _describe_sets(block["doc_id"], sets, *df, exact, orders),
                 _SETS,
-            )
+            ).withColumn("row", F.monotonically_increasing_id())
         )
         linkable = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
         rows = self.sets.where(linkable)
         copies = rows.groupBy("high", "low").agg(
-            F.min("doc_id").alias("original"), F.count("*").alias("n_copies")
+            F.min("doc_id").alias("original"),
+            F.count("*").alias("n_copies"),
+            F.expr("min_by(row, doc_id) FILTER (WHERE commonness > 0) AS described_in"),
         )
         loners = self.sets.where(~linkable).select("doc_id", "n_shingles", "doc_id")
         copies = materialize(copies)
-        members = join_skewed(rows, copies, ["high", "low"], "n_copies", "doc_id")
+        members = join_skewed(rows, copies, ["high", "low"], "n_copies", "row")
         self.members = materialize(members.select("doc_id", "n_shingles", "original").union(loners))
-        hopeful = rows.where("size(shared) > 0")
-        self.distinct = materialize(
-            hopeful.join(copies.withColumnRenamed("original", "doc_id"), ["high", "low", "doc_id"])
-        )
+        described = copies.selectExpr("described_in AS row", "n_copies")
+        self.distinct = materialize(rows.where("commonness > 0").join(described, "row"))
         release(self.sets, copies)
         self.postings = materialize(self._shared_postings())
 

@@ -1,11 +1,13 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
 
 from termsieve.llm import jaccard
+from termsieve.sources import scratch
 from tests.compare import assert_rows
 from tests.llm.texts import ODD_TEXTS, assert_columns_kept, documents, words
 
@@ -87,5 +89,33 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert sum(meetings) <= len(rows)
 
 
+def test_a_flood_of_one_row_is_spread_and_linked_once(spark, monkeypatch):
+    story, shingle_sets = " ".join(words(random.Random(4), 60)), jaccard.shingle_sets
+    rows = [(7, story)] * 3000 + [(None, story)] * 3000 + [(9, f"{story} more")]
+
+    def of_small_block(block, n):
+        if len(block) > 2000:
+            raise MemoryError(f"{len(block)} rows in one block")
+        return shingle_sets(block, n)
+
+    monkeypatch.setattr(jaccard, "shingle_sets", of_small_block)
+    links, members = jaccard.similar_pairs(documents(spark, rows))
+    assert_rows(links, [(7, 9, 56 / 57)])
+    assert_rows(members, [(doc_id, 56 + (doc_id == 9), doc_id) for doc_id, _ in rows])
+
+
+def test_no_join_gathers_a_whole_bucket(spark, as_if_large, monkeypatch):
+    keys, store = [], scratch.store
+
+    def noting_joins(table, path):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        keys.extend(re.findall(r"Join \[([^]]*token[^]]*)\]", plan))
+        return store(table, path)
+
+    monkeypatch.setattr(scratch, "store", noting_joins)
+    jaccard.similar_pairs(documents(spark, [(1, "a b c d e f")]))
+    assert keys and all("slice" in names for names in keys)
+
+
 def test_no_documents_have_no_classes(spark):
     assert jaccard.similarity_classes(documents(spark, [])).collect() == []
