@@ -29,6 +29,7 @@ STEP_VALUES = 1 << 18
 RANDOM_GROUP = 256
 PROPOSALS = 4
 ENTRY_NODES = 16
+BEAM, MAX_BEAM = 192, 6144
 
 
 @dataclass(frozen=True)
@@ -208,7 +209,7 @@ def _greedy_search(index: NeighbourIndex, queries: DataFrame, beam: int, front:
     return beams
 
 
-def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, beam: int = 192) -> DataFrame:
+def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, beam: int = BEAM) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for each query.
 
     ``queries`` has the columns of the indexed rows, and the same ones take no part. A query does
@@ -254,23 +255,54 @@ def measure_recall(
     """The share of the true ``k`` nearest ``rows`` that :func:`search` has ``found``.
 
     At most ``sample`` of the queries are compared with all rows, in blocks. A row that ties with a
-    true neighbour counts as one. If there is nothing to find, the share is 1.
+    true neighbour counts as one, and rows that share an id count once. If there is nothing to
+    find, the share is 1.
     """
     asked = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(sample).distinct().toArrow()
     dimension = int(np.diff(from_lists(asked["vector"])[0]).max(initial=1))
     ids, matrix = asked["vec_id"].to_numpy(), _matrix(asked["vector"], dimension).astype(float)
 
     def best_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (unsorted.sort_by("vec_id") for unsorted in batches):
+            others, firsts = np.unique(batch["vec_id"].to_numpy(), return_index=True)
             scores = matrix @ _matrix(batch["vector"], dimension).T
-            scores[ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
-            best = np.sort(scores, axis=1)[:, -k:]
-            yield pa.record_batch({"query_id": ids.repeat(best.shape[1]), "exact": best.ravel()})
+            scores = np.maximum.reduceat(scores, firsts, axis=1)
+            scores[ids[:, None] == others] = -np.inf
+            best = scores.argsort(axis=1)[:, -k:]
+            query, other = np.arange(len(ids)).repeat(best.shape[1]), best.ravel()
+            pairs = {"query_id": ids[query], "vec_id": others[other]}
+            yield pa.record_batch(pairs | {"exact": scores[query, other]})
 
     candidates = _usable(rows).withColumn("vector", F.slice("vector", 1, dimension))
-    best = candidates.mapInArrow(best_of, "query_id bigint, exact double")
+    best = candidates.mapInArrow(best_of, "query_id bigint, vec_id bigint, exact double")
+    best = best.groupBy("query_id", "vec_id").agg(F.max("exact").alias("exact"))
     best = top_k(best.where(F.col("exact") > -math.inf), ["query_id"], [F.desc("exact")], k, "rank")
     bars = best.groupBy("query_id").agg(F.expr("min(exact) AS bar"), F.expr("count(*) AS wanted"))
     hits = bars.join(found, "query_id", "left").groupBy("query_id", "wanted")
     hits = hits.agg(F.expr("count_if(score >= bar - 1e-12 * abs(bar)) AS hits"))
     return hits.selectExpr("nvl(sum(least(hits, wanted)) / sum(wanted), 1)").first()[0]
+
+
+def search_to_recall(
+    index: NeighbourIndex,
+    rows: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    recall: float = 0.92,
+    beam: int = BEAM,
+) -> DataFrame:
+    """The result of :func:`search`, with the beam doubled until ``recall`` is measured.
+
+    ``rows`` are those of the index. How wide a beam must be depends on their number and on how
+    they cluster. One that holds every node ends the search, as no wider one could find more. If
+    even ``MAX_BEAM`` falls short, the graph is too sparse, and an error says so.
+    """
+    n_nodes, beam = index.vectors.count(), max(beam, 2 * k)
+    while True:
+        found = materialize(search(index, queries, k, beam))
+        if beam >= n_nodes or (reached := measure_recall(rows, queries, found, k)) >= recall:
+            return found
+        release(found)
+        if beam >= MAX_BEAM:
+            raise RuntimeError(f"recall is only {reached:.2f}; the index needs a higher degree")
+        beam = min(2 * beam, MAX_BEAM)

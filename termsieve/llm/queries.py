@@ -11,7 +11,7 @@ from termsieve.llm.jaccard import similarity_classes
 from termsieve.llm.language_id import fit_language_model, predict_languages
 from termsieve.llm.language_model import score_documents
 from termsieve.llm.licenses import scan_licenses
-from termsieve.llm.neighbours import build_index, search
+from termsieve.llm.neighbours import build_index, search_to_recall
 from termsieve.llm.quality import score_quality
 from termsieve.llm.repeated_spans import cut_repeated_spans
 from termsieve.llm.wrappers import extract_main_text
@@ -94,9 +94,9 @@ def token_digests(
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 nearest of all embeddings for every twentieth one."""
+    """The 20 nearest of all embeddings for every twentieth one, with a measured recall."""
     rows = read_table(spark, data_dir, "embeddings")
-    return search(build_index(rows), rows.where("vec_id % 20 = 0"), k=20)
+    return search_to_recall(build_index(rows), rows, rows.where("vec_id % 20 = 0"), k=20)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from termsieve.llm import edges, neighbours
-from termsieve.llm.neighbours import build_index, measure_recall, search
+from termsieve.llm.neighbours import build_index, measure_recall, search, search_to_recall
 from termsieve.llm.queries import nearest_embeddings
 from tests.compare import assert_rows
 from tests.llm.texts import table
@@ -64,6 +64,21 @@ def test_recall_is_measured_against_all_rows(spark):
     rows, columns = table(spark, points, COLUMNS), "query_id long, rank int, id long, score double"
     found = spark.createDataFrame(_nearest(points, points, 11), columns).where("rank != 3")
     assert measure_recall(rows, rows, found, k=10, sample=50) == pytest.approx(0.9)
+    repeated = table(spark, sorted(points * 2) + points, COLUMNS)
+    assert measure_recall(repeated, repeated, found, k=10, sample=50) == pytest.approx(0.9)
+
+
+def test_the_beam_widens_until_the_recall_is_reached(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    points = list(enumerate(draw.normal(size=(600, 24)).tolist()))
+    asked = list(enumerate(draw.normal(size=(40, 24)).tolist(), start=-40))
+    rows, queries = table(spark, points, COLUMNS), table(spark, asked, COLUMNS)
+    index = build_index(rows, degree=10)
+    found = search_to_recall(index, rows, queries, k=5, recall=0.97, beam=10)
+    _assert_recall(found, _nearest(asked, points, 5))
+    monkeypatch.setattr(neighbours, "MAX_BEAM", 10)
+    with pytest.raises(RuntimeError, match="higher degree"):
+        search_to_recall(index, rows, queries, k=5, recall=0.97, beam=10)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
