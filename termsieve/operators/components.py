@@ -10,27 +10,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.sources.scratch import materialize, supersede
+from termsieve.operators.joins import join_skewed
+from termsieve.sources.scratch import materialize, release, supersede
 
 EDGES_PER_TASK = 200_000
 
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.expr("least(min(other), node) AS least"))
+    least, degree = F.expr("least(min(other), node) AS least"), F.expr("count(*) AS degree")
+    return materialize(edges.groupBy("node").agg(least, degree))
+
+
+def _moved(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """Each edge's ``other`` end, linked to the least neighbour of its ``node``.
+
+    The edges of a hub, which may be most of the graph, are spread over all tasks.
+    """
+    joined = join_skewed(edges, least, ["node"], "degree", "other")
+    return joined.where("other != least").selectExpr("other AS node", "least AS other")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link the larger neighbours of each node to its least one."""
+    """Supersede the edges by links from the larger neighbours of each node to its least one."""
     upwards = edges.select("other", "node").toDF("node", "other")
     least = _least_neighbour(edges.union(upwards))
-    return upwards.join(least, "node").select("other", "least").toDF("node", "other").distinct()
+    linked = supersede(edges, _moved(upwards, least).distinct())
+    release(least)
+    return linked
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the least of them."""
+    """Supersede the edges by links from each node and its smaller neighbours to the least."""
     least = _least_neighbour(edges)
-    moved = edges.join(least, "node").where("other != least").select("other", "least")
-    return moved.union(least).toDF("node", "other").distinct()
+    linked = supersede(edges, _moved(edges, least).union(least.drop("degree")).distinct())
+    release(least)
+    return linked
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -65,12 +79,11 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Roots themselves have no row. Every pass first lets each task contract a bounded share of the
     edges, so a graph of a few edges is done after one.
     """
-    edges = links.toDF("x", "y").where("x != y")
-    stored = materialize(edges.selectExpr("greatest(x, y) AS node", "least(x, y) AS other"))
-    edges, tasks = stored, stored.count() // edges_per_task + 1
+    links = links.toDF("x", "y").where("x != y")
+    edges = materialize(links.selectExpr("greatest(x, y) AS node", "least(x, y) AS other"))
+    tasks = edges.count() // edges_per_task + 1
     while True:
-        stored = supersede(stored, edges.repartition(tasks).mapInArrow(_union_find, edges.schema))
-        if tasks == 1 or _are_stars(stored):
-            return stored.toDF("node", "root")
-        stored = supersede(stored, _large_star(stored))
-        edges = _small_star(stored)
+        edges = supersede(edges, edges.repartition(tasks).mapInArrow(_union_find, edges.schema))
+        if tasks == 1 or _are_stars(edges):
+            return edges.toDF("node", "root")
+        edges = _small_star(_large_star(edges))

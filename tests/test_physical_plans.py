@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from termsieve.operators.components import connected_components
 from termsieve.operators.counting import count_table
 from termsieve.operators.documents import look_up_terms
 from termsieve.plans import (
@@ -19,7 +20,7 @@ from termsieve.plans import (
 from termsieve.sources import scratch
 from termsieve.sources.review_files import parse_reviews
 from termsieve.sources.tables import load_reviews, read_table
-from tests.compare import assert_matches_sql, side_by_side
+from tests.compare import assert_matches_sql, assert_rows, side_by_side
 
 
 def _plan(table):
@@ -64,6 +65,12 @@ def test_document_marks_do_not_meet_in_one_task(spark, as_if_large, has_marks):
     assert max(Counter(row.task for row in rows).values()) < 1400
 
 
+def test_the_edges_of_a_hub_do_not_meet_in_one_task(spark, as_if_large, stored_plans):
+    spokes = spark.range(300).selectExpr("id", "300L AS hub")
+    assert_rows(connected_components(spokes, 100), [(node, 0) for node in range(1, 301)])
+    assert _shuffle_join_keys("\n".join(stored_plans)) == {"node, salt"}
+
+
 def test_texts_are_neither_sorted_nor_tokenized_in_a_loop(spark, odd_dir, stored_plans):
     dictionary.low_redundancy_terms(spark, odd_dir, k=3)
     assert sum("regexp_extract_all" in plan for plan in stored_plans) == 1
