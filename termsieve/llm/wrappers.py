@@ -7,7 +7,7 @@ which the varying ones gather.
 
 A host's pages are split into groups of about ``group_pages``, and each group induces its wrapper
 from all of its pages. So a huge host is spread over as many tasks as it needs, and every page is
-shuffled and parsed once.
+parsed once. Repeated rows are counted before they are grouped, and repeated again afterwards.
 """
 
 from collections import Counter
@@ -27,6 +27,7 @@ CONSTANT_SHARE = 0.8
 CONSTANT_PAGES, CONSTANT_PAGES_IN_ARTICLE = 2, 5
 DOMINANT_SHARE = 2 / 3
 DISTINCT_SIBLINGS = 8
+COPIES_PER_SHARE = 4096
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
@@ -165,27 +166,49 @@ def main_texts(pages: list[str]) -> list[str]:
     return [texts.get(content, "") for content in contents]
 
 
-def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
-    """``(page_id, url, text)`` for every row of ``pages (page_id, url, html)``.
-
-    The text has the article's blocks in page order, joined by two line feeds. It is empty if the
-    html is null or holds no article. A page that is alone on its host, or whose url is null or
-    has no host, has no template to learn and loses only its declared furniture and link lists.
-    Repeated rows are all returned, and do not make their article look like a template. Of parts
-    that tie, neither is left out. An empty table gives no rows.
-    """
-    pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
+def _extract_by_site(pages: DataFrame, group_pages: int) -> DataFrame:
+    """The distinct rows ``pages``, with the main ``text`` in place of the ``html``."""
+    kept = {name: kind for name, kind in pages.dtypes if name != "html"}
     pages = pages.withColumn("host", F.regexp_extract(F.lower(F.nvl("url", F.lit(""))), _HOST, 1))
     sizes = pages.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups"))
     large = materialize(sizes.where("groups > 1"))
-    pages = join_skewed(pages, large, ["host"], "groups", "page_id")
-    draw = F.xxhash64("page_id", "url", "html")
-    group = F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, F.nvl("groups", F.lit(1))))
+    pages = pages.withColumn("draw", F.xxhash64("page_id", "url", "html"))
+    pages = join_skewed(pages, large, ["host"], "groups", "draw")
+    group = F.expr("if(host = '', draw, pmod(draw, nvl(groups, 1)))")
 
     def extract(site: pa.Table) -> pa.Table:
         site = site.sort_by("html")
         texts = main_texts(site["html"].fill_null("").to_pylist())
-        return site.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        return site.select(list(kept)).append_column("text", pa.array(texts, pa.string()))
+
+    columns = ", ".join(f"{name} {kind}" for name, kind in [*kept.items(), ("text", "string")])
+    pages = pages.select(*kept, "html", "host", group.alias("group"))
+    return pages.groupBy("host", "group").applyInArrow(extract, columns)
+
 
-    columns = f"page_id {dict(pages.dtypes)['page_id']}, url string, text string"
-    return pages.withColumn("group", group).groupBy("host", "group").applyInArrow(extract, columns)
+def _repeat(rows: DataFrame) -> DataFrame:
+    """Each row ``copies`` times. The copies of one row are made in shares, by many tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = rows.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_SHARE})) AS made")
+    return (
+        shares.repartition(tasks, "page_id", "url", "text", "made")
+        .selectExpr("*", f"explode(sequence(1, least(copies - made, {COPIES_PER_SHARE})))")
+        .select("page_id", "url", "text")
+    )
+
+
+def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
+    """``(page_id, url, text)`` for every row of ``pages (page_id, url, html)``.
+
+    The text has the article's blocks in page order, joined by two line feeds. It is empty if the
+    html is null or holds no article. A page that is alone on its host, or whose url is null or
+    has no host, has no template to learn and loses only its declared furniture and link lists.
+    Repeated rows are all returned, and change the text of no page. Of parts that tie, neither is
+    left out. Other columns are ignored, and an empty table gives no rows.
+    """
+    pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
+    # Where ids and urls alone show that no row repeats, the html need not move to be counted.
+    if pages.groupBy(F.xxhash64("page_id", "url")).count().where("count > 1").isEmpty():
+        return _extract_by_site(pages, group_pages)
+    distinct = materialize(pages.groupBy(*pages.columns).agg(F.count("*").alias("copies")))
+    return _repeat(_extract_by_site(distinct, group_pages))

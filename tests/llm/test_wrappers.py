@@ -7,6 +7,7 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from termsieve.llm.queries import page_texts
 from termsieve.llm.wrappers import Slot, extract_main_text, main_texts, match_trees
@@ -41,6 +42,19 @@ def test_the_template_is_learnt_from_the_pages_of_a_host(spark, as_if_large):
     assert_rows(extract_main_text(pages, group_pages=40), [(*row[:2], row[3]) for row in rows])
 
 
+def test_a_flood_of_one_row_is_spread_and_changes_no_text(spark, as_if_large):
+    draw, flood = random.Random(15), 100_000
+    rows = [(at, f"https://news.example/{at}", *_unmarked_page(draw, at)) for at in range(30)]
+    pages = table(spark, [row[:3] for row in rows], "page_id long, url string, html string")
+    copies = pages.where("page_id = 7").select("*", F.explode(F.expr(f"sequence(1, {flood})")))
+    texts = extract_main_text(pages.union(copies.select(*pages.columns)))
+    counts = texts.groupBy(*texts.columns, F.spark_partition_id()).count().collect()
+
+    assert {row[:3] for row in counts} == {(*row[:2], row[3]) for row in rows}
+    assert sum(row["count"] for row in counts) == flood + len(rows)
+    assert max(row["count"] for row in counts) < flood / 2
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
