@@ -144,6 +144,19 @@ class _PackedIds(dict):
         return packed
 
 
+def _basic_plane_pattern(newer: re.Pattern) -> re.Pattern:
+    """``SPLIT_PATTERN`` for texts below U+10000, where ``re`` has a bitmap for each class."""
+    plane = newer.sub("\uffff", "".join(map(chr, range(0x10000))))
+    letter, figure, space = (
+        "".join(rf"\u{run.start():04x}-\u{run.end() - 1:04x}" for run in regex.finditer(of, plane))
+        for of in (r"\p{L}+", r"\p{N}+", r"\s+")
+    )
+    return re.compile(
+        f" [{letter}]+|[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{figure}]+"
+        f"| ?[^{space}{letter}{figure}]+|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
 def text_splitter(pattern: str) -> Callable[[str], list[str]]:
     """A function from a text to its pre-tokens, for which ``NEWER_CHARACTERS`` are unassigned."""
     pre_token = regex.compile(pattern)
@@ -157,7 +170,10 @@ def text_splitter(pattern: str) -> Callable[[str], list[str]]:
         masked = newer.sub("\uffff", text)
         return [text[match.start() : match.end()] for match in pre_token.finditer(masked)]
 
-    return split
+    if pattern != SPLIT_PATTERN:
+        return split
+    split_basic, beyond = _basic_plane_pattern(newer).findall, re.compile("[^\0-\uffff]").search
+    return lambda text: split_basic(text) if text.isascii() or not beyond(text) else split(text)
 
 
 def text_encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[str], bytes]:

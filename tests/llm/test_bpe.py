@@ -70,6 +70,15 @@ def test_every_character_has_the_class_that_tiktoken_gives_it():
         assert list(memoryview(encode(text)).cast("I")) == expected(text), f"from U+{page:04X}"
 
 
+def test_texts_of_the_basic_plane_split_as_by_the_general_pattern():
+    draw = random.Random(9)
+    alphabet = [*"astdm  \n\t''1².é字\x1c\x85\xa0", "'ll", "'re", "'ve", "'S"]
+    texts = ["".join(draw.choices(alphabet, k=40)) for _ in range(2000)]
+    texts += [f"a{c}1{c}.{c} {c}  {c}" for c in map(chr, range(0x10000))]
+    fast, general = map(bpe.text_splitter, [bpe.SPLIT_PATTERN, f"(?:{bpe.SPLIT_PATTERN})"])
+    assert [text for text in texts if fast(text) != general(text)] == []
+
+
 def test_digests_of_the_sample_documents(spark, small_dir, encode):
     expected = []
     for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect():
