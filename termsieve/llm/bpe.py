@@ -43,36 +43,17 @@ class RankQueue:
 
     A leaf has a bit for each of its buckets that is not empty, and the root a bit for each such
     leaf. Lower ranks have the higher bits, so ``bit_length`` finds the first that is set.
+    :func:`merge_piece` holds the root and works on the fields directly, to save a call per step.
     """
 
-    __slots__ = ("buckets", "leaves", "root")
+    __slots__ = ("buckets", "leaves")
 
     def __init__(self, n_ranks: int):
-        self.leaves, self.root = [0] * (n_ranks // LEAF_BITS + 1), 0
+        self.leaves = [0] * (n_ranks // LEAF_BITS + 1)
         bits = [1 << place for place in reversed(range(LEAF_BITS))]
         in_root = [1 << place for place in reversed(range(len(self.leaves)))]
         self.buckets = [([], leaf, bit, top) for leaf, top in enumerate(in_root) for bit in bits]
 
-    def push(self, rank: int, position: int) -> None:
-        positions, leaf, bit, root_bit = self.buckets[rank]
-        heappush(positions, position)
-        self.leaves[leaf] |= bit
-        self.root |= root_bit
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out the least ``(rank, position)`` until none is left; more may come meanwhile."""
-        buckets, leaves, n_leaves = self.buckets, self.leaves, len(self.leaves)
-        while self.root:
-            leaf = n_leaves - self.root.bit_length()
-            rank = (leaf + 1) * LEAF_BITS - leaves[leaf].bit_length()
-            positions, _, bit, root_bit = buckets[rank]
-            position = heappop(positions)
-            if not positions:
-                leaves[leaf] ^= bit
-                if not leaves[leaf]:
-                    self.root ^= root_bit
-            yield rank, position
-
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
     """The token ids of one pre-token. ``queue`` is empty before and after.
@@ -82,27 +63,43 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list
     """
     if piece in ranks:
         return [ranks[piece]]
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    after, before = list(range(1, size + 1)), list(range(-1, size))
-    pending = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(pending):
-        if rank is not None:
-            push(rank, start)
-    for rank, start in queue.drain():
-        if pending[start] != rank:
-            continue
+    size, rank_of = len(piece), ranks.get
+    buckets, leaves, n_leaves, root = queue.buckets, queue.leaves, len(queue.leaves), 0
+    after, before, pending = list(range(1, size + 1)), list(range(-1, size)), [None] * size
+    changed = range(size - 1)
+    while True:
+        for start in changed:
+            rank = pending[start] = rank_of(piece[start : after[after[start]]])
+            if rank is not None:
+                positions, leaf, bit, root_bit = buckets[rank]
+                heappush(positions, start)
+                if occupied := leaves[leaf]:
+                    leaves[leaf] = occupied | bit
+                else:
+                    leaves[leaf], root = bit, root | root_bit
+        while root:
+            leaf = n_leaves - root.bit_length()
+            occupied = leaves[leaf]
+            rank = (leaf + 1) * LEAF_BITS - occupied.bit_length()
+            positions, _, bit, root_bit = buckets[rank]
+            start = heappop(positions)
+            if not positions:
+                if occupied == bit:
+                    leaves[leaf], root = 0, root ^ root_bit
+                else:
+                    leaves[leaf] = occupied ^ bit
+            if pending[start] == rank:
+                break
+        else:
+            break
         absorbed = after[start]
         end = after[start] = after[absorbed]
         before[end] = start
-        pending[absorbed] = None
-        rank = pending[start] = rank_of(piece[start : after[end]]) if end < size else None
-        if rank is not None:
-            push(rank, start)
-        if start:
-            left = before[start]
-            rank = pending[left] = rank_of(piece[left:end])
-            if rank is not None:
-                push(rank, left)
+        pending[start] = pending[absorbed] = None
+        if end < size:
+            changed = (before[start], start) if start else (start,)
+        else:
+            changed = (before[start],) if start else ()
     ids, start = [], 0
     while start < size:
         ids.append(ranks[piece[start : after[start]]])
