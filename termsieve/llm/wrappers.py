@@ -5,32 +5,54 @@ The trees of pages from one host are aligned with a growing wrapper by simple tr
 knows the texts that fill it. Constant texts are template; the article is the part of the tree in
 which the varying ones gather.
 
-A host's pages are split into groups of about ``group_pages``, and each group induces its wrapper
-from all of its pages. So a huge host is spread over as many tasks as it needs, and every page is
-parsed once. Repeated rows are counted before they are grouped, and repeated again afterwards.
+A host has one wrapper, however large it is. Its distinct page outlines are aligned in groups, and
+the groups' wrappers with one another. Spark then counts the texts of each slot over the whole host
+and joins the counts back. Only hashes of texts are stored meanwhile, so every page is parsed twice.
+Repeated rows are counted first, and repeated again afterwards.
 """
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termsieve.llm.batches import arrow_schema, map_portions
 from termsieve.llm.dom import HEADINGS, Node, parse_blocks
 from termsieve.operators.joins import join_skewed
-from termsieve.sources.scratch import materialize
+from termsieve.sources.scratch import materialize, release, supersede
 
 CONSTANT_SHARE = 0.8
 CONSTANT_PAGES, CONSTANT_PAGES_IN_ARTICLE = 2, 5
 DOMINANT_SHARE = 2 / 3
 DISTINCT_SIBLINGS = 8
 COPIES_PER_SHARE = 4096
+HOT_TREES = 500
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
+_PARSED = """site bigint, page bigint, content bigint, outline string,
+    nodes array<struct<place: int, text: bigint, prose: int>>"""
+_ALIGNED = """site bigint, layout bigint, weight bigint, paths array<array<int>>, group bigint,
+    wrapper string"""
+
+
+class Evidence(NamedTuple):
+    """For a node: the pages that fill its slot, those with its text there, and the variety."""
+
+    pages: int
+    times: int
+    variety: float
+
+    def is_constant(self, pages: int, least: int = CONSTANT_PAGES) -> bool:
+        """Whether the text fills the slot on most of ``pages`` pages, and on ``least`` or more."""
+        return self.times >= max(least, CONSTANT_SHARE * pages)
 
 
 @dataclass(eq=False)
@@ -46,16 +68,17 @@ class Slot:
         """On how many pages each text fills the slot."""
         return Counter(text for nodes in self.fillers for text in {node.text for node in nodes})
 
-    def is_constant(self, text: str, pages: int, least: int = CONSTANT_PAGES) -> bool:
-        """Whether a text fills the slot on most of ``pages`` pages, and on ``least`` or more."""
-        return self.texts[text] >= max(least, CONSTANT_SHARE * pages)
+    def evidence(self, node: Node) -> Evidence:
+        """What the fillers tell about one of them."""
+        return Evidence(len(self.fillers), self.texts[node.text], self.variety)
 
     @cached_property
     def variety(self) -> float:
         """The characters of varying text, other than links, that a page has here and below."""
         pages = len(self.fillers)
         prose = {node.text for nodes in self.fillers for node in nodes if not node.all_links}
-        own = sum(len(text) for text in prose if not self.is_constant(text, pages))
+        constant_from = max(CONSTANT_PAGES, CONSTANT_SHARE * pages)
+        own = sum(len(text) for text in prose if self.texts[text] < constant_from)
         return (own + sum(child.variety * len(child.fillers) for child in self.children)) / pages
 
 
@@ -106,17 +129,38 @@ def _absorb(wrapper: Slot, page: Slot, matching: tuple) -> None:
     wrapper.children = [*merged, *wrapper.children[next_i:], *page.children[next_j:]]
 
 
-def induce_wrapper(trees: list[Node]) -> dict[Node, Slot]:
-    """Align the trees with one another, and give the slot of each of their nodes."""
+def _walk[Tree: (Node, Slot)](tree: Tree) -> Iterator[Tree]:
+    yield tree
+    for child in tree.children:
+        yield from _walk(child)
+
+
+def _merge(outlines: list[Slot]) -> Slot:
     wrapper = Slot(("body", ""))
-    for page in (outline([tree]) for tree in trees):
+    for page in outlines:
         _absorb(wrapper, page, match_trees(wrapper, page)[1])
-    slots, unvisited = {}, [wrapper]
-    while unvisited:
-        slot = unvisited.pop()
-        slots.update((node, slot) for nodes in slot.fillers for node in nodes)
-        unvisited += slot.children
-    return slots
+    return wrapper
+
+
+def _dump(slot: Slot) -> str:
+    """The labels and structure of an outline or wrapper, as JSON."""
+    return f"[{','.join([*map(json.dumps, slot.label), *map(_dump, slot.children)])}]"
+
+
+def _load(dumped: list, stand_ins: list[Node]) -> Slot:
+    """A dumped outline. Each slot is filled by a new node, which is added to ``stand_ins``."""
+    tag, name, *children = dumped
+    stand_ins.append(node := Node(tag, name))
+    return Slot((tag, name), [_load(child, stand_ins) for child in children], [[node]])
+
+
+def _slots_of(wrapper: Slot) -> dict[Node, Slot]:
+    return {node: slot for slot in _walk(wrapper) for nodes in slot.fillers for node in nodes}
+
+
+def induce_wrapper(trees: list[Node]) -> dict[Node, Slot]:
+    """Align the trees with one another, and give the slot of each of their nodes."""
+    return _slots_of(_merge(sorted((outline([tree]) for tree in trees), key=_dump)))
 
 
 def _leaves(node: Node) -> Iterator[Node]:
@@ -126,7 +170,7 @@ def _leaves(node: Node) -> Iterator[Node]:
         yield from _leaves(child)
 
 
-def _article(node: Node, slots: dict[Node, Slot]) -> Node:
+def _article(node: Node, slots: dict[Node, Evidence]) -> Node:
     """Descend to where the varying text gathers, but leave no varying title or prose behind."""
     while node.children and node.tag != "article":
         marked = [child for child in node.children if child.tags_below & {"article", "main"}]
@@ -142,14 +186,13 @@ def _article(node: Node, slots: dict[Node, Slot]) -> Node:
     return node
 
 
-def _main_text(tree: Node, slots: dict[Node, Slot]) -> str:
+def _main_text(tree: Node, slots: dict[Node, Evidence]) -> str:
     article = _article(tree, slots)
     blocks, slot, least = list(_leaves(article)), slots[article], CONSTANT_PAGES_IN_ARTICLE
     if article.tag != "article":
         blocks = [leaf for leaf in blocks if leaf.tag in _PROSE or not leaf.all_links]
         least = CONSTANT_PAGES
-    pages = len(slot.fillers)
-    constant = {leaf for leaf in blocks if slots[leaf].is_constant(leaf.text, pages, least)}
+    constant = {leaf for leaf in blocks if slots[leaf].is_constant(slot.pages, least)}
     size = sum(len(leaf.text) for leaf in constant)
     # An article that is mostly constant is one story in several versions, not a template.
     versions = size > DOMINANT_SHARE * (size + slot.variety) and article is not tree
@@ -162,28 +205,148 @@ def main_texts(pages: list[str]) -> list[str]:
     contents = [tuple(leaf.text for leaf in _leaves(tree)) for tree in trees]
     distinct = dict(zip(contents, trees))
     slots = induce_wrapper([tree for content, tree in distinct.items() if content])
+    slots = {node: slot.evidence(node) for node, slot in slots.items()}
     texts = {content: _main_text(tree, slots) for content, tree in distinct.items() if content}
     return [texts.get(content, "") for content in contents]
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
+def _parse(portion: pa.RecordBatch) -> list:
+    """The columns of ``_PARSED``. A node's ``place`` is the number of its slot in the outline."""
+    rows = []
+    for tree in map(parse_blocks, portion["html"].to_pylist()):
+        own = outline([tree])
+        slots, places = _slots_of(own), {slot: at for at, slot in enumerate(_walk(own))}
+        nodes = [
+            (places[slots[node]], _hash(node.text), 0 if node.all_links else len(node.text))
+            for node in _walk(tree)
+        ]
+        content = "\n".join(leaf.text for leaf in _leaves(tree))
+        rows.append((_hash(content) if content else None, _dump(own), nodes))
+    return [portion["site"], portion["page"], *map(list, zip(*rows))]
+
+
+def _align_group(group: pa.Table) -> list[dict]:
+    """The rows of ``_ALIGNED``. The first has the wrapper, if the site has other groups too."""
+    rows = group.sort_by("outline").to_pylist()
+    stand_ins = [[] for _ in rows]
+    wrapper = _merge([_load(json.loads(row["outline"]), own) for row, own in zip(rows, stand_ins)])
+    slots, paths, above = _slots_of(wrapper), {}, {wrapper: []}
+    for number, slot in enumerate(_walk(wrapper)):
+        paths[slot] = [number, *above[slot]]
+        above.update((child, paths[slot]) for child in slot.children)
+    for row, own in zip(rows, stand_ins):
+        row["paths"] = [paths[slots[node]] for node in own]
+    rows[0]["wrapper"] = _dump(wrapper) if rows[0]["groups"] else None
+    return rows
+
+
+def _align(outlines: DataFrame, group_size: int) -> DataFrame:
+    """Stored ``(site, layout, weight, paths)`` for the distinct rows of ``(site, outline)``.
+
+    ``layout`` is the hash of such a row and ``weight`` its count. Each slot of the outline has a
+    path: the numbers of the slots of the site's wrapper from its own up to the root.
+    """
+    outlines = outlines.groupBy("site", "outline").agg(F.count("*").alias("weight"))
+    outlines = outlines.withColumn("layout", F.xxhash64("site", "outline"))
+    sizes = outlines.groupBy("site").agg(F.ceil(F.count("*") / group_size).alias("groups"))
+    large, schema = materialize(sizes.where("groups > 1")), arrow_schema(_ALIGNED)
+    aligned = materialize(
+        join_skewed(outlines, large, ["site"], "groups", "layout")
+        .withColumn("group", F.expr("xxhash64(site, pmod(layout, nvl(groups, 1)))"))
+        .groupBy("group")
+        .applyInArrow(lambda group: pa.Table.from_pylist(_align_group(group), schema), _ALIGNED)
+    )
+    if large.isEmpty():
+        return aligned.drop("group", "wrapper")
+    wrappers = aligned.selectExpr("site", "group", "wrapper AS outline").dropna()
+    merged = _align(wrappers, group_size).selectExpr("layout", "weight", "paths AS merged")
+    wrappers = wrappers.select("group", F.xxhash64("site", "outline").alias("layout"))
+    merged = join_skewed(wrappers, merged, ["layout"], "weight", "group", HOT_TREES)
+    paths = "transform(paths, path -> nvl(merged[path[0]], path)) AS paths"
+    renumbered = aligned.join(merged.select("group", "merged"), "group", "left")
+    return supersede(aligned, renumbered.selectExpr("site", "layout", "weight", paths))
+
+
+def _count_slots(nodes: DataFrame, texts: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Stored ``(slot, fillers, pages, variety)``, each over all pages of the slot's site."""
+    sizes = nodes.groupBy("slot").agg(
+        F.count("*").alias("fillers"), F.count_distinct("content").alias("pages")
+    )
+    sizes = materialize(sizes)
+    own = (
+        join_skewed(texts, sizes, ["slot"], "fillers", "text")
+        .where(f"times < greatest({CONSTANT_PAGES}, {CONSTANT_SHARE}D * pages)")
+        .groupBy("slot")
+        .agg(F.sum("prose").alias("prose"))
+    )
+    below = (
+        layouts.selectExpr("site", "explode(paths) AS path")
+        .distinct()
+        .join(own, F.expr("slot = xxhash64(site, path[0])"))
+        .selectExpr("explode(transform(path, number -> xxhash64(site, number))) AS slot", "prose")
+        .groupBy("slot")
+        .agg(F.sum("prose").alias("prose"))
+    )
+    slots = sizes.join(below, "slot", "left").withColumn("variety", F.expr("nvl(prose, 0) / pages"))
+    return supersede(sizes, slots.drop("prose"))
+
+
+def _gather_evidence(pages: DataFrame, group_size: int) -> DataFrame:
+    """Stored ``(page, twins, evidence)`` for the distinct ``(site, page, html)`` that have text."""
+    parsed = map_portions(pages, _parse, _PARSED, "html").where("content IS NOT NULL")
+    parsed = materialize(parsed.groupBy(*parsed.columns).agg(F.count("*").alias("twins")))
+    layouts = _align(parsed, group_size)
+    placed = parsed.withColumn("layout", F.xxhash64("site", "outline")).drop("outline")
+    nodes = supersede(
+        parsed,
+        join_skewed(placed, layouts.drop("site"), ["layout"], "weight", "page", HOT_TREES)
+        .selectExpr("*", "posexplode(nodes) AS (at, node)")
+        .withColumn("slot", F.expr("xxhash64(site, paths[node.place][0])"))
+        .select("page", "twins", "content", "at", "slot", "node.text", "node.prose"),
+    )
+    texts = nodes.groupBy("slot", "text").agg(
+        F.count("*").alias("uses"),
+        F.count_distinct("content").alias("times"),
+        F.max("prose").alias("prose"),
+    )
+    texts = materialize(texts)
+    slots, repeated = _count_slots(nodes, texts, layouts), texts.where("uses > 1").drop("prose")
+    known = join_skewed(nodes, repeated, ["slot", "text"], "uses", "page").fillna(1, "times")
+    known = join_skewed(known, slots, ["slot"], "fillers", "page")
+    in_order = F.sort_array(F.collect_list(F.struct("at", *Evidence._fields)))
+    evidence = materialize(known.groupBy("page", "twins").agg(in_order.alias("evidence")))
+    release(nodes, texts, slots)
+    return evidence
+
+
 def _extract_by_site(pages: DataFrame, group_pages: int) -> DataFrame:
     """The distinct rows ``pages``, with the main ``text`` in place of the ``html``."""
     kept = {name: kind for name, kind in pages.dtypes if name != "html"}
-    pages = pages.withColumn("host", F.regexp_extract(F.lower(F.nvl("url", F.lit(""))), _HOST, 1))
-    sizes = pages.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups"))
-    large = materialize(sizes.where("groups > 1"))
-    pages = pages.withColumn("draw", F.xxhash64("page_id", "url", "html"))
-    pages = join_skewed(pages, large, ["host"], "groups", "draw")
-    group = F.expr("if(host = '', draw, pmod(draw, nvl(groups, 1)))")
-
-    def extract(site: pa.Table) -> pa.Table:
-        site = site.sort_by("html")
-        texts = main_texts(site["html"].fill_null("").to_pylist())
-        return site.select(list(kept)).append_column("text", pa.array(texts, pa.string()))
+    host = F.regexp_extract(F.lower(F.nvl("url", F.lit(""))), _HOST, 1)
+    pages = (
+        pages.fillna("", "html")
+        .withColumn("site", F.xxhash64(host, F.when(host == "", F.col("html"))))
+        .withColumns({"page": F.xxhash64("site", "html"), "draw": F.xxhash64("page_id", "url")})
+    )
+    evidence = _gather_evidence(pages.select("site", "page", "html"), max(group_pages, 2))
+
+    def text_of(page: str, known: list[dict]) -> str:
+        tree = parse_blocks(page)
+        slots = (Evidence(*map(node.get, Evidence._fields)) for node in known)
+        return _main_text(tree, dict(zip(_walk(tree), slots, strict=True)))
+
+    def extract(portion: pa.RecordBatch) -> list:
+        rows = zip(portion["html"].to_pylist(), portion["evidence"].to_pylist())
+        texts = [text_of(page, known) if known else "" for page, known in rows]
+        return [*(portion[name] for name in kept), texts]
 
     columns = ", ".join(f"{name} {kind}" for name, kind in [*kept.items(), ("text", "string")])
-    pages = pages.select(*kept, "html", "host", group.alias("group"))
-    return pages.groupBy("host", "group").applyInArrow(extract, columns)
+    pages = join_skewed(pages, evidence, ["page"], "twins", "draw", HOT_TREES)
+    return map_portions(pages.select(*kept, "html", "evidence"), extract, columns, "html")
 
 
 def _repeat(rows: DataFrame) -> DataFrame:
@@ -205,6 +368,8 @@ def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
     has no host, has no template to learn and loses only its declared furniture and link lists.
     Repeated rows are all returned, and change the text of no page. Of parts that tie, neither is
     left out. Other columns are ignored, and an empty table gives no rows.
+
+    About ``group_pages`` distinct outlines are aligned at a time; all counts cover the whole host.
     """
     pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
     # Where ids and urls alone show that no row repeats, the html need not move to be counted.

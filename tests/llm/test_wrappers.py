@@ -42,6 +42,25 @@ def test_the_template_is_learnt_from_the_pages_of_a_host(spark, as_if_large):
     assert_rows(extract_main_text(pages, group_pages=40), [(*row[:2], row[3]) for row in rows])
 
 
+def _assert_site(spark, cases, **options):
+    rows = [(at, f"https://news.example/{at}", *case) for at, case in enumerate(cases)]
+    pages = table(spark, [row[:3] for row in rows], "page_id long, url string, html string")
+    assert_rows(extract_main_text(pages, **options), [(*row[:2], row[3]) for row in rows])
+
+
+def test_a_large_host_has_one_template(spark, as_if_large):
+    """A layout of five pages, and a line on 85% of the others, whose outlines fill many groups."""
+    draw, cases = random.Random(17), []
+    for at in range(200):
+        story, end, line = prose(draw, 4), sentence(draw), "<p>Share this" * (at % 20 < 17)
+        page = f"<article><p>{story}{line}<p class={'k' * (1 + at % 23)}>{end}</article>"
+        cases.append((page, f"{story}\n\n{end}"))
+    for at in range(5):
+        story = prose(draw, 4)
+        cases.append((f"<div class=dish><article><p>Enjoy!<p class=d{'d' * at}>{story}", story))
+    _assert_site(spark, cases, group_pages=4)
+
+
 def test_a_flood_of_one_row_is_spread_and_changes_no_text(spark, as_if_large):
     draw, flood = random.Random(15), 100_000
     rows = [(at, f"https://news.example/{at}", *_unmarked_page(draw, at)) for at in range(30)]
