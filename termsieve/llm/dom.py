@@ -64,6 +64,7 @@ class Node:
     text: str = ""
     all_links: bool = False
     tags_below: frozenset[str] = frozenset()
+    classes: str = ""
 
 
 class _Open(NamedTuple):
@@ -73,16 +74,16 @@ class _Open(NamedTuple):
     muted: bool
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's first class or its id, without digits, and whether it is furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, bool, str]:
+    """An element's first class or id without digits, whether it is furniture, and its classes."""
     if not attributes:
-        return "", tag in FURNITURE_TAGS
+        return "", tag in FURNITURE_TAGS, ""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = [] if tag in HEADINGS else re.findall(r"[a-z]+", _DESCRIBES_PAGE.sub("", names))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     furniture = hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-    return re.sub(r"\d+", "", "".join(names.split()[:1])), furniture
+    return re.sub(r"\d+", "", "".join(names.split()[:1])), furniture, values.get("class", "")
 
 
 class _Builder:
@@ -110,9 +111,9 @@ class _Builder:
         if tag in VOID or tag not in BLOCKS and tag != "a" and attributes.endswith("/"):
             return
         _, block, depth, muted = self.stack[-1]
-        name, furniture = _describe(tag, attributes)
+        name, furniture, classes = _describe(tag, attributes)
         if tag in BLOCKS and depth < MAX_DEPTH:
-            block.children.append(Node(tag, name, furniture))
+            block.children.append(Node(tag, name, furniture, classes=classes))
             self.stack.append(_Open(tag, block.children[-1], depth + 1, muted))
         else:
             self.stack.append(_Open(tag, block, depth, muted or furniture))

@@ -38,17 +38,21 @@ HOT_TREES = 500
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
 _PARSED = """site bigint, page bigint, content bigint, outline string,
-    nodes array<struct<place: int, text: bigint, prose: int>>"""
+    nodes array<struct<place: int, text: bigint, prose: int, pooled: boolean>>"""
 _ALIGNED = """site bigint, layout bigint, weight bigint, paths array<array<int>>, group bigint,
     wrapper string"""
 
 
 class Evidence(NamedTuple):
-    """For a node: the pages that fill its slot, those with its text there, and the variety."""
+    """For a node: the pages that fill its slot, those with its text there, and the variety.
+
+    A slot is ``pooled`` if some page fills it with several nodes.
+    """
 
     pages: int
     times: int
     variety: float
+    pooled: bool
 
     def is_constant(self, pages: int, least: int = CONSTANT_PAGES) -> bool:
         """Whether the text fills the slot on most of ``pages`` pages, and on ``least`` or more."""
@@ -68,9 +72,14 @@ class Slot:
         """On how many pages each text fills the slot."""
         return Counter(text for nodes in self.fillers for text in {node.text for node in nodes})
 
+    @cached_property
+    def pooled(self) -> bool:
+        """Whether some page has several nodes here."""
+        return any(len(nodes) > 1 for nodes in self.fillers)
+
     def evidence(self, node: Node) -> Evidence:
         """What the fillers tell about one of them."""
-        return Evidence(len(self.fillers), self.texts[node.text], self.variety)
+        return Evidence(len(self.fillers), self.texts[node.text], self.variety, self.pooled)
 
     @cached_property
     def variety(self) -> float:
@@ -170,17 +179,31 @@ def _leaves(node: Node) -> Iterator[Node]:
         yield from _leaves(child)
 
 
+def _weight(node: Node, slots: dict[Node, Evidence]) -> float:
+    """The varying text of one node. A pooled slot has that of many, so there the page decides."""
+    if not slots[node].pooled:
+        return slots[node].variety
+    prose = (leaf for leaf in _leaves(node) if not leaf.all_links)
+    return sum(len(leaf.text) for leaf in prose if not slots[leaf].is_constant(slots[leaf].pages))
+
+
 def _article(node: Node, slots: dict[Node, Evidence]) -> Node:
-    """Descend to where the varying text gathers, but leave no varying title or prose behind."""
+    """Descend to where the varying text gathers, but leave no varying title or prose behind.
+
+    Like siblings that share a class or a slot are parts of one story, and stay together.
+    """
     while node.children and node.tag != "article":
         marked = [child for child in node.children if child.tags_below & {"article", "main"}]
-        rivals = marked or node.children
-        inner = max(rivals, key=lambda child: slots[child].variety)
-        rest = [child for child in rivals if child is not inner]
-        variety = slots[inner].variety
-        if rest and variety <= DOMINANT_SHARE * sum(slots[child].variety for child in rivals):
+        weights = {child: _weight(child, slots) for child in marked or node.children}
+        inner = max(weights, key=weights.get)
+        if len(weights) > 1 and weights[inner] <= DOMINANT_SHARE * sum(weights.values()):
+            break
+        rest = [child for child, weight in weights.items() if weight and child is not inner]
+        if any(child.tag in _PROSE or "h1" in child.tags_below for child in rest):
             break
-        if any(slots[c].variety and (c.tag in _PROSE or "h1" in c.tags_below) for c in rest):
+        alike = [child for child in rest if (child.tag, child.name) == (inner.tag, inner.name)]
+        same_class = inner.classes and any(child.classes == inner.classes for child in alike)
+        if same_class or alike and any(slots[child].pooled for child in [inner, *alike]):
             break
         node = inner
     return node
@@ -220,10 +243,10 @@ def _parse(portion: pa.RecordBatch) -> list:
     for tree in map(parse_blocks, portion["html"].to_pylist()):
         own = outline([tree])
         slots, places = _slots_of(own), {slot: at for at, slot in enumerate(_walk(own))}
-        nodes = [
-            (places[slots[node]], _hash(node.text), 0 if node.all_links else len(node.text))
-            for node in _walk(tree)
-        ]
+        nodes = []
+        for node in _walk(tree):
+            slot, prose = slots[node], 0 if node.all_links else len(node.text)
+            nodes.append((places[slot], _hash(node.text), prose, slot.pooled))
         content = "\n".join(leaf.text for leaf in _leaves(tree))
         rows.append((_hash(content) if content else None, _dump(own), nodes))
     return [portion["site"], portion["page"], *map(list, zip(*rows))]
@@ -272,9 +295,11 @@ def _align(outlines: DataFrame, group_size: int) -> DataFrame:
 
 
 def _count_slots(nodes: DataFrame, texts: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Stored ``(slot, fillers, pages, variety)``, each over all pages of the slot's site."""
+    """Stored ``(slot, fillers, pages, pooled, variety)``, over all pages of the slot's site."""
     sizes = nodes.groupBy("slot").agg(
-        F.count("*").alias("fillers"), F.count_distinct("content").alias("pages")
+        F.count("*").alias("fillers"),
+        F.count_distinct("content").alias("pages"),
+        F.expr("any(pooled) AS pooled"),
     )
     sizes = materialize(sizes)
     own = (
@@ -306,7 +331,7 @@ def _gather_evidence(pages: DataFrame, group_size: int) -> DataFrame:
         join_skewed(placed, layouts.drop("site"), ["layout"], "weight", "page", HOT_TREES)
         .selectExpr("*", "posexplode(nodes) AS (at, node)")
         .withColumn("slot", F.expr("xxhash64(site, paths[node.place][0])"))
-        .select("page", "twins", "content", "at", "slot", "node.text", "node.prose"),
+        .select("page", "twins", "content", "at", "slot", "node.*"),
     )
     texts = nodes.groupBy("slot", "text").agg(
         F.count("*").alias("uses"),
@@ -316,7 +341,7 @@ def _gather_evidence(pages: DataFrame, group_size: int) -> DataFrame:
     texts = materialize(texts)
     slots, repeated = _count_slots(nodes, texts, layouts), texts.where("uses > 1").drop("prose")
     known = join_skewed(nodes, repeated, ["slot", "text"], "uses", "page").fillna(1, "times")
-    known = join_skewed(known, slots, ["slot"], "fillers", "page")
+    known = join_skewed(known.drop("pooled"), slots, ["slot"], "fillers", "page")
     in_order = F.sort_array(F.collect_list(F.struct("at", *Evidence._fields)))
     evidence = materialize(known.groupBy("page", "twins").agg(in_order.alias("evidence")))
     release(nodes, texts, slots)

@@ -111,6 +111,15 @@ def test_a_declared_article_loses_a_line_only_on_the_evidence_of_many_pages():
     assert main_texts(pages[:2]) == [f"{story}\n\nShare this" for story in stories[:2]]
 
 
+@pytest.mark.parametrize("block", ["<div class=b>", "<div>"])
+def test_a_story_in_like_blocks_stays_whole(block):
+    draw = random.Random(18)
+    stories = [[sentence(draw) for _ in range(size)] for size in [30] * 10 + [1, 2, 7, 8, 9]]
+    stories.append([*(sentence(draw) for _ in range(7)), prose(draw, 40)])
+    pages = ["".join(f"{block}<p>{text}</p></div>" for text in story) for story in stories]
+    assert main_texts(pages) == ["\n\n".join(story) for story in stories]
+
+
 def test_tree_matching_keeps_parents_and_order():
     def tree(label, *children):
         return Slot((label, ""), [tree(c) if isinstance(c, str) else c for c in children])
