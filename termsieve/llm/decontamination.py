@@ -4,7 +4,8 @@ Texts are split at white space; words lose their case and the punctuation around
 is then read in two ways: as it stands, and as a template in which numbers, units, names and
 pronouns are typed slots. Windows of both readings are hashed and joined to the benchmark's.
 Matches at one offset make an alignment, which counts if it is long enough and if it fills the
-item's slots consistently.
+item's slots consistently. A window of nothing but slots would match every table of figures, so it
+is compared only at the offsets that the item's other windows give.
 
 No lexicon tells names from other words, so any run of capitalised words is a name slot.
 """
@@ -25,7 +26,7 @@ from termsieve.sources.scratch import materialize
 
 LITERAL, NUMBER, UNIT, PRONOUN, NAME, LONG_NAME = range(6)
 WINDOW = 8
-WINDOW_LITERALS = 3
+PARTIAL_LITERALS = 3
 FILTER_BITS = 26
 PORTION_BYTES = 2 << 20
 
@@ -103,7 +104,10 @@ def read_texts(texts: pa.StringArray) -> tuple[Reading, Reading]:
 
 
 def _windows(rows: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
-    """The windows of ``(id, text)`` rows; with ``wanted``, those whose bit is set in it."""
+    """The windows of ``(id, text)`` rows; with ``wanted``, those whose bit is set in it.
+
+    A reading in which none of these has a literal word can give no offset, and is left out.
+    """
 
     def of_reading(reading: Reading, as_template: bool) -> list[np.ndarray]:
         place = places(bounds_of(np.bincount(reading.text)))
@@ -113,7 +117,8 @@ def _windows(rows: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
             bit = (hashes >> 64 - FILTER_BITS).view(np.int64)
             keep &= wanted.value[bit >> 6] >> (bit & 63) & 1 == 1
         tokens = np.flatnonzero(keep)[:, None] + np.arange(1 - WINDOW, 1)
-        tokens = tokens[(reading.kinds[tokens] == LITERAL).sum(axis=1) >= WINDOW_LITERALS]
+        text = reading.text[tokens[:, 0]]
+        tokens = tokens[np.isin(text, text[(reading.kinds[tokens] == LITERAL).any(axis=1)])]
         first, last = tokens[:, 0], tokens[:, -1]
         flags = np.full(len(tokens), as_template)
         contents = reading.kinds[tokens].ravel(), reading.words[tokens].ravel().view(np.int64)
@@ -139,6 +144,24 @@ def _bit_filter(windows: DataFrame) -> Broadcast:
     return windows.sparkSession.sparkContext.broadcast(bitmap)
 
 
+def _matches(found: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs of equal windows ``d`` of a document and ``b`` of an item, with their ``shift``."""
+    found = found.selectExpr("id AS doc_id", "at", "window", "as_template", "(kinds, words) AS d")
+    items = items.selectExpr("id AS item_id", "window", "as_template", "(at, kinds, words) AS b")
+    items = items.withColumn("worded", F.array_contains("b.kinds", LITERAL))
+    anchors = found.join(items.where("worded"), ["window", "as_template"])
+    anchors = anchors.withColumn("shift", F.expr("at - b.at"))
+    between = (
+        anchors.where("as_template")
+        .selectExpr("doc_id", "item_id AS item", "shift")
+        .distinct()
+        .join(items.where("NOT worded"), F.expr("item <=> item_id"))
+        .withColumn("at", F.expr("b.at + shift"))
+        .join(found, ["doc_id", "at", "window", "as_template"])
+    )
+    return anchors.unionByName(between.drop("item"))
+
+
 def _n_distinct(value: str, *kinds: int) -> Column:
     return F.size(F.collect_set(F.when(F.col("kind").isin(*kinds), F.expr(value))))
 
@@ -151,22 +174,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_tokens: int = 13) -> D
     different names must stay different. Numbers are free. A leak is ``reparameterised`` if such an
     alignment has other values in its slots and is longer than any verbatim one.
 
+    An alignment needs ``PARTIAL_LITERALS`` literal words anywhere in it, or the whole template.
+    A template without a literal word, or of fewer than ``WINDOW`` tokens, as that of a title in
+    capitals, fits unrelated texts; such an item is found verbatim only.
+
     Null texts, documents with a null id, and items of fewer than ``WINDOW`` words, which would
     match by chance, take no part. Repeated rows change nothing. An empty table gives no rows.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
     items = materialize(_windows(items))
     extents = items.groupBy("id", "as_template").agg(F.expr(f"max(at) + {WINDOW} AS extent"))
-    found = _windows(id_and_text(docs).dropna(), _bit_filter(items))
+    found = materialize(_windows(id_and_text(docs).dropna(), _bit_filter(items)))
     tokens = (
-        found.alias("d")
-        .join(items.alias("b"), ["window", "as_template"])
+        _matches(found, items)
         .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))))
         .selectExpr(
-            "d.id AS doc_id",
-            "b.id AS item_id",
+            "doc_id",
+            "item_id",
             "as_template",
-            "d.at - b.at AS shift",
+            "shift",
             "b.at + i AS at",
             "greatest(b.kinds[i], d.kinds[i]) AS kind",
             "b.words[i] AS asked",
@@ -177,6 +203,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_tokens: int = 13) -> D
     other_way = _n_distinct("asked", NAME) == _n_distinct("given", NAME)
     alignments = tokens.groupBy("doc_id", "item_id", "as_template", "shift").agg(
         F.size(F.collect_set("at")).cast("bigint").alias("tokens"),
+        _n_distinct("at", LITERAL).alias("literals"),
         F.expr("every(asked = given) AS verbatim"),
         (one_way & other_way).alias("consistent"),
     )
@@ -185,6 +212,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_tokens: int = 13) -> D
         alignments.where("consistent")
         .join(extents, F.expr("item_id <=> item AND as_template = reading"))
         .where(F.col("tokens") >= F.least("extent", F.lit(min_tokens)))
+        .where(f"tokens = extent OR literals >= {PARTIAL_LITERALS}")
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("tokens", "verbatim")).alias("best"))
         .selectExpr(

@@ -47,6 +47,25 @@ def test_copies_and_variants_are_found_and_inconsistent_ones_are_not(spark, as_i
     assert leaks.where("doc_id = 5").first().matched_tokens >= 13
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
+    # Questions made up for the test.
+    speed = "{} ran {} {} in {} minutes. What was his average speed?".format
+    series = "{}: what is the next number in this sequence?".format
+    doubles, triples = (", ".join(str(base**n) for n in range(1, 11)) for base in (2, 3))
+    items = [speed("Tom", 5, "km", 20), series(doubles), f"{doubles} and then?", doubles]
+    texts = [
+        speed("Bob", 7, "miles", 45),
+        series(triples),
+        f"{triples} and then?",
+        doubles,
+        f"{triples}, {triples} and so on",
+        speed("Bob", 7, "laps", 45),
+    ]
+    docs = documents(spark, [(at, f"so it goes: {text} we ask") for at, text in enumerate(texts)])
+    expected = [(0, 0, 12, True), (1, 1, 18, True), (2, 2, 12, True), (3, 3, 10, False)]
+    assert_rows(find_leaks(docs, _benchmark(spark, enumerate(items))), expected)
+
+
 def test_leaks_in_the_sample_documents(spark, medium_dir):
     def runs(text):
         words = [word.strip(".,") for word in text.lower().split()]
