@@ -4,7 +4,8 @@ A sentence ends at a line break, and with a word that ends in ``.``, ``!`` or ``
 a closing quote or bracket. Spans are equal if their words are, whatever lies between these.
 
 A passage that was pasted into the middle of a sentence may hold too few whole sentences for a run.
-So runs of words, chosen by winnowing (Schleimer et al., 2003), are spans as well.
+So runs of words, chosen by winnowing (Schleimer et al., 2003), are spans as well, and so is each
+whole text, however short.
 """
 
 from collections.abc import Callable
@@ -26,14 +27,15 @@ _CUT = "struct<text: string, removed_sentences: bigint, removed_words: bigint>"
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs are too long to repeat by chance.
+    """Which runs count as repeats, apart from whole texts.
 
-    A run of sentences needs ``sentences`` of them with ``words`` words. Besides, any passage of
-    ``passage_words`` words, wherever it begins and ends, has a span of ``anchor_words`` words.
+    A run of sentences needs ``sentences`` of them; raise ``words`` to spare runs with fewer words.
+    Besides, any passage of ``passage_words`` words, wherever it begins and ends, has a span of
+    ``anchor_words`` words.
     """
 
     sentences: int = 3
-    words: int = 25
+    words: int = 1
     passage_words: int = 50
     anchor_words: int = 35
 
@@ -103,7 +105,8 @@ def find_spans(texts: pa.StringArray, rule: SpanRule) -> Spans:
     words = split_words(texts)
     at, hash_runs = _sentence_bounds(words), _run_hasher(words.hashes())
     runs = _sentence_runs(at, words.bounds, rule), _anchor_runs(hash_runs, words.bounds, rule)
-    first, end = np.hstack(runs)
+    whole_texts = np.array([words.bounds[:-1], words.bounds[1:]])[:, np.diff(words.bounds) > 0]
+    first, end = np.hstack([*runs, whole_texts])
     first, end = np.divmod(np.unique_counts(first << 32 | end).values, 1 << 32)
     hashes = hash_runs(first, end).view(np.int64)
     return Spans(words, at, first, end, hashes, np.searchsorted(first, words.bounds))
@@ -190,8 +193,8 @@ def cut_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFram
     smaller id, or earlier in its own. So do the words of a repeated anchor. No word goes that has
     not occurred before, and a later copy of a whole text becomes empty.
 
-    Texts without repeats stay byte for byte, as do null texts and rows with a null id. Rows that
-    share an id are not earlier than one another. An empty table gives no rows.
+    Texts without repeats or words stay byte for byte, as do null texts and rows with a null id.
+    Rows that share an id are not earlier than one another. An empty table gives no rows.
     """
     return _with_cuts(id_and_text(docs), rule).selectExpr(
         "row.doc_id",

@@ -13,7 +13,7 @@ def test_every_sentence_of_a_run_that_occurred_before_goes(spark):
     texts = [draw.choices(pool, k=draw.randint(1, 14)) for _ in range(80)]
     seen, expected = set(), []
     for doc_id, sentences in enumerate(texts):
-        gone = set()
+        gone = set(range(len(sentences))) if sentences in texts[:doc_id] else set()
         for first in range(len(sentences)):
             for end in range(first + 1, len(sentences) + 1):
                 run = " ".join(sentences[first:end])
@@ -38,8 +38,9 @@ def test_passages_go_and_everything_else_stays_as_it_was(spark, as_if_large):
         (passage, ""),
         (f"{long} {passage}", long),
         (f"{notice} One.", f"{notice} One."),
-        (f"{notice} Two.", f"{notice} Two."),
-        *((text, text) for text in ODD_TEXTS * 2),
+        (f"{notice} Two.", "Two."),
+        *((text, text) for text in ODD_TEXTS),
+        *((text, "" if text and text.strip() else text) for text in ODD_TEXTS),
     ]
     rows = [(doc_id, *case) for doc_id, case in enumerate(cases, start=-3)]
     rows += [*rows[:2], (None, passage, passage)]
@@ -49,6 +50,14 @@ def test_passages_go_and_everything_else_stays_as_it_was(spark, as_if_large):
     assert_columns_kept(result, docs)
 
 
+def test_short_runs_and_copies_of_short_texts_go(spark):
+    short = sentence(random.Random(19), 20)
+    texts = [short, short, "Go. Buy it. Now! First.", "Second. Go. Buy it. Now!", "Go. Buy it. No."]
+    left = [(short, 0, 0), ("", 1, 20), (texts[2], 0, 0), ("Second.", 3, 4), (texts[4], 0, 0)]
+    result = cut_repeated_spans(documents(spark, enumerate(texts)))
+    assert_rows(result, [(doc_id, *row) for doc_id, row in enumerate(left)])
+
+
 def test_a_passage_is_caught_wherever_it_begins_and_ends(spark):
     draw = random.Random(16)
     passages = [" ".join(words(draw, 50)) for _ in range(100)]
