@@ -1,6 +1,51 @@
 """The notices that a license scan looks for by default."""
 
+_BSD_OPENING = """Redistribution and use in source and binary forms, with or without modification,
+    are permitted provided that the following conditions are met:"""
+_BSD_CONDITIONS = """1. Redistributions of source code must retain the above copyright notice, this
+    list of conditions and the following disclaimer. 2. Redistributions in binary form must
+    reproduce the above copyright notice, this list of conditions and the following disclaimer in
+    the documentation and/or other materials provided with the distribution."""
+_BSD_NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors
+    may be used to endorse or promote products derived from this software without specific prior
+    written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+    ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+    MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+    COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
+    ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+    OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+_MIT_OPENING = """Permission is hereby granted, free of charge, to any person obtaining a copy of
+    this software and associated documentation files (the "Software"), to deal in the Software
+    without restriction,"""
+_MIT_TERMS = """including without limitation the rights to use, copy, modify, merge, publish,
+    distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+    Software is furnished to do so, subject to the following conditions: The above copyright notice
+    and this permission notice shall be included in all copies or substantial portions of the
+    Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+    INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
+    AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+    DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+    OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is
+    free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
+    code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+    means. In jurisdictions that recognize copyright laws, the author or authors of this software
+    dedicate any and all copyright interest in the software to the public domain. We make this
+    dedication for the benefit of the public at large and to the detriment of our heirs and
+    successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all
+    present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS
+    IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+    WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+    SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+    CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE
+    OR OTHER DEALINGS IN THE SOFTWARE."""
+
 # SPDX identifiers, each with the names and standard notices by which texts declare that license.
+# Short licenses have their whole text. An opening that several share names only their family.
 TEMPLATES = {
     "AGPL-3.0": [
         "GNU Affero General Public License, version 3",
@@ -13,14 +58,10 @@ TEMPLATES = {
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
     ],
-    "BSD-2-Clause": [
-        """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met""",
-    ],
+    "BSD-2-Clause": [f"{_BSD_OPENING} {_BSD_CONDITIONS} {_BSD_DISCLAIMER}"],
     "BSD-3-Clause": [
-        """Neither the name of the copyright holder nor the names of its contributors may be used to
-        endorse or promote products derived from this software without specific prior written
-        permission""",
+        _BSD_NO_ENDORSEMENT,
+        f"{_BSD_OPENING} {_BSD_CONDITIONS} 3. {_BSD_NO_ENDORSEMENT} {_BSD_DISCLAIMER}",
     ],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
@@ -44,16 +85,19 @@ TEMPLATES = {
         Software Foundation, either version 3 of the License""",
     ],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
+    "LicenseRef-BSD-Style": [_BSD_OPENING],
+    "LicenseRef-MIT-Style": [_MIT_OPENING],
     "MIT": [
         "under the MIT License",
         "SPDX-License-Identifier: MIT",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software
-        without restriction""",
+        f"{_MIT_OPENING} {_MIT_TERMS}",
     ],
     "MPL-2.0": [
         "Mozilla Public License, version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ],
-    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain",
+        _UNLICENSE,
+    ],
 }

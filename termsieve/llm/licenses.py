@@ -21,6 +21,13 @@ SHINGLE, WINDOW, STRIDE = 3, 8, 4
 MAX_BANDS_OF_TWO = 24
 MAX_BROADCAST_ROWS = 2_000_000
 
+# Given each shingle's ``places``: the stretch that has them all with the fewest others in between.
+_TIGHTEST = """array_min(transform(
+    transform(filter(hits, start -> start <= latest), start -> (start AS start,
+        array_max(transform(places, own -> array_min(filter(own, at -> at >= start)))) AS stop)),
+    s -> (s.stop - s.start - size(filter(hits, at -> at > s.start AND at <= s.stop)) AS gaps,
+        s.stop - s.start AS span, s.start AS start)))"""
+
 
 def least_similarity(n_shingles: int, containment: float) -> float:
     """The Jaccard similarity that some window of a text reaches with some window of a template.
@@ -101,31 +108,41 @@ def _lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
-def _best_passages(candidates: DataFrame, catalogue: DataFrame) -> DataFrame:
+def _best_passages(candidates: DataFrame, catalogue: DataFrame, containment: float) -> DataFrame:
     """For ``(doc_id, templates, text)``, the passage that holds most of each template's shingles.
 
-    Passages are three times as long as the template and overlap by half.
+    Passages are three times as long as the template and overlap by half. A match is the tightest
+    stretch with the shingles found, and the hits that directly adjoin it, so that it does not reach
+    into a neighbouring license for the phrases they share.
     """
     wanted = _shingles(catalogue, "template", "license", "n_shingles")
     sizes = wanted.groupBy("template").agg(F.count_distinct("shingle").alias("size"))
     wanted = _lookup(wanted.drop("at").distinct().join(sizes, "template"))
     half = F.expr("at DIV ceil(1.5 * n_shingles)")
+    passage = "doc_id", "template", "license", "size", "passage"
     passages = (
         _shingles(candidates, "doc_id", "templates")
         .join(wanted, "shingle")
         .where("array_contains(templates, template)")
         .withColumn("passage", F.explode(F.array(half - 1, half)))
-        .groupBy("doc_id", "template", "license", "size", "passage")
-        .agg(
-            F.size(F.collect_set("shingle")).alias("found"),
-            F.min("at").alias("first_word"),
-            (F.max("at") + SHINGLE).alias("end_word"),
-        )
+        .groupBy(*passage, "shingle")
+        .agg(F.collect_set("at").alias("places"))
+        .groupBy(*passage)
+        .agg(F.count("*").alias("found"), F.collect_list("places").alias("places"))
+        .where(F.col("found") / F.col("size") >= containment)
+        .withColumn("hits", F.sort_array(F.flatten("places")))
+        .withColumn("latest", F.array_min(F.transform("places", F.array_max)))
+        .withColumn("core", F.expr(_TIGHTEST))
     )
     return passages.groupBy("doc_id", "template").agg(
         F.expr(
-            """max((found / size AS containment, found, -first_word AS earliness, first_word,
-                end_word, license)) AS match"""
+            f"""max((2 * found - size AS score, found / size AS containment, -core.gaps AS density,
+                -core.start AS earliness,
+                aggregate(reverse(hits), core.start, (edge, at) -> if(at = edge - 1, at, edge))
+                    AS first_word,
+                aggregate(hits, core.start + core.span, (edge, at) -> if(at = edge + 1, at, edge))
+                    + {SHINGLE} AS end_word,
+                license)) AS match"""
         )
     )
 
@@ -140,8 +157,10 @@ def scan_licenses(
 
     A template matches if one passage holds ``containment`` of its distinct shingles. Its bands are
     set from its length, so that a copy with that much intact is missed at ``miss_rate`` at most.
-    Where matches overlap, as for two versions of a license, the more complete one wins, then the
-    longer; exact ties all stay. Words are counted from 0, and ``end_word`` is exclusive.
+    Where matches overlap, as for two versions of a license, the one with the most shingles found
+    less shingles missing wins, so a whole text with another holder's name beats its own excerpts.
+    Then the more complete one wins; exact ties all stay. Words are counted from 0, and ``end_word``
+    is exclusive.
 
     Null, empty and too short texts, and rows with a null id, match nothing. Rows that share an id
     are reported once. An empty table gives no rows.
@@ -164,16 +183,15 @@ def scan_licenses(
     index = _lookup(index.select("key", "template").distinct())
     collisions = _band_keys(docs, STRIDE, bands, "doc_id").join(index, "key")
     candidates = collisions.groupBy("doc_id").agg(F.collect_set("template").alias("templates"))
-    matches = _best_passages(docs.join(materialize(candidates), "doc_id"), catalogue)
     return (
-        matches.where(F.col("match.containment") >= containment)
+        _best_passages(docs.join(materialize(candidates), "doc_id"), catalogue, containment)
         .groupBy("doc_id")
         .agg(F.collect_list("match").alias("matches"))
         .selectExpr(
             "doc_id",
             """explode(filter(matches, m -> NOT exists(matches, rival ->
                 rival.first_word < m.end_word AND m.first_word < rival.end_word
-                AND (rival.containment, rival.found) > (m.containment, m.found)))) AS match""",
+                AND (rival.score, rival.containment) > (m.score, m.containment)))) AS match""",
         )
         .groupBy("doc_id", "match.license")
         .agg(F.max("match").alias("match"))

@@ -26,6 +26,22 @@ def test_every_template_is_found_at_every_offset_and_beats_its_relatives(spark):
     assert_rows(licenses.scan_licenses(documents(spark, rows)), expected)
 
 
+def test_whole_texts_tell_the_variants_of_a_license_apart(spark):
+    two, three, mit = (TEMPLATES[name][-1] for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT"))
+    # The holder and the altered terms are made up for the test.
+    texts = [
+        three.replace("the copyright holder", "Example Widgets Ltd"),
+        mit.replace("sublicense, and/or sell", "but never sell"),
+        f"{mit.partition('including')[0]} on Sundays only.",
+        f"{mit} All rights reserved. {three} {two}",
+    ]
+    found = licenses.scan_licenses(documents(spark, enumerate(texts)))
+    together = ["MIT", "LicenseRef-All-Rights-Reserved", "BSD-3-Clause", "BSD-2-Clause"]
+    expected = [(0, "BSD-3-Clause", False), (1, "MIT", False), (2, "LicenseRef-MIT-Style", True)]
+    expected += [(3, name, True) for name in together]
+    assert_rows(found.selectExpr("doc_id", "license", "containment = 1"), expected)
+
+
 def test_damaged_notices_match_by_their_exact_containment(spark, as_if_large, monkeypatch):
     """The notice is made up, and corrupted on purpose."""
     monkeypatch.setattr(licenses, "MAX_BROADCAST_ROWS", 0)
