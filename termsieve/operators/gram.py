@@ -1,22 +1,33 @@
 """The Gram matrix ``XᵀX`` of a tall, sparse matrix: which columns go together, and how much.
 
-Every task sums the products of its own rows in bounded memory, and Spark adds up the partial
-matrices. The shuffle therefore carries matrix cells, not the pairs within each row.
+Python sums the products of one small portion at a time and keeps nothing. Spark, which can spill,
+adds up the portions of a task. The shuffle therefore carries matrix cells, not the pairs within
+each row.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CELLS_IN_MEMORY = 4_000_000
+PRODUCTS_PER_PORTION = 1 << 17
 
 _CELLS = "i bigint, j bigint, together bigint"
 
 
+def _slices(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with ``capacity`` entries at most, plus one whole row."""
+    for batch in batches:
+        sizes = batch["columns"].value_lengths().to_numpy()
+        firsts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // capacity, prepend=-1))
+        for first, end in pairwise([*firsts, len(batch)]):
+            yield batch.slice(first, end - first)
+
+
 def _diagonals(batch: pa.RecordBatch, block: int | None) -> Iterator[pa.Table]:
     """The products of entries that stand 0, 1, 2, ... places apart in their rows."""
     columns = batch["columns"].flatten().to_numpy().astype(np.int64)
@@ -48,28 +59,26 @@ def _partial_matrix(
     batches: Iterator[pa.RecordBatch], block: int | None, capacity: int
 ) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
-    for batch in batches:
+    for batch in _slices(batches, capacity):
         for diagonal in _diagonals(batch, block):
             held.append(diagonal)
             size += len(diagonal)
-            if size > capacity:
-                matrix = _add_up(held)
-                held, size = [matrix], len(matrix)
-                if size > capacity // 2:
-                    yield from matrix.to_batches()
-                    held, size = [], 0
+            if size >= capacity:
+                yield from _add_up(held).to_batches()
+                held, size = [], 0
     if held:
         yield from _add_up(held).to_batches()
 
 
 def gram_matrix(
-    rows: DataFrame, block: int | None = None, capacity: int = CELLS_IN_MEMORY
+    rows: DataFrame, block: int | None = None, capacity: int = PRODUCTS_PER_PORTION
 ) -> DataFrame:
     """The non-empty cells ``(i, j, together[, dot])`` of the upper triangle, diagonal included.
 
     A row has the ascending ``columns`` of its entries and stands for ``copies`` equal rows.
     ``together`` counts the rows with entries in both columns. If the rows also have ``values``,
     ``dot`` sums their products. With ``block``, only the diagonal blocks of that width are made.
+    A portion ends once it has ``capacity`` products.
     """
     has_values = "values" in rows.columns
     cells = rows.select("columns", "copies", *["values"] * has_values).mapInArrow(

@@ -4,8 +4,10 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from termsieve.operators import gram
 from termsieve.operators.components import connected_components
 from termsieve.operators.gram import gram_matrix
 from termsieve.plans import criteria, criteria_sql
@@ -83,6 +85,12 @@ def test_gram_matrix(spark, block, capacity):
     assert_rows(gram_matrix(table, block, capacity), expected)
 
 
+def test_cells_are_handed_to_spark_before_more_rows_are_read():
+    batches = iter([pa.record_batch({"columns": [[0, 1, 2]] * 50, "copies": [1] * 50})] * 20)
+    next(gram._partial_matrix(batches, None, 100))
+    assert len(list(batches)) == 19
+
+
 @pytest.mark.parametrize("edges_per_task", [40, 10_000])
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, edges_per_task):
     nodes = random.Random(4).sample(range(1000), 260)
