@@ -91,6 +91,15 @@ def test_cells_are_handed_to_spark_before_more_rows_are_read():
     assert len(list(batches)) == 19
 
 
+def test_rows_with_entries_in_many_blocks_are_summed_in_small_portions(monkeypatch):
+    sizes, add_up = [], gram._add_up
+    monkeypatch.setattr(gram, "_add_up", lambda t: sizes.append(sum(map(len, t))) or add_up(t))
+    batch = pa.record_batch({"columns": [list(range(40))] * 500, "copies": [1] * 500})
+    cells = pa.Table.from_batches(gram._partial_matrix(iter([batch]), 2, 200))
+    assert cells["together"].to_numpy().sum() == 500 * 20 * 3
+    assert max(sizes) <= 2 * 200 + 40
+
+
 @pytest.mark.parametrize("edges_per_task", [40, 10_000])
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, edges_per_task):
     nodes = random.Random(4).sample(range(1000), 260)
