@@ -3,6 +3,8 @@
 The model is made of counts, so leaving a product out only takes subtracting its own.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,33 @@ from termsieve.models.naive_bayes import TIE_WIDTH
 from termsieve.operators.documents import DOCUMENT, explode_terms, look_up_terms, with_document_mark
 from termsieve.sources.scratch import materialize
 
+MAX_BROADCAST_COUNTS = 500_000
+ROWS_PER_TASK = 500_000
+
 _IS_MARK = f"term = '{DOCUMENT}'"
 _OF_PRODUCT = "OVER (PARTITION BY product_id)"
 
 
+def _beside_model(cells: DataFrame, model: DataFrame) -> DataFrame:
+    """Each product's uses of a term beside the stored model's counts of it, dealt by product.
+
+    There are as many tasks as keep the sums per product and category small in each. A model that
+    is measured to be small is broadcast, and a larger one is joined.
+    """
+    sums = f"count_if({_IS_MARK}) * count(DISTINCT category)"
+    rows = cells.selectExpr(f"count(*) + {sums}").first()[0]
+    tasks = max(math.ceil(rows / ROWS_PER_TASK), cells.sparkSession.sparkContext.defaultParallelism)
+    own = cells.where("product_id != ''").repartition(tasks, "product_id")
+    own = own.groupBy("product_id", "term").agg(
+        F.expr("sum(count) AS uses"),
+        F.expr("map_from_entries(collect_list((category, count))) AS uses_by_category"),
+    )
+    if model.count() <= MAX_BROADCAST_COUNTS:
+        return own.join(F.broadcast(model), "term", "left")
+    joined = look_up_terms(own, model, owner="product_id", has_marks=True)
+    return joined.repartition(tasks, "product_id")
+
+
 def _evidence(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     """For each product and category, the counts with and without the product."""
     postings = explode_terms(reviews, with_document_mark(distinct_terms()))
@@ -26,14 +51,9 @@ def _evidence(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.expr(f"sum(if({_IS_MARK}, count, 0)) AS a"),
         F.expr(f"sum(if({_IS_MARK}, 0, count)) AS total"),
     )
-    model = by_category.union(by_term.agg(F.sum("count"), F.lit(0)))
-    own = cells.where("product_id != ''").groupBy("product_id", "term")
-    own = own.agg(
-        F.expr("sum(count) AS uses"),
-        F.expr("map_from_entries(collect_list((category, count))) AS uses_by_category"),
-    )
+    model = materialize(by_category.union(by_term.agg(F.sum("count"), F.lit(0))))
     return (
-        look_up_terms(own, model, owner="product_id", has_marks=True)
+        _beside_model(cells, model)
         .withColumn("own", F.expr("nvl(try_element_at(uses_by_category, category), 0)"))
         .groupBy("product_id", "category")
         .agg(

@@ -5,10 +5,13 @@ from collections import Counter
 
 import pytest
 
+from termsieve.models import product_audit
 from termsieve.operators.components import connected_components
 from termsieve.operators.counting import count_table
 from termsieve.operators.documents import look_up_terms
 from termsieve.plans import (
+    classifiers,
+    classifiers_sql,
     corpus,
     corpus_sql,
     criteria,
@@ -79,6 +82,19 @@ def test_texts_are_neither_sorted_nor_tokenized_in_a_loop(spark, odd_dir, stored
     assert "Sort" not in _plan(load_reviews(spark, odd_dir))
 
 
+@pytest.mark.parametrize("most_counts", [0, 10**6])
+def test_products_are_dealt_out_before_their_evidence_is_summed(
+    spark, odd_dir, monkeypatch, most_counts
+):
+    monkeypatch.setattr(product_audit, "MAX_BROADCAST_COUNTS", most_counts)
+    monkeypatch.setattr(product_audit, "ROWS_PER_TASK", 200)
+    audit = classifiers.misfiled_products(spark, odd_dir)
+    below_sums = _plan(audit).split("partial_sum(if", 1)[1]
+    shuffle = re.search(r"- Exchange (.*)", below_sums)[1]
+    assert int(re.match(r"hashpartitioning\(product_id#\d+, (\d+)\)", shuffle)[1]) > 4
+    assert_matches_sql(audit, classifiers_sql.MISFILED_PRODUCTS, odd_dir)
+
+
 def test_planning_over_many_files_starts_no_job(spark, odd_dir, tmp_path):
     for name in ("reviews", "stopword_lines"):
         read_table(spark, odd_dir, name).repartition(40).write.parquet(f"{tmp_path}/{name}.parquet")
