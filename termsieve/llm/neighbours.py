@@ -4,10 +4,14 @@ The graph starts from random neighbours. In each pass the neighbours of a node,
 direction, are joined to their vectors and compared with one another, because a neighbour's
 neighbour is likely to be near as well (Dong et al., "Efficient k-nearest neighbor graph
 construction for generic similarity measures", 2011). A query then keeps a beam of the best nodes
-that it has seen, and follows their edges for as long as that improves the front of the beam.
+that it has seen, and follows their edges, best first, for as long as that improves the beam.
+
+The nodes are hashed into shards of bounded size, and no edge leaves its shard. A pass therefore
+costs the same per node however many there are, and a walk needs no shuffle between its steps.
+Every query walks every shard, and what it finds there is merged.
 
 Equal vectors are one node, so a flood of copies costs no more than one row. Neither the graph nor
-the vectors are ever broadcast, and a task holds one block of bounded size.
+the vectors are ever broadcast, and a task holds one shard at most.
 """
 
 import math
@@ -16,14 +20,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.llm.batches import as_lists, from_lists, owners, places, run_starts
+from termsieve.llm.batches import from_lists, owners, places
 from termsieve.llm.edges import LISTS, Edges, bar, block_of, followed, merge, reverse
 from termsieve.operators.ranking import top_k
 from termsieve.sources.scratch import materialize, release, supersede
 
+SHARD_NODES, SHARD_VALUES = 1 << 16, 1 << 23
 BLOCK_VALUES = 20_000_000
 STEP_VALUES = 1 << 18
 RANDOM_GROUP = 256
@@ -34,7 +40,10 @@ BEAM, MAX_BEAM = 192, 6144
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """``rows (vec_id, node)``, ``vectors (node, vector)`` and each node's edges in both ways."""
+    """``rows (vec_id, node)``, ``vectors (node, vector)`` and each node's edges in both ways.
+
+    ``blocks`` is a multiple of ``shards``, so each block lies within one shard.
+    """
 
     rows: DataFrame
     vectors: DataFrame
@@ -42,6 +51,7 @@ class NeighbourIndex:
     width: int
     dimension: int
     blocks: int
+    shards: int
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -66,27 +76,40 @@ def _rows_of(nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return order[np.searchsorted(nodes[order], wanted)]
 
 
-def _random_neighbours(vectors: DataFrame, n_nodes: int, dimension: int, degree: int) -> DataFrame:
-    """Each node's nearest in two small random groups, which overlap enough to connect all."""
+def _shards_for(n_vectors: int, dimension: int) -> int:
+    return max(math.ceil(n_vectors / SHARD_NODES), n_vectors * dimension // SHARD_VALUES + 1)
+
+
+def _blocks_of_shard(shards: int, blocks: int) -> Column:
+    """A row for each of the blocks into which the shard of ``node`` is divided."""
+    return F.explode(F.sequence(F.pmod("node", F.lit(shards)), F.lit(blocks - 1), F.lit(shards)))
+
+
+def _random_neighbours(
+    vectors: DataFrame, n_nodes: int, dimension: int, degree: int, shards: int
+) -> DataFrame:
+    """Each node's nearest in two small random groups, which overlap enough to connect a shard."""
 
     def within(group: pa.Table) -> pa.Table:
         nodes, matrix = group["node"].to_numpy(), _matrix(group["vector"], dimension).astype(float)
-        i, j = np.nonzero(~np.eye(len(nodes), dtype=bool))
-        edges = Edges.found([(nodes[i], nodes[j], (matrix @ matrix.T)[i, j])])
-        return pa.table(edges.best(degree).lists())
-
-    groups = F.lit(max(n_nodes // RANDOM_GROUP, 1))
-    draws = vectors.withColumn("draw", F.explode(F.lit([0, 1])))
+        scores = matrix @ matrix.T
+        ranked, own = (-scores).argsort(axis=1), np.arange(len(nodes))
+        nearest = ranked[ranked != own[:, None]].reshape(len(nodes), -1)[:, :degree]
+        i, j = own.repeat(nearest.shape[1]), nearest.ravel()
+        return pa.table(Edges.found([(nodes[i], nodes[j], scores[i, j])]).lists())
+
+    groups = F.lit(max(n_nodes // shards // RANDOM_GROUP, 1))
+    draws = vectors.select("*", block_of("node", shards), F.explode(F.lit([0, 1])).alias("draw"))
     draws = draws.withColumn("group", F.pmod(F.xxhash64("node", "draw"), groups))
-    return draws.groupBy("draw", "group").applyInArrow(within, LISTS)
+    return draws.groupBy("block", "draw", "group").applyInArrow(within, LISTS)
 
 
 def _local_joins(
-    lists: DataFrame, vectors: DataFrame, dimension: int, degree: int, blocks: int
+    lists: DataFrame, vectors: DataFrame, dimension: int, degree: int, blocks: int, shards: int
 ) -> DataFrame:
     """Edges between two neighbours of one node, where either is fresh and the edge would count.
 
-    A block of lists is sent each vector that it mentions once.
+    A block of lists is sent each vector of its shard once.
     """
 
     def compare(block: pa.Table, members: pa.Table) -> pa.Table:
@@ -114,9 +137,8 @@ def _local_joins(
 
     active = lists.where("array_contains(fresh, true)")
     active = active.select(block_of("node", blocks), "others", "fresh")
-    mentioned = active.select(F.col("block").alias("needed_by"), F.explode("others").alias("node"))
     members = vectors.join(lists.select("node", bar(degree)), "node")
-    members = mentioned.distinct().join(members, "node").groupBy("needed_by")
+    members = members.withColumn("needed_by", _blocks_of_shard(shards, blocks)).groupBy("needed_by")
     return active.groupBy("block").cogroup(members).applyInArrow(compare, LISTS)
 
 
@@ -132,7 +154,9 @@ def build_index(rows: DataFrame, degree: int = 40, tolerance: float = 0.15) -> N
     n_nodes, dimension = vectors.agg(F.count("*"), F.expr("nvl(max(size(vector)), 1)")).first()
     width, cores = 2 * degree, rows.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(n_nodes * width * max(dimension, 64) / BLOCK_VALUES), 2 * cores)
-    proposed, lists = _random_neighbours(vectors, n_nodes, dimension, degree), None
+    shards = _shards_for(n_nodes, dimension)
+    blocks = shards * math.ceil(blocks / shards)
+    proposed, lists = _random_neighbours(vectors, n_nodes, dimension, degree, shards), None
     while True:
         graph = materialize(merge(proposed, degree, blocks))
         both_ways = merge(graph.union(reverse(graph, width)), width, blocks)
@@ -141,72 +165,71 @@ def build_index(rows: DataFrame, degree: int = 40, tolerance: float = 0.15) -> N
         release(graph)
         if n_fresh <= tolerance * degree * n_nodes:
             ids = materialize(usable.select("vec_id", "node"))
-            return NeighbourIndex(ids, vectors, lists, width, dimension, blocks)
-        proposed = followed(lists).union(_local_joins(lists, vectors, dimension, degree, blocks))
-
-
-def _score(wanted: DataFrame, vectors: DataFrame, dimension: int, blocks: int) -> DataFrame:
-    """Edges from ``wanted (node, vector, bar, candidates)`` to the candidates that beat the bar.
-
-    The query travels to the blocks of its candidates, which is less to move than their vectors.
+            return NeighbourIndex(ids, vectors, lists, width, dimension, blocks, shards)
+        found = _local_joins(lists, vectors, dimension, degree, blocks, shards)
+        proposed = followed(lists).union(found)
+
+
+def _walk(
+    query: np.ndarray, reached: np.ndarray, matrix: np.ndarray, onward: np.ndarray, beam: int
+) -> np.ndarray:
+    """The rows in the final beam of a query that sets out from the rows ``reached``."""
+    # Scaling keeps the order of the products, and keeps them from overflowing single precision.
+    query = (query / (np.abs(query).max() or 1) / len(query)).astype(matrix.dtype)
+    visit = np.zeros(len(matrix), np.int32)
+    rows, scores, fresh = reached[:0], query[:0], np.zeros(0, bool)
+    while len(reached):
+        reached = reached.compress(visit.take(reached) == 0)
+        visit[reached] = turns = np.arange(1, len(reached) + 1, dtype=np.int32)
+        reached = reached.compress(visit.take(reached) == turns)
+        rows = np.concatenate([rows, reached])
+        scores = np.concatenate([scores, matrix.take(reached, axis=0) @ query])
+        fresh = np.concatenate([fresh, np.ones(len(reached), bool)])
+        kept = scores.argpartition(-min(beam, len(rows)))[-beam:]
+        kept = kept[scores[kept].argsort()[::-1]]
+        rows, scores, fresh = rows[kept], scores[kept], fresh[kept]
+        front = fresh.nonzero()[0][: beam // 4 + 1]
+        fresh[front] = False
+        reached = onward.take(rows[front], axis=0).ravel()
+    return rows
+
+
+def _greedy_search(index: NeighbourIndex, queries: DataFrame, beam: int, k: int) -> DataFrame:
+    """Edges from ``queries (node, vector)`` to the ``k`` best found in each shard, and their ties.
+
+    All start from a few fixed nodes, and from their own if it is in the shard. A task takes one
+    shard and a bounded part of the queries.
     """
-
-    def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, 64) for whole in batches for at in range(0, len(whole), 64)):
-            bounds, candidates = from_lists(batch["candidates"])
-            cell = owners(bounds) * blocks + candidates % blocks
-            order = cell.argsort()
-            firsts = run_starts(cell[order])
-            query, block = np.divmod(cell[order[firsts]], blocks)
-            shares = as_lists(np.append(firsts, len(cell)), candidates[order])
-            queries = batch.drop_columns("candidates").take(query)
-            yield queries.append_column("candidates", shares).append_column("block", block)
-
-    def compare(queries: pa.Table, block: pa.Table) -> pa.Table:
-        asking, held = _matrix(queries["vector"], dimension), _matrix(block["vector"], dimension)
-        nodes, bars = queries["node"].to_numpy(), queries["bar"].to_numpy()
-        bounds, candidates = from_lists(queries["candidates"])
-        query, row = owners(bounds), _rows_of(block["node"].to_numpy(), candidates)
-        found, step = [], STEP_VALUES // dimension + 1
-        for some in (slice(first, first + step) for first in range(0, len(row), step)):
-            score = np.einsum("ij,ij->i", asking[query[some]], held[row[some]], dtype=float)
-            counts = score > bars[query[some]]
-            found.append((nodes[query[some][counts]], candidates[some][counts], score[counts]))
+    dimension, width, shards = index.dimension, index.width, index.shards
+
+    def walk_all(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        if not len(asked) or not len(shard):
+            return pa.table(Edges.found([]).lists())
+        nodes, matrix = shard["node"].to_numpy(), _matrix(shard["vector"], dimension)
+        # A short list is filled up with its own node, which has been seen when it is followed.
+        onward = np.arange(len(nodes), dtype=np.int32)[:, None].repeat(width, axis=1)
+        sizes = pc.list_value_length(shard["others"]).fill_null(0).to_numpy()
+        targets = pc.index_in(pc.list_flatten(shard["others"]), shard["node"])
+        onward[np.arange(width) < sizes[:, None]] = targets.to_numpy()
+        entries, found = nodes.argsort()[:ENTRY_NODES], []
+        own = pc.index_in(asked["node"], shard["node"]).fill_null(int(entries[0])).to_numpy()
+        asking = _matrix(asked["vector"], dimension)
+        for node, start, query in zip(asked["node"].to_numpy(), own, asking):
+            rows = _walk(query, np.append(entries, start), matrix, onward, beam)
+            score = matrix[rows] @ query.astype(float)
+            least = np.sort(score)[-k:][0]
+            counts = (score >= least) | (score >= least - 1e-12 * abs(least))
+            found.append((np.full(counts.sum(), node), nodes[rows[counts]], score[counts]))
         return pa.table(Edges.found(found).lists())
 
-    columns = ", ".join(f"{name} {kind}" for name, kind in [*wanted.dtypes, ("block", "bigint")])
-    held = vectors.select("*", block_of("node", blocks)).groupBy("block")
-    asked = wanted.mapInArrow(by_block, columns).groupBy("block")
-    return asked.cogroup(held).applyInArrow(compare, LISTS)
-
-
-def _greedy_search(index: NeighbourIndex, queries: DataFrame, beam: int, front: int) -> DataFrame:
-    """The final beams of ``queries (node, vector)``.
-
-    All start from a few fixed nodes, and from their own if they are in the index.
-    """
-    pairs = queries.count() * beam * index.width
-    blocks = max(math.ceil(pairs * index.dimension / (2 * BLOCK_VALUES)), index.blocks)
-    entries = index.vectors.select("node").orderBy("node").limit(ENTRY_NODES).collect()
-    entries = F.lit([row.node for row in entries]).cast("array<bigint>")
-    own = queries.join(index.vectors.selectExpr("node", "node AS own"), "node", "left")
-    first = F.array_compact(F.array_append(entries, F.col("own"))).alias("candidates")
-    wanted = own.select("node", "vector", F.lit(-math.inf).alias("bar"), first)
-    beams = materialize(merge(_score(wanted, index.vectors, index.dimension, blocks), beam, blocks))
-    edges = index.graph.selectExpr("node AS visited", "others AS onward")
-    while not (active := beams.where(f"array_contains(slice(fresh, 1, {front}), true)")).isEmpty():
-        reached = (
-            active.selectExpr("node", "explode(filter(others, (_, i) -> fresh[i])) AS visited")
-            .join(edges, "visited")
-            .groupBy("node")
-            .agg(F.flatten(F.collect_list("onward")).alias("reached"))
-        )
-        unseen = F.array_except("reached", "others").alias("candidates")
-        wanted = reached.join(active, "node").join(queries, "node")
-        wanted = wanted.select("node", "vector", bar(beam), unseen)
-        found = _score(wanted, index.vectors, index.dimension, blocks)
-        beams = supersede(beams, merge(followed(beams).union(found), beam, blocks))
-    return beams
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    parts = max(_shards_for(queries.count(), dimension), math.ceil(2 * cores / shards))
+    first = F.pmod("node", F.lit(parts)) * shards
+    asked = queries.withColumn("block", F.explode(F.sequence(first, first + shards - 1)))
+    held = index.vectors.join(index.graph.select("node", "others"), "node", "left")
+    held = held.withColumn("needed_by", _blocks_of_shard(shards, shards * parts))
+    found = asked.groupBy("block").cogroup(held.groupBy("needed_by")).applyInArrow(walk_all, LISTS)
+    return materialize(merge(found, beam, index.blocks))
 
 
 def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, beam: int = BEAM) -> DataFrame:
@@ -221,7 +244,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, beam: int = B
     asked = materialize(_usable(queries).withColumn("vector", comparable))
     distinct = materialize(asked.select("node", "vector").dropDuplicates(["node"]))
     beam = max(beam, 2 * k)
-    beams = _greedy_search(index, distinct, beam, front=max(beam // 4, k + 1))
+    beams = _greedy_search(index, distinct, beam, k + 1)
 
     within_rounding = "scores[i] >= bar - 1e-12 * abs(bar)"
     nearest = beams.select("*", bar(k + 1)).selectExpr(

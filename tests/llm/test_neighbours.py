@@ -59,6 +59,24 @@ def test_odd_vectors_ties_and_too_few_candidates(spark, as_if_large):
     assert_rows(search(build_index(rows), rows), _nearest(good, good, 20))
 
 
+def test_edges_stay_within_bounded_shards_and_all_shards_are_searched(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_NODES", 400)
+    points = list(enumerate(np.random.default_rng(5).normal(size=(1200, 10)).tolist()))
+    index = build_index(table(spark, points, COLUMNS), degree=12)
+    lists = index.graph.collect()
+    assert index.shards == 3 and len(lists) == len(points)
+    assert all(other % 3 == row.node % 3 for row in lists for other in row.others)
+    found = search(index, table(spark, points[:40], COLUMNS), k=10, beam=48)
+    _assert_recall(found, _nearest(points[:40], points, 10))
+
+
+def test_shards_of_one_node_or_none_and_products_beyond_single_precision(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_NODES", 1)
+    points = [(at, [2.0**120 * (at - 3), 2.0**120]) for at in range(9)]
+    rows = table(spark, points, "vec_id long, embedding array<float>")
+    assert_rows(search(build_index(rows), rows, k=4), _nearest(points, points, 4))
+
+
 def test_recall_is_measured_against_all_rows(spark):
     points = list(enumerate(np.random.default_rng(3).normal(size=(200, 5)).tolist()))
     rows, columns = table(spark, points, COLUMNS), "query_id long, rank int, id long, score double"
