@@ -13,26 +13,40 @@ from pyspark.sql import functions as F
 
 from termsieve.models.term_table import Entries, map_entries, random_rows, sum_per_term
 from termsieve.operators.ranking import top_k
-from termsieve.sources.scratch import release, supersede
+from termsieve.sources.scratch import materialize, release, supersede
 
 STEPS_PER_REVIEW = 15
+PARTS_PER_CORE = 4
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
     """By three steps of the recurrence and the asymptotic series, to about five digits."""
-    far = x + 2.5
-    series = far + (1 / 24 - 37 / 5760 / (far * far)) / far
-    return series * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
+    far, outer = x + 2.5, x * (x + 2)
+    inverse = 1 / far
+    series = far + (1 / 24 - 37 / 5760 * inverse * inverse) * inverse
+    return series * np.exp((-3 * outer - 2) / (outer * (x + 1)))
+
+
+def _assign_stack(likelihood: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The counts by review, term and topic, for reviews that hold equally many terms."""
+    reviews, _, topics = likelihood.shape
+    mixes = np.ones((reviews, 1, topics))
+    for _ in range(STEPS_PER_REVIEW - 1):
+        scales = values / (likelihood @ mixes.mT)
+        mixes = _exp_digamma(1 / topics + mixes * (scales.mT @ likelihood)) + 1e-100
+    return likelihood * mixes * (values / (likelihood @ mixes.mT))
 
 
 def _assign_tokens(entries: Entries, totals: np.ndarray) -> np.ndarray:
     """How many of each entry's occurrences fall to each topic."""
-    prior = 1 / len(totals)
-    shares = likelihood = _exp_digamma(entries.rows) / _exp_digamma(totals) + 1e-100
-    for _ in range(STEPS_PER_REVIEW):
-        counts = shares * (entries.values / shares.sum(axis=1))[:, None]
-        mixes = _exp_digamma(prior + entries.sum_per_vector(counts)) + 1e-100
-        shares = likelihood * mixes[entries.owner]
+    indexes = entries.vectors["indexes"].flatten().to_numpy()
+    _, firsts, term = np.unique(indexes, return_index=True, return_inverse=True)
+    likelihood = _exp_digamma(entries.rows[firsts]) / _exp_digamma(totals) + 1e-100
+    lengths, counts = np.bincount(entries.owner), np.empty(entries.rows.shape)
+    starts = lengths.cumsum() - lengths
+    for length in np.unique(lengths):
+        stack = starts[lengths == length, None] + np.arange(length)
+        counts[stack] = _assign_stack(likelihood[term[stack]], entries.values[stack, None])
     return counts
 
 
@@ -56,12 +70,20 @@ class Topics:
     totals: np.ndarray
 
 
+def store_for_passes(vectors: DataFrame) -> DataFrame:
+    """Store vectors in even parts for all cores, those of equal length side by side."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    parts = vectors.repartition(PARTS_PER_CORE * cores, "review_id")
+    return materialize(parts.sortWithinPartitions(F.size("indexes")))
+
+
 def fit_topics(
     vectors: DataFrame, size: int, topics: int, seed: int = 0, unsettled: float = 0.01
 ) -> Topics:
     """Fit to stored, non-empty vectors of term occurrences.
 
     It ends with the first pass that moves at most the share ``unsettled`` of the occurrences.
+    Passes are fastest over vectors from :func:`store_for_passes`.
     """
     table = random_rows(vectors, size, topics, seed)
     table = table.withColumn("row", F.expr("transform(row, x -> 1 + x / 2)"))

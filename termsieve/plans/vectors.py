@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from termsieve.models.clusters import k_means
 from termsieve.models.features import sparse_vector, weigh_terms, with_idf
-from termsieve.models.topics import category_mixes, fit_topics, topic_terms
+from termsieve.models.topics import category_mixes, fit_topics, store_for_passes, topic_terms
 from termsieve.operators.selection import LIST_LENGTH
 from termsieve.plans.corpus import review_dictionary
 from termsieve.sources.files import new_folder
 from termsieve.sources.scratch import materialize, scratch_path
-from termsieve.sources.splits import spread
 from termsieve.sources.tables import load_reviews
 
 _CLUSTER_COLUMNS = "review_id bigint, category string, cluster_id int"
@@ -21,9 +20,9 @@ def _weighed_reviews(spark: SparkSession, data_dir: str, dictionary: DataFrame)
     return weigh_terms(load_reviews(spark, data_dir), with_idf(dictionary))
 
 
-def _stored_vectors(reviews: DataFrame, values: str) -> DataFrame:
+def _filled_vectors(reviews: DataFrame, values: str) -> DataFrame:
     vectors = reviews.selectExpr("review_id", "category", "indexes", f"{values} AS values")
-    return materialize(vectors.where("size(indexes) > 0"))
+    return vectors.where("size(indexes) > 0")
 
 
 def tfidf_feature_vectors(
@@ -60,7 +59,7 @@ def review_clusters(
     size = dictionary.count()
     if not size:
         return spark.createDataFrame([], _CLUSTER_COLUMNS)
-    vectors = _stored_vectors(_weighed_reviews(spark, data_dir, dictionary), "weights")
+    vectors = materialize(_filled_vectors(_weighed_reviews(spark, data_dir, dictionary), "weights"))
     return k_means(vectors, size, clusters, seed)
 
 
@@ -82,7 +81,8 @@ def review_topics(
     size = dictionary.count()
     if not size:
         return spark.createDataFrame([], _TOPIC_COLUMNS)
-    vectors = spread(_stored_vectors(_weighed_reviews(spark, data_dir, dictionary), "tfs"))
+    reviews = _weighed_reviews(spark, data_dir, dictionary)
+    vectors = store_for_passes(_filled_vectors(reviews, "tfs"))
     model = fit_topics(vectors, size, topics, seed)
 
     def of_kind(rows: DataFrame, kind: str) -> DataFrame:

@@ -4,10 +4,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from termsieve.models import naive_bayes, term_table
+from termsieve.models import naive_bayes, term_table, topics
 from termsieve.models.clusters import k_means
 from termsieve.models.naive_bayes import NaiveBayes
 from termsieve.models.topics import fit_topics
@@ -162,6 +164,30 @@ def test_every_occurrence_reaches_the_topics(spark, either_plan):
     assert occurrences == pytest.approx([15_000] * 7 + [210_000])
 
 
+def test_topic_passes_read_even_parts_in_order_of_length(spark):
+    rows = spark.range(0, 4000, 1, 1).selectExpr("id AS review_id", "sequence(0, id % 9) indexes")
+    files = topics.store_for_passes(rows).inputFiles()
+    parts = [[len(held) for held in pq.read_table(file)["indexes"]] for file in files]
+    assert sum(map(len, parts)) == 4000 and max(map(len, parts)) < 400
+    assert all(lengths == sorted(lengths) for lengths in parts)
+
+
+def test_stacked_reviews_get_the_topics_that_they_get_alone():
+    draw = np.random.default_rng(6)
+    table, lengths = draw.random((12, 4)) * 9 + 0.25, draw.integers(1, 8, 40)
+    held = [np.sort(draw.choice(12, length, replace=False)) for length in lengths]
+    owner, values = np.arange(40).repeat(lengths), draw.integers(1, 4, lengths.sum())
+    rows, totals = table[np.concatenate(held)], table.sum(axis=0)
+    entries = term_table.Entries(pa.record_batch({"indexes": held}), owner, values, rows)
+    found = topics._assign_tokens(entries, totals)
+    for own in owner == np.arange(40)[:, None]:
+        shares = likelihood = topics._exp_digamma(rows[own]) / topics._exp_digamma(totals)
+        for _ in range(topics.STEPS_PER_REVIEW):
+            counts = shares * (values[own] / shares.sum(axis=1))[:, None]
+            shares = likelihood * topics._exp_digamma(0.25 + counts.sum(axis=0))
+        assert found[own] == pytest.approx(counts, rel=1e-10)
+
+
 def test_topics_recover_planted_vocabularies(spark, tmp_path):
     draw = random.Random(9)
     names = ["Toy", "Book", "Music"]
