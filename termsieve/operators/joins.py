top_terms_by_product: keep common terms out of the shuffle by term

Symptom: top_terms_by_product shuffled about ten times its input, 698 MB for 320,000 reviews.
Evidence: the largest shuffle, 247 MB, moved all 5.5 million product and term pairs to look up term totals, though 4.5 million had already found theirs in the broadcast of the 10,000 commonest terms.
Fix: pairs that match that fixed-size broadcast stay where they are, and only pairs of rarer terms are shuffled by term; this takes one more scan of the stored pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1219 -> 1079 s, shuffle 5.89 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.62 GB, longest task 33 -> 41 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 5477 -> 4692 s, shuffle 39.91 -> 27.33 GB, spill 6.79 -> 6.79 GB, read 9.99 -> 14.59 GB, longest task 55 -> 53 s, peak JVM execution memory of a task 911 -> 911 MB; with hot keys, at 1 GB of input CPU 992 -> 866 s, shuffle 5.05 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 2.37 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -1,8 +1,10 @@
-"""A lookup join for keys that are both very many and very unequal."""
+"""Lookup joins for keys that are both very many and very unequal."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termsieve.sources.scratch import materialize
+
 HOT_KEYS = 10_000
 
 
@@ -33,3 +35,16 @@ def join_skewed(
         .withColumn("partner", F.coalesce("hot", "rest"))
         .select(*rows.columns, "partner.*")
     )
+
+
+def join_hot_in_place(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], weight: str, hot_keys: int = HOT_KEYS
+) -> DataFrame:
+    """The join of :func:`join_skewed`, in which the rows of hot keys are not shuffled at all.
+
+    The price is a second read of ``rows``, so they should be a stored table. It pays where the
+    hot keys hold most rows however large the table grows, as the common words of a language do.
+    """
+    hot = F.broadcast(materialize(lookup.orderBy(F.desc(weight), *keys).limit(hot_keys)))
+    others = rows.join(hot, keys, "left_anti").join(lookup, keys, "left")
+    return rows.join(hot, keys).unionByName(others)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termsieve.functions import precise
 from termsieve.operators.counting import Counts, count_by_term
-from termsieve.operators.joins import join_skewed
+from termsieve.operators.joins import join_hot_in_place, join_skewed
 from termsieve.sources.scratch import materialize
 
 _CATEGORY_SALTS = 32
@@ -47,7 +47,7 @@ def attach_margins(counts: Counts, many_labels: bool = False) -> DataFrame:
         return attach_category_size(attach_term_total(counts.pairs, within), counts.sizes, within)
     counts = counts.materialized()
     vocabulary = materialize(count_by_term(counts.pairs, within))
-    pairs = join_skewed(counts.pairs, vocabulary, [*within, "term"], "n_categories", "category")
+    pairs = join_hot_in_place(counts.pairs, vocabulary, [*within, "term"], "n_categories")
     pairs = join_skewed(pairs, counts.sizes, [*within, "category"], "n_c", "term")
     return pairs.drop("n_categories")
 

@@ -58,6 +58,19 @@ def test_hot_keys_are_split_when_nothing_is_broadcast_unasked(spark, odd_dir, as
     side_by_side(check, jobs)
 
 
+def test_the_pairs_of_common_terms_are_not_shuffled_by_term(spark, odd_dir, as_if_large):
+    lists = labels.top_terms_by_product(spark, odd_dir)
+    assert lists.collect()
+    stages = lists._jdf.queryExecution().executedPlan().context().stageCache().values().iterator()
+    pairs_by_term = 0
+    while stages.hasNext():
+        exchange = stages.next().plan()
+        is_by_term = exchange.toString().startswith("Exchange hashpartitioning(term")
+        if is_by_term and "category" in exchange.schema().fieldNames():
+            pairs_by_term += exchange.metrics().apply("shuffleRecordsWritten").value()
+    assert pairs_by_term == 0
+
+
 @pytest.mark.parametrize("has_marks", [False, True])
 def test_document_marks_do_not_meet_in_one_task(spark, as_if_large, has_marks):
     marks = spark.range(4000).selectExpr("id AS review_id", "if(id = 0, 'kite', '') AS term")

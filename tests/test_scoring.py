@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termsieve import select_terms
-from termsieve.operators.joins import join_skewed
+from termsieve.operators.joins import join_hot_in_place, join_skewed
 from termsieve.operators.ranking import number_rows, running_minimum, running_total, top_k
 from termsieve.operators.report import format_category_lines
 from termsieve.operators.scoring import COMPARED_TO_EXPECTED, chi_square, unevenness
@@ -107,3 +107,24 @@ def test_a_skewed_join_is_whole_and_scatters_its_hot_key(spark):
     assert_rows(joined, rows.join(lookup, "key", "left").select(*joined.columns).collect())
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows"))
     assert per_task.selectExpr("max(rows)").first()[0] < 1500
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hot_keys", [0, 3, 1000])
+def test_a_join_in_place_keeps_null_unknown_and_repeated_keys(spark, hot_keys):
+    rows = spark.range(400).selectExpr("if(id < 300, nullif(id % 3, 0), id) AS key")
+    lookup = rows.where("key IS NULL OR key < 390").groupBy("key").count()
+    joined = join_hot_in_place(rows, lookup, ["key"], "count", hot_keys)
+    assert_rows(joined, rows.join(lookup, "key", "left").collect())
+    assert_rows(join_hot_in_place(rows.limit(0), lookup.limit(0), ["key"], "count", hot_keys), [])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_many_labels_with_missing_texts_and_repeated_rows(spark):
+    rows = [("a", "red kite"), ("a", "red kite"), ("a", None), ("b", "red ball"), ("c", "")]
+    rows += [(None, "kite"), ("", "ball")]
+    table = spark.createDataFrame(rows, "label string, text string")
+    corpus = brute_force.Corpus(rows)
+    expected = [(*pair, corpus.a[pair], float(score)) for pair, score in corpus.scores.items()]
+    lists = select_terms(table, "text", "label", many_labels=True)
+    assert_rows(lists.select("category", "term", "a", "chi2"), expected)
