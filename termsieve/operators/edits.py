@@ -28,9 +28,13 @@ def original_states(reviews: DataFrame) -> DataFrame:
 
 
 def newest_per_review(stamped: DataFrame) -> DataFrame:
-    """Each review's row with the greatest stamp. Tasks reduce their own rows before the shuffle."""
+    """Each review's row with the greatest stamp; a row without one is the oldest.
+
+    Tasks reduce their own rows before the shuffle.
+    """
     row = F.struct(*(name for name in stamped.columns if name != "review_id"))
-    newest = stamped.groupBy("review_id").agg(F.max_by(row, "stamp").alias("newest"))
+    # max_by passes over a null, but not over a struct that holds one.
+    newest = stamped.groupBy("review_id").agg(F.max_by(row, F.struct("stamp")).alias("newest"))
     return newest.select("review_id", "newest.*")
 
 

@@ -19,8 +19,9 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col("review_id").cast("bigint")), F.lit(buckets)).alias("bucket")
 
 
-def _corrected(counts: DataFrame, deltas: DataFrame) -> DataFrame:
-    return merge_counts(counts, deltas).where("doc_count != 0")
+def corrected(counts: DataFrame, *deltas: DataFrame) -> DataFrame:
+    """A count table with all ``deltas`` added in one shuffle, less the keys that fell to 0."""
+    return merge_counts(counts, *deltas).where("doc_count != 0") if deltas else counts
 
 
 class _NothingChanged(Exception):
@@ -52,9 +53,7 @@ class ReviewStore:
         """
         with suppress(_NothingChanged), self.versions.publish(self.versions.latest() + 1) as folder:
             edits = store(editing.deciding_edits(feed), f"{folder}/edits")
-            ids = edits.select("review_id")
-            ids = F.broadcast(ids) if edits.count() <= MAX_BROADCAST_IDS else ids
-            changes = editing.state_changes(edits, self._states(only=ids))
+            changes = editing.state_changes(edits, self._states_of(edits.select("review_id")))
             changes = store(changes, f"{folder}/changes")
             changed = changes.count()
             if not changed:
@@ -79,28 +78,39 @@ class ReviewStore:
         laid_out = states.select("*", _bucket(buckets)).hint("rebalance", "bucket")
         laid_out.write.partitionBy("bucket").parquet(f"{folder}/states")
 
-    def _read_states(self, folder: str, near: DataFrame | None = None) -> DataFrame:
-        """A version's states; with ``near``, only those in the buckets of its ids."""
+    def _read_states(self, folder: str, buckets: list[int] | None = None) -> DataFrame:
+        """A version's states, or only those in some of its ``buckets``."""
         spark = self.versions.spark
         states = spark.read.schema(f"{editing.STATE}, bucket bigint").parquet(f"{folder}/states")
-        if near is not None:
-            buckets = spark.read.parquet(f"{folder}/layout").first().buckets
-            wanted = near.select(_bucket(buckets)).distinct().collect()
-            states = states.where(F.col("bucket").isin([row.bucket for row in wanted]))
+        if buckets is not None:
+            states = states.where(F.col("bucket").isin(buckets))
         return states.drop("bucket")
 
-    def _states(self, only: DataFrame | None = None) -> DataFrame:
-        def wanted(states: DataFrame) -> DataFrame:
-            return states if only is None else states.join(only, "review_id", "left_semi")
+    def _read_changes(self, numbers: list[int]) -> DataFrame:
+        return self.versions.read_all("changes", numbers).drop("replaced")
 
+    def _states(self) -> DataFrame:
         base, *later = self.versions.since_last("states")
-        states = wanted(self._read_states(self.versions.folder(base), near=only))
+        states = self._read_states(self.versions.folder(base))
         if not later:
             return states
-        changes = wanted(self.versions.read_all("changes", later).drop("replaced"))
+        changes = self._read_changes(later)
         unchanged = states.join(changes.select("review_id"), "review_id", "left_anti")
         return unchanged.unionByName(editing.newest_per_review(changes))
 
+    def _states_of(self, ids: DataFrame) -> DataFrame:
+        """The current states of some reviews, from one pass over their buckets and the changes."""
+        base, *later = self.versions.since_last("states")
+        folder = self.versions.folder(base)
+        layout = self.versions.spark.read.schema("buckets int").parquet(f"{folder}/layout").first()
+        ids_per_bucket = dict(ids.groupBy(_bucket(layout.buckets)).count().collect())
+        ids = F.broadcast(ids) if sum(ids_per_bucket.values()) <= MAX_BROADCAST_IDS else ids
+        states = self._read_states(folder, list(ids_per_bucket))
+        if not later:
+            return states.join(ids, "review_id", "left_semi")
+        history = states.unionByName(self._read_changes(later))
+        return editing.newest_per_review(history.join(ids, "review_id", "left_semi"))
+
     def _on_start(self, states: DataFrame, folder: str) -> None:
         """Subclasses add their tables to the first version here."""
 
@@ -123,25 +133,29 @@ class CountedReviewStore(ReviewStore):
 
     def counts(self) -> DataFrame:
         """The count table of the stored reviews."""
-        base, *later = self.versions.since_last("counts")
-        counts = self.versions.read("counts", base)
-        return _corrected(counts, self.versions.read_all("deltas", later)) if later else counts
+        return corrected(*self._count_parts())
 
     def last_count_changes(self) -> DataFrame:
         """The keys that the last effective feed changed, with ``old_count, new_count, delta``."""
         deltas = self.versions.read("deltas", self.versions.since_last("deltas")[0])
         return editing.count_changes(self.counts(), deltas)
 
+    def _count_parts(self) -> list[DataFrame]:
+        """The last full count table, and the deltas of all later versions if there are any."""
+        base, *later = self.versions.since_last("counts")
+        counts = self.versions.read("counts", base)
+        return [counts, self.versions.read_all("deltas", later)] if later else [counts]
+
     def _on_start(self, states: DataFrame, folder: str) -> None:
         counts = count_table(editing.state_documents(states), self.stopwords)
         self._on_counts(store(counts, f"{folder}/counts"), folder)
 
     def _on_changes(self, changes: DataFrame, folder: str) -> None:
         deltas = store(editing.count_deltas(changes, self.stopwords), f"{folder}/deltas")
-        self._on_counts(_corrected(self.counts(), deltas), folder)
+        self._on_counts(corrected(*self._count_parts(), deltas), folder, deltas)
 
     def _on_compact(self, folder: str) -> None:
         self._on_counts(store(self.counts(), f"{folder}/counts"), folder)
 
-    def _on_counts(self, counts: DataFrame, folder: str) -> None:
-        """Subclasses add what follows from a version's counts here."""
+    def _on_counts(self, counts: DataFrame, folder: str, deltas: DataFrame | None = None) -> None:
+        """Subclasses add what follows from a version's counts, which include ``deltas``, here."""

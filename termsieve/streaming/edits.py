@@ -5,14 +5,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termsieve.operators.counting import counts_of_table
 from termsieve.operators.selection import LIST_LENGTH, select
-from termsieve.stores.reviews import CountedReviewStore
+from termsieve.sources.scratch import store
+from termsieve.stores.reviews import CountedReviewStore, corrected
 from termsieve.streaming.batches import checkpointed
 
 BATCHES_PER_COMPACTION = 100
 
 
 class SelectionStore(CountedReviewStore):
-    """A counted review store that also refreshes the lists whenever the counts change."""
+    """A counted review store that also refreshes the lists whenever the counts change.
+
+    The corpus and category sizes are carried from version to version as ``totals``, so that a
+    refresh reads the count table once, for the terms.
+    """
 
     def __init__(
         self,
@@ -28,8 +33,12 @@ class SelectionStore(CountedReviewStore):
         """Each category's current list."""
         return self.versions.read("lists")
 
-    def _on_counts(self, counts: DataFrame, folder: str) -> None:
-        select(counts_of_table(counts), self.k).write.parquet(f"{folder}/lists")
+    def _on_counts(self, counts: DataFrame, folder: str, deltas: DataFrame | None = None) -> None:
+        totals = counts
+        if deltas is not None and self.versions.has(self.versions.latest(), "totals"):
+            totals = corrected(self.versions.read("totals"), deltas)
+        totals = store(totals.where("kind != 't'"), f"{folder}/totals")
+        select(counts_of_table(counts, totals), self.k).write.parquet(f"{folder}/lists")
 
 
 def start_editing(

@@ -2,10 +2,12 @@
 
 import gzip
 import json
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from termsieve.operators.shards import merge_shards
 from termsieve.plans import maintenance_sql as sql
@@ -20,6 +22,7 @@ from termsieve.sources.count_files import parse_counts
 from termsieve.sources.tables import TABLES, load_stopwords, read_table
 from termsieve.stores import reviews as review_stores
 from termsieve.stores.file_counts import FileCountStore
+from termsieve.streaming.edits import SelectionStore
 from tests.brute_force import Corpus, classify
 from tests.compare import assert_matches_sql, assert_rows
 from tests.corpora import plain_reviews, read_rows, write_tables
@@ -108,6 +111,53 @@ def test_one_edit_reads_one_bucket_and_writes_only_deltas(spark, odd_dir, tmp_pa
     assert_rows(stored.counts(), left.count_table())
 
 
+def _feed(spark, *edits):
+    """Edits ``(edit_id, review_id, edit_kind, category, review_text, day or None)``."""
+    dated = [(*edit, day and datetime(2022, 1, day)) for *edit, day in edits]
+    return spark.createDataFrame(dated, TABLES["review_edits"])
+
+
+def _reviews(spark, *rows):
+    return spark.createDataFrame(rows, "review_id bigint, category string, review_text string")
+
+
+def test_a_refresh_scans_each_stored_table_once(spark, tmp_path, monkeypatch, configure):
+    selection = SelectionStore(spark, str(tmp_path))
+    selection.start(_reviews(spark, (1, "Toy", "red kite"), (2, "Book", "red cover")))
+    selection.apply(_feed(spark, (1, 3, "upsert", "Toy", "ball", 1)))
+
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans[Path(path).name] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    selection.apply(_feed(spark, (2, 3, "upsert", "Toy", "drum", 2)))
+    assert plans["changes"].count("/changes]") == 1
+    assert "".join(plans.values()).count("/counts]") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\((?:kind#\d+, )?term", plans["lists"])) == 2
+
+
+@pytest.mark.parametrize("first_store", [SelectionStore, review_stores.CountedReviewStore])
+def test_lists_follow_odd_edits_with_or_without_earlier_totals(spark, tmp_path, first_store):
+    rows = [(2, "Book", "red"), (3, "Book", None), (4, None, "red"), (5, "Map", "red")]
+    first_store(spark, str(tmp_path)).start(_reviews(spark, *2 * [(1, "Toy", "red kite")], *rows))
+    selection = SelectionStore(spark, str(tmp_path))
+    undated, gone = (1, 2, "upsert", "Book", "cover", None), (2, 5, "delete", None, None, 5)
+    assert selection.apply(_feed(spark, undated, gone, gone)) == 2
+    assert selection.apply(_feed(spark)) == 0
+    late, nameless = (3, 5, "upsert", "Map", "road", 1), (4, None, "upsert", "Toy", "red", 1)
+    emptied, labelled = (5, 1, "upsert", "Toy", None, 2), (6, 4, "upsert", "Pen", "red ink", 2)
+    assert selection.apply(_feed(spark, undated, late, nameless, emptied, labelled)) == 3
+
+    left = [("Toy", None), ("Book", "cover"), ("Book", None), ("Pen", "red ink"), ("Toy", "red")]
+    corpus = Corpus(left)
+    expected = [(*pair, corpus.a[pair], float(score)) for pair, score in corpus.scores.items()]
+    assert_rows(selection.lists().select("category", "term", "a", "chi2"), expected)
+
+
 def test_a_repeated_feed_changes_no_count(spark, odd_dir, tmp_path):
     assert count_changes_from_edits(spark, odd_dir, str(tmp_path)).count() > 0
     assert count_changes_from_edits(spark, odd_dir, str(tmp_path)).count() == 0
