@@ -42,10 +42,13 @@ def distinct_reviews(documents: DataFrame) -> DataFrame:
     return documents.groupBy("review_id").agg(*rest)
 
 
-def count_copies(documents: DataFrame) -> DataFrame:
-    """``(review_id, copies, kept_row)`` for rows with a ``row_key``, which reads no text."""
-    copies, kept_row = F.expr("count(*) AS copies"), F.expr("min(row_key) AS kept_row")
-    return documents.groupBy("review_id").agg(copies, kept_row)
+def count_copies(documents: DataFrame, *aggregates: Column) -> DataFrame:
+    """``(review_id, copies, kept_row, *aggregates)``, which reads no text.
+
+    Only rows with a ``row_key`` are copies; the ``aggregates`` see all rows.
+    """
+    copies, kept_row = F.expr("count(row_key) AS copies"), F.expr("min(row_key) AS kept_row")
+    return documents.groupBy("review_id").agg(copies, kept_row, *aggregates)
 
 
 def drop_copies(documents: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -31,7 +31,10 @@ def review_lists(
     spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, output: str | None = None
 ) -> DataFrame:
     """Store each category's list with all its counts, for the jobs and streams that build on it."""
-    return store(select(review_counts(spark, data_dir), k), output or scratch_path(spark, "lists"))
+    counts = review_counts(spark, data_dir)
+    # Left in the plan, the sizes would be counted twice: by category, and again for their sum.
+    counts = Counts(counts.pairs, materialize(counts.sizes))
+    return store(select(counts, k), output or scratch_path(spark, "lists"))
 
 
 def review_dictionary(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:

@@ -84,11 +84,12 @@ def start_on_first_deliveries(
 
     def write_new(batch: DataFrame, folder: str) -> None:
         batch.persist()
-        rows = batch.where("deliveries IS NULL").drop("deliveries")
-        rows = rows.withColumn("row_key", F.monotonically_increasing_id())
-        totals = batch.where("deliveries > 1").select("review_id", "deliveries")
-        if_new = "if(copies = deliveries, kept_row, NULL) AS kept_row"
-        repeated = count_copies(rows).join(totals, "review_id")
+        is_review = F.isnull("deliveries")
+        keyed = batch.where(is_review | (F.col("deliveries") > 1))
+        keyed = keyed.withColumn("row_key", F.when(is_review, F.monotonically_increasing_id()))
+        rows = keyed.where(is_review).drop("deliveries")
+        if_new = "if(copies = total, kept_row, NULL) AS kept_row"
+        repeated = count_copies(keyed, F.max("deliveries").alias("total")).where("total > 1")
         repeated = materialize(repeated.selectExpr("review_id", "copies", if_new))
         try:
             write(drop_copies(rows, repeated), folder)

@@ -1,6 +1,6 @@
 """Tagging arriving reviews with the category whose selected terms they use most."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,14 +15,16 @@ def tag_reviews(reviews: DataFrame, lists: DataFrame) -> DataFrame:
     """``(review_id, tag, hits)`` for distinct reviews ``(review_id, text)``.
 
     A category's keywords are the listed terms that it overuses. Ties go to the first category,
-    and a review without keywords has no tag.
+    and a review without keywords has no tag. One shuffle and one sort serve both counting and
+    choosing; a review sends them a row for each keyword that it holds, and one more.
     """
     keywords = lists.where("excess > 0").selectExpr("term", "category AS tag")
     return (
         look_up_terms(explode_terms(reviews, with_document_mark(distinct_terms())), keywords)
         .where(F.isnotnull("tag") | (F.col("term") == DOCUMENT))
-        .groupBy("review_id", "tag")
-        .agg(F.expr("count(tag) AS hits"))
+        .select("review_id", "tag")
+        .repartition("review_id")
+        .withColumn("hits", F.count("tag").over(Window.partitionBy("review_id", "tag")))
         .groupBy("review_id")
         .agg(F.expr("min_by(tag, struct(-hits, tag)) AS tag"), F.expr("max(hits) AS hits"))
     )

@@ -134,6 +134,22 @@ def test_scans_read_only_the_label_and_the_text(spark, small_dir):
     }
 
 
+def test_stored_lists_take_one_scan_of_the_texts_and_one_of_the_labels(spark, odd_dir, monkeypatch):
+    plans, store = [], scratch.store
+
+    def record(table, path):
+        plans.append(_final_plan(table))
+        return store(table, path)
+
+    monkeypatch.setattr(scratch, "store", record)
+    monkeypatch.setattr(corpus, "store", record)
+    lists = corpus.review_lists(spark, odd_dir)
+    columns = "category", "term", "term_rank", "a", "f_t", "chi2"
+    assert_matches_sql(lists.select(*columns), corpus_sql.TOP_TERMS, odd_dir)
+    reads_labels_alone = [bool(re.search(r"FileScan parquet \[category#\d+\]", p)) for p in plans]
+    assert reads_labels_alone == [True, False] and "ReusedExchange" in plans[0]
+
+
 def test_stopwords_too_many_to_broadcast_meet_counts_not_tokens(spark, small_dir, configure):
     plan = _plan(corpus.review_counts(spark, small_dir).pairs)
     assert plan.index("partial_count") < plan.index("LeftAnti")

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from termsieve.plans.corpus import review_lists
 from termsieve.plans.report_jobs_sql import CHI_SQUARE_REPORT
-from termsieve.sources import files
+from termsieve.sources import files, scratch
 from termsieve.streaming import counts, edits, folders, ingest, tagging, weekly
 from termsieve.streaming import results_sql as sql
 from tests.brute_force import Corpus
@@ -20,6 +20,10 @@ from tests.corpora import read_rows
 DELIVERIES = 3
 
 
+def _plan(table):
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 class Rehearsal:
     """Feeds a table to a stream in shuffled deliveries, and crashes the stream in between."""
 
@@ -134,6 +138,40 @@ def test_tags(spark, stage, lists_path):
     assert_matches_sql(tagging.stored_tags(spark, stage.output), sql.REVIEW_TAGS, stage.data_dir)
 
 
+@pytest.fixture
+def toy_lists(spark, tmp_path):
+    rows = [("Toy", "kite", 1.0), ("Toy", "red", 1.0), ("Book", "red", 1.0), ("Map", "red", -1.0)]
+    lists = spark.createDataFrame(rows, "category string, term string, excess double")
+    return scratch.store(lists, f"{tmp_path}/lists")
+
+
+def test_tags_of_odd_and_repeated_deliveries(spark, tmp_path, toy_lists, monkeypatch):
+    plans, store = [], scratch.store
+    monkeypatch.setattr(scratch, "store", lambda t, path: plans.append(_plan(t)) or store(t, path))
+    schema = "review_id bigint, category string, review_text string"
+    kite, nameless = (1, None, "red kite"), (None, "Toy", "kite")
+    deliveries = [
+        [kite, kite, (2, "Toy", None), (3, "Map", "red"), nameless, nameless],
+        [kite, (3, "Map", "red"), (3, "Map", "red"), (4, "", ""), (4, "", ""), nameless],
+        [],
+    ]
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
+        tagging.start_tagging(stream, f"{tmp_path}/lists", f"{tmp_path}/out").awaitTermination()
+
+    expected = [(1, "Toy", 2), (2, None, 0), (3, "Book", 1), (4, None, 0)]
+    expected += [(None, "Toy", 2), (None, "Toy", 1)]
+    assert_rows(tagging.stored_tags(spark, f"{tmp_path}/out"), expected)
+    assert {plan.count("InMemoryTableScan") for plan in plans} == {1}
+
+
+def test_tagging_takes_one_shuffle_and_one_sort(spark, toy_lists):
+    reviews = spark.createDataFrame([(1, "red kite")], "review_id bigint, text string")
+    plan = _plan(tagging.tag_reviews(reviews, toy_lists))
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
+
+
 def test_lists_under_edits(spark, stage, monkeypatch):
     monkeypatch.setattr(edits, "BATCHES_PER_COMPACTION", 2)
     paths = f"{stage.data_dir}/reviews.parquet", stage.arrivals, stage.stopwords, stage.output
